@@ -1,0 +1,111 @@
+"""Tree ensembles, trained and applied by Spark MLlib."""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor, RegressionModel, Regressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.columns import FEATURES
+from shelfcast.errors import NoTrainingRowsError
+from shelfcast.sources.scratch import shared_folder
+
+SEED = 42
+DEEPEST_TREE = 30
+
+
+def _assembler() -> VectorAssembler:
+    return VectorAssembler(inputCols=FEATURES, outputCol="features")
+
+
+@dataclass(frozen=True)
+class MLlibModel:
+    """A fitted MLlib regression on the twelve unscaled features."""
+
+    regression: RegressionModel
+
+    def predict(self, rows: DataFrame, output: str = "yhat") -> DataFrame:
+        """Add the prediction as column `output`."""
+        vectors = rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
+        predicted = self.regression.transform(vectors)
+        return predicted.drop("features").withColumnRenamed("prediction", output)
+
+    def save(self, folder: str) -> None:
+        """Store the model as an MLlib pipeline that any Spark program can load and apply."""
+        PipelineModel([_assembler(), self.regression]).save(folder)
+
+    @classmethod
+    def load(cls, folder: str) -> MLlibModel:
+        """Read a model that `save` stored."""
+        return cls(PipelineModel.load(folder).stages[-1])
+
+
+class MLlibLearner(ABC):
+    """A learner backed by an MLlib regressor; subclass it to plug in another one."""
+
+    @abstractmethod
+    def regressor(self) -> Regressor:
+        """The estimator, with MLlib's default column names."""
+
+    def fit(self, rows: DataFrame) -> MLlibModel:
+        """Fit from scratch. MLlib reads `rows` several times, so pass a stored table."""
+        if rows.isEmpty():
+            raise NoTrainingRowsError
+        # Long fits cut their lineage in Spark's checkpoint folder, which this call makes sure of.
+        shared_folder(rows.sparkSession)
+        labelled = _assembler().transform(rows).select("features", F.col("y").alias("label"))
+        return MLlibModel(self.regressor().fit(labelled))
+
+
+@dataclass(frozen=True)
+class BoostedTrees(MLlibLearner):
+    """Gradient-boosted regression trees under squared error. Depth 6 allows 64 leaves."""
+
+    name: str = "gbt"
+    trees: int = 1200
+    learning_rate: float = 0.05
+    depth: int = 6
+    row_fraction: float = 1.0
+    feature_fraction: float = 0.8
+    bins: int = 255
+    seed: int = SEED
+
+    def regressor(self) -> GBTRegressor:
+        """MLlib fits each tree to twice the residual, so its step is half the learning rate."""
+        return GBTRegressor(
+            lossType="squared",
+            maxIter=self.trees,
+            stepSize=self.learning_rate / 2,
+            maxDepth=self.depth,
+            subsamplingRate=self.row_fraction,
+            featureSubsetStrategy=str(float(self.feature_fraction)),
+            maxBins=self.bins,
+            seed=self.seed,
+        )
+
+
+@dataclass(frozen=True)
+class RandomForest(MLlibLearner):
+    """The mean of regression trees grown on resampled rows with all features."""
+
+    name: str = "random_forest"
+    trees: int = 600
+    depth: int = DEEPEST_TREE
+    bins: int = 255
+    seed: int = SEED
+
+    def regressor(self) -> RandomForestRegressor:
+        """The MLlib forest with these settings."""
+        return RandomForestRegressor(
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            featureSubsetStrategy="all",
+            maxBins=self.bins,
+            seed=self.seed,
+        )
