@@ -9,23 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators import archive
+from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.demand import monthly_demand, total_history
 from shelfcast.operators.evaluation import metric_rows
 from shelfcast.operators.profile import monthly_subtotals, sales_profile
 from shelfcast.plans.forecast_job import forecast_tables
 from shelfcast.sources.run_folder import FINISHED, STARTED, RunFolder
 from shelfcast.sources.scratch import materialize, scratch_scope
+from shelfcast.sources.warehouse import read_table
 
 
-def publish_latest_run(
-    lines: DataFrame,
-    runs: DataFrame,
-    forecasts: DataFrame,
-    predictions: DataFrame,
-    output_folder: str,
-) -> RunFolder:
-    """Rebuild the latest run's outputs from the archive and the clean `lines`, without a model."""
-    spark = lines.sparkSession
+def publish_latest_run(spark: SparkSession, warehouse: str, output_folder: str) -> RunFolder:
+    """Rebuild the latest run's outputs from the archive and the sales history, without a model."""
+    lines = clean_lines(read_table(spark, warehouse, "route_sales"))
+    runs = read_table(spark, warehouse, "forecast_runs")
+    forecasts = read_table(spark, warehouse, "forecast_archive")
+    predictions = read_table(spark, warehouse, "holdout_predictions")
     folder, run = RunFolder(spark, output_folder), uuid4().hex
     is_latest = archive.is_latest_run(runs)
     with scratch_scope(spark):

@@ -13,7 +13,6 @@ from shelfcast.plans.publish import publish_latest_run, run_overview, table_tota
 from shelfcast.plans.report import run_report
 from shelfcast.plans.retrain import MONTHLY_REFRESH, retrain
 from shelfcast.queries.inputs import Inputs
-from shelfcast.sources.run_folder import RunFolder
 from shelfcast.sources.sales_files import write_sales_csv
 from shelfcast.sources.scratch import new_folder
 
@@ -25,17 +24,6 @@ def _export_history(spark: SparkSession, warehouse: str) -> tuple[str, str]:
     return f"{folder}/sales", f"{folder}/run"
 
 
-def _publish(spark: SparkSession, warehouse: str) -> RunFolder:
-    inputs = Inputs(spark, warehouse)
-    return publish_latest_run(
-        inputs.lines(),
-        inputs.runs(),
-        inputs.table("forecast_archive"),
-        inputs.table("holdout_predictions"),
-        new_folder(spark, "run"),
-    )
-
-
 def forecast_run(spark: SparkSession, warehouse: str, learner: Learner = QUICK_GBT) -> DataFrame:
     """The monthly forecast that the whole job writes for the sales history."""
     run = run_forecast(spark, *_export_history(spark, warehouse), learner)
@@ -61,9 +49,10 @@ def monthly_retrain(spark: SparkSession, warehouse: str, learner: Learner = QUIC
 
 def publish_run_outputs(spark: SparkSession, warehouse: str) -> DataFrame:
     """Control totals of the nine tables published for the latest archived run, as read back."""
-    return table_totals(_publish(spark, warehouse))
+    return table_totals(publish_latest_run(spark, warehouse, new_folder(spark, "run")))
 
 
 def demand_report(spark: SparkSession, warehouse: str) -> DataFrame:
     """The headline figures of the report on the latest archived run."""
-    return run_report(spark, _publish(spark, warehouse).location, new_folder(spark, "report"))
+    run = publish_latest_run(spark, warehouse, new_folder(spark, "run"))
+    return run_report(spark, run.location, new_folder(spark, "report"))

@@ -96,16 +96,10 @@ class RunFolder:
             raise IncompleteRunError(f"{self.location} lacks the tables {', '.join(absent)}.")
         if self.state() != FINISHED:
             raise IncompleteRunError(f"The run in {self.location} has not finished.")
-        return {name: self._read_table(name) for name in OUTPUT_TABLES}
+        return {name: self.read_table(name) for name in OUTPUT_TABLES}
 
-    def _write_table(self, name: str, rows: DataFrame) -> None:
-        table = OUTPUT_TABLES[name]
-        rows = rows.select(*StructType.fromDDL(table.columns).names)
-        if table.order:
-            rows = rows.orderBy(*table.order)
-        write_csv(rows.withColumnsRenamed(FILE_HEADERS), f"{self.location}/{name}")
-
-    def _read_table(self, name: str) -> DataFrame:
+    def read_table(self, name: str) -> DataFrame:
+        """One table as it stands, whether or not the run has finished."""
         schema = StructType.fromDDL(OUTPUT_TABLES[name].columns)
         in_file = StructType(
             [StructField(FILE_HEADERS.get(f.name, f.name), f.dataType) for f in schema.fields]
@@ -113,3 +107,10 @@ class RunFolder:
         rows = read_csv(self.spark, f"{self.location}/{name}", in_file).toDF(*schema.names)
         # Spark reads empty text as null, and no text column of these tables is ever null.
         return rows.fillna("")
+
+    def _write_table(self, name: str, rows: DataFrame) -> None:
+        table = OUTPUT_TABLES[name]
+        rows = rows.select(*StructType.fromDDL(table.columns).names)
+        if table.order:
+            rows = rows.orderBy(*table.order)
+        write_csv(rows.withColumnsRenamed(FILE_HEADERS), f"{self.location}/{name}")
