@@ -1,6 +1,8 @@
 """Reading the text of a sales cell as a code, a date or a quantity.
 
-Every reader gives null for text it cannot use and never raises, with or without ANSI mode.
+Every reader takes the name of a text column. It gives null for text it cannot use and never
+raises, with or without ANSI mode. The readers run on every line of the history, so each tries the
+usual spelling first and leaves its regular expression to the few cells that remain.
 """
 
 from __future__ import annotations
@@ -15,47 +17,60 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN",
 # anything that has one entry per month at 7,008 entries.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
-_DAY_FIRST_DATE = r"\A *+[0-9]{1,2}-[0-9]{1,2}-[0-9]{4} *+\z"
-_DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_DAY_FIRST_DATE = r"r'\A *+([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) *+\z'"
+_DECIMAL_NUMBER = r"r'\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z'"
 
 
-def is_blank(cell: Column) -> Column:
+def is_blank(cell: str) -> Column:
     """True for a null cell and for any of `MISSING_TOKENS`."""
-    return cell.isNull() | cell.isin(*MISSING_TOKENS)
+    return F.expr(f"{cell} IS NULL OR {cell} IN {MISSING_TOKENS}")
 
 
-def is_finite(number: Column) -> Column:
-    """False for NaN and the infinities, null for null."""
-    return F.abs(number) < float("inf")
-
-
-def finite_or_null(number: Column) -> Column:
-    """The number, or null in place of NaN and the infinities."""
-    return F.when(is_finite(number), number)
-
-
-def parse_code(cell: Column) -> Column:
+def parse_code(cell: str) -> Column:
     """The code exactly as written: case, white space and leading zeros all matter."""
-    return F.when(~is_blank(cell), cell)
+    return F.expr(f"CASE WHEN {cell} NOT IN {MISSING_TOKENS} THEN {cell} END")
 
 
-def parse_date(cell: Column) -> Column:
+def parse_date(cell: str) -> Column:
     """A real day written day-month-year with hyphens, optionally padded with spaces."""
-    text = F.trim(cell)
-    day = F.substring_index(text, "-", 1)
-    month = F.substring_index(F.substring_index(text, "-", 2), "-", -1)
-    year = F.substring_index(text, "-", -1)
-    readable = cell.rlike(_DAY_FIRST_DATE) & year.between(str(FIRST_YEAR), str(LAST_YEAR))
-    # Casting ISO text works on the bytes, which is faster than a format-driven `to_date`.
-    return F.when(readable, F.concat_ws("-", year, month, day).try_cast("date"))
 
+    def part(start: int, length: int = 1) -> str:
+        return f"string(substr(binary({cell}), {start}, {length}))"
+
+    plausible = f"BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
+    # The cast checks every digit of the reordered text but the last, where it allows " " or "T".
+    ten_characters = f"""
+        CASE WHEN octet_length({cell}) = 10 AND {part(2)} BETWEEN '0' AND '9'
+              AND {part(3)} = '-' AND {part(6)} = '-' AND {part(7, 4)} {plausible}
+        THEN try_cast(concat({part(7, 4)}, {part(3, 4)}, {part(1, 2)}) AS DATE) END"""
+    any_spelling = f"""
+        CASE WHEN {cell} RLIKE {_DAY_FIRST_DATE} AND right(rtrim({cell}), 4) {plausible}
+        THEN try_cast(regexp_replace({cell}, {_DAY_FIRST_DATE}, '$3-$2-$1') AS DATE) END"""
+    return F.expr(f"coalesce({ten_characters}, {any_spelling})")
 
-def parse_number(cell: Column) -> Column:
-    """A decimal number with optional sign, point and exponent; infinite if it overflows.
+
+def parse_quantity(cell: str) -> Column:
+    """A finite decimal number with optional sign, point, exponent and padding spaces.
 
     The pattern keeps out text that a bare cast would take, such as `5d`, `0x1p3` or `inf`.
     """
-    return F.when(cell.rlike(_DECIMAL_NUMBER), cell.try_cast("double"))
+    number = f"try_cast({cell} AS DOUBLE)"
+    return F.expr(f"""
+        CASE WHEN octet_length({cell}) BETWEEN 1 AND 9
+              AND trim(LEADING '0123456789' FROM {cell}) = ''
+             THEN double(try_cast({cell} AS INT))
+             WHEN {cell} RLIKE {_DECIMAL_NUMBER} AND abs({number}) < double('inf')
+             THEN {number} END""")
+
+
+def is_finite(number: str) -> Column:
+    """False for NaN and the infinities, null for null."""
+    return F.expr(f"abs({number}) < double('inf')")
+
+
+def finite_or_null(number: str) -> Column:
+    """The number, or null in place of NaN and the infinities."""
+    return F.when(is_finite(number), F.col(number))
 
 
 def evaluated_once(**columns: Column) -> Column:

@@ -1,27 +1,36 @@
-"""History features read from an array of a series' monthly demand, newest first."""
+"""Lags and rolling means read from an array of a series' monthly demand, newest first.
 
-from __future__ import annotations
+Training rows, forecast steps and the streaming state all take their features from here, so the
+three cannot drift apart.
+"""
 
-from functools import reduce
-from operator import add
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LAGS, ROLLING_SIZES
 
+NEXT_MONTH = -1
+
 
-def kth_last(recent: Column, k: int) -> Column:
-    """The k-th newest value, or null if there are fewer than k."""
-    return F.get(recent, k - 1)
+def history_features(
+    demand: str, age: str | int = NEXT_MONTH, *, leak_free: bool = True
+) -> dict[str, Column]:
+    """The seven history features of one month, each null if the array is too short for it.
 
+    Args:
+        demand: the name of the array column.
+        age: the month's index in the array, or the name of a column that holds it.
+        leak_free: end the rolling means with the month before, rather than the month itself.
+    """
 
-def tail_mean(recent: Column, n: int) -> Column:
-    """The mean of the n newest values, or null if there are fewer than n."""
-    return reduce(add, (kth_last(recent, k) for k in range(1, n + 1))) / n
+    def earlier(k: int) -> str:
+        return f"get({demand}, {age} + {k})"
 
+    def mean(n: int) -> str:
+        newest = 1 if leak_free else 0
+        return f"({' + '.join(map(earlier, range(newest, newest + n)))}) / {n}"
 
-def history_features(recent: Column) -> dict[str, Column]:
-    """Lags and rolling means for the month that follows the newest value."""
-    lags = {f"lag_{k}": kth_last(recent, k) for k in LAGS}
-    return lags | {f"rolling_{n}": tail_mean(recent, n) for n in ROLLING_SIZES}
+    lags = {f"lag_{k}": F.expr(earlier(k)) for k in LAGS}
+    return lags | {f"rolling_{n}": F.expr(mean(n)) for n in ROLLING_SIZES}

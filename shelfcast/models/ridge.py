@@ -7,9 +7,10 @@ What remains is a 12 by 12 linear system, whatever the number of rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import combinations_with_replacement
 from operator import add
 
@@ -61,10 +62,9 @@ def _centred(n_rows: int, means: list[float], products: list[float]) -> Moments:
     return Moments(n_rows, np.array(means), scatter)
 
 
-def linear_prediction(weights: str, intercept: str) -> Column:
-    """The prediction of the linear model held in an array column and a number column."""
-    terms = (f"{weights}[{i}] * {name}" for i, name in enumerate(FEATURES))
-    return F.expr(" + ".join([*terms, intercept]))
+def linear_prediction(weights: Sequence[float] | Column, intercept: float | Column) -> Column:
+    """The prediction of a linear model whose coefficients are fixed or differ by row."""
+    return reduce(add, (F.col(name) * weights[i] for i, name in enumerate(FEATURES))) + intercept
 
 
 @dataclass(frozen=True)
@@ -75,10 +75,13 @@ class RidgeModel:
     intercept: float
     train_rows: int
 
+    @cached_property
+    def _prediction(self) -> Column:
+        return linear_prediction(self.weights, self.intercept)
+
     def predict(self, rows: DataFrame, output: str = "yhat") -> DataFrame:
         """Add the prediction as column `output`."""
-        terms = {"_weights": F.lit(list(self.weights)), "_intercept": F.lit(self.intercept)}
-        return rows.withColumns(terms).withColumn(output, linear_prediction(*terms)).drop(*terms)
+        return rows.withColumn(output, self._prediction)
 
     def coefficients(self) -> dict[str, float]:
         """The weights by feature name, followed by `intercept`."""
@@ -103,8 +106,14 @@ class Ridge:
         return self.solve(reduce(add, months.values()))
 
     def solve(self, moments: Moments) -> RidgeModel:
-        """Solve the penalised normal equations."""
+        """Solve the penalised normal equations.
+
+        A leak-free rolling mean is a sum of lags, and on a large table the penalty that separates
+        them drowns in rounding. Least squares on the balanced system still has a stable answer.
+        """
         penalised = moments.scatter[:-1, :-1] + self.alpha * np.eye(len(FEATURES))
-        weights = np.linalg.solve(penalised, moments.scatter[:-1, -1])
+        scale = 1 / np.sqrt(np.maximum(np.diag(penalised), 1.0))
+        balanced = penalised * np.outer(scale, scale)
+        weights = scale * np.linalg.lstsq(balanced, scale * moments.scatter[:-1, -1], rcond=None)[0]
         intercept = moments.means[-1] - moments.means[:-1] @ weights
         return RidgeModel(tuple(weights.tolist()), float(intercept), moments.n_rows)

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor, RegressionModel, Regressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import FEATURES
+from shelfcast.columns import FEATURES, SERIES, SERIES_MONTH
 from shelfcast.errors import NoTrainingRowsError
 from shelfcast.sources.scratch import shared_folder
 
 SEED = 42
 DEEPEST_TREE = 30
 
+# MLlib keeps about 100 bytes per row in memory and runs one task per partition for every level of
+# every tree. Below the first size those tasks are mostly overhead; above the second they crowd the
+# executors' memory.
+FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 10_000, 2_000_000
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=FEATURES, outputCol="features")
+
+def _feature_vector() -> Column:
+    return array_to_vector(F.array(*FEATURES)).alias("features")
 
 
 @dataclass(frozen=True)
@@ -30,15 +37,19 @@ class MLlibModel:
 
     regression: RegressionModel
 
+    @cached_property
+    def _features(self) -> Column:
+        return _feature_vector()
+
     def predict(self, rows: DataFrame, output: str = "yhat") -> DataFrame:
         """Add the prediction as column `output`."""
-        vectors = rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
-        predicted = self.regression.transform(vectors)
-        return predicted.drop("features").withColumnRenamed("prediction", output)
+        predicted = self.regression.transform(rows.select("*", self._features))
+        return predicted.selectExpr("* EXCEPT (features, prediction)", f"prediction AS {output}")
 
     def save(self, folder: str) -> None:
         """Store the model as an MLlib pipeline that any Spark program can load and apply."""
-        PipelineModel([_assembler(), self.regression]).save(folder)
+        assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+        PipelineModel([assembler, self.regression]).save(folder)
 
     @classmethod
     def load(cls, folder: str) -> MLlibModel:
@@ -54,13 +65,26 @@ class MLlibLearner(ABC):
         """The estimator, with MLlib's default column names."""
 
     def fit(self, rows: DataFrame) -> MLlibModel:
-        """Fit from scratch. MLlib reads `rows` several times, so pass a stored table."""
-        if rows.isEmpty():
+        """Fit from scratch. The same rows and cores give the same model, in any row order."""
+        n_rows = rows.count()
+        if n_rows == 0:
             raise NoTrainingRowsError
         # Long fits cut their lineage in Spark's checkpoint folder, which this call makes sure of.
         shared_folder(rows.sparkSession)
-        labelled = _assembler().transform(rows).select("features", F.col("y").alias("label"))
-        return MLlibModel(self.regressor().fit(labelled))
+        return MLlibModel(self.regressor().fit(_labelled(rows, n_rows)))
+
+
+def _labelled(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The rows as MLlib takes them, in even partitions with a fixed order.
+
+    Boosting pairs rows with their residuals by position, so a partition that is computed again
+    after the loss of an executor must come back in the same order.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    useful = min(cores, math.ceil(n_rows / FEWEST_ROWS_PER_TASK))
+    n_tasks = max(useful, math.ceil(n_rows / MOST_ROWS_PER_TASK))
+    ordered = rows.repartition(n_tasks, *SERIES).sortWithinPartitions(*SERIES_MONTH)
+    return ordered.select(_feature_vector(), F.col("y").alias("label"))
 
 
 @dataclass(frozen=True)
@@ -92,11 +116,17 @@ class BoostedTrees(MLlibLearner):
 
 @dataclass(frozen=True)
 class RandomForest(MLlibLearner):
-    """The mean of regression trees grown on resampled rows with all features."""
+    """The mean of regression trees grown on resampled rows with all features.
+
+    A fully grown tree has about as many leaves as there are rows, and every executor must hold the
+    whole forest to apply it. `least_leaf_share`, the part of the rows that each leaf must keep,
+    bounds its size on a table of any length.
+    """
 
     name: str = "random_forest"
     trees: int = 600
     depth: int = DEEPEST_TREE
+    least_leaf_share: float = 1e-4
     bins: int = 255
     seed: int = SEED
 
@@ -105,6 +135,7 @@ class RandomForest(MLlibLearner):
         return RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.depth,
+            minWeightFractionPerNode=self.least_leaf_share,
             featureSubsetStrategy="all",
             maxBins=self.bins,
             seed=self.seed,

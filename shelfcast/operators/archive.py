@@ -9,7 +9,8 @@ from shelfcast.columns import SERIES, SERIES_MONTH
 from shelfcast.functions.cells import finite_or_null, is_finite
 from shelfcast.functions.metrics import GOOD_R2, blend, r2_score
 from shelfcast.functions.months import first_of_last_months
-from shelfcast.operators.features import drop_warmup
+from shelfcast.operators.features import feature_months
+from shelfcast.operators.series import series_table
 from shelfcast.operators.splits import HOLDOUT_MONTHS
 
 BY_RUN = ["run_id"]
@@ -22,7 +23,7 @@ def is_latest_run(runs: DataFrame) -> Column:
 
 def usable_forecasts(archive: DataFrame) -> DataFrame:
     """Archived forecasts with a finite value, each once."""
-    return archive.where(is_finite(F.col("yhat_monthly"))).distinct()
+    return archive.where(is_finite("yhat_monthly")).distinct()
 
 
 def latest_forecasts(archive: DataFrame, runs: DataFrame) -> DataFrame:
@@ -38,9 +39,9 @@ def upcoming_forecasts(archive: DataFrame, runs: DataFrame) -> DataFrame:
 
 def scored_predictions(predictions: DataFrame, panel: DataFrame) -> DataFrame:
     """Holdout predictions with a finite base value, each once, beside the demand observed."""
-    usable = predictions.where(is_finite(F.col("yhat_base"))).distinct()
+    usable = predictions.where(is_finite("yhat_base")).distinct()
     scored = usable.join(panel.select(*SERIES_MONTH, "y"), SERIES_MONTH)
-    return scored.withColumn("yhat_ridge", finite_or_null(F.col("yhat_ridge")))
+    return scored.withColumn("yhat_ridge", finite_or_null("yhat_ridge"))
 
 
 def series_scores(scored: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def run_scores(runs: DataFrame, scored: DataFrame) -> DataFrame:
     base_r2 = r2_score(actual, base)
     blend_r2 = F.when(base_r2 < GOOD_R2, r2_score(actual, blend(base, F.col("yhat_ridge"))))
     scores = scored.groupBy("run_id").agg(base_r2.alias("r2"), blend_r2.alias("r2_blend"))
-    return runs.join(scores, "run_id", "left").withColumn("r2_overall", F.greatest("r2", "r2_blend"))
+    best = F.greatest("r2", "r2_blend")
+    return runs.join(scores, "run_id", "left").withColumn("r2_overall", best)
 
 
 def monthly_counts(rows: DataFrame) -> Column:
@@ -82,11 +84,11 @@ def count_between(months: str, first: Column | None, last: Column) -> Column:
 def run_summaries(
     scores: DataFrame, panel: DataFrame, holdout_months: int = HOLDOUT_MONTHS
 ) -> DataFrame:
-    """For each of `run_scores`: its best R², its learner and the feature rows it could have seen."""
+    """For each of `run_scores`: its best R², its learner and the feature rows of its months."""
     last_month = F.col("last_month")
     latest = F.array_max(F.filter("months.month_start", lambda month: month <= last_month))
     counted = (
-        scores.withColumn("months", monthly_counts(drop_warmup(panel)))
+        scores.withColumn("months", monthly_counts(feature_months(series_table(panel))))
         .withColumn("cutoff", first_of_last_months(latest, holdout_months))
         .withColumn("total_rows", count_between("months", None, last_month))
         .withColumn("valid_rows", count_between("months", F.col("cutoff"), last_month))

@@ -9,89 +9,80 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CODES, RAW_LINE
+from shelfcast.columns import CLEAN_LINE, CODES, RAW_LINE
 from shelfcast.functions.cells import (
     evaluated_once,
-    finite_or_null,
     is_blank,
     parse_code,
     parse_date,
-    parse_number,
+    parse_quantity,
 )
 
 # A line is dropped without any of these cells, and is charged to the first one it lacks.
 ESSENTIAL_CELLS = ["sale_date", "item_code", "customer_code", "sales_quantity"]
 
 
-def _with_readings(raw: DataFrame) -> DataFrame:
-    readings = evaluated_once(
-        _sale_date=parse_date(F.col("sale_date")),
-        _sales_quantity=parse_number(F.col("sales_quantity")),
-        _stales_quantity=parse_number(F.col("stales_quantity")),
-    )
-    return raw.select("*", readings)
-
-
-def _lacks(cell: str) -> Column:
-    if cell in CODES:
-        return is_blank(F.col(cell))
-    reading = F.col(f"_{cell}")
-    return (reading if cell == "sale_date" else finite_or_null(reading)).isNull()
-
-
-def _first_lacking() -> Column:
-    return F.coalesce(*(F.when(_lacks(cell), F.lit(cell)) for cell in ESSENTIAL_CELLS))
-
-
 def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the six cells, drop unusable lines and add `net_qty`; `keep` columns pass through.
 
     Missing stales count as 0 and a missing route is null. Net quantity is floored at 0 on each
     line, so a large return never cancels another line's demand. Works on batches and streams.
     """
-    sales = F.col("_sales_quantity")
-    stales = F.coalesce(finite_or_null(F.col("_stales_quantity")), F.lit(0.0))
-    usable = _with_readings(raw).where(~reduce(or_, map(_lacks, ESSENTIAL_CELLS)))
-    return usable.select(
-        *keep,
-        F.col("_sale_date").alias("sale_date"),
-        "item_code",
-        parse_code(F.col("route_code")).alias("route_code"),
-        "customer_code",
-        sales.alias("sales_qty"),
-        stales.alias("stales_qty"),
-        F.greatest(sales - stales, F.lit(0.0)).alias("net_qty"),
+    readings = evaluated_once(
+        sale_date=parse_date("sale_date"),
+        sales_qty=parse_quantity("sales_quantity"),
+        stales_qty=parse_quantity("stales_quantity"),
+    )
+    return (
+        raw.where(~(is_blank("item_code") | is_blank("customer_code")))
+        .select(*keep, *CODES, readings)
+        .dropna(subset=["sale_date", "sales_qty"])
+        .fillna(0.0, "stales_qty")
+        .withColumn("route_code", parse_code("route_code"))
+        .withColumn("net_qty", F.expr("greatest(sales_qty - stales_qty, 0)"))
+        .select(*keep, *CLEAN_LINE)
     )
-
-
-def distinct_uploads(feed: DataFrame) -> DataFrame:
-    """Each uploaded line once. On a stream there is no watermark: a copy may come at any time."""
-    return feed.dropDuplicates(["line_id"])
 
 
 def clean_uploads(uploads: DataFrame) -> DataFrame:
     """Clean uploaded lines, keeping their id and upload time and adding `days_late`."""
     lines = clean_lines(uploads, keep=["line_id", "uploaded_at"])
-    return lines.withColumn("days_late", F.datediff(F.col("uploaded_at").cast("date"), "sale_date"))
+    return lines.withColumn("days_late", F.datediff(F.to_date("uploaded_at"), "sale_date"))
+
+
+def _lacks(cell: str) -> Column:
+    if cell in CODES:
+        return is_blank(cell)
+    return (parse_date(cell) if cell == "sale_date" else parse_quantity(cell)).isNull()
+
+
+def charge_lines(raw: DataFrame) -> DataFrame:
+    """Add `charged_to`, the cell for which `clean_lines` drops the row, or null if it is kept."""
+    first_lacking = F.coalesce(*(F.when(_lacks(cell), cell) for cell in ESSENTIAL_CELLS))
+    return raw.select("*", evaluated_once(charged_to=first_lacking))
+
+
+def flawed_lines(raw: DataFrame) -> DataFrame:
+    """The rows with a blank or unreadable cell, whether cleaning drops them or not."""
+    return raw.where(reduce(or_, map(_lacks, RAW_LINE)))
 
 
 def dropped_lines(raw: DataFrame) -> DataFrame:
     """The rows that `clean_lines` drops, unchanged, with the cell each is `charged_to`."""
-    charged = _with_readings(raw).select(*raw.columns, _first_lacking().alias("charged_to"))
-    return charged.where(F.col("charged_to").isNotNull())
+    return charge_lines(raw).dropna(subset="charged_to")
 
 
 def audit_cells(raw: DataFrame) -> DataFrame:
     """One row per input column: its blank cells, its unreadable ones and the lines it cost."""
 
     def counts(cell: str) -> Column:
-        blank = is_blank(F.col(cell))
+        n_blank = F.count_if(is_blank(cell))
         return F.struct(
             F.lit(cell).alias("column_name"),
-            F.count_if(blank).alias("n_blank"),
-            F.count_if(_lacks(cell) & ~blank).alias("n_unreadable"),
+            n_blank.alias("n_blank"),
+            (F.count_if(_lacks(cell)) - n_blank).alias("n_unreadable"),
             F.count_if(F.col("charged_to") == cell).alias("n_dropped"),
         )
 
-    charged = _with_readings(raw).withColumn("charged_to", _first_lacking())
-    return charged.agg(F.array(*map(counts, RAW_LINE)).alias("cells")).select(F.inline("cells"))
+    cells = charge_lines(raw).agg(F.array(*map(counts, RAW_LINE)).alias("cells"))
+    return cells.select(F.inline("cells"))

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import HISTORY_FEATURES, SERIES, SERIES_MONTH
 from shelfcast.functions.metrics import GOOD_R2, mean_absolute_error, r2_score, sum_squared_error
-from shelfcast.models.base import Model
-from shelfcast.operators.splits import HOLDOUT_MONTHS, series_split
 
 
 def accuracy(predicted: Column) -> list[Column]:
@@ -43,13 +41,10 @@ def metric_rows(scores: DataFrame, blend_threshold: float = GOOD_R2) -> DataFram
     return scores.select(F.inline(rows), *scores.drop("model", "r2", "r2_blend").columns)
 
 
-def score_series(
-    features: DataFrame, model: Model, holdout_months: int = HOLDOUT_MONTHS
-) -> DataFrame:
-    """R² of every series on its own last months; null for a series with one such row."""
-    holdout = model.predict(series_split(features, holdout_months).where("is_valid"))
+def score_series(predictions: DataFrame) -> DataFrame:
+    """R² of `yhat` for every series; null for a series with one row."""
     actual, predicted = F.col("y"), F.col("yhat")
-    return holdout.groupBy(*SERIES).agg(
+    return predictions.groupBy(*SERIES).agg(
         F.count("*").alias("n_holdout"),
         F.avg(actual).alias("y_mean"),
         sum_squared_error(actual, predicted).alias("sse"),
@@ -59,8 +54,9 @@ def score_series(
 
 def score_baselines(holdout: DataFrame) -> DataFrame:
     """Score each lag and rolling mean as a forecast by itself: the bar a model must clear."""
+    n_rows = F.count("*").alias("n_rows")
     baselines = (
-        F.struct(F.lit(name).alias("baseline"), F.count("*").alias("n_rows"), *accuracy(F.col(name)))
+        F.struct(F.lit(name).alias("baseline"), n_rows, *accuracy(F.col(name)))
         for name in HISTORY_FEATURES
     )
     return holdout.agg(F.array(*baselines).alias("scores")).select(F.inline("scores"))

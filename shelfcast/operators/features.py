@@ -1,116 +1,72 @@
-"""The model's twelve features, built from the panel of monthly demand.
+"""The model's twelve features, built from the series table.
 
-`feature_table` reads its panel several times; give it a stored or materialized one.
+The frequency encodings read that table several times; give them a stored one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import FEATURES, LAGS, ROLLING_SIZES, SERIES, SERIES_MONTH, WARMUP_MONTHS
-from shelfcast.functions.months import calendar_parts, months_apart
+from shelfcast.columns import FEATURES, SERIES, SERIES_MONTH
+from shelfcast.functions.history import history_features
+from shelfcast.functions.months import calendar_parts
 from shelfcast.operators.joins import join_lookup
+from shelfcast.operators.series import newest_months
 
 CODE_KINDS = ("customer", "item")
 
 
-def in_time_order() -> WindowSpec:
-    """The observed months of one series, oldest first."""
-    return Window.partitionBy(*SERIES).orderBy("month_start")
-
-
-def add_lags(panel: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
-    """Add `lag_<k>`, the demand k rows earlier. Gaps are skipped; see `fill_gaps`."""
-    return panel.withColumns({f"lag_{k}": F.lag("y", k).over(in_time_order()) for k in lags})
-
-
-def add_rolling_means(
-    panel: DataFrame, sizes: Sequence[int] = ROLLING_SIZES, *, leak_free: bool = False
-) -> DataFrame:
-    """Add `rolling_<n>`, the mean demand of n rows, null until that many exist.
-
-    By default the rows end with the current one, so the features contain the label:
-    y = 3 * rolling_3 - lag_1 - lag_2. That flatters validation. With `leak_free` they end with the
-    row before, which is what a forecast can know.
-    """
-    last = -1 if leak_free else 0
-
-    def mean(n: int) -> Column:
-        frame = in_time_order().rowsBetween(last - n + 1, last)
-        return F.when(F.count("y").over(frame) == n, F.avg("y").over(frame))
-
-    return panel.withColumns({f"rolling_{n}": mean(n) for n in sizes})
-
-
-def add_history_features(panel: DataFrame, *, leak_free: bool = False) -> DataFrame:
-    """Add all lags and rolling means; they share one shuffle and one sort."""
-    return add_rolling_means(add_lags(panel), leak_free=leak_free)
-
-
 def add_calendar_features(rows: DataFrame) -> DataFrame:
     """Add the year, month and quarter of `month_start`."""
     return rows.withColumns(calendar_parts("month_start"))
 
 
-def fill_gaps(panel: DataFrame) -> DataFrame:
-    """Add a row of zero demand, marked `is_gap`, for each month missing inside a series."""
-    to_next = months_apart("month_start", F.lead("month_start").over(in_time_order()))
-    spans = panel.withColumn("span", F.coalesce(to_next, F.lit(1)))
-    months = spans.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
-    is_gap = F.col("offset") > 0
-    return months.select(
-        *SERIES,
-        F.add_months("month_start", F.col("offset")).alias("month_start"),
-        is_gap.alias("is_gap"),
-        F.when(is_gap, 0.0).otherwise(F.col("y")).alias("y"),
-    )
-
+def feature_months(series: DataFrame) -> DataFrame:
+    """The `newest_months` for which every lag exists: each series' 13th and later ones."""
+    return newest_months(series, "n_feature_rows")
 
-def drop_warmup(panel: DataFrame) -> DataFrame:
-    """Keep the feature rows: the months of a series for which every lag exists."""
-    numbered = panel.withColumn("_nth", F.row_number().over(in_time_order()))
-    return numbered.where(F.col("_nth") > WARMUP_MONTHS).drop("_nth")
 
+def feature_rows(series: DataFrame, *, leak_free: bool = False) -> DataFrame:
+    """`feature_months` with their lags, rolling means and calendar features; needs no shuffle.
 
-def count_feature_rows(n_months: Column) -> Column:
-    """How many feature rows a series with `n_months` observed months has."""
-    return F.greatest(n_months - WARMUP_MONTHS, F.lit(0))
+    Lags count observed months, so gaps are skipped. By default the rolling means end with the
+    row's own month and so contain the label: y = 3 * rolling_3 - lag_1 - lag_2. That flatters
+    validation. With `leak_free` they end with the month before, which is what a forecast can know.
+    """
+    history = history_features("demand", "age", leak_free=leak_free)
+    rows = add_calendar_features(feature_months(series).withColumns(history))
+    return rows.drop("months", "demand", "age")
 
 
-def code_frequency(panel: DataFrame, kind: str) -> DataFrame:
+def code_frequency(series: DataFrame, kind: str) -> DataFrame:
     """Every customer or item (`kind`) with its number and its share of all feature rows."""
-    series = panel.groupBy(*SERIES).agg(count_feature_rows(F.count("*")).alias("n"))
-    codes = series.groupBy(f"{kind}_code").agg(F.sum("n").alias("n_feature_rows"))
-    share = F.try_divide("n_feature_rows", series.agg(F.sum("n")).scalar())
+    n_rows = F.sum("n_feature_rows").alias("n_feature_rows")
+    share = F.try_divide("n_feature_rows", series.agg(n_rows).scalar())
+    codes = series.groupBy(f"{kind}_code").agg(n_rows)
     return codes.withColumn(f"{kind}_freq", F.coalesce(share, F.lit(0.0)))
 
 
-def code_frequencies(panel: DataFrame) -> DataFrame:
+def code_frequencies(series: DataFrame) -> DataFrame:
     """The customer and the item lookup in one table, told apart by `kind`."""
     customers, items = (
-        code_frequency(panel, kind).select(
-            F.lit(kind).alias("kind"),
-            F.col(f"{kind}_code").alias("code"),
-            "n_feature_rows",
-            F.col(f"{kind}_freq").alias("freq"),
-        )
+        code_frequency(series, kind)
+        .select(F.lit(kind), "*")
+        .toDF("kind", "code", "n_feature_rows", "freq")
         for kind in CODE_KINDS
     )
-    return customers.unionByName(items)
+    return customers.union(items)
 
 
-def add_frequencies(rows: DataFrame, panel: DataFrame) -> DataFrame:
-    """Add `customer_freq` and `item_freq` to rows that belong to series of the panel."""
+def encode_series(series: DataFrame) -> DataFrame:
+    """The encoded series table: each row with its `customer_freq` and `item_freq`."""
+    encoded = series
     for kind in CODE_KINDS:
-        lookup = code_frequency(panel, kind).drop("n_feature_rows")
-        rows = join_lookup(rows, lookup, on=[f"{kind}_code"], spread_by=SERIES)
-    return rows
+        lookup = code_frequency(series, kind).drop("n_feature_rows")
+        encoded = join_lookup(encoded, lookup, on=[f"{kind}_code"], spread_by=SERIES)
+    return encoded
 
 
-def feature_table(panel: DataFrame, *, leak_free: bool = False) -> DataFrame:
-    """The training table: each feature row's demand `y` and its twelve features, none null."""
-    rows = add_calendar_features(drop_warmup(add_history_features(panel, leak_free=leak_free)))
-    return add_frequencies(rows, panel).select(*SERIES_MONTH, "y", *FEATURES)
+def feature_table(encoded: DataFrame, *, leak_free: bool = False) -> DataFrame:
+    """The training table of `encode_series`: demand `y` and the twelve features, none null."""
+    return feature_rows(encoded, leak_free=leak_free).select(*SERIES_MONTH, "y", *FEATURES)

@@ -10,120 +10,107 @@ a series needs 24 observed months to start from its own history; `seed_all_month
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CALENDAR_FEATURES, FEATURES, SERIES, SERIES_MONTH, WARMUP_MONTHS
+from shelfcast.columns import (
+    CALENDAR_FEATURES,
+    FEATURES,
+    FREQUENCY_FEATURES,
+    SERIES,
+    SERIES_MONTH,
+    WARMUP_MONTHS,
+)
 from shelfcast.functions.history import history_features
 from shelfcast.functions.months import calendar_parts, months_apart
 from shelfcast.models.base import Model
-from shelfcast.operators.demand import latest_month
-from shelfcast.operators.features import add_calendar_features, add_frequencies, count_feature_rows
-from shelfcast.operators.seasonal import add_item_seasons, seasonal_fallback
+from shelfcast.operators.features import add_calendar_features
+from shelfcast.operators.seasonal import add_fallbacks
+from shelfcast.operators.series import newest_months
 
 HORIZON_MONTHS = 12
 
 
-def _seed_length(n_months: Column, seed_all_months: bool = False) -> Column:
-    available = n_months if seed_all_months else count_feature_rows(n_months)
-    return F.least(available, F.lit(WARMUP_MONTHS)).cast("int")
+def _with_seed_length(series: DataFrame, seed_all_months: bool = False) -> DataFrame:
+    available = "n_months" if seed_all_months else "n_feature_rows"
+    seeded = series.withColumn("seed_length", F.expr(f"int(least({available}, {WARMUP_MONTHS}))"))
+    return seeded.withColumn("n_fallback_steps", F.expr(f"{WARMUP_MONTHS} - seed_length"))
 
 
-def _fallback_steps(n_months: Column, seed_all_months: bool = False) -> Column:
-    return (WARMUP_MONTHS - _seed_length(n_months, seed_all_months)).alias("n_fallback_steps")
-
-
-def _counted_backwards(panel: DataFrame) -> DataFrame:
-    newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("month_start"))
-    whole_series = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return panel.withColumns(
-        {
-            "steps_back": F.row_number().over(newest_first),
-            "n_months": F.count("*").over(whole_series),
-        }
+def _at_step(series: DataFrame, step: int | str) -> DataFrame:
+    """Add the month that lies `step` after a series' last, and the fallback if it is in use."""
+    month_start, is_fallback = f"add_months(last_month, {step})", f"{step} <= n_fallback_steps"
+    return series.selectExpr(
+        "*",
+        f"{month_start} AS month_start",
+        f"{is_fallback} AS is_fallback",
+        f"if({is_fallback}, element_at(fallbacks, month({month_start})), NULL) AS fallback",
     )
 
 
-def _step_columns(step: Column) -> dict[str, Column]:
-    return {
-        "month_start": F.add_months("last_month", step),
-        "is_fallback": step <= F.col("n_fallback_steps"),
-    }
+def _all_steps(series: DataFrame, horizon: int) -> DataFrame:
+    return _at_step(series.selectExpr("*", f"explode(sequence(1, {horizon})) AS step"), "step")
 
 
 def _step_features() -> dict[str, Column]:
-    fallback = seasonal_fallback(F.month("month_start"))
-    history = {
-        name: F.when(F.col("is_fallback"), fallback).otherwise(own)
-        for name, own in history_features(F.col("recent")).items()
-    }
+    own = history_features("recent")
+    history = {name: F.coalesce("fallback", feature) for name, feature in own.items()}
     return history | calendar_parts("month_start")
 
 
-def _future_months(series: DataFrame, horizon: int) -> DataFrame:
-    steps = series.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    return steps.withColumns(_step_columns(F.col("step")))
-
-
-def series_coverage(panel: DataFrame) -> DataFrame:
+def series_coverage(series: DataFrame) -> DataFrame:
     """Per series: the span and gaps of its history, and how long it will lean on the fallback."""
-    n_months = F.col("n_months")
-    series = panel.groupBy(*SERIES).agg(
-        F.min("month_start").alias("first_month"),
-        F.max("month_start").alias("last_month"),
-        F.count("*").alias("n_months"),
-    )
-    return series.select(
-        "*",
-        (months_apart("first_month", "last_month") + 1 - n_months).alias("n_gap_months"),
-        months_apart("last_month", latest_month(panel)).alias("months_idle"),
-        count_feature_rows(n_months).alias("n_feature_rows"),
-        _fallback_steps(n_months),
+    span = months_apart("first_month", "last_month") + 1
+    latest_month = series.agg(F.max("last_month")).scalar()
+    return _with_seed_length(series).select(
+        *SERIES,
+        "first_month",
+        "last_month",
+        "n_months",
+        (span - F.col("n_months")).alias("n_gap_months"),
+        months_apart("last_month", latest_month).alias("months_idle"),
+        "n_feature_rows",
+        "n_fallback_steps",
     )
 
 
-def seed_history(panel: DataFrame, *, seed_all_months: bool = False) -> DataFrame:
+def seed_history(series: DataFrame, *, seed_all_months: bool = False) -> DataFrame:
     """One row per seed value, with `steps_back` counting from 1 at the newest."""
-    length = _seed_length(F.col("n_months"), seed_all_months).alias("seed_length")
-    rows = _counted_backwards(panel).select(*SERIES, "steps_back", "month_start", "y", length)
-    return rows.where(F.col("steps_back") <= F.col("seed_length"))
+    seeds = newest_months(_with_seed_length(series, seed_all_months), "seed_length")
+    return seeds.selectExpr(*SERIES, "age + 1 AS steps_back", "month_start", "y", "seed_length")
 
 
-def forecast_horizon(panel: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+def forecast_horizon(series: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """The months after each series' own last one, with the fallback on the steps that use it."""
-    series = add_item_seasons(series_coverage(panel), panel)
-    fallback = F.when(F.col("is_fallback"), seasonal_fallback(F.col("month"))).alias("fallback")
-    return add_calendar_features(_future_months(series, horizon)).select(
-        *SERIES, "step", "month_start", *CALENDAR_FEATURES, "is_fallback", fallback
+    steps = _all_steps(_with_seed_length(add_fallbacks(series)), horizon)
+    return add_calendar_features(steps).select(
+        *SERIES, "step", "month_start", *CALENDAR_FEATURES, "is_fallback", "fallback"
     )
 
 
-def series_states(panel: DataFrame, *, seed_all_months: bool = False) -> DataFrame:
-    """One row per series: its twelve newest values, its frequencies and its item's seasons."""
-    newest = _counted_backwards(panel).where(F.col("steps_back") <= WARMUP_MONTHS)
-    series = newest.groupBy(*SERIES).agg(
-        F.max("month_start").alias("last_month"),
-        _fallback_steps(F.max("n_months"), seed_all_months),
-        F.sort_array(F.collect_list(F.struct("steps_back", "y")))["y"].alias("recent"),
+def series_states(encoded: DataFrame, *, seed_all_months: bool = False) -> DataFrame:
+    """One row per encoded series: its twelve newest values, frequencies and fallbacks."""
+    recent = F.slice("demand", 1, WARMUP_MONTHS).alias("recent")
+    return _with_seed_length(add_fallbacks(encoded), seed_all_months).select(
+        *SERIES, "last_month", "n_fallback_steps", *FREQUENCY_FEATURES, "fallbacks", recent
     )
-    return add_item_seasons(add_frequencies(series, panel), panel)
 
 
 def first_step_features(states: DataFrame) -> DataFrame:
     """The model's inputs for each series' next month."""
-    rows = states.withColumns(_step_columns(F.lit(1))).withColumns(_step_features())
+    rows = _at_step(states, 1).withColumns(_step_features())
     return rows.select(*SERIES_MONTH, "is_fallback", *FEATURES)
 
 
 def recursive_forecast(states: DataFrame, model: Model, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """`horizon` rows per series. Predictions are fed back as they are, negative ones included."""
     features = _step_features()
-    unchanged = [name for name in states.columns if name != "recent"]
+    unchanged = [F.col(name) for name in states.columns if name != "recent"]
     extended = F.concat(F.array("yhat"), "recent").alias("recent")
     for step in range(1, horizon + 1):
-        inputs = states.withColumns(_step_columns(F.lit(step))).withColumns(features)
-        states = model.predict(inputs).select(*unchanged, extended)
-    prediction = F.get("recent", horizon - F.col("step")).alias("yhat_monthly")
-    return _future_months(states, horizon).select(
+        predicted = model.predict(_at_step(states, step).withColumns(features))
+        states = predicted.select(*unchanged, extended)
+    prediction = F.expr(f"recent[{horizon} - step]").alias("yhat_monthly")
+    return _all_steps(states, horizon).select(
         *SERIES, "step", "month_start", "is_fallback", prediction
     )

@@ -50,7 +50,7 @@ def _comparisons(runs: DataFrame) -> DataFrame:
 
 def forecast_revisions(archive: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run and item, how its forecasts differ from those of the run before."""
-    usable = archive.where(is_finite(F.col("yhat_monthly")))
+    usable = archive.where(is_finite("yhat_monthly"))
     compared = join_lookup(usable, _comparisons(runs), on=BY_RUN, spread_by=SERIES, how="inner")
 
     def value_of(run: str) -> Column:
@@ -80,7 +80,7 @@ def forecast_revisions(archive: DataFrame, runs: DataFrame) -> DataFrame:
 
 def _audit_series(archive: DataFrame, runs: DataFrame) -> DataFrame:
     distinct = _with_last_month(archive.groupBy(*archive.columns).count(), runs)
-    value = finite_or_null(F.col("yhat_monthly"))
+    value = finite_or_null("yhat_monthly")
     month = F.when(value.isNotNull(), F.col("month_start"))
     months_of_year = F.bit_count(F.bit_or(F.pow(2, F.month(month)).cast("int")))
     spans_a_year = months_apart(F.min(month), F.max(month)) == 11

@@ -9,7 +9,7 @@ from shelfcast.columns import SERIES
 from shelfcast.functions.metrics import GOOD_R2
 from shelfcast.functions.stock import error_factor, pooled_stale_rate, safety_factor, stale_rate
 from shelfcast.operators.archive import is_latest_run
-from shelfcast.operators.cleaning import clean_uploads, distinct_uploads
+from shelfcast.operators.cleaning import clean_uploads
 from shelfcast.operators.profile import delivery_sums
 from shelfcast.operators.rollups import series_totals
 
@@ -67,7 +67,7 @@ def reestimate_stale_rates(
     """
     uploaded_on = F.col("uploaded_at").cast("date")
     into_period = F.datediff(uploaded_on, feed.agg(F.min(uploaded_on)).scalar()) % period_days
-    uploads = clean_uploads(distinct_uploads(feed))
+    uploads = clean_uploads(feed.distinct())
     lines = uploads.withColumn("period_start", F.date_sub(uploaded_on, into_period)).unionByName(
         history, allowMissingColumns=True
     )

@@ -5,45 +5,45 @@ It stands in for the history of series that are too short to forecast from their
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES
 from shelfcast.operators.joins import join_lookup
+from shelfcast.operators.series import as_panel
 
 
 def item_seasons(panel: DataFrame) -> DataFrame:
-    """One row per item: maps from month of the year to mean and row count, and the mean of means."""
+    """One row per item, with its twelve `fallbacks` from January on.
+
+    A fallback is the item's mean demand in that month of the year. If it never sold then, it is
+    `item_mean`, the plain mean of the other months' means.
+    """
     months = panel.groupBy("item_code", F.month("month_start").alias("month")).agg(
-        F.avg("y").alias("mean"), F.count("*").alias("n_rows")
+        F.expr("struct(avg(y) AS mean, count(*) AS n_rows) AS observed")
     )
-    return months.groupBy("item_code").agg(
-        F.map_from_entries(F.collect_list(F.struct("month", "mean"))).alias("month_means"),
-        F.map_from_entries(F.collect_list(F.struct("month", "n_rows"))).alias("month_rows"),
-        F.avg("mean").alias("item_mean"),
+    items = months.groupBy("item_code").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "observed"))).alias("by_month"),
+        F.avg("observed.mean").alias("item_mean"),
     )
+    fallbacks = "transform(sequence(1, 12), month -> coalesce(by_month[month].mean, item_mean))"
+    return items.withColumn("fallbacks", F.expr(fallbacks))
 
 
-def seasonal_fallback(month: Column) -> Column:
-    """The item's mean in that month of the year, or its mean of means if it never sold then."""
-    return F.coalesce(F.try_element_at("month_means", month), F.col("item_mean"))
-
-
-def add_item_seasons(series: DataFrame, panel: DataFrame) -> DataFrame:
-    """Add the columns that `seasonal_fallback` reads."""
-    seasons = item_seasons(panel).drop("month_rows")
+def add_fallbacks(series: DataFrame) -> DataFrame:
+    """Add to each row of a stored series table the `fallbacks` of its item."""
+    seasons = item_seasons(as_panel(series)).select("item_code", "fallbacks")
     return join_lookup(series, seasons, on=["item_code"], spread_by=SERIES)
 
 
 def item_seasonal_profile(panel: DataFrame) -> DataFrame:
     """Twelve rows per item, showing the fallback for each month and what it rests on."""
-    month = F.col("month")
-    months = item_seasons(panel).withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-    return months.select(
+    months = item_seasons(panel).selectExpr("*", "explode(sequence(1, 12)) AS month")
+    return months.selectExpr(
         "item_code",
-        month,
-        F.coalesce(F.try_element_at("month_rows", month), F.lit(0)).alias("n_rows"),
-        F.try_element_at("month_means", month).alias("month_mean"),
+        "month",
+        "coalesce(by_month[month].n_rows, 0) AS n_rows",
+        "by_month[month].mean AS month_mean",
         "item_mean",
-        seasonal_fallback(month).alias("fallback"),
+        "element_at(fallbacks, month) AS fallback",
     )

@@ -2,47 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES
 from shelfcast.functions.months import first_of_last_months
-from shelfcast.operators.demand import latest_month
+from shelfcast.operators.features import feature_rows
 
 HOLDOUT_MONTHS = 5
 
 
-def holdout_cutoff(features: DataFrame, holdout_months: int = HOLDOUT_MONTHS) -> Column:
+def common_cutoff(series: DataFrame, holdout_months: int = HOLDOUT_MONTHS) -> Column:
     """The first month of the holdout that ends with the latest feature month of all series."""
-    return first_of_last_months(latest_month(features), holdout_months)
+    latest = series.where("n_feature_rows > 0").agg(F.max("last_month")).scalar()
+    return first_of_last_months(latest, holdout_months)
 
 
-def time_split(features: DataFrame, holdout_months: int = HOLDOUT_MONTHS) -> DataFrame:
-    """Add the common `cutoff`, and `is_valid` for rows on or after it."""
-    dated = features.withColumn("cutoff", holdout_cutoff(features, holdout_months))
-    return dated.withColumn("is_valid", F.col("month_start") >= F.col("cutoff"))
+def _split(dated: DataFrame, leak_free: bool) -> DataFrame:
+    rows = feature_rows(dated, leak_free=leak_free)
+    return rows.withColumn("is_valid", F.expr("month_start >= cutoff"))
 
 
-def series_split(features: DataFrame, holdout_months: int = HOLDOUT_MONTHS) -> DataFrame:
-    """Like `time_split` from each series' own latest month, for series with rows on both sides."""
-    series = Window.partitionBy(*SERIES)
-    dated = features.withColumns(
-        {
-            "cutoff": first_of_last_months(F.max("month_start").over(series), holdout_months),
-            "_first_month": F.min("month_start").over(series),
-        }
-    )
-    eligible = dated.where(F.col("_first_month") < F.col("cutoff")).drop("_first_month")
-    return eligible.withColumn("is_valid", F.col("month_start") >= F.col("cutoff"))
+def time_split(
+    series: DataFrame, holdout_months: int = HOLDOUT_MONTHS, *, leak_free: bool = False
+) -> DataFrame:
+    """The `feature_rows` with the common `cutoff`, and `is_valid` for those on or after it."""
+    return _split(series.withColumn("cutoff", common_cutoff(series, holdout_months)), leak_free)
+
+
+def series_split(
+    series: DataFrame, holdout_months: int = HOLDOUT_MONTHS, *, leak_free: bool = False
+) -> DataFrame:
+    """Like `time_split` from each series' own last month, for series with rows on both sides."""
+    dated = series.withColumn("cutoff", first_of_last_months("last_month", holdout_months))
+    return _split(dated.where("get(months, int(n_feature_rows) - 1) < cutoff"), leak_free)
 
 
-def series_holdout_sizes(features: DataFrame, holdout_months: int = HOLDOUT_MONTHS) -> DataFrame:
+def series_holdout_sizes(series: DataFrame, holdout_months: int = HOLDOUT_MONTHS) -> DataFrame:
     """Row counts of `series_split`, and how many holdout rows the common split trains on.
 
     A series that stopped early is scored on months the model has seen; `n_trained_on` shows it.
     """
-    rows = series_split(features, holdout_months).withColumn(
-        "is_trained_on", F.col("month_start") < holdout_cutoff(features, holdout_months)
+    rows = series_split(series, holdout_months).withColumn(
+        "is_trained_on", F.col("month_start") < common_cutoff(series, holdout_months)
     )
     return rows.groupBy(*SERIES, "cutoff").agg(
         F.count_if(~F.col("is_valid")).alias("n_before"),

@@ -18,10 +18,10 @@ from shelfcast.models.presets import learner_named
 from shelfcast.operators import rollups
 from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.demand import monthly_demand, total_history
-from shelfcast.operators.evaluation import score_series
 from shelfcast.operators.profile import monthly_subtotals, sales_profile
-from shelfcast.plans.forecasting import refit_and_forecast, training_table
-from shelfcast.plans.validation import validate
+from shelfcast.operators.series import as_panel
+from shelfcast.plans.forecasting import prepare_series, refit_and_forecast
+from shelfcast.plans.validation import score_own_holdouts, validate
 from shelfcast.sources.run_folder import FINISHED, STARTED, VALIDATED, RunFolder
 from shelfcast.sources.sales_files import read_sales_csv
 from shelfcast.sources.scratch import materialize, scratch_scope
@@ -58,9 +58,7 @@ def run_forecast(
             subtotals = materialize(monthly_subtotals(lines), "subtotals")
             forecast_subtotals(subtotals, folder, run, config, validate_only=validate_only)
         elif not validate_only:
-            panel = spark.read.parquet(_kept_panel(folder))
-            features = training_table(panel, leak_free=config.leak_free)
-            _forecast_stage(panel, features, folder, run, config)
+            _forecast_stage(spark.read.parquet(_kept_series(folder)), folder, run, config)
     return folder
 
 
@@ -73,26 +71,23 @@ def forecast_subtotals(
     validate_only: bool = False,
 ) -> None:
     """Run the job from stored `monthly_subtotals`, wherever their lines came from."""
-    panel = materialize(monthly_demand(subtotals), "panel")
-    features = training_table(panel, leak_free=config.leak_free)
-    validation = validate(features, config)
+    encoded = prepare_series(monthly_demand(subtotals))
+    validation = validate(encoded, config)
 
     folder.mark(run, STARTED)
     folder.write(
         {
             "eda_summary": sales_profile(subtotals),
-            "viz_total_history": total_history(panel),
+            "viz_total_history": total_history(as_panel(encoded)),
             "validation_metrics": validation.metrics,
             "run_summary": validation.summary,
-            "validation_r2_by_series": score_series(
-                features, validation.model, config.holdout_months
-            ),
+            "validation_r2_by_series": score_own_holdouts(encoded, validation.model, config),
         }
     )
-    panel.write.parquet(_kept_panel(folder), mode="overwrite")
+    encoded.write.parquet(_kept_series(folder), mode="overwrite")
     folder.mark(run, VALIDATED)
     if not validate_only:
-        _forecast_stage(panel, features, folder, run, config)
+        _forecast_stage(encoded, folder, run, config)
 
 
 def forecast_tables(forecast: DataFrame) -> dict[str, DataFrame]:
@@ -107,15 +102,15 @@ def forecast_tables(forecast: DataFrame) -> dict[str, DataFrame]:
 
 
 def _forecast_stage(
-    panel: DataFrame, features: DataFrame, folder: RunFolder, run: str, config: ForecastConfig
+    encoded: DataFrame, folder: RunFolder, run: str, config: ForecastConfig
 ) -> None:
-    folder.write(forecast_tables(refit_and_forecast(panel, features, config)))
+    folder.write(forecast_tables(refit_and_forecast(encoded, config)))
     folder.mark(run, FINISHED)
 
 
-def _kept_panel(folder: RunFolder) -> str:
-    """Where the first stage leaves the panel, so that a resumed run need not read the sales."""
-    return f"{folder.location}/_resume/panel"
+def _kept_series(folder: RunFolder) -> str:
+    """Where the first stage leaves its series, so that a resumed run need not read the sales."""
+    return f"{folder.location}/_resume/series"
 
 
 def _run_name(spark: SparkSession, input_path: str, config: ForecastConfig) -> str:

@@ -1,4 +1,4 @@
-"""Fitting on all history and forecasting from it. Every function expects a stored panel."""
+"""Fitting on all history and forecasting from it."""
 
 from __future__ import annotations
 
@@ -11,8 +11,9 @@ from shelfcast.errors import NoTrainingRowsError
 from shelfcast.models.trees import MLlibLearner, MLlibModel
 from shelfcast.operators.demand import latest_month
 from shelfcast.operators.evaluation import score_steps
-from shelfcast.operators.features import feature_table
+from shelfcast.operators.features import encode_series, feature_table
 from shelfcast.operators.recursion import first_step_features, recursive_forecast, series_states
+from shelfcast.operators.series import series_table
 from shelfcast.sources.scratch import literal_table, materialize
 
 FORECAST_SCHEMA = (
@@ -21,39 +22,40 @@ FORECAST_SCHEMA = (
 )
 
 
-def training_table(panel: DataFrame, *, leak_free: bool = False) -> DataFrame:
-    """The feature table, written once for the many passes that fitting and scoring make."""
-    return materialize(feature_table(panel, leak_free=leak_free), "features")
+def prepare_series(panel: DataFrame) -> DataFrame:
+    """The encoded series table, written once for all fitting, scoring and forecasting."""
+    series = materialize(series_table(panel), "series")
+    return materialize(encode_series(series), "encoded")
 
 
-def refit_and_forecast(panel: DataFrame, features: DataFrame, config: ForecastConfig) -> DataFrame:
-    """Fit the learner afresh on all feature rows and forecast every series of the panel."""
-    model = config.learner.fit(features)
-    states = series_states(panel, seed_all_months=config.seed_all_months)
+def refit_and_forecast(encoded: DataFrame, config: ForecastConfig) -> DataFrame:
+    """Fit the learner afresh on all feature rows and forecast every series."""
+    model = config.learner.fit(feature_table(encoded, leak_free=config.leak_free))
+    states = series_states(encoded, seed_all_months=config.seed_all_months)
     return recursive_forecast(states, model, config.horizon)
 
 
-def forecast_if_possible(panel: DataFrame, config: ForecastConfig) -> DataFrame:
+def forecast_if_possible(encoded: DataFrame, config: ForecastConfig) -> DataFrame:
     """Fit and forecast, giving no rows rather than an error if no series is long enough."""
     try:
-        return refit_and_forecast(panel, training_table(panel, leak_free=config.leak_free), config)
+        return refit_and_forecast(encoded, config)
     except NoTrainingRowsError:
-        return literal_table(panel.sparkSession, [], FORECAST_SCHEMA)
+        return literal_table(encoded.sparkSession, [], FORECAST_SCHEMA)
 
 
 def backtest(panel: DataFrame, config: ForecastConfig) -> DataFrame:
-    """Hide the last `horizon` months from every step, forecast them, and score the result."""
-    origin = F.add_months(latest_month(panel), -config.horizon)
-    visible = panel.where(F.col("month_start") <= origin)
-    return score_steps(forecast_if_possible(visible, config), panel)
+    """Hide the last `horizon` months of a stored panel, forecast them, and score the result."""
+    is_hidden = F.col("month_start") > F.add_months(latest_month(panel), -config.horizon)
+    forecast = forecast_if_possible(prepare_series(panel.where(~is_hidden)), config)
+    return score_steps(forecast, panel.where(is_hidden))
 
 
-def store_model(features: DataFrame, learner: MLlibLearner, folder: str) -> None:
+def store_model(encoded: DataFrame, learner: MLlibLearner, folder: str) -> None:
     """Fit on all feature rows and write the model to a new folder."""
-    learner.fit(features).save(folder)
+    learner.fit(feature_table(encoded)).save(folder)
 
 
-def score_next_month(panel: DataFrame, model_folder: str) -> DataFrame:
+def score_next_month(encoded: DataFrame, model_folder: str) -> DataFrame:
     """Predict each series' next month with a stored model, without fitting."""
-    predicted = MLlibModel.load(model_folder).predict(first_step_features(series_states(panel)))
+    predicted = MLlibModel.load(model_folder).predict(first_step_features(series_states(encoded)))
     return predicted.select(*SERIES_MONTH, "is_fallback", "yhat")

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES
+from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.stock import safety_factor, stale_rate
 from shelfcast.operators import diagnostics, rollups
 from shelfcast.operators.demand import seasonality
-from shelfcast.session import map_concurrently
 from shelfcast.sources.csv_tables import read_csv, write_csv
 from shelfcast.sources.run_folder import RunFolder
 from shelfcast.sources.scratch import scratch_scope
@@ -47,7 +47,7 @@ def report_tables(run: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         "r2_preview": scores.orderBy(*SERIES).limit(SCORE_PREVIEW_ROWS),
         "r2_histogram": diagnostics.score_histogram(scores).orderBy("bin"),
         "r2_density": diagnostics.score_density(scores).orderBy("point"),
-        "forecast_previews": rollups.forecast_previews(*forecasts).orderBy("table_name", "position"),
+        "forecast_previews": rollups.forecast_previews(*forecasts),
         "top_forecast_series": rollups.top_series(totals),
     }
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import RAW_LINE, SERIES
 from shelfcast.config import ForecastConfig
-from shelfcast.operators.cleaning import clean_lines, distinct_uploads
+from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.demand import sale_month
 from shelfcast.operators.profile import monthly_subtotals
 from shelfcast.plans.forecast_job import forecast_subtotals
@@ -33,7 +33,7 @@ def retrain(
     """
     spark = history.sparkSession
     raw = history.select(*RAW_LINE, F.lit(False).alias("is_new")).union(
-        distinct_uploads(feed).select(*RAW_LINE, F.lit(True))
+        feed.distinct().select(*RAW_LINE, F.lit(True))
     )
     only_in_feed = F.bool_and("is_new").alias("is_new")
     lines = clean_lines(raw, keep=["is_new"])

@@ -17,9 +17,10 @@ from shelfcast.functions.metrics import blend, r2_score
 from shelfcast.models.base import Learner, Model
 from shelfcast.models.presets import RIDGE
 from shelfcast.models.ridge import linear_prediction, monthly_moments
-from shelfcast.operators.evaluation import accuracy, metric_rows
-from shelfcast.operators.splits import HOLDOUT_MONTHS, time_split
-from shelfcast.session import map_concurrently
+from shelfcast.operators.evaluation import accuracy, metric_rows, score_series
+from shelfcast.operators.features import feature_table
+from shelfcast.operators.splits import HOLDOUT_MONTHS, series_split, time_split
+from shelfcast.concurrency import map_concurrently
 from shelfcast.sources.scratch import literal_table
 
 ROLLING_HOLDOUT_MONTHS = 3
@@ -44,12 +45,15 @@ class Validation:
     summary: DataFrame
 
 
-def hold_out(features: DataFrame, holdout_months: int = HOLDOUT_MONTHS) -> Holdout:
-    """Split a stored feature table; raises `NoTrainingRowsError` if all of it is held out."""
+def hold_out(
+    encoded: DataFrame, holdout_months: int = HOLDOUT_MONTHS, *, leak_free: bool = False
+) -> Holdout:
+    """Split the feature table by time; raises `NoTrainingRowsError` if all of it is held out."""
     sizes = F.max("cutoff"), F.count_if(~F.col("is_valid")), F.count_if("is_valid")
-    cutoff, train_rows, valid_rows = time_split(features, holdout_months).agg(*sizes).first()
+    cutoff, train_rows, valid_rows = time_split(encoded, holdout_months).agg(*sizes).first()
     if train_rows == 0:
         raise NoTrainingRowsError
+    features = feature_table(encoded, leak_free=leak_free)
     is_valid = F.col("month_start") >= cutoff
     return Holdout(features.where(~is_valid), features.where(is_valid), train_rows, valid_rows)
 
@@ -59,12 +63,18 @@ def predict_holdout(holdout: Holdout, learner: Learner) -> DataFrame:
     return learner.fit(holdout.train).predict(holdout.valid).select(*SERIES_MONTH, "y", "yhat")
 
 
-def validate(features: DataFrame, config: ForecastConfig) -> Validation:
+def score_own_holdouts(encoded: DataFrame, model: Model, config: ForecastConfig) -> DataFrame:
+    """The model's R² on the last months of each series, even where it was trained on them."""
+    rows = series_split(encoded, config.holdout_months, leak_free=config.leak_free)
+    return score_series(model.predict(rows.where("is_valid")))
+
+
+def validate(encoded: DataFrame, config: ForecastConfig) -> Validation:
     """Score a fresh model on the holdout, and its blend with ridge regression only if it is weak.
 
     A better blend raises the reported score, but the model returned is always the base model.
     """
-    holdout = hold_out(features, config.holdout_months)
+    holdout = hold_out(encoded, config.holdout_months, leak_free=config.leak_free)
     model = config.learner.fit(holdout.train)
     predicted = model.predict(holdout.valid)
     actual, base = F.col("y"), F.col("yhat")
@@ -74,7 +84,7 @@ def validate(features: DataFrame, config: ForecastConfig) -> Validation:
         r2_blend = both.agg(r2_score(actual, blend(base, F.col("yhat_ridge")))).first()[0]
 
     scores = literal_table(
-        features.sparkSession,
+        encoded.sparkSession,
         [(config.learner.name, r2, r2_blend, holdout.train_rows, holdout.valid_rows)],
         "model string, r2 double, r2_blend double, train_rows bigint, valid_rows bigint",
     )
@@ -146,7 +156,7 @@ def rolling_validation(
         "month_start date, window_end date, train_rows long, weights array<double>, bias double",
     )
     predicted = features.join(F.broadcast(models), "month_start").withColumn(
-        "yhat", linear_prediction("weights", "bias")
+        "yhat", linear_prediction(F.col("weights"), F.col("bias"))
     )
     return predicted.groupBy("window_end", "train_rows").agg(
         F.count("*").alias("valid_rows"), *accuracy(F.col("yhat"))

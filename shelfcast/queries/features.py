@@ -4,50 +4,55 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import features, recursion, seasonal, splits
+from shelfcast.columns import SERIES_MONTH
+from shelfcast.operators import features, lags, recursion, seasonal, splits
 from shelfcast.queries.inputs import Inputs
 
 
+def _encoded(spark: SparkSession, warehouse: str) -> DataFrame:
+    return features.encode_series(Inputs(spark, warehouse).stored_series())
+
+
 def series_coverage(spark: SparkSession, warehouse: str) -> DataFrame:
     """How much history each series has, whether it has stopped, and its need of the fallback."""
-    return recursion.series_coverage(Inputs(spark, warehouse).stored_panel())
+    return recursion.series_coverage(Inputs(spark, warehouse).stored_spans())
 
 
 def lag_rolling_features(spark: SparkSession, warehouse: str) -> DataFrame:
     """Lags, rolling means and calendar fields for every month, warm-up months included."""
     panel = Inputs(spark, warehouse).panel()
-    return features.add_calendar_features(features.add_history_features(panel))
+    return features.add_calendar_features(lags.add_rolling_means(lags.add_lags(panel)))
 
 
 def calendar_lag_features(spark: SparkSession, warehouse: str) -> DataFrame:
     """Lags and rolling means in calendar months, with gaps filled by zero demand."""
-    return features.add_history_features(features.fill_gaps(Inputs(spark, warehouse).panel()))
+    return lags.add_rolling_means(lags.add_lags(lags.fill_gaps(Inputs(spark, warehouse).panel())))
 
 
 def feature_table(spark: SparkSession, warehouse: str) -> DataFrame:
     """The training table, whose rolling means include the month being predicted."""
-    return features.feature_table(Inputs(spark, warehouse).stored_panel())
+    return features.feature_table(_encoded(spark, warehouse))
 
 
 def feature_table_leak_free(spark: SparkSession, warehouse: str) -> DataFrame:
     """The training table with rolling means over earlier months only."""
-    return features.feature_table(Inputs(spark, warehouse).stored_panel(), leak_free=True)
+    return features.feature_table(_encoded(spark, warehouse), leak_free=True)
 
 
 def code_frequencies(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each customer's and each item's share of the training table."""
-    return features.code_frequencies(Inputs(spark, warehouse).stored_panel())
+    return features.code_frequencies(Inputs(spark, warehouse).stored_spans())
 
 
 def time_split(spark: SparkSession, warehouse: str) -> DataFrame:
     """The feature rows, marked as training or validation rows."""
-    return splits.time_split(features.drop_warmup(Inputs(spark, warehouse).stored_panel()))
+    rows = splits.time_split(Inputs(spark, warehouse).stored_series())
+    return rows.select(*SERIES_MONTH, "y", "cutoff", "is_valid")
 
 
 def series_holdout_split(spark: SparkSession, warehouse: str) -> DataFrame:
     """The series that have a holdout of their own, and how much of it is trained on."""
-    feature_rows = features.drop_warmup(Inputs(spark, warehouse).stored_panel())
-    return splits.series_holdout_sizes(feature_rows)
+    return splits.series_holdout_sizes(Inputs(spark, warehouse).stored_series())
 
 
 def item_seasonal_profile(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -57,15 +62,14 @@ def item_seasonal_profile(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def forecast_seed_history(spark: SparkSession, warehouse: str) -> DataFrame:
     """The demand values from which each series' forecast starts."""
-    return recursion.seed_history(Inputs(spark, warehouse).panel())
+    return recursion.seed_history(Inputs(spark, warehouse).series())
 
 
 def forecast_horizon(spark: SparkSession, warehouse: str) -> DataFrame:
     """The twelve future months of every series, marking those that use the seasonal fallback."""
-    return recursion.forecast_horizon(Inputs(spark, warehouse).stored_panel())
+    return recursion.forecast_horizon(Inputs(spark, warehouse).stored_series())
 
 
 def first_step_features(spark: SparkSession, warehouse: str) -> DataFrame:
     """The model's inputs for each series' next month."""
-    states = recursion.series_states(Inputs(spark, warehouse).stored_panel())
-    return recursion.first_step_features(states)
+    return recursion.first_step_features(recursion.series_states(_encoded(spark, warehouse)))

@@ -8,7 +8,8 @@ from shelfcast.operators import archive
 from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.demand import monthly_demand
 from shelfcast.operators.planning import monthly_deliveries
-from shelfcast.plans.forecasting import training_table
+from shelfcast.operators.series import series_table
+from shelfcast.plans.forecasting import prepare_series
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.warehouse import read_table
 
@@ -17,12 +18,12 @@ class Inputs:
     """Views of one warehouse. The `stored_` ones are written once, for queries that reread them."""
 
     def __init__(self, spark: SparkSession, warehouse: str) -> None:
-        self._spark = spark
+        self.spark = spark
         self._warehouse = warehouse
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
-        return read_table(self._spark, self._warehouse, name)
+        return read_table(self.spark, self._warehouse, name)
 
     def lines(self) -> DataFrame:
         """The clean lines of the sales history."""
@@ -40,9 +41,21 @@ class Inputs:
         """The panel with units delivered and taken back, written once."""
         return materialize(monthly_deliveries(self.lines()), "deliveries")
 
-    def stored_features(self, *, leak_free: bool = False) -> DataFrame:
-        """The feature table, written once."""
-        return training_table(self.stored_panel(), leak_free=leak_free)
+    def series(self) -> DataFrame:
+        """The demand history of each series in one row."""
+        return series_table(self.panel())
+
+    def stored_series(self) -> DataFrame:
+        """`series`, written once."""
+        return materialize(self.series(), "series")
+
+    def stored_spans(self) -> DataFrame:
+        """`series` without the monthly values, which spares gathering them; written once."""
+        return materialize(self.series().drop("months", "demand"), "spans")
+
+    def stored_encoded(self) -> DataFrame:
+        """`series` with the frequency encodings, written once."""
+        return prepare_series(self.panel())
 
     def runs(self) -> DataFrame:
         """The register of archived runs."""

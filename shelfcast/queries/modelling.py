@@ -11,8 +11,8 @@ from shelfcast.config import ForecastConfig
 from shelfcast.models.base import Learner
 from shelfcast.models.presets import PRESETS, QUICK_GBT, QUICK_GBT_DEEP, QUICK_RANDOM_FOREST, RIDGE
 from shelfcast.models.trees import MLlibLearner
-from shelfcast.operators.evaluation import score_baselines, score_series
-from shelfcast.operators.features import add_history_features, drop_warmup
+from shelfcast.operators.evaluation import score_baselines
+from shelfcast.operators.features import feature_table
 from shelfcast.operators.splits import time_split
 from shelfcast.plans import forecasting, validation
 from shelfcast.queries.inputs import Inputs
@@ -22,7 +22,7 @@ _RIDGE_FORECAST = ForecastConfig(RIDGE, leak_free=True)
 
 
 def _holdout(spark: SparkSession, warehouse: str, *, leak_free: bool = False) -> validation.Holdout:
-    return validation.hold_out(Inputs(spark, warehouse).stored_features(leak_free=leak_free))
+    return validation.hold_out(Inputs(spark, warehouse).stored_encoded(), leak_free=leak_free)
 
 
 def gbt_validation(spark: SparkSession, warehouse: str, learner: Learner = QUICK_GBT) -> DataFrame:
@@ -53,16 +53,17 @@ def validate_with_blend(
     spark: SparkSession, warehouse: str, learner: Learner = QUICK_GBT
 ) -> DataFrame:
     """The holdout R² of a fresh model and, if it is weak, that of its blend with ridge."""
-    features = Inputs(spark, warehouse).stored_features()
-    return validation.validate(features, ForecastConfig(learner)).metrics
+    encoded = Inputs(spark, warehouse).stored_encoded()
+    return validation.validate(encoded, ForecastConfig(learner)).metrics
 
 
 def series_holdout_r2(
     spark: SparkSession, warehouse: str, learner: Learner = QUICK_GBT
 ) -> DataFrame:
     """A fresh model's score on each series' own last months, to find those it serves badly."""
-    features = Inputs(spark, warehouse).stored_features()
-    return score_series(features, learner.fit(validation.hold_out(features).train))
+    encoded = Inputs(spark, warehouse).stored_encoded()
+    model = learner.fit(validation.hold_out(encoded).train)
+    return validation.score_own_holdouts(encoded, model, ForecastConfig(learner))
 
 
 def learner_comparison(
@@ -74,42 +75,40 @@ def learner_comparison(
 
 def baseline_validation(spark: SparkSession, warehouse: str) -> DataFrame:
     """The holdout score of each lag and leak-free rolling mean taken as the forecast."""
-    rows = add_history_features(Inputs(spark, warehouse).stored_panel(), leak_free=True)
-    return score_baselines(time_split(drop_warmup(rows)).where("is_valid"))
+    rows = time_split(Inputs(spark, warehouse).stored_series(), leak_free=True)
+    return score_baselines(rows.where("is_valid"))
 
 
 def rolling_validation(spark: SparkSession, warehouse: str) -> DataFrame:
     """How accuracy holds over time when ridge regression is retrained every month."""
-    return validation.rolling_validation(Inputs(spark, warehouse).stored_features(leak_free=True))
+    encoded = Inputs(spark, warehouse).stored_encoded()
+    return validation.rolling_validation(feature_table(encoded, leak_free=True))
 
 
 def refit_and_score(
     spark: SparkSession, warehouse: str, learner: MLlibLearner = QUICK_GBT
 ) -> DataFrame:
-    """Next month for every series, from a model that is fitted on all history, stored and loaded."""
-    panel = Inputs(spark, warehouse).stored_panel()
-    features = forecasting.training_table(panel)
+    """Next month for every series, from a model fitted on all history, stored and loaded."""
+    encoded = Inputs(spark, warehouse).stored_encoded()
     model_folder = f"{new_folder(spark, 'refit')}/model"
-    forecasting.store_model(features, learner, model_folder)
-    scored = forecasting.score_next_month(panel, model_folder)
-    fit_rows = features.agg(F.count("*")).scalar().alias("fit_rows")
+    forecasting.store_model(encoded, learner, model_folder)
+    scored = forecasting.score_next_month(encoded, model_folder)
+    fit_rows = encoded.agg(F.sum("n_feature_rows")).scalar().alias("fit_rows")
     return scored.select(*scored.drop("yhat").columns, fit_rows, "yhat")
 
 
 def recursive_forecast_ridge(spark: SparkSession, warehouse: str) -> DataFrame:
     """A fast, reproducible twelve-month forecast from leak-free ridge regression."""
-    panel = Inputs(spark, warehouse).stored_panel()
-    return forecasting.forecast_if_possible(panel, _RIDGE_FORECAST)
+    encoded = Inputs(spark, warehouse).stored_encoded()
+    return forecasting.forecast_if_possible(encoded, _RIDGE_FORECAST)
 
 
 def recursive_forecast_leak_free(
     spark: SparkSession, warehouse: str, learner: Learner = QUICK_GBT
 ) -> DataFrame:
     """The boosted twelve-month forecast with leak-free features and all history in the seed."""
-    panel = Inputs(spark, warehouse).stored_panel()
     config = ForecastConfig(learner, leak_free=True, seed_all_months=True)
-    features = forecasting.training_table(panel, leak_free=config.leak_free)
-    return forecasting.refit_and_forecast(panel, features, config)
+    return forecasting.refit_and_forecast(Inputs(spark, warehouse).stored_encoded(), config)
 
 
 def recursive_backtest(spark: SparkSession, warehouse: str) -> DataFrame:

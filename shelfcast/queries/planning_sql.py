@@ -15,6 +15,12 @@ from shelfcast.queries.sales_sql import (
 )
 from shelfcast.queries.scores_sql import R2_BY_SERIES, RUN_SUMMARY
 
+
+def safety_factor_of(r2: str) -> str:
+    """The safety factor for a score, beside a `stale_rate` column."""
+    return f"least(0.25, stale_rate + 0.5 * greatest(0.1, coalesce(1 - {r2}, 0)))"
+
+
 _LATEST_SCORES = f"SELECT customer_code, item_code, r2 FROM ({R2_BY_SERIES}) WHERE {IS_LATEST_RUN}"
 
 _SERIES_HABITS = f"""
@@ -35,7 +41,7 @@ WITH volumes AS (
         var_pop(yhat_monthly) AS forecast_variance
     FROM ({LATEST_FORECASTS}) GROUP BY ALL)
 SELECT volumes.*, coalesce(rate, 0) AS stale_rate, r2,
-    least(0.25, stale_rate + 0.5 * greatest(0.1, coalesce(1 - r2, 0))) AS safety_factor,
+    {safety_factor_of("r2")} AS safety_factor,
     safety_factor * greatest(forecast_total, 0) AS safety_qty
 FROM volumes
 LEFT JOIN ({_SERIES_HABITS}) USING (customer_code, item_code)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.queries.inputs import Inputs
@@ -11,50 +13,58 @@ from shelfcast.streaming.clean_lines import CleanLinesJob
 from shelfcast.streaming.daily_demand import DailyDemandJob
 from shelfcast.streaming.file_profile import FileProfileJob
 from shelfcast.streaming.forecast_tracking import ForecastTracker
+from shelfcast.streaming.job import FeedJob, StreamJob
 from shelfcast.streaming.route_monitor import RouteStaleMonitor
 from shelfcast.streaming.series_state import SeriesStateJob
 
-
-def _inbox_and_folder(spark: SparkSession) -> tuple[str, str]:
-    folder = new_folder(spark, "stream")
-    return f"{folder}/inbox", f"{folder}/job"
+# Each entry sets a job up from the inputs of a warehouse, an inbox and a folder of its own.
+STREAM_JOBS: dict[str, Callable[[Inputs, str, str], StreamJob]] = {
+    "clean_lines": lambda inputs, *paths: CleanLinesJob(inputs.spark, *paths),
+    "daily_demand": lambda inputs, *paths: DailyDemandJob(inputs.spark, *paths),
+    "file_profile": lambda inputs, *paths: FileProfileJob(inputs.spark, *paths),
+    "series_state": lambda inputs, *paths: SeriesStateJob(inputs.spark, *paths, inputs.panel()),
+    "route_stale_monitor": lambda inputs, *paths: RouteStaleMonitor(
+        inputs.spark, *paths, inputs.lines()
+    ),
+    "forecast_tracking": lambda inputs, *paths: ForecastTracker(
+        inputs.spark, *paths, inputs.panel(), inputs.latest_forecasts()
+    ),
+}
+
+
+def _backfill(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    inputs, folder = Inputs(spark, warehouse), new_folder(spark, name)
+    job = STREAM_JOBS[name](inputs, f"{folder}/inbox", f"{folder}/job")
+    if isinstance(job, FeedJob):
+        return backfill_feed(job, inputs.table("sales_feed"))
+    return backfill_exports(job, inputs.table("sales_exports"))
 
 
 def stream_clean_lines(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every usable uploaded line, cleaned and stored exactly once."""
-    job = CleanLinesJob(spark, *_inbox_and_folder(spark))
-    return backfill_feed(job, Inputs(spark, warehouse).table("sales_feed"))
+    return _backfill(spark, warehouse, "clean_lines")
 
 
 def stream_daily_demand(spark: SparkSession, warehouse: str) -> DataFrame:
     """Uploaded net demand per series and day, late lines included."""
-    job = DailyDemandJob(spark, *_inbox_and_folder(spark))
-    return backfill_feed(job, Inputs(spark, warehouse).table("sales_feed"))
+    return _backfill(spark, warehouse, "daily_demand")
 
 
 def stream_route_stale_monitor(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each route's stale rate in sliding four-week windows, flagged where above its history."""
-    inputs = Inputs(spark, warehouse)
-    job = RouteStaleMonitor(spark, *_inbox_and_folder(spark), inputs.lines())
-    return backfill_feed(job, inputs.table("sales_feed"))
+    return _backfill(spark, warehouse, "route_stale_monitor")
 
 
 def stream_forecast_tracking(spark: SparkSession, warehouse: str) -> DataFrame:
     """Month-to-date demand of each series against the latest forecast."""
-    inputs = Inputs(spark, warehouse)
-    forecast = inputs.latest_forecasts()
-    job = ForecastTracker(spark, *_inbox_and_folder(spark), inputs.panel(), forecast)
-    return backfill_feed(job, inputs.table("sales_feed"))
+    return _backfill(spark, warehouse, "forecast_tracking")
 
 
 def stream_series_state(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every series' latest lags and rolling means over the history and the uploads."""
-    inputs = Inputs(spark, warehouse)
-    job = SeriesStateJob(spark, *_inbox_and_folder(spark), inputs.panel())
-    return backfill_feed(job, inputs.table("sales_feed"))
+    return _backfill(spark, warehouse, "series_state")
 
 
 def stream_file_profile(spark: SparkSession, warehouse: str) -> DataFrame:
     """The sales profile of all received files, kept current as they land in a folder."""
-    job = FileProfileJob(spark, *_inbox_and_folder(spark))
-    return backfill_exports(job, Inputs(spark, warehouse).table("sales_exports"))
+    return _backfill(spark, warehouse, "file_profile")

@@ -1,22 +1,27 @@
-"""Spark session settings, and running independent Spark actions side by side."""
+"""The Spark settings that the jobs are tuned for."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
-from typing import TypeVar
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
-from pyspark.util import inheritable_thread_target
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+# Settings that must be made before Spark starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With isolation, every start of a stream compiles its code anew and starts new Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
+# Settings that are applied to any session, unless it has its own value. None affects a result.
 DEFAULT_SETTINGS = {
     # Sales text compresses to about four bytes a line, so Spark's smallest split of 4 MB would
     # leave a million lines to one core. Inputs large enough to fill the cluster are unaffected.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # A micro-batch of small files would otherwise start one task per file just to look it up.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # The streams remember every line id, which outgrows the heap-based state store.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,21 +40,5 @@ def with_defaults(spark: SparkSession) -> SparkSession:
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the active session or start one; master and resources come from `spark-submit`."""
-    builder = SparkSession.builder.appName("shelfcast").config("spark.ui.enabled", "false")
-    return with_defaults(builder.config(map=dict(settings or {})).getOrCreate())
-
-
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit the Spark jobs of `action` for all items at once and return the results in order.
-
-    Model fits and small writes leave most cores idle, so overlapping them shortens a job. Each
-    thread keeps the caller's job group and scratch scope.
-    """
-    with ThreadPoolExecutor() as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
-        ]
-        return [task.result() for task in running]
+    builder = SparkSession.builder.appName("shelfcast")
+    return with_defaults(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())

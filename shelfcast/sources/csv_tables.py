@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,6 +25,6 @@ def write_csv(table: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what `write_csv` wrote; a header that differs from `schema` is an error."""
-    return spark.read.options(**_DIALECT).csv(
-        folder, schema, multiLine=True, enforceSchema=False, mode="FAILFAST"
-    )
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    # With a null marker that no cell holds, an empty cell is null but `""` stays empty text.
+    return reader.csv(folder, schema, nullValue=uuid4().hex)

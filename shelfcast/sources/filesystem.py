@@ -31,6 +31,10 @@ class SparkPath:
         """Whether this is a folder with anything in it."""
         return self.exists() and self._files.listStatusIterator(self._path).hasNext()
 
+    def make_folder(self) -> None:
+        """Create the folder and its parents, unless it is there."""
+        self._files.mkdirs(self._path)
+
     def read_text(self) -> str:
         """The text of a small file, or the empty string if there is none."""
         if not self.exists():
@@ -55,7 +59,7 @@ class OwnFolder(SparkPath):
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.make_folder()
 
     def remove(self) -> None:
         """Remove the folder with all it holds."""

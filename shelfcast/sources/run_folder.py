@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from shelfcast.columns import SERIES, SERIES_MONTH
+from shelfcast.concurrency import map_concurrently
 from shelfcast.errors import IncompleteRunError
-from shelfcast.session import map_concurrently
 from shelfcast.sources.csv_tables import read_csv, write_csv
 from shelfcast.sources.filesystem import SparkPath
 
@@ -104,9 +104,7 @@ class RunFolder:
         in_file = StructType(
             [StructField(FILE_HEADERS.get(f.name, f.name), f.dataType) for f in schema.fields]
         )
-        rows = read_csv(self.spark, f"{self.location}/{name}", in_file).toDF(*schema.names)
-        # Spark reads empty text as null, and no text column of these tables is ever null.
-        return rows.fillna("")
+        return read_csv(self.spark, f"{self.location}/{name}", in_file).toDF(*schema.names)
 
     def _write_table(self, name: str, rows: DataFrame) -> None:
         table = OUTPUT_TABLES[name]

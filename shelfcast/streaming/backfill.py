@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfcast.sources.batches import BACKFILL_BATCHES, in_batches
-from shelfcast.sources.sales_files import unpack_exports
+from shelfcast.sources.exports import unpack_exports
 from shelfcast.streaming.job import FeedJob, StreamJob
 
 

@@ -39,7 +39,7 @@ class FileProfileJob(StreamJob):
         number = int(batch)
         with scratch_scope(self.spark):
             found = parse_sales_files(changes)
-            added = self._store_additions(clean_lines(found.raw_lines()), number)
+            added = self._store_additions(clean_lines(found.well_formed()), number)
             n_files = found.files.agg(F.count_if("accepted")).scalar()
             gain = _profile_of(added).withColumn("n_accepted_files", n_files)
             previous = self._profiles().where(F.col("batch") == number - 1).drop("batch")

@@ -3,18 +3,36 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.operators.cleaning import distinct_uploads
 from shelfcast.session import with_defaults
+from shelfcast.sources.filesystem import SparkPath
 from shelfcast.sources.warehouse import TABLE_SCHEMAS
 
 # A backlog is worked off in micro-batches of about this size.
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
 
+def fold_nearby_copies(uploads: DataFrame) -> DataFrame:
+    """Drop the copies of a line that the same task reads together, without a shuffle.
+
+    Streaming deduplication has no map-side step. Without this one, a van that sends one line over
+    and over would have every copy shuffled to a single task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch["line_id"].to_numpy(), return_index=True)
+            yield batch.take(first)
+
+    return uploads.mapInArrow(first_copies, uploads.schema)
+
+
 class StreamJob(ABC):
     """Follows the files that land in `inbox` and keeps its tables and checkpoint in `folder`.
 
@@ -43,6 +61,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume with any Spark trigger, such as `processingTime="5 minutes"`."""
+        SparkPath(self.spark, self.inbox).make_folder()
         writer = self.changes().writeStream.outputMode(self.output_mode)
         if trigger:
             writer = writer.trigger(**trigger)
@@ -68,7 +87,7 @@ class FeedJob(StreamJob):
         """The stream of raw uploaded lines, each once."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS["sales_feed"])
         reader = reader.options(recursiveFileLookup="true", maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
-        return distinct_uploads(reader.parquet(self.inbox))
+        return fold_nearby_copies(reader.parquet(self.inbox)).dropDuplicates(["line_id"])
 
     def _take_batch(self, changes: DataFrame, number: int) -> None:
         # The stateful operators must run exactly once, even for a batch that is already stored.

@@ -58,7 +58,7 @@ class SeriesStateJob(FeedJob):
 
     def _described(self, series: DataFrame) -> DataFrame:
         newest_first = F.sort_array(F.map_entries("demand"), asc=False)["value"]
-        features = history_features(F.col("recent"))
+        features = history_features("recent")
         return series.withColumn("recent", newest_first).select(
             *SERIES,
             F.array_max(F.map_keys("demand")).alias("last_month"),
