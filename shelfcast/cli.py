@@ -18,11 +18,20 @@ from shelfcast.plans.report import run_report
 from shelfcast.plans.retrain import MONTHLY_REFRESH, retrain
 from shelfcast.queries.catalog import all_queries
 from shelfcast.queries.inputs import Inputs
+from shelfcast.queries.streams import STREAM_JOBS
 from shelfcast.session import get_session
 from shelfcast.sources.run_folder import RunFolder
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
+_PATHS = {
+    "sales": "a sales CSV file, a folder of them or a glob",
+    "warehouse": "the folder with the Parquet tables of sales and archived runs",
+    "run": "the output folder of a finished forecasting run",
+    "inbox": "the folder in which new files land",
+    "output": "the folder to write to",
+}
+
 
 def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate a model on a sales CSV, refit it and write the nine output tables."""
@@ -55,6 +64,16 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest_folder(spark, args.sales, args.output).refused_files
 
 
+def follow(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring a streaming job up to date with its inbox, once or at an interval."""
+    job = STREAM_JOBS[args.job](Inputs(spark, args.warehouse), args.inbox, args.output)
+    if args.every is None:
+        job.catch_up()
+    else:
+        job.start(processingTime=args.every).awaitTermination()
+    return job.result()
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries on a warehouse."""
     result = all_queries()[args.name](spark, args.warehouse)
@@ -78,7 +97,7 @@ def _add_settings(parser: ArgumentParser, defaults: ForecastConfig) -> None:
     add = parser.add_argument
     add("--learner", choices=LEARNER_NAMES, default=defaults.learner.name)
     add("--size", choices=list(PRESETS), default="full", help="size of the tree ensembles")
-    add("--holdout-months", type=int, default=defaults.holdout_months)
+    add("--holdout-months", type=int, default=defaults.holdout_months, help="months to validate on")
     add("--horizon", type=int, default=defaults.horizon, help="months to forecast")
     add("--leak-free", action="store_true", help="keep the label out of the rolling means")
     add("--seed-all-months", action="store_true", help="start forecasts from all observed months")
@@ -94,16 +113,22 @@ def _parser() -> ArgumentParser:
         )
         options.set_defaults(command=command)
         for path in paths:
-            options.add_argument(path)
+            options.add_argument(path, help=_PATHS[path])
         return options
 
     options = add_command(forecast, "sales", "output")
     options.add_argument("--validate-only", action="store_true", help="stop before the refit")
     _add_settings(options, ForecastConfig())
+
     add_command(report, "run", "output")
     _add_settings(add_command(refresh, "warehouse", "output"), MONTHLY_REFRESH)
     add_command(publish, "warehouse", "output")
     add_command(ingest, "sales", "output")
+
+    options = add_command(follow, "warehouse", "inbox", "output")
+    options.add_argument("--job", required=True, choices=list(STREAM_JOBS))
+    options.add_argument("--every", help='keep running, at an interval such as "5 minutes"')
+
     options = add_command(query, "warehouse")
     options.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     options.add_argument("--output", help="a new folder for the whole result, as Parquet")

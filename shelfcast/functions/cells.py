@@ -35,16 +35,16 @@ def parse_date(cell: str) -> Column:
     """A real day written day-month-year with hyphens, optionally padded with spaces."""
 
     def part(start: int, length: int = 1) -> str:
-        return f"string(substr(binary({cell}), {start}, {length}))"
+        return f"substr(binary({cell}), {start}, {length})"
 
-    plausible = f"BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
+    plausible = f"BETWEEN binary('{FIRST_YEAR}') AND binary('{LAST_YEAR}')"
     # The cast checks every digit of the reordered text but the last, where it allows " " or "T".
     ten_characters = f"""
-        CASE WHEN octet_length({cell}) = 10 AND {part(2)} BETWEEN '0' AND '9'
-              AND {part(3)} = '-' AND {part(6)} = '-' AND {part(7, 4)} {plausible}
-        THEN try_cast(concat({part(7, 4)}, {part(3, 4)}, {part(1, 2)}) AS DATE) END"""
+        CASE WHEN octet_length({cell}) = 10 AND {part(2)} BETWEEN binary('0') AND binary('9')
+              AND {part(3)} = binary('-') AND {part(6)} = binary('-') AND {part(7, 4)} {plausible}
+        THEN try_cast(string(concat({part(7, 4)}, {part(3, 4)}, {part(1, 2)})) AS DATE) END"""
     any_spelling = f"""
-        CASE WHEN {cell} RLIKE {_DAY_FIRST_DATE} AND right(rtrim({cell}), 4) {plausible}
+        CASE WHEN {cell} RLIKE {_DAY_FIRST_DATE} AND binary(right(rtrim({cell}), 4)) {plausible}
         THEN try_cast(regexp_replace({cell}, {_DAY_FIRST_DATE}, '$3-$2-$1') AS DATE) END"""
     return F.expr(f"coalesce({ten_characters}, {any_spelling})")
 
@@ -79,4 +79,4 @@ def evaluated_once(**columns: Column) -> Column:
     Catalyst pushes a filter below a projection by copying the projected expression into it, which
     would parse each cell several times. It cannot push one below a generator, here of one row.
     """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    return F.stack(F.lit(1), *columns.values()).alias(*columns)

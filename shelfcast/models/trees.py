@@ -14,7 +14,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor, Regressio
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import FEATURES, SERIES, SERIES_MONTH
+from shelfcast.columns import FEATURES, HISTORY_FEATURES, SERIES, SERIES_MONTH
 from shelfcast.errors import NoTrainingRowsError
 from shelfcast.sources.scratch import shared_folder
 
@@ -26,6 +26,9 @@ DEEPEST_TREE = 30
 # executors' memory.
 FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 10_000, 2_000_000
 
+# Places at which a tree may split a demand feature, between any quantity and its double.
+SPLITS_PER_DOUBLING = 16
+
 
 def _feature_vector() -> Column:
     return array_to_vector(F.array(*FEATURES)).alias("features")
@@ -84,7 +87,18 @@ def _labelled(rows: DataFrame, n_rows: int) -> DataFrame:
     useful = min(cores, math.ceil(n_rows / FEWEST_ROWS_PER_TASK))
     n_tasks = max(useful, math.ceil(n_rows / MOST_ROWS_PER_TASK))
     ordered = rows.repartition(n_tasks, *SERIES).sortWithinPartitions(*SERIES_MONTH)
-    return ordered.select(_feature_vector(), F.col("y").alias("label"))
+    binned = ordered.withColumns({name: _bin_centre(name) for name in HISTORY_FEATURES})
+    return binned.select(_feature_vector(), F.col("y").alias("label"))
+
+
+def _bin_centre(demand: str) -> Column:
+    """The nearest point of a grid whose steps grow with the demand, in the same units.
+
+    Left to itself MLlib bins by quantile, which lumps together the few largest series, where most
+    of the squared error lies. It splits midway between values, so the model takes raw features.
+    """
+    step = f"(pow(2, floor(log2(greatest(abs({demand}), 1)))) / {SPLITS_PER_DOUBLING})"
+    return F.expr(f"rint({demand} / {step}) * {step}")
 
 
 @dataclass(frozen=True)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CLEAN_LINE, CODES, QUANTITIES
-from shelfcast.functions.stock import pooled_stale_rate
+from shelfcast.functions.stock import pooled_stale_rate, stale_rate
 from shelfcast.operators.demand import sale_month
 from shelfcast.operators.ranking import with_rank
 
@@ -107,3 +107,21 @@ def route_stale_rates(lines: DataFrame) -> DataFrame:
     ranked = with_rank(routes, "stale_rank", score, key="route_code")
     overall = ranked.agg(pooled_stale_rate()).scalar().alias("overall_rate")
     return ranked.where(has_route).select(*routes.columns, overall, "stale_rank")
+
+
+def route_weekday_stales(lines: DataFrame) -> DataFrame:
+    """Each route's waste by `weekday`, from 1 for Monday, against its rate over the whole week.
+
+    `excess_stales_qty` is what came back on that day beyond the route's own rate. The day with
+    the most is the delivery window to look at first.
+    """
+    weekday = (F.weekday("sale_date") + 1).alias("weekday")
+    days = lines.dropna(subset="route_code").groupBy("route_code", weekday)
+    week = Window.partitionBy("route_code")
+    route_rate = stale_rate(F.sum("sales_qty").over(week), F.sum("stales_qty").over(week))
+    own_rate = pooled_stale_rate().alias("stale_rate")
+    return (
+        days.agg(F.count("*").alias("n_lines"), *delivery_sums(), own_rate)
+        .withColumn("route_rate", route_rate)
+        .withColumn("excess_stales_qty", F.expr("stales_qty - route_rate * sales_qty"))
+    )

@@ -126,6 +126,30 @@ def compare_learners(holdout: Holdout, learners: Sequence[Learner]) -> DataFrame
     )
 
 
+def leak_gap(encoded: DataFrame, learner: Learner) -> DataFrame:
+    """How much of the usual validation score comes from rolling means that hold the label.
+
+    The first row is that score. The second gives the same model the rolling means it will have
+    when forecasting. The third is a model that was also trained on those.
+    """
+    spark = encoded.sparkSession
+    holdouts = {"leaky": hold_out(encoded), "leak_free": hold_out(encoded, leak_free=True)}
+    fitted = map_concurrently(spark, lambda holdout: learner.fit(holdout.train), holdouts.values())
+    models = dict(zip(holdouts, fitted, strict=True))
+
+    def score(trained_on: str, scored_on: str) -> DataFrame:
+        predicted = models[trained_on].predict(holdouts[scored_on].valid)
+        return predicted.agg(
+            F.lit(trained_on).alias("trained_on"),
+            F.lit(scored_on).alias("scored_on"),
+            F.count("*").alias("valid_rows"),
+            *accuracy(F.col("yhat")),
+        )
+
+    usual, in_use = score("leaky", "leaky"), score("leaky", "leak_free")
+    return usual.union(in_use).union(score("leak_free", "leak_free"))
+
+
 def _months_apart(earlier: date, later: date) -> int:
     return (later.year - earlier.year) * 12 + later.month - earlier.month
 

@@ -61,6 +61,16 @@ WHERE nth > 1 AND len(cells) <= len(names) AND NOT is_unclosed)"""
 
 INGEST_SALES_FILES = clean_lines_of(_RAW_FILE_LINES, "export_id")
 
+SALES_FILE_RECORD_AUDIT = f"""
+WITH sent AS (
+    SELECT export_id, file_name, count(*) AS n_records,
+        count(*) FILTER (len(cells) > len(names) OR is_unclosed) AS n_malformed
+    FROM ({_RECORDS}) JOIN ({ACCEPTED_FILES}) USING (export_id) WHERE nth > 1 GROUP BY ALL),
+loaded AS (SELECT export_id, count(*) AS n_lines FROM ({INGEST_SALES_FILES}) GROUP BY ALL)
+SELECT export_id, file_name, n_records, coalesce(n_lines, 0) AS n_kept, n_malformed,
+    n_records - n_kept - n_malformed AS n_incomplete
+FROM sent LEFT JOIN loaded USING (export_id)"""
+
 RESENT_FILE_UPSERT = f"""
 WITH in_force AS (
     SELECT file_name, last(export_id ORDER BY received_at, export_id) AS export_id,

@@ -73,6 +73,13 @@ def learner_comparison(
     return validation.compare_learners(_holdout(spark, warehouse, leak_free=True), learners)
 
 
+def validation_leak_gap(
+    spark: SparkSession, warehouse: str, learner: Learner = QUICK_GBT
+) -> DataFrame:
+    """The usual holdout score, beside the scores with only what a forecast can know."""
+    return validation.leak_gap(Inputs(spark, warehouse).stored_encoded(), learner)
+
+
 def baseline_validation(spark: SparkSession, warehouse: str) -> DataFrame:
     """The holdout score of each lag and leak-free rolling mean taken as the forecast."""
     rows = time_split(Inputs(spark, warehouse).stored_series(), leak_free=True)

@@ -61,6 +61,11 @@ def route_stale_rates(spark: SparkSession, warehouse: str) -> DataFrame:
     return profile.route_stale_rates(Inputs(spark, warehouse).lines())
 
 
+def route_weekday_stales(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The days of the week on which each route takes back more than its usual share."""
+    return profile.route_weekday_stales(Inputs(spark, warehouse).lines())
+
+
 def item_demand_trend(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each item's monthly demand and reach, against the year before."""
     return demand.item_trend(Inputs(spark, warehouse).panel())

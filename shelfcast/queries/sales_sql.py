@@ -56,9 +56,10 @@ EDA_SUMMARY = profile_of(CLEAN_SALES_LINES)
 
 DROPPED_LINE_AUDIT = f"""
 WITH judged AS (
-    SELECT *, CASE WHEN sold_on IS NULL THEN 'sale_date' WHEN item IS NULL THEN 'item_code'
-                   WHEN account IS NULL THEN 'customer_code' WHEN sales IS NULL THEN 'sales_quantity'
-              END AS charged_to
+    SELECT *, CASE WHEN sold_on IS NULL THEN 'sale_date'
+                   WHEN item IS NULL THEN 'item_code'
+                   WHEN account IS NULL THEN 'customer_code'
+                   WHEN sales IS NULL THEN 'sales_quantity' END AS charged_to
     FROM ({_readings_of("route_sales")})),
 names(column_name) AS (
     VALUES ('sale_date'), ('item_code'), ('route_code'), ('customer_code'), ('sales_quantity'),
@@ -124,6 +125,16 @@ SELECT route_code, count(*) AS n_lines, count(DISTINCT customer_code) AS n_custo
     rank() OVER (ORDER BY round({STALE_RATE}, 9) DESC) AS stale_rank
 FROM lines WHERE route_code IS NOT NULL GROUP BY route_code"""
 
+ROUTE_WEEKDAY_STALES = f"""
+WITH lines AS ({CLEAN_SALES_LINES}),
+days AS (
+    SELECT route_code, isodow(sale_date)::INTEGER AS weekday, count(*) AS n_lines,
+        sum(sales_qty) AS sales_qty, sum(stales_qty) AS stales_qty, {STALE_RATE} AS stale_rate
+    FROM lines GROUP BY ALL),
+weeks AS (SELECT route_code, {STALE_RATE} AS route_rate FROM lines GROUP BY ALL)
+SELECT *, stales_qty - route_rate * sales_qty AS excess_stales_qty
+FROM days JOIN weeks USING (route_code)"""
+
 ITEM_DEMAND_TREND = f"""
 WITH months AS (
     SELECT item_code, {SALE_MONTH} AS month_start, sum(net_qty) AS net_qty,

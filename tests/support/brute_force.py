@@ -144,6 +144,15 @@ def mae(actual: Sequence[float], predicted: Sequence[float]) -> float:
     return float(np.abs(np.subtract(actual, predicted)).mean())
 
 
+def ridge_accuracy(
+    train: Sequence[FeatureRow], valid: Sequence[FeatureRow]
+) -> tuple[float, float | None]:
+    """The `mae` and `r2` on one set of rows of the ridge regression fitted to another."""
+    predict = linear(*fit_ridge(train))
+    pairs = [row.y for row in valid], [predict(row.inputs) for row in valid]
+    return mae(*pairs), r2(*pairs)
+
+
 def forecast(
     panel: Sequence[PanelRow], predict: Predictor, horizon: int = 12, unseeded_months: int = 12
 ) -> list[tuple]:

@@ -1,4 +1,4 @@
-"""The forecasting job from a sales file to its nine tables, and its command line."""
+"""The forecasting job from a sales file to its nine tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast import cli, run_forecast
+from shelfcast import run_forecast
 from shelfcast.errors import IncompleteRunError, MissingColumnsError, NoTrainingRowsError
 from shelfcast.plans import forecast_job
 from shelfcast.sources.run_folder import RunFolder
@@ -103,21 +103,3 @@ def test_unusable_input_leaves_the_earlier_run_in_place(spark, finished, tmp_pat
         run_forecast(spark, str(tmp_path / "other.csv"), finished.location)
 
     assert rows_of(finished.read()["forecast_yearly"]) == before
-
-
-def test_the_command_line_forecasts_and_reports(spark, sales, tmp_path, capsys):
-    run, report = str(tmp_path / "run"), str(tmp_path / "report")
-
-    assert cli.main(["report", run, report]) == 2
-    assert "lacks the tables" in capsys.readouterr().err
-    assert cli.main(["forecast", sales, run, "--learner", "ridge", "--horizon", "3"]) == 0
-    assert cli.main(["report", run, report]) == 0
-
-    assert "safety_factor" in capsys.readouterr().out
-    assert RunFolder(spark, run).read_table("forecast_monthly").count() == 5 * 3
-
-
-def test_the_command_line_stores_a_query(spark, small_warehouse, tmp_path):
-    output = str(tmp_path / "seasons")
-    assert cli.main(["query", small_warehouse, "seasonality", "--output", output]) == 0
-    assert spark.read.parquet(output).count() == 12

@@ -141,16 +141,32 @@ def test_ridge_recovers_the_label_from_rolling_means_that_hold_it(encoded):
     assert leak == pytest.approx([3, -1, -1, 0], abs=0.02)
 
 
+def test_the_leak_gap_scores_each_model_on_each_kind_of_feature(encoded):
+    rows = {
+        "leaky": brute_force.feature_rows(PANEL, leak_free=False),
+        "leak_free": brute_force.feature_rows(PANEL, leak_free=True),
+    }
+
+    def score(trained_on, scored_on):
+        train = [row for row in rows[trained_on] if row.month < CUTOFF]
+        valid = [row for row in rows[scored_on] if row.month >= CUTOFF]
+        return trained_on, scored_on, len(valid), *brute_force.ridge_accuracy(train, valid)
+
+    usual, in_use = score("leaky", "leaky"), score("leaky", "leak_free")
+    honest = score("leak_free", "leak_free")
+
+    assert in_use[-1] < honest[-1] < usual[-1]
+    assert_same_rows(validation.leak_gap(encoded, RIDGE), [usual, in_use, honest], tolerance=1e-7)
+
+
 def test_rolling_validation_equals_one_fit_per_window(spark):
     panel = [row for row in PANEL if row[2] not in (date(2022, 9, 1), date(2022, 10, 1))]
     rows, expected = brute_force.feature_rows(panel, leak_free=True), []
     for end in {row.month for row in rows}:
         start = brute_force.add_months(end, -2)
         if train := [row for row in rows if row.month < start]:
-            predict = brute_force.linear(*brute_force.fit_ridge(train))
             valid = [row for row in rows if start <= row.month <= end]
-            pairs = [row.y for row in valid], [predict(row.inputs) for row in valid]
-            scores = brute_force.mae(*pairs), brute_force.r2(*pairs)
+            scores = brute_force.ridge_accuracy(train, valid)
             expected.append((end, len(train), len(valid), *scores))
 
     features = feature_table(prepare_series(panel_table(spark, panel)), leak_free=True)
