@@ -94,7 +94,8 @@ WITH once AS (
 series AS (
     SELECT run_id, customer_code, item_code, count(*) FILTER (usable) AS n,
         count(DISTINCT date_trunc('month', month_start)) FILTER (usable) AS n_months,
-        date_diff('month', min(month_start) FILTER (usable), max(month_start) FILTER (usable)) AS span
+        date_diff('month', min(month_start) FILTER (usable), max(month_start) FILTER (usable))
+            AS span
     FROM once GROUP BY ALL),
 known AS (
     SELECT DISTINCT run_id, customer_code, item_code

@@ -23,7 +23,9 @@ PUBLISHED_TABLES = {
     ),
     "forecast_yearly": of_latest_run(forecasts_sql.FORECAST_YEARLY, "* EXCLUDE (run_id, n_months)"),
     "viz_total_history": sales_sql.TOTAL_HISTORY,
-    "viz_total_forecast": of_latest_run(forecasts_sql.TOTAL_FORECAST, "month_start, total_forecast"),
+    "viz_total_forecast": of_latest_run(
+        forecasts_sql.TOTAL_FORECAST, "month_start, total_forecast"
+    ),
 }
 
 _CONTROL_COLUMNS = {

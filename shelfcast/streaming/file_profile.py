@@ -13,7 +13,7 @@ from shelfcast.sources.run_folder import OUTPUT_TABLES
 from shelfcast.sources.sales_files import parse_sales_files
 from shelfcast.sources.scratch import scratch_scope
 from shelfcast.sources.stored_table import read_or_empty, write_once
-from shelfcast.streaming.job import MAX_BYTES_PER_BATCH, StreamJob
+from shelfcast.streaming.job import INBOX_OPTIONS, StreamJob
 
 PROFILE_SCHEMA = f"n_accepted_files bigint, {OUTPUT_TABLES['eda_summary'].columns}"
 
@@ -29,9 +29,7 @@ class FileProfileJob(StreamJob):
 
     def changes(self) -> DataFrame:
         """The text lines of newly landed files."""
-        reader = self.spark.readStream.options(
-            **TEXT_OPTIONS, maxBytesPerTrigger=MAX_BYTES_PER_BATCH
-        )
+        reader = self.spark.readStream.options(**INBOX_OPTIONS).options(**TEXT_OPTIONS)
         return located_lines(reader.text(self.inbox))
 
     def store(self, changes: DataFrame, batch: str) -> None:

@@ -12,10 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.session import with_defaults
 from shelfcast.sources.filesystem import SparkPath
+from shelfcast.sources.scratch import materialize, scratch_scope
 from shelfcast.sources.warehouse import TABLE_SCHEMAS
 
-# A backlog is worked off in micro-batches of about this size.
-MAX_BYTES_PER_BATCH = 64 * 1024**3
+INBOX_OPTIONS = {
+    "recursiveFileLookup": "true",
+    # A backlog is worked off in micro-batches of about this size.
+    "maxBytesPerTrigger": str(64 * 1024**3),
+    # By default Spark overlooks a file that lands with a modification time over a week old.
+    "maxFileAge": "36500d",
+}
 
 
 def fold_nearby_copies(uploads: DataFrame) -> DataFrame:
@@ -85,15 +91,11 @@ class FeedJob(StreamJob):
 
     def uploads(self) -> DataFrame:
         """The stream of raw uploaded lines, each once."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS["sales_feed"])
-        reader = reader.options(recursiveFileLookup="true", maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS["sales_feed"]).options(**INBOX_OPTIONS)
         return fold_nearby_copies(reader.parquet(self.inbox)).dropDuplicates(["line_id"])
 
     def _take_batch(self, changes: DataFrame, number: int) -> None:
-        # The stateful operators must run exactly once, even for a batch that is already stored.
-        changes.persist()
-        try:
-            changes.write.format("noop").mode("append").save()
-            super()._take_batch(changes, number)
-        finally:
-            changes.unpersist()
+        # Writing the batch down runs the stateful operators exactly once, whether `store` reads it
+        # several times, loses an executor or finds that it has nothing left to do.
+        with scratch_scope(self.spark):
+            super()._take_batch(materialize(changes, "changes"), number)

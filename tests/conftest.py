@@ -75,7 +75,7 @@ def small_warehouse() -> str:
 
 @pytest.fixture(scope="session")
 def medium_warehouse() -> str:
-    """About a hundred thousand sales lines, enough to judge a model's accuracy."""
+    """About a hundred thousand sales lines, enough to measure a model's accuracy."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

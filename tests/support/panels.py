@@ -55,6 +55,6 @@ def panel_table(spark: SparkSession, rows: Sequence[PanelRow]) -> DataFrame:
 
 def write_as_sales(rows: Sequence[PanelRow], path: Path) -> str:
     """Write a sales CSV with one line for each row of a panel."""
-    lines = [f"{month:%d-%m-%Y},{item},R1,{customer},{y + 2},2" for customer, item, month, y in rows]
+    lines = [f"{day:%d-%m-%Y},{item},R1,{customer},{y + 2},2" for customer, item, day, y in rows]
     path.write_text("\n".join([HEADER, *lines]))
     return str(path)

@@ -63,7 +63,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "route_sales": _history(dice),
         "sales_feed": _feed(dice),
         "sales_exports": _exports(dice),
-        "forecast_runs": [(run, datetime(2025, 1, run), last, "gbt") for run, last in _RUNS.items()],
+        "forecast_runs": [(run, datetime(2025, 1, run), end, "gbt") for run, end in _RUNS.items()],
         "forecast_archive": _archived(dice, range(1, 13), n_values=1),
         "holdout_predictions": _archived(dice, range(-4, 1), n_values=2),
     }
@@ -135,7 +135,10 @@ def _exports(dice: Random) -> list[tuple]:
     ]
     names = ["a.csv", "A.csv", "b.csv", "../c d.csv", "e.csv", "f.csv", "g.csv"]
     times = [datetime(2024, month, 1) for month in (1, 1, 2, 6, 12)]
-    return [(k - 2, dice.choice(names), dice.choice(times), text) for k, text in enumerate(contents)]
+    return [
+        (export_id, dice.choice(names), dice.choice(times), content)
+        for export_id, content in enumerate(contents, start=-2)
+    ]
 
 
 def _archived(dice: Random, offsets: range, n_values: int) -> list[tuple]:

@@ -33,7 +33,7 @@ def test_unusable_input_gives_a_message_and_status_two(tmp_path, capsys):
 
 
 def test_refresh_replaces_a_published_run(spark, awkward_warehouse, tmp_path):
-    history = [(f"{month:%d-%m-%Y}", item, "R", code, str(y), "0") for code, item, month, y in PANEL]
+    history = [(f"{day:%d-%m-%Y}", item, "R", code, str(y), "0") for code, item, day, y in PANEL]
     upload = (1, datetime(2024, 5, 2), "01-05-2024", "I0", "R", "new", "5", "0")
     warehouse = write_warehouse(tmp_path, {"route_sales": history, "sales_feed": [upload] * 2})
     run = str(tmp_path / "run")

@@ -1,4 +1,4 @@
-"""The queries that fit models or run whole jobs, judged on the sample data."""
+"""The queries that fit models or run whole jobs, checked on the sample data."""
 
 from __future__ import annotations
 

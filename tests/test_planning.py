@@ -90,6 +90,6 @@ def test_only_weak_series_get_fewer_visits_and_smaller_loads(spark):
     advice = planning.dispatch_adjustments(forecast, planning.monthly_deliveries(lines), scores)
 
     (row,) = advice.collect()
-    assert (row.customer_code, row.days_per_month, row.load_qty, row.reduction) == ("A", 8, 10, 0.25)
-    assert (row.proposed_days_per_month, row.proposed_load_qty) == (6, 6)
+    assert (row.customer_code, row.days_per_month, row.load_qty) == ("A", 8, 10)
+    assert (row.reduction, row.proposed_days_per_month, row.proposed_load_qty) == (0.25, 6, 6)
     assert row.proposed_min_order_qty == 6

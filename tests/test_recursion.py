@@ -75,9 +75,10 @@ def test_the_backtest_sees_nothing_of_the_hidden_year(spark):
     ]
     visible = [row for row in panel if row[2] <= date(2023, 4, 1)]
     model = brute_force.fit_ridge(brute_force.feature_rows(visible, leak_free=True))
+    forecast = brute_force.forecast(visible, brute_force.linear(*model))
     observed, steps = {row[:3]: row[3] for row in panel}, defaultdict(list)
-    for *series, step, month, cold, yhat in brute_force.forecast(visible, brute_force.linear(*model)):
-        steps[step, cold].append((observed.get((*series, month)), yhat))
+    for *series, step, month, is_fallback, yhat in forecast:
+        steps[step, is_fallback].append((observed.get((*series, month)), yhat))
 
     expected = []
     for key, pairs in steps.items():

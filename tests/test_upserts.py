@@ -22,9 +22,8 @@ COUNTERS = "part int, n bigint"
 
 def add_to(table, batch, rows):
     added = literal_table(table.spark, rows, COUNTERS)
-    table.merge(
-        batch, added, lambda current: current.union(added).groupBy("part").agg(F.sum("n").alias("n"))
-    )
+    total = F.sum("n").alias("n")
+    table.merge(batch, added, lambda current: current.union(added).groupBy("part").agg(total))
 
 
 @pytest.mark.parametrize("marker", ["merged/first", "staged_batch", "merged/second"])

@@ -80,7 +80,8 @@ def test_a_weak_model_is_also_scored_as_a_blend(encoded):
     valid = [row for row in rows if row.month >= CUTOFF]
     actual = [row.y for row in valid]
     base = brute_force.r2(actual, [0.5 * row.inputs[4] for row in valid])
-    blend = brute_force.r2(actual, [0.35 * row.inputs[4] + 0.3 * ridge(row.inputs) for row in valid])
+    blended = [0.7 * 0.5 * row.inputs[4] + 0.3 * ridge(row.inputs) for row in valid]
+    blend = brute_force.r2(actual, blended)
 
     outcome = validation.validate(encoded, ForecastConfig(LastYear(0.5)))
 
@@ -95,7 +96,8 @@ def test_a_blend_that_is_worse_is_listed_but_not_chosen(encoded, monkeypatch):
 
     outcome = validation.validate(encoded, ForecastConfig(LastYear(), blend_threshold=1.0))
 
-    assert_same_rows(outcome.metrics.select("metric", "is_best"), [("r2", True), ("r2_blend", False)])
+    chosen = dict(outcome.metrics.select("metric", "is_best").collect())
+    assert chosen == {"r2": True, "r2_blend": False}
     assert outcome.summary.first().r2_overall > 0.9
 
 
@@ -124,9 +126,10 @@ def test_each_series_is_scored_on_its_own_last_months(spark):
 
     repeat_last = RidgeModel((1.0, *[0.0] * 11), 0.0, 0)
     encoded = prepare_series(panel_table(spark, panel))
+    scores = validation.score_own_holdouts(encoded, repeat_last, ForecastConfig())
 
     assert ("C6", "I1", 1, 14.0, 1.0, None) in expected
-    assert_same_rows(validation.score_own_holdouts(encoded, repeat_last, ForecastConfig()), expected)
+    assert_same_rows(scores, expected)
 
 
 def test_the_best_learner_is_marked_and_ties_go_to_the_first_name(encoded):
