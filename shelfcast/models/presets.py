@@ -18,7 +18,7 @@ RIDGE = Ridge()
 # thousands of Spark jobs. These settings answer in seconds, with few trees and larger steps.
 QUICK_GBT = replace(GBT, trees=10, learning_rate=0.5)
 QUICK_GBT_DEEP = replace(GBT_DEEP, trees=10, learning_rate=0.3)
-QUICK_RANDOM_FOREST = replace(RANDOM_FOREST, trees=12, depth=8)
+QUICK_RANDOM_FOREST = replace(RANDOM_FOREST, trees=12, depth=8, most_leaves=10_000)
 
 PRESETS = {
     "full": (GBT, GBT_DEEP, RANDOM_FOREST, RIDGE),

@@ -133,14 +133,14 @@ class RandomForest(MLlibLearner):
     """The mean of regression trees grown on resampled rows with all features.
 
     A fully grown tree has about as many leaves as there are rows, and every executor must hold the
-    whole forest to apply it. `least_leaf_share`, the part of the rows that each leaf must keep,
-    bounds its size on a table of any length.
+    whole forest to apply it. So each leaf must keep one in `most_leaves` of the rows, which bounds
+    the forest's size on a table of any length.
     """
 
     name: str = "random_forest"
     trees: int = 600
     depth: int = DEEPEST_TREE
-    least_leaf_share: float = 1e-4
+    most_leaves: int = 1000
     bins: int = 255
     seed: int = SEED
 
@@ -149,7 +149,7 @@ class RandomForest(MLlibLearner):
         return RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.depth,
-            minWeightFractionPerNode=self.least_leaf_share,
+            minWeightFractionPerNode=1 / self.most_leaves,
             featureSubsetStrategy="all",
             maxBins=self.bins,
             seed=self.seed,

@@ -33,14 +33,18 @@ def latest_forecasts(archive: DataFrame, runs: DataFrame) -> DataFrame:
 
 def upcoming_forecasts(archive: DataFrame, runs: DataFrame) -> DataFrame:
     """The latest run's forecasts for months after the last one it saw: what can be planned for."""
-    last_month = runs.agg(F.max_by("last_month", "run_id")).scalar()
+    last_month = runs.orderBy(F.desc("run_id")).limit(1).select("last_month").scalar()
     return latest_forecasts(archive.where(F.col("month_start") > last_month), runs)
 
 
 def scored_predictions(predictions: DataFrame, panel: DataFrame) -> DataFrame:
-    """Holdout predictions with a finite base value, each once, beside the demand observed."""
+    """Holdout predictions with a finite base value, each once, beside the demand observed.
+
+    Months before the first prediction are left out ahead of the shuffle that builds the panel.
+    """
     usable = predictions.where(is_finite("yhat_base")).distinct()
-    scored = usable.join(panel.select(*SERIES_MONTH, "y"), SERIES_MONTH)
+    predicted_months = F.col("month_start") >= predictions.agg(F.min("month_start")).scalar()
+    scored = usable.join(panel.where(predicted_months).select(*SERIES_MONTH, "y"), SERIES_MONTH)
     return scored.withColumn("yhat_ridge", finite_or_null("yhat_ridge"))
 
 

@@ -36,7 +36,7 @@ def join_counted_lookup(
     on: Sequence[str],
     spread_by: Sequence[str],
 ) -> DataFrame:
-    """Inner join to a lookup of at most `n_lookup_rows` rows, without a shuffle if that is few."""
+    """Inner join to a lookup of at most `n_lookup_rows` short rows, broadcast if they are few."""
     if n_lookup_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(on))
     return join_lookup(rows, lookup.hint("merge"), on, spread_by, how="inner")

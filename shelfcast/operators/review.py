@@ -9,8 +9,9 @@ from shelfcast.columns import SERIES, SERIES_MONTH
 from shelfcast.functions.cells import finite_or_null, is_finite
 from shelfcast.functions.months import months_apart
 from shelfcast.operators.archive import BY_RUN, count_between, monthly_counts, usable_forecasts
-from shelfcast.operators.demand import latest_month
+from shelfcast.operators.demand import latest_month, sale_month
 from shelfcast.operators.joins import join_lookup
+from shelfcast.sources.scratch import materialize
 
 
 def _with_last_month(forecasts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -23,11 +24,13 @@ def accuracy_by_horizon(archive: DataFrame, runs: DataFrame, panel: DataFrame) -
 
     A forecast for a month in which its series sold nothing is compared with 0.
     """
-    due = usable_forecasts(archive.where(F.col("month_start") <= latest_month(panel)))
+    after_first_run = F.col("month_start") > runs.agg(F.min("last_month")).scalar()
+    observed = materialize(panel.where(after_first_run), "observed")
+    due = usable_forecasts(archive.where(F.col("month_start") <= latest_month(observed)))
     ahead = _with_last_month(due, runs).withColumn(
         "months_ahead", months_apart("last_month", "month_start")
     )
-    matched = ahead.where(F.col("months_ahead") >= 1).join(panel, SERIES_MONTH, "left")
+    matched = ahead.where(F.col("months_ahead") >= 1).join(observed, SERIES_MONTH, "left")
     actual = F.coalesce("y", F.lit(0.0))
     error = F.abs(F.col("yhat_monthly") - actual)
     return matched.groupBy("run_id", "months_ahead").agg(
@@ -41,7 +44,10 @@ def accuracy_by_horizon(archive: DataFrame, runs: DataFrame, panel: DataFrame) -
 
 
 def _comparisons(runs: DataFrame) -> DataFrame:
-    """Each pair of consecutive runs twice, once under the `run_id` of either member."""
+    """Each pair of consecutive runs twice, once under the `run_id` of either member.
+
+    The register has one row per retraining, whatever the sales, so its ids fit in one array.
+    """
     ids = runs.agg(F.sort_array(F.collect_list("run_id")).alias("ids"))
     pairs = ids.select("ids", F.posexplode("ids").alias("index", "newer")).where("index > 0")
     pairs = pairs.select("newer", F.get("ids", F.col("index") - 1).alias("older"))
@@ -94,13 +100,14 @@ def _audit_series(archive: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def audit_forecasts(archive: DataFrame, runs: DataFrame, panel: DataFrame) -> DataFrame:
+def audit_forecasts(archive: DataFrame, runs: DataFrame, lines: DataFrame) -> DataFrame:
     """Per run: repeated, unusable, negative and past-dated rows, and incomplete or missing series.
 
     Missing series are those known by the run's last month less those of them that it forecast, so
     series are never paired with runs.
     """
-    starts = panel.groupBy(*SERIES).agg(F.min("month_start").alias("month_start"))
+    sold = lines.select(*SERIES, sale_month()).groupBy(*SERIES)
+    starts = materialize(sold.agg(F.min("month_start").alias("month_start")), "starts")
     row_counts = ["n_rows", "n_repeats", "n_unusable", "n_negative", "n_past"]
     series = _audit_series(archive, runs).join(starts, SERIES, "left")
     audits = series.groupBy("run_id").agg(

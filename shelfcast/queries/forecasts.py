@@ -49,7 +49,7 @@ def forecast_accuracy_by_horizon(spark: SparkSession, warehouse: str) -> DataFra
     """Issued forecasts against the demand that followed, by run and months ahead."""
     inputs = Inputs(spark, warehouse)
     issued = inputs.table("forecast_archive")
-    return review.accuracy_by_horizon(issued, inputs.runs(), inputs.stored_panel())
+    return review.accuracy_by_horizon(issued, inputs.runs(), inputs.panel())
 
 
 def forecast_revisions(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -62,4 +62,4 @@ def forecast_output_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each run's repeated, lost, negative and past-dated rows, and the series it left out."""
     inputs = Inputs(spark, warehouse)
     issued = inputs.table("forecast_archive")
-    return review.audit_forecasts(issued, inputs.runs(), inputs.stored_panel())
+    return review.audit_forecasts(issued, inputs.runs(), inputs.lines())
