@@ -9,6 +9,10 @@ class MissingColumnsError(InputError):
     """A sales file lacks required columns."""
 
 
+class UnclosedQuoteError(InputError):
+    """A quote in a sales file never closes, which makes the rest of that file unreadable."""
+
+
 class NoTrainingRowsError(InputError):
     """The history is too short to fit a model."""
 

@@ -6,6 +6,7 @@ model on all history and forecasts. A run that stopped between them resumes with
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from hashlib import sha256
 
@@ -26,6 +27,8 @@ from shelfcast.sources.run_folder import FINISHED, STARTED, VALIDATED, RunFolder
 from shelfcast.sources.sales_files import read_sales_csv
 from shelfcast.sources.scratch import materialize, scratch_scope
 
+log = logging.getLogger(__name__)
+
 
 def run_forecast(
     spark: SparkSession,
@@ -46,7 +49,7 @@ def run_forecast(
         settings: any other fields of `ForecastConfig`.
 
     Raises:
-        MissingColumnsError, NoTrainingRowsError: before anything in the folder is changed.
+        InputError: if the sales are unreadable or too few, before the folder is changed.
     """
     chosen = learner_named(learner) if isinstance(learner, str) else learner
     config = replace(ForecastConfig(chosen), **settings)
@@ -58,6 +61,7 @@ def run_forecast(
             subtotals = materialize(monthly_subtotals(lines), "subtotals")
             forecast_subtotals(subtotals, folder, run, config, validate_only=validate_only)
         elif not validate_only:
+            log.info("Resuming the validated run in %s", output_folder)
             _forecast_stage(spark.read.parquet(_kept_series(folder)), folder, run, config)
     return folder
 
@@ -106,6 +110,7 @@ def _forecast_stage(
 ) -> None:
     folder.write(forecast_tables(refit_and_forecast(encoded, config)))
     folder.mark(run, FINISHED)
+    log.info("Wrote a forecast of %d months to %s", config.horizon, folder.location)
 
 
 def _kept_series(folder: RunFolder) -> str:

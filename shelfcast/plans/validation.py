@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -23,6 +24,8 @@ from shelfcast.operators.features import feature_table
 from shelfcast.operators.splits import HOLDOUT_MONTHS, series_split, time_split
 from shelfcast.sources.scratch import literal_table
 
+log = logging.getLogger(__name__)
+
 ROLLING_HOLDOUT_MONTHS = 3
 
 
@@ -75,10 +78,12 @@ def validate(encoded: DataFrame, config: ForecastConfig) -> Validation:
     A better blend raises the reported score, but the model returned is always the base model.
     """
     holdout = hold_out(encoded, config.holdout_months, leak_free=config.leak_free)
+    log.info("Fitting %s on %d training rows", config.learner, holdout.train_rows)
     model = config.learner.fit(holdout.train)
     predicted = model.predict(holdout.valid)
     actual, base = F.col("y"), F.col("yhat")
     r2, r2_blend = predicted.agg(r2_score(actual, base)).first()[0], None
+    log.info("R2 on %d validation rows: %s", holdout.valid_rows, r2)
     if r2 is not None and r2 < config.blend_threshold:
         both = RIDGE.fit(holdout.train).predict(predicted, output="yhat_ridge")
         r2_blend = both.agg(r2_score(actual, blend(base, F.col("yhat_ridge")))).first()[0]

@@ -23,7 +23,7 @@ class CleanLinesJob(FeedJob):
         """The lines not seen before."""
         return self.uploads()
 
-    def store(self, changes: DataFrame, batch: str) -> None:
+    def store(self, changes: DataFrame, batch: int) -> None:
         """Each micro-batch is a partition of its own, which a repeat overwrites."""
         tables = {
             "clean": clean_uploads(changes).drop("uploaded_at"),

@@ -31,9 +31,10 @@ class DailyDemandJob(FeedJob):
         n_late = F.count_if(F.col("days_late") > 0).alias("n_late")
         return daily_demand(clean_uploads(self.uploads()), F.count("*").alias("n_lines"), n_late)
 
-    def store(self, changes: DataFrame, batch: str) -> None:
+    def store(self, changes: DataFrame, batch: int) -> None:
         """Replace those days, rewriting only their months."""
-        self._days.upsert(batch, changes.select("*", sale_month()), key=[*SERIES, "sale_date"])
+        days = changes.select("*", sale_month())
+        self._days.upsert(str(batch), days, key=[*SERIES, "sale_date"])
 
     def result(self) -> DataFrame:
         """One row per series and day."""

@@ -32,15 +32,14 @@ class FileProfileJob(StreamJob):
         reader = self.spark.readStream.options(**INBOX_OPTIONS).options(**TEXT_OPTIONS)
         return located_lines(reader.text(self.inbox))
 
-    def store(self, changes: DataFrame, batch: str) -> None:
+    def store(self, changes: DataFrame, batch: int) -> None:
         """Check each file's header, and add the lines of those that pass to the profile."""
-        number = int(batch)
         with scratch_scope(self.spark):
             found = parse_sales_files(changes)
-            added = self._store_additions(clean_lines(found.well_formed()), number)
+            added = self._store_additions(clean_lines(found.well_formed()), batch)
             n_files = found.files.agg(F.count_if("accepted")).scalar()
             gain = _profile_of(added).withColumn("n_accepted_files", n_files)
-            previous = self._profiles().where(F.col("batch") == number - 1).drop("batch")
+            previous = self._profiles().where(F.col("batch") == batch - 1).drop("batch")
             write_once(_summed(previous.unionByName(gain)), f"{self.folder}/profiles/batch={batch}")
 
     def result(self) -> DataFrame:
@@ -52,7 +51,7 @@ class FileProfileJob(StreamJob):
     def _profiles(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.folder}/profiles", f"{PROFILE_SCHEMA}, batch long")
 
-    def _store_additions(self, lines: DataFrame, number: int) -> DataFrame:
+    def _store_additions(self, lines: DataFrame, batch: int) -> DataFrame:
         """Store a subtotal for each new code, and one of kind `_ALL_LINES` for the whole batch."""
         folder = f"{self.folder}/additions"
         known = read_or_empty(self.spark, folder, "kind string, code string, batch long")
@@ -63,8 +62,8 @@ class FileProfileJob(StreamJob):
             .groupBy("kind", "code")
             .agg(*subtotal_measures())
         )
-        new = subtotals.join(known.where(F.col("batch") < number), ["kind", "code"], "left_anti")
-        return write_once(new, f"{folder}/batch={number}")
+        new = subtotals.join(known.where(F.col("batch") < batch), ["kind", "code"], "left_anti")
+        return write_once(new, f"{folder}/batch={batch}")
 
 
 def _profile_of(additions: DataFrame) -> DataFrame:

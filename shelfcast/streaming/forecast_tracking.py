@@ -40,7 +40,7 @@ class ForecastTracker(FeedJob):
         """The new uploaded totals of the months that a micro-batch adds to."""
         return monthly_demand(clean_uploads(self.uploads())).withColumnRenamed("y", "feed_qty")
 
-    def store(self, changes: DataFrame, batch: str) -> None:
+    def store(self, changes: DataFrame, batch: int) -> None:
         """Compare those months with their forecasts and replace them."""
         months = self._tracking.partitions_of(changes)
         baseline = self._baseline.where(F.col("month_start").isin(months))
@@ -51,7 +51,7 @@ class ForecastTracker(FeedJob):
             forecast,
             F.when(forecast > 0, F.try_divide(actual, forecast)).alias("attainment"),
         )
-        self._tracking.upsert(batch, compared, key=SERIES_MONTH)
+        self._tracking.upsert(str(batch), compared, key=SERIES_MONTH)
 
     def result(self) -> DataFrame:
         """One row per series and month."""

@@ -58,8 +58,8 @@ class StreamJob(ABC):
         """The stream whose micro-batches are stored."""
 
     @abstractmethod
-    def store(self, changes: DataFrame, batch: str) -> None:
-        """Apply one micro-batch to the stored tables."""
+    def store(self, changes: DataFrame, batch: int) -> None:
+        """Apply the micro-batch with this number to the stored tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -78,8 +78,8 @@ class StreamJob(ABC):
         """Resume, process all that has landed since the last run, and stop."""
         self.start(availableNow=True).awaitTermination()
 
-    def _take_batch(self, changes: DataFrame, number: int) -> None:
-        self.store(changes, str(number))
+    def _take_batch(self, changes: DataFrame, batch: int) -> None:
+        self.store(changes, batch)
 
 
 class FeedJob(StreamJob):
@@ -94,8 +94,8 @@ class FeedJob(StreamJob):
         reader = self.spark.readStream.schema(TABLE_SCHEMAS["sales_feed"]).options(**INBOX_OPTIONS)
         return fold_nearby_copies(reader.parquet(self.inbox)).dropDuplicates(["line_id"])
 
-    def _take_batch(self, changes: DataFrame, number: int) -> None:
+    def _take_batch(self, changes: DataFrame, batch: int) -> None:
         # Writing the batch down runs the stateful operators exactly once, whether `store` reads it
         # several times, loses an executor or finds that it has nothing left to do.
         with scratch_scope(self.spark):
-            super()._take_batch(materialize(changes, "changes"), number)
+            self.store(materialize(changes, "changes"), batch)

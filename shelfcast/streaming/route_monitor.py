@@ -48,7 +48,7 @@ class RouteStaleMonitor(FeedJob):
         )
         return totals.withColumn("window_start", F.col("window.start").cast("date")).drop("window")
 
-    def store(self, changes: DataFrame, batch: str) -> None:
+    def store(self, changes: DataFrame, batch: int) -> None:
         """Flag those windows and replace them."""
         excess = F.col("stale_rate") - F.col("history_rate")
         flagged = changes.join(self._history_rates, "route_code", "left").withColumns(
@@ -57,7 +57,7 @@ class RouteStaleMonitor(FeedJob):
                 "month_start": month_start("window_start"),
             }
         )
-        self._windows.upsert(batch, flagged, key=["route_code", "window_start"])
+        self._windows.upsert(str(batch), flagged, key=["route_code", "window_start"])
 
     def result(self) -> DataFrame:
         """One row per route and window."""

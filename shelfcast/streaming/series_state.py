@@ -3,72 +3,51 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfcast.columns import HISTORY_FEATURES, SERIES
+from shelfcast.columns import HISTORY_FEATURES, SERIES, SERIES_MONTH
 from shelfcast.functions.history import history_features
 from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.demand import monthly_demand
-from shelfcast.sources.stored_table import StoredTable
+from shelfcast.operators.series import as_panel, series_table
+from shelfcast.sources.change_log import ChangeLog
 from shelfcast.streaming.job import FeedJob
 
 SCHEMA = (
     "customer_code string, item_code string, last_month date, n_months bigint, "
-    + "".join(f"{name} double, " for name in HISTORY_FEATURES)
-    + "demand map<date, double>, bucket int"
+    "months array<date>, demand array<double>, "
+    + ", ".join(f"{name} double" for name in HISTORY_FEATURES)
 )
 
 
 class SeriesStateJob(FeedJob):
     """One stored row per series, holding its demand by month and the features that follow from it.
 
-    A late line can change or insert any month, so the row keeps them all: twelve entries a year at
-    most. The history `panel` is read on the first start only. Series are hashed into `buckets`
-    partitions, a number that must stay the same for the life of the table.
+    A late line can change or insert any month, so the row keeps them all. A micro-batch writes only
+    the series it adds to. The history `panel` is read on the first start only.
     """
 
-    def __init__(
-        self, spark: SparkSession, inbox: str, folder: str, panel: DataFrame, buckets: int = 8
-    ) -> None:
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, panel: DataFrame) -> None:
         super().__init__(spark, inbox, folder)
-        self._bucket = F.pmod(F.hash(*SERIES), F.lit(buckets)).alias("bucket")
-        self._series = StoredTable(spark, f"{folder}/series", SCHEMA, partition="bucket")
-        self._series.create(self._described(_by_series(panel, "demand")))
+        self._series = ChangeLog(spark, f"{folder}/series", SCHEMA, key=SERIES)
+        self._series.create(_states(panel))
 
     def changes(self) -> DataFrame:
         """The clean lines not seen before."""
         return clean_lines(self.uploads()).select(*SERIES, "sale_date", "net_qty")
 
-    def store(self, changes: DataFrame, batch: str) -> None:
+    def store(self, changes: DataFrame, batch: int) -> None:
         """Add the lines to their series and work out the features of those series again."""
-        added = _by_series(monthly_demand(changes), "added")
-        summed = F.map_zip_with(
-            "demand", "added", lambda _, old, new: F.coalesce(old + new, old, new)
-        )
-        demand = F.coalesce(summed, "demand", "added")
-
-        def revise(current: DataFrame) -> DataFrame:
-            return self._described(current.join(added, SERIES, "full").withColumn("demand", demand))
-
-        self._series.merge(batch, changes.select(self._bucket), revise)
+        added = monthly_demand(changes)
+        before = as_panel(self._series.lookup(added, version=batch))
+        # Both hold one row per series and month, so one shuffle by series can serve the rest.
+        months = before.unionByName(added).repartition(*SERIES).groupBy(*SERIES_MONTH)
+        self._series.write(batch + 1, _states(months.sum("y").toDF(*SERIES_MONTH, "y")))
 
     def result(self) -> DataFrame:
         """One row per series, with the history features for the month after its last."""
-        return self._series.read().drop("demand", "bucket")
-
-    def _described(self, series: DataFrame) -> DataFrame:
-        newest_first = F.sort_array(F.map_entries("demand"), asc=False)["value"]
-        features = history_features("recent")
-        return series.withColumn("recent", newest_first).select(
-            *SERIES,
-            F.array_max(F.map_keys("demand")).alias("last_month"),
-            F.size("demand").cast("long").alias("n_months"),
-            *(feature.alias(name) for name, feature in features.items()),
-            "demand",
-            self._bucket,
-        )
+        return self._series.read().drop("months", "demand")
 
 
-def _by_series(panel: DataFrame, name: str) -> DataFrame:
-    months = F.map_from_entries(F.collect_list(F.struct("month_start", "y")))
-    return panel.groupBy(*SERIES).agg(months.alias(name))
+def _states(panel: DataFrame) -> DataFrame:
+    series = series_table(panel).drop("first_month", "n_feature_rows")
+    return series.withColumns(history_features("demand"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import clean_lines
 from shelfcast.plans.upserts import CurrentForecastTable, ExportLinesTable, MonthlyDemandTable
+from shelfcast.sources.change_log import ChangeLog
 from shelfcast.sources.scratch import literal_table
 from shelfcast.sources.stored_table import StoredTable
 from tests.support.compare import assert_same_rows
@@ -50,6 +51,22 @@ def test_a_merge_leaves_the_files_of_other_partitions_alone(spark, tmp_path):
     assert [file.parent.name for file in before if file.exists()] == ["part=1"]
 
 
+def test_a_change_log_stays_whole_while_its_folders_are_reused(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), COUNTERS, key=["part"], cycle=2)
+    first_rows = literal_table(spark, [(1, 100), (2, 200)], COUNTERS)
+    batches = {1: [(2, 1)], 2: [(3, 1)], 3: [], 4: [(2, 1)], 5: [(3, 1), (4, 1)]}
+
+    for version in (1, 2, 3, 4, 4, 5):
+        log.create(first_rows)
+        added = literal_table(spark, batches[version], COUNTERS)
+        both = log.lookup(added, version - 1).union(added)
+        log.write(version, both.groupBy("part").agg(F.sum("n").alias("n")))
+
+    assert_same_rows(log.read(), [(1, 100), (2, 202), (3, 2), (4, 1)])
+    assert len(list(tmp_path.glob("slot=*"))) == 4
+    assert spark.read.parquet(str(tmp_path / "slot=1")).count() == len(batches[5])
+
+
 def test_an_uploaded_line_counts_once_in_the_month_of_its_sale(spark, tmp_path):
     january, february, march = ((f"09-0{month}-2024", "I", "R", "C", "5", "1") for month in "123")
     late, new = (1, datetime(2024, 3, 9), *january), (2, datetime(2024, 3, 10), *march)
