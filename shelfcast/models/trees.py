@@ -24,7 +24,7 @@ DEEPEST_TREE = 30
 # MLlib keeps about 100 bytes per row in memory and runs one task per partition for every level of
 # every tree. Below the first size those tasks are mostly overhead; above the second they crowd the
 # executors' memory.
-FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 10_000, 2_000_000
+FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 25_000, 2_000_000
 
 # Places at which a tree may split a demand feature, between any quantity and its double.
 SPLITS_PER_DOUBLING = 16

@@ -171,3 +171,34 @@ def forecast(
             seed.append(predict(history + _calendar(month) + shares[series]))
             rows.append((*series, step, month, is_short, seed[-1]))
     return rows
+
+
+def ridge_forecast(panel: Sequence[PanelRow]) -> list[tuple]:
+    """The `forecast` of the ridge regression fitted on all leak-free feature rows."""
+    return forecast(panel, linear(*fit_ridge(feature_rows(panel, leak_free=True))))
+
+
+def backtest(panel: Sequence[PanelRow]) -> list[tuple]:
+    """The `ridge_forecast` from a year before the end, scored by step and use of the fallback."""
+    origin = add_months(max(row[2] for row in panel), -12)
+    observed, steps, rows = {row[:3]: row[3] for row in panel}, defaultdict(list), []
+    visible = [row for row in panel if row[2] <= origin]
+    for *series, step, month, is_fallback, yhat in ridge_forecast(visible):
+        steps[step, is_fallback].append((observed.get((*series, month)), yhat))
+    for key, pairs in steps.items():
+        actual = [y for y, _ in pairs if y is not None]
+        predicted = [yhat for y, yhat in pairs if y is not None]
+        errors = (sum(actual), sum(predicted), mae(actual, predicted)) if actual else [None] * 3
+        rows.append((*key, len(pairs), len(actual), *errors))
+    return rows
+
+
+def rolling_validation(panel: Sequence[PanelRow]) -> list[tuple]:
+    """One ridge fit and score for every three-month window that has rows before it."""
+    rows, windows = feature_rows(panel, leak_free=True), []
+    for end in {row.month for row in rows}:
+        start = add_months(end, -2)
+        if train := [row for row in rows if row.month < start]:
+            valid = [row for row in rows if start <= row.month <= end]
+            windows.append((end, len(train), len(valid), *ridge_accuracy(train, valid)))
+    return windows

@@ -14,17 +14,23 @@ from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 
 VALIDATIONS = [modelling.gbt_validation, modelling.gbt_deep_validation, modelling.forest_validation]
+BRUTE_FORCE = {
+    modelling.recursive_forecast_ridge: brute_force.ridge_forecast,
+    modelling.recursive_backtest: brute_force.backtest,
+    modelling.rolling_validation: brute_force.rolling_validation,
+}
 SLOWEST_FIRST = [
     jobs.forecast_run,
     jobs.forecast_run_restart,
     jobs.monthly_retrain,
     modelling.learner_comparison,
+    modelling.validation_leak_gap,
     *VALIDATIONS,
     modelling.validate_with_blend,
     modelling.series_holdout_r2,
     modelling.refit_and_score,
     modelling.recursive_forecast_leak_free,
-    modelling.recursive_forecast_ridge,
+    *BRUTE_FORCE,
     modelling.ridge_fit,
 ]
 
@@ -108,6 +114,13 @@ def test_every_learner_is_useful_without_the_leak(result):
     assert [row for row in scores if row["is_best"]] == [max(scores, key=lambda row: row["r2"])]
 
 
+def test_the_usual_score_flatters_the_trees(result):
+    scores = result(modelling.validation_leak_gap).to_pylist()
+    r2 = {(row["trained_on"], row["scored_on"]): row["r2"] for row in scores}
+    assert r2["leaky", "leaky"] == pytest.approx(r2_of(result(modelling.gbt_validation)))
+    assert r2["leaky", "leak_free"] < r2["leaky", "leaky"]
+
+
 def test_ridge_coefficients_match_least_squares(result, panel):
     rows = brute_force.feature_rows(panel, leak_free=False)
     cutoff = brute_force.add_months(max(row.month for row in rows), -4)
@@ -119,10 +132,9 @@ def test_ridge_coefficients_match_least_squares(result, panel):
     assert_same_rows(result(modelling.ridge_fit), expected, tolerance=1e-6)
 
 
-def test_the_ridge_forecast_matches_brute_force(result, panel):
-    model = brute_force.fit_ridge(brute_force.feature_rows(panel, leak_free=True))
-    expected = brute_force.forecast(panel, brute_force.linear(*model))
-    assert_same_rows(result(modelling.recursive_forecast_ridge), expected, tolerance=1e-7)
+@pytest.mark.parametrize("query", BRUTE_FORCE)
+def test_a_ridge_query_matches_brute_force(result, panel, query):
+    assert_same_rows(result(query), BRUTE_FORCE[query](panel), tolerance=1e-7)
 
 
 @pytest.mark.parametrize("query", [jobs.forecast_run, modelling.recursive_forecast_leak_free])

@@ -31,10 +31,9 @@ def finished(spark, sales, tmp_path_factory):
 
 
 def test_the_written_forecast_comes_from_a_refit_on_all_rows(finished):
-    model = brute_force.fit_ridge(brute_force.feature_rows(PANEL, leak_free=True))
     expected = [
         (*series, month, yhat, f"{month.year}Q{(month.month + 2) // 3}", month.year)
-        for *series, _, month, _, yhat in brute_force.forecast(PANEL, brute_force.linear(*model))
+        for *series, _, month, _, yhat in brute_force.ridge_forecast(PANEL)
     ]
     assert_same_rows(finished.read_table("forecast_monthly"), expected, tolerance=1e-7)
 

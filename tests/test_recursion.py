@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import replace
 from datetime import date
 
@@ -73,19 +72,5 @@ def test_the_backtest_sees_nothing_of_the_hidden_year(spark):
         *counting("gone", "I1", date(2021, 1, 1), 16),
         *counting("unseen", "I0", date(2023, 6, 1), 8),
     ]
-    visible = [row for row in panel if row[2] <= date(2023, 4, 1)]
-    model = brute_force.fit_ridge(brute_force.feature_rows(visible, leak_free=True))
-    forecast = brute_force.forecast(visible, brute_force.linear(*model))
-    observed, steps = {row[:3]: row[3] for row in panel}, defaultdict(list)
-    for *series, step, month, is_fallback, yhat in forecast:
-        steps[step, is_fallback].append((observed.get((*series, month)), yhat))
-
-    expected = []
-    for key, pairs in steps.items():
-        scored = [pair for pair in pairs if pair[0] is not None]
-        actual, predicted = [y for y, _ in scored], [yhat for _, yhat in scored]
-        errors = [None] * 3
-        if scored:
-            errors = sum(actual), sum(predicted), brute_force.mae(actual, predicted)
-        expected.append((*key, len(pairs), len(scored), *errors))
-    assert_same_rows(backtest(panel_table(spark, panel), RIDGE_FORECAST), expected, tolerance=1e-7)
+    scores = backtest(panel_table(spark, panel), RIDGE_FORECAST)
+    assert_same_rows(scores, brute_force.backtest(panel), tolerance=1e-7)

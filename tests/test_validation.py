@@ -164,15 +164,9 @@ def test_the_leak_gap_scores_each_model_on_each_kind_of_feature(encoded):
 
 def test_rolling_validation_equals_one_fit_per_window(spark):
     panel = [row for row in PANEL if row[2] not in (date(2022, 9, 1), date(2022, 10, 1))]
-    rows, expected = brute_force.feature_rows(panel, leak_free=True), []
-    for end in {row.month for row in rows}:
-        start = brute_force.add_months(end, -2)
-        if train := [row for row in rows if row.month < start]:
-            valid = [row for row in rows if start <= row.month <= end]
-            scores = brute_force.ridge_accuracy(train, valid)
-            expected.append((end, len(train), len(valid), *scores))
-
     features = feature_table(prepare_series(panel_table(spark, panel)), leak_free=True)
 
-    assert_same_rows(validation.rolling_validation(features), expected, tolerance=1e-6)
+    windows = validation.rolling_validation(features)
+
+    assert_same_rows(windows, brute_force.rolling_validation(panel), tolerance=1e-6)
     assert validation.rolling_validation(features.where("y < 0")).isEmpty()
