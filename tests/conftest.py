@@ -35,6 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.stage.maxConsecutiveAttempts": "10",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.crossJoin.enabled": "false",

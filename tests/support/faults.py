@@ -1,12 +1,14 @@
-"""Stopping a job at a chosen point, as the loss of its machine would."""
+"""Faults to inject: a job that stops at a chosen point, and executors that lose their data."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Event, Thread
 from typing import NoReturn
 
 import pytest
+from pyspark.sql import SparkSession
 
 from shelfcast.sources.filesystem import SparkPath
 
@@ -33,3 +35,25 @@ def stopped_before_writing(marker: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(PowerCut):
         patch.setattr(SparkPath, "write_text", write_unless_marker)
         yield
+
+
+@contextmanager
+def losing_executors(spark: SparkSession, times: int = 6, pause: float = 0.4) -> Iterator[None]:
+    """While the block runs, drop all cached blocks and shuffle output a number of times."""
+    executor, finished = spark._jsc.sc().env(), Event()
+
+    def lose() -> None:
+        for _ in range(times):
+            if finished.wait(pause):
+                return
+            for rdd_id in spark._jsc.getPersistentRDDs():
+                executor.blockManager().removeRdd(rdd_id)
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+
+    saboteur = Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
