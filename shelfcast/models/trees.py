@@ -133,8 +133,8 @@ class RandomForest(MLlibLearner):
     """The mean of regression trees grown on resampled rows with all features.
 
     A fully grown tree has about as many leaves as there are rows, and every executor must hold the
-    whole forest to apply it. So each leaf must keep one in `most_leaves` of the rows, which bounds
-    the forest's size on a table of any length.
+    whole forest to apply it. So where the depth allows more than `most_leaves`, each leaf must keep
+    its share of the rows. That bounds the forest's size on a table of any length.
     """
 
     name: str = "random_forest"
@@ -146,10 +146,11 @@ class RandomForest(MLlibLearner):
 
     def regressor(self) -> RandomForestRegressor:
         """The MLlib forest with these settings."""
+        leaf_share = 1 / self.most_leaves if 2**self.depth > self.most_leaves else 0.0
         return RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.depth,
-            minWeightFractionPerNode=1 / self.most_leaves,
+            minWeightFractionPerNode=leaf_share,
             featureSubsetStrategy="all",
             maxBins=self.bins,
             seed=self.seed,

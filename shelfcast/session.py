@@ -30,9 +30,21 @@ DEFAULT_SETTINGS = {
 }
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session has a local master."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def with_defaults(spark: SparkSession) -> SparkSession:
-    """Apply each of `DEFAULT_SETTINGS` that the session has not set itself."""
-    for name, value in DEFAULT_SETTINGS.items():
+    """Apply each of `DEFAULT_SETTINGS` that the session has not set itself.
+
+    One machine also gets a shuffle partition per core, since a stream would keep a state store for
+    each of Spark's usual 200.
+    """
+    defaults = dict(DEFAULT_SETTINGS)
+    if runs_on_one_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
