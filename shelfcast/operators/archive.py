@@ -37,14 +37,19 @@ def upcoming_forecasts(archive: DataFrame, runs: DataFrame) -> DataFrame:
     return latest_forecasts(archive.where(F.col("month_start") > last_month), runs)
 
 
+def is_predicted_month(predictions: DataFrame) -> Column:
+    """True where `month_start` is no earlier than the first of the holdout predictions."""
+    return F.col("month_start") >= predictions.agg(F.min("month_start")).scalar()
+
+
 def scored_predictions(predictions: DataFrame, panel: DataFrame) -> DataFrame:
     """Holdout predictions with a finite base value, each once, beside the demand observed.
 
     Months before the first prediction are left out ahead of the shuffle that builds the panel.
     """
     usable = predictions.where(is_finite("yhat_base")).distinct()
-    predicted_months = F.col("month_start") >= predictions.agg(F.min("month_start")).scalar()
-    scored = usable.join(panel.where(predicted_months).select(*SERIES_MONTH, "y"), SERIES_MONTH)
+    observed = panel.where(is_predicted_month(predictions)).select(*SERIES_MONTH, "y")
+    scored = usable.join(observed, SERIES_MONTH)
     return scored.withColumn("yhat_ridge", finite_or_null("yhat_ridge"))
 
 

@@ -5,17 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import SERIES
+from shelfcast.columns import SERIES, SERIES_MONTH
 from shelfcast.functions.metrics import GOOD_R2
 from shelfcast.functions.stock import error_factor, pooled_stale_rate, safety_factor, stale_rate
-from shelfcast.operators.archive import is_latest_run
+from shelfcast.operators.archive import is_latest_run, is_predicted_month
 from shelfcast.operators.cleaning import clean_uploads
+from shelfcast.operators.demand import sale_month
 from shelfcast.operators.profile import delivery_sums
 from shelfcast.operators.rollups import series_totals
 
 REESTIMATE_DAYS = 28
 
 
+def holdout_deliveries(lines: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Sums that give both the stale rates and the demand to score `predictions` against.
+
+    This is the panel with units delivered and taken back, except that a series' months before the
+    first prediction share one row without a month.
+    """
+    month = F.when(is_predicted_month(predictions), F.col("month_start"))
+    dated = lines.select("*", sale_month()).withColumn("month_start", month)
+    return dated.groupBy(*SERIES_MONTH).agg(F.sum("net_qty").alias("y"), *delivery_sums())
+
+
 def run_safety_factors(scores: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The factor that each run's `r2_overall` suggests, at the stale rate of all `deliveries`."""
     rate, r2 = F.col("stale_rate"), F.col("r2_overall")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import archive
 from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.demand import monthly_demand
-from shelfcast.operators.planning import monthly_deliveries
 from shelfcast.operators.series import series_table
 from shelfcast.plans.forecasting import prepare_series
 from shelfcast.sources.scratch import materialize
@@ -37,10 +36,6 @@ class Inputs:
         """`panel`, written once."""
         return materialize(self.panel(), "panel")
 
-    def stored_deliveries(self) -> DataFrame:
-        """The panel with units delivered and taken back, written once."""
-        return materialize(monthly_deliveries(self.lines()), "deliveries")
-
     def series(self) -> DataFrame:
         """The demand history of each series in one row."""
         return series_table(self.panel())
@@ -73,9 +68,14 @@ class Inputs:
         """The latest run's forecasts for the months after it was made."""
         return archive.upcoming_forecasts(self.table("forecast_archive"), self.runs())
 
-    def scored(self, panel: DataFrame, *, latest_only: bool = False) -> DataFrame:
-        """Archived holdout predictions beside the demand in `panel`."""
-        predictions = self.table("holdout_predictions")
-        if latest_only:
-            predictions = predictions.where(archive.is_latest_run(self.runs()))
-        return archive.scored_predictions(predictions, panel)
+    def predictions(self) -> DataFrame:
+        """The holdout predictions of all archived runs."""
+        return self.table("holdout_predictions")
+
+    def latest_predictions(self) -> DataFrame:
+        """The holdout predictions of the latest run."""
+        return self.predictions().where(archive.is_latest_run(self.runs()))
+
+    def scored(self, panel: DataFrame) -> DataFrame:
+        """All holdout predictions beside the demand in `panel`."""
+        return archive.scored_predictions(self.predictions(), panel)

@@ -6,24 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import archive, planning, safety_stock
 from shelfcast.queries.inputs import Inputs
+from shelfcast.sources.scratch import materialize
 
 
-def _run_factors(inputs: Inputs, *, latest_only: bool) -> DataFrame:
-    deliveries = inputs.stored_deliveries()
-    scores = archive.run_scores(inputs.runs(), inputs.scored(deliveries, latest_only=latest_only))
+def _holdout_deliveries(inputs: Inputs, predictions: DataFrame) -> DataFrame:
+    return materialize(safety_stock.holdout_deliveries(inputs.lines(), predictions), "deliveries")
+
+
+def _latest_scores(inputs: Inputs, panel: DataFrame) -> DataFrame:
+    return archive.series_scores(archive.scored_predictions(inputs.latest_predictions(), panel))
+
+
+def _run_factors(inputs: Inputs, predictions: DataFrame) -> DataFrame:
+    deliveries = _holdout_deliveries(inputs, predictions)
+    scores = archive.run_scores(inputs.runs(), archive.scored_predictions(predictions, deliveries))
     return safety_stock.run_safety_factors(scores, deliveries)
 
 
 def safety_factor(spark: SparkSession, warehouse: str) -> DataFrame:
     """The overall stale rate and the safety-stock factor that each run's accuracy suggests."""
-    return _run_factors(Inputs(spark, warehouse), latest_only=False)
+    inputs = Inputs(spark, warehouse)
+    return _run_factors(inputs, inputs.predictions())
 
 
 def series_safety_stock(spark: SparkSession, warehouse: str) -> DataFrame:
     """A safety-stock factor and quantity for each series, from its own waste and accuracy."""
     inputs = Inputs(spark, warehouse)
-    deliveries = inputs.stored_deliveries()
-    scores = archive.series_scores(inputs.scored(deliveries, latest_only=True))
+    deliveries = _holdout_deliveries(inputs, inputs.latest_predictions())
+    scores = _latest_scores(inputs, deliveries)
     return safety_stock.series_safety_stock(inputs.latest_forecasts(), deliveries, scores)
 
 
@@ -43,8 +53,8 @@ def stale_rate_reestimate(spark: SparkSession, warehouse: str) -> DataFrame:
 def production_plan(spark: SparkSession, warehouse: str) -> DataFrame:
     """Monthly production and quarterly procurement per item, safety stock included."""
     inputs = Inputs(spark, warehouse)
-    latest = _run_factors(inputs, latest_only=True).where(archive.is_latest_run(inputs.runs()))
-    factor = latest.select("safety_factor").scalar()
+    factors = _run_factors(inputs, inputs.latest_predictions())
+    factor = factors.where(archive.is_latest_run(inputs.runs())).select("safety_factor").scalar()
     return planning.production_plan(inputs.upcoming_forecasts(), factor)
 
 
@@ -58,8 +68,8 @@ def dispatch_sizing(spark: SparkSession, warehouse: str) -> DataFrame:
 def dispatch_adjustment_advice(spark: SparkSession, warehouse: str) -> DataFrame:
     """Fewer visits, a smaller initial load and a new minimum order for weakly validated series."""
     inputs = Inputs(spark, warehouse)
-    deliveries = inputs.stored_deliveries()
-    scores = archive.series_scores(inputs.scored(deliveries, latest_only=True))
+    deliveries = materialize(planning.monthly_deliveries(inputs.lines()), "deliveries")
+    scores = _latest_scores(inputs, deliveries)
     return planning.dispatch_adjustments(inputs.upcoming_forecasts(), deliveries, scores)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 
 import duckdb
@@ -54,3 +55,13 @@ def physical_plan(rows: DataFrame) -> str:
     """What `explain("formatted")` prints."""
     explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
     return explain(rows._jdf.queryExecution(), "formatted")
+
+
+def unscalable_steps(plan: str) -> list[str]:
+    """The kinds of step in a physical plan that a large table would not survive."""
+    patterns = {
+        "all pairs": "CartesianProduct|BroadcastNestedLoopJoin",
+        "row-by-row Python": "BatchEvalPython",
+        "unpartitioned window": r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)",
+    }
+    return [kind for kind, pattern in patterns.items() if re.search(pattern, plan)]

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from shelfcast.queries.catalog import all_queries
-from tests.support.compare import assert_same_rows, physical_plan, run_sql
+from tests.support.compare import assert_same_rows, physical_plan, run_sql, unscalable_steps
 
 QUERIES = all_queries()
 SQL = {
@@ -19,10 +18,6 @@ SQL = {
 }
 WAREHOUSES = ["small_warehouse", "awkward_warehouse", "empty_warehouse"]
 
-# Operators that pair every row with every other, or that hand rows to Python one by one.
-UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
-UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)")
-
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, small_warehouse, awkward_warehouse, empty_warehouse):
@@ -50,5 +45,4 @@ def test_query_matches_its_sql_with_a_scalable_plan(request, outcomes, name, war
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
-    assert not UNSCALABLE.search(plan)
-    assert not UNPARTITIONED_WINDOW.search(plan)
+    assert unscalable_steps(plan) == []
