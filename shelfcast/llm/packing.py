@@ -11,14 +11,13 @@ from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.llm.texts import text_blocks, text_bytes
-from shelfcast.llm.tokenization import ID_TYPE, TextEncoder
+from shelfcast.llm.tokenization import ID_BYTES, TextEncoder, packed_ids
 from shelfcast.operators.joins import join_counted_lookup
 from shelfcast.sources.scratch import materialize
 
@@ -55,7 +54,8 @@ def pack_documents(
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     pieces = texts.mapInArrow(lambda rows: _cut(rows, definition, end_id, max_length), _PIECES)
-    return _numbered(materialize(pieces.withColumn("task", F.spark_partition_id()), "pieces"), max_length)
+    pieces = materialize(pieces.withColumn("task", F.spark_partition_id()), "pieces")
+    return _numbered(pieces, max_length)
 
 
 def _cut(
@@ -63,18 +63,19 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     """The pieces of one task's documents; `rank` counts those of each length."""
     encoder, seen = None, Counter()
-    end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
     piece_type = pa.struct([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary())])
     for batch in batches:
-        encoder = encoder or TextEncoder(definition.value)
+        if encoder is None:
+            encoder = TextEncoder(definition.value)
         doc_ids = iter(batch["doc_id"].to_pylist())
         for texts in text_blocks(batch["text"]):
             pieces = []
-            for encoded, doc_id in zip(encoder.encode(texts), doc_ids):
-                ids, start = encoded + end, 0
-                for length in binary_lengths(len(ids) // width, max_length):
-                    piece = ids[start * width : (start + length) * width]
-                    pieces.append((doc_id, len(ids) // width, start, length, seen[length], piece))
+            for text, doc_id in zip(texts, doc_ids):
+                ids = encoder.encode(text) + packed_ids([end_id])
+                start, n_tokens = 0, len(ids) // ID_BYTES
+                for length in binary_lengths(n_tokens, max_length):
+                    piece = ids[start * ID_BYTES : (start + length) * ID_BYTES]
+                    pieces.append((doc_id, n_tokens, start, length, seen[length], piece))
                     seen[length] += 1
                     start += length
             yield pa.RecordBatch.from_struct_array(pa.array(pieces, piece_type))

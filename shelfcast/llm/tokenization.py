@@ -3,68 +3,85 @@
 from __future__ import annotations
 
 import re
+import string
+import struct
 from collections.abc import Sequence
 
-import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 2_000
+ID_BYTES = 4
+_REMEMBERED_WORDS = 690_000
+_LONGEST_REMEMBERED = 64
+_PUNCTUATION = string.punctuation.encode()
 
 # A space before a character that cannot be white space. The UTF-8 forms of all other white space
 # start with C2, E1, E2 or E3. A byte-level tokenizer always starts a new token at such a space.
 _WORD_START = re.compile(rb" (?=[!-~\xc3-\xe0\xe4-\xf4])")
 
+# Byte-level vocabularies spell the bytes that do not print with the characters from U+0100 on.
+_UNPRINTED = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = [256 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte for byte in range(256)]
 
-def _encodes_words_separately(tokenizer: Tokenizer) -> bool:
+
+def packed_ids(ids: Sequence[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _never_merges_words(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
     )
 
 
-class TextEncoder:
-    """Gives the ids of a `tokenizers` definition, without special tokens, padding or truncation.
+class TextEncoder(dict):
+    """Gives the ids of a `tokenizers` definition, adding no special tokens and cutting nothing.
 
-    Byte-level tokenizers never merge across words, so the ids of each word are remembered. Others
-    encode every text as a whole.
+    Byte-level tokenizers never merge across words, so the encoder maps each word that it has seen
+    after a space to its ids. Other tokenizers encode every text as a whole.
     """
 
     def __init__(self, definition: str) -> None:
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_word = _encodes_words_separately(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._model = self._tokenizer.model
+        self._by_word = _never_merges_words(self._tokenizer)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content.encode() for token in added]
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        return [self._by_words(text) if self._by_word else self._whole(text) for text in texts]
+    def encode(self, text: bytes) -> bytes:
+        """The `packed_ids` of a text."""
+        if not self._by_word or any(token in text for token in self._added):
+            return self._whole(text)
+        head, *words = _WORD_START.split(text)
+        return self._whole(head) + b"".join(map(self.__getitem__, words))
+
+    def __missing__(self, word: bytes) -> bytes:
+        # Most words are a run of letters and perhaps one of punctuation, which need no splitting.
+        stem = word.rstrip(_PUNCTUATION)
+        if not stem.decode(errors="replace").isalpha():
+            ids = self._whole(b" " + word)
+        elif stem == word:
+            ids = self._merged(b" " + word)
+        else:
+            ids = self[stem] + self._merged(word[len(stem) :])
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
 
     def _whole(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
+        return packed_ids(encoding.ids)
 
-    def _by_words(self, text: bytes) -> bytes:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        head, *words = _WORD_START.split(text)
-        unknown = list(set(words).difference(self._known))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        return self._whole(head) + b"".join(map(self._known.__getitem__, words))
-
-    def _learn(self, words: Sequence[bytes]) -> None:
-        spaced = [" " + word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(spaced, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        ends = (np.bincount(encoding.word_ids, minlength=len(words)).cumsum() * ID_TYPE.itemsize).tolist()
-        for word, start, end in zip(words, [0, *ends], ends):
-            self._known[word] = ids[start:end]
+    def _merged(self, run: bytes) -> bytes:
+        tokens = self._model.tokenize(run.decode("latin-1").translate(_BYTE_SYMBOLS))
+        return packed_ids([token.id for token in tokens])
