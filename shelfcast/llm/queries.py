@@ -14,15 +14,28 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.additive_model import AdditiveModel
 from shelfcast.llm.decontamination import find_contamination
+from shelfcast.llm.embedding_dedup import embedding_groups
+from shelfcast.llm.html_extraction import extract_main_text, fit_token_weights, label_by_article
+from shelfcast.llm.language_model import score_documents
 from shelfcast.llm.packing import pack_documents
+from shelfcast.llm.page_examples import example_pages
 from shelfcast.llm.quality import fit_quality_model, score_quality
 from shelfcast.llm.simhash import near_duplicate_groups
 from shelfcast.llm.substring_dedup import remove_repeated_passages
+from shelfcast.llm.url_examples import example_urls
+from shelfcast.llm.url_filter import UrlRule, filter_urls, fit_url_model
 
 QUALITY_FOLDS = 5
 LANGUAGE_MODEL_FOLDS = 10
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
 
 
 def read_corpus_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
@@ -68,6 +81,17 @@ def simhash_groups(spark: SparkSession, corpus: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, corpus)).withColumn("fingerprint", digits)
 
 
+def language_model_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's probability and code length under a model learned from nine in ten."""
+    texts = _texts(spark, corpus).withColumn("held_out", is_held_out(LANGUAGE_MODEL_FOLDS))
+    return score_documents(texts, learn_from=~F.col("held_out")).drop("text")
+
+
+def embedding_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each vector's number of near duplicates, and the first vector of its group."""
+    return embedding_groups(read_corpus_table(spark, corpus, "embeddings"))
+
+
 def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's quality score, and whether its label was withheld from the model."""
     scored = score_quality(_texts(spark, corpus), corpus_quality_model(spark, corpus))
@@ -87,6 +111,13 @@ def benchmark_contamination(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
+    """Whether each page's URL is allowed: by `URL_RULES`, or else by a model of the example URLs."""
+    pages = read_corpus_table(spark, corpus, "pages").select("page_id", "url")
+    judged = filter_urls(pages, fit_url_model(example_urls(spark)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
 def repeated_passages(spark: SparkSession, corpus: str) -> DataFrame:
     """How many words each document loses to earlier passages, and a digest of those it keeps."""
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")
@@ -98,3 +129,10 @@ def repeated_passages(spark: SparkSession, corpus: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, corpus: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences."""
     return training_sequences(_texts(spark, corpus)).drop("token_ids")
+
+
+def main_texts(spark: SparkSession, corpus: str) -> DataFrame:
+    """The main text of each page, weighted by the example pages and those that mark their article."""
+    pages = read_corpus_table(spark, corpus, "pages").select("page_id", "url", "html")
+    weights = fit_token_weights(label_by_article(pages).union(example_pages(spark)))
+    return extract_main_text(pages, weights).drop("html")
