@@ -12,30 +12,31 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.groups import factorize, run_starts
 from shelfcast.llm.shards import Shards
-from shelfcast.llm.texts import over_texts, text_blocks, text_bytes
+from shelfcast.llm.texts import text_blocks, text_bytes
 
-# Turns a text into its keys, as arrays of signed 64-bit numbers, none of them empty.
-KeysOf = Callable[[bytes], Iterable[np.ndarray]]
+# Turns a block of texts into their keys: the number of a text and a non-empty array of signed
+# 64-bit numbers, once or several times for each text.
+KeysOf = Callable[[Sequence[bytes]], Iterable[tuple[int, np.ndarray]]]
 
 MAX_BROADCAST_KEYS = 5_000_000
 SHARD_BYTES = 16 << 20
 _KEYS_PER_STEP = 1_000_000
 _HELD_COUNTS = 2_000_000
 _SUMS = "struct<n_keys: long, n_found: long, total: double>"
-_ARROW_SUMS = pa.struct({"n_keys": pa.int64(), "n_found": pa.int64(), "total": pa.float64()})
 
 
-def _steps(texts: Sequence[bytes], keys_of: KeysOf) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """About `_KEYS_PER_STEP` keys at a time, with the number of the text that each array is from."""
-    owners, arrays, size = [], [], 0
-    for owner, text in enumerate(texts):
-        for keys in keys_of(text):
-            owners.append(owner)
+def _steps(texts: pa.Array, keys_of: KeysOf) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """About `_KEYS_PER_STEP` keys at a time, with the row that each array is from."""
+    owners, arrays, size, n_done = [], [], 0, 0
+    for block in text_blocks(texts):
+        for owner, keys in keys_of(block):
+            owners.append(n_done + owner)
             arrays.append(keys)
             size += len(keys)
             if size >= _KEYS_PER_STEP:
                 yield owners, arrays
                 owners, arrays, size = [], [], 0
+        n_done += len(block)
     if arrays:
         yield owners, arrays
 
@@ -56,10 +57,10 @@ def count_keys(documents: DataFrame, keys_of: KeysOf, counted: Column) -> DataFr
 
     def tallies(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for weight in (0, 1):
-            for texts in text_blocks(batch["text"].filter(batch["weight"].to_numpy() == weight)):
-                for _, arrays in _steps(texts, keys_of):
-                    keys, counts = np.unique(np.concatenate(arrays), return_counts=True)
-                    yield keys, weight * counts
+            texts = batch["text"].filter(batch["weight"].to_numpy() == weight)
+            for _, arrays in _steps(texts, keys_of):
+                keys, counts = np.unique(np.concatenate(arrays), return_counts=True)
+                yield keys, weight * counts
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -113,9 +114,7 @@ def _sorted_entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.append(keys[order], np.iinfo(np.int64).max), np.append(values[order], 0.0)
 
 
-def _sums(
-    texts: Sequence[bytes], keys_of: KeysOf, known: np.ndarray, values: np.ndarray
-) -> list[tuple[int, int, float]]:
+def _sums(texts: pa.Array, keys_of: KeysOf, known: np.ndarray, values: np.ndarray) -> pa.Array:
     n_keys, n_found = np.zeros((2, len(texts)), np.int64)
     totals = np.zeros(len(texts))
     for owners, arrays in _steps(texts, keys_of):
@@ -130,26 +129,30 @@ def _sums(
         np.add.at(n_keys, owners, lengths)
         np.add.at(n_found, owners, np.add.reduceat(found.take(codes), starts))
         np.add.at(totals, owners, np.add.reduceat((values[places] * found).take(codes), starts))
-    return list(zip(n_keys.tolist(), n_found.tolist(), totals.tolist()))
+    return pa.StructArray.from_arrays([n_keys, n_found, totals], ["n_keys", "n_found", "total"])
 
 
 def _broadcast_sums(lookup: Lookup) -> Column:
     keys_of, context = lookup.keys_of, lookup.table.sparkSession.sparkContext
     entries = context.broadcast(_sorted_entries(lookup.table.toArrow()))
-    return over_texts(lambda texts: _sums(texts, keys_of, *entries.value), _SUMS)
+
+    def summed(texts: pa.Array) -> pa.Array:
+        return _sums(texts, keys_of, *entries.value)
+
+    return F.arrow_udf(summed, _SUMS)(text_bytes())
 
 
 def _with_joined_sums(documents: DataFrame, name: str, lookup: Lookup) -> DataFrame:
     keys_of, shards = lookup.keys_of, Shards(documents, SHARD_BYTES)
 
     def wanted(rows: pa.Table) -> pa.Table:
-        steps = _steps(rows["text"].fill_null(b"").to_pylist(), keys_of)
+        steps = _steps(rows["text"].fill_null(b""), keys_of)
         keys, _ = factorize(np.concatenate([factorize(np.concatenate(a))[0] for _, a in steps]))
         return pa.table({"shard": pa.repeat(rows["shard"][0], len(keys)), "key": keys})
 
     def summed(rows: pa.Table, entries: pa.Table) -> pa.Table:
-        sums = _sums(rows["text"].fill_null(b"").to_pylist(), keys_of, *_sorted_entries(entries))
-        return rows.select(["rest", "text"]).append_column(name, pa.array(sums, _ARROW_SUMS))
+        sums = _sums(rows["text"].fill_null(b""), keys_of, *_sorted_entries(entries))
+        return rows.select(["rest", "text"]).append_column(name, sums)
 
     entries = shards.grouped().applyInArrow(wanted, "shard long, key long").join(lookup.table, "key")
     paired = shards.grouped().cogroup(entries.groupBy("shard"))

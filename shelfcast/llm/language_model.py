@@ -3,29 +3,33 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.context_tree import MAX_DEPTH, code_lengths, grams_of
+from shelfcast.llm.context_tree import BOUNDARY, MAX_DEPTH, code_lengths, grams_of
 from shelfcast.llm.corpus_counts import MAX_BROADCAST_KEYS, Lookup, count_keys, with_key_sums
-from shelfcast.llm.texts import hash_words, spare_name
+from shelfcast.llm.texts import spare_name
+from shelfcast.llm.words import Words
 from shelfcast.sources.scratch import materialize
 
 CONTEXT_BYTES = 5
 WORD_SMOOTHING = 0.1
 
 
-def _byte_grams(text: bytes, depth: int) -> Iterator[np.ndarray]:
-    return grams_of(b" ".join(text.lower().split()), depth)
+def _byte_grams(texts: Sequence[bytes], depth: int) -> Iterator[tuple[int, np.ndarray]]:
+    for number, text in enumerate(texts):
+        yield from zip(repeat(number), grams_of(b" ".join(text.lower().split()), depth))
 
 
-def _tokens(text: bytes) -> list[np.ndarray]:
-    """The 64-bit hashes of a text's words, and of an empty word for its end."""
-    return [hash_words([*text.lower().split(), b""]).view(np.int64)]
+def _tokens(texts: Sequence[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+    """The 64-bit hashes of each text's words and of its end."""
+    words = Words([text.lower() + b" " + BOUNDARY for text in texts])
+    return enumerate(np.split(words.hashes().view(np.int64), np.cumsum(words.counts)[:-1]))
 
 
 def score_documents(

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from itertools import compress
 
 import numpy as np
 
-from shelfcast.llm.texts import hash_words
+from shelfcast.llm.groups import run_starts
+from shelfcast.llm.words import Words, chained
 
 _SENTENCE_ENDS = ".!?"
 _PAUSES = ",;:"
@@ -22,8 +24,8 @@ _BYTE_CLASSES = {
     "symbol": string.punctuation.encode().translate(None, (_SENTENCE_ENDS + _PAUSES).encode()),
     "white_space": string.whitespace.encode(),
 }
-_IN_CLASS = np.array([[b in members for b in range(256)] for members in _BYTE_CLASSES.values()], float)
-_IS_LETTER = np.array([b > 127 or chr(b).isalpha() for b in range(256)])
+_IN_CLASS = np.array([[b in own for b in range(256)] for own in _BYTE_CLASSES.values()], float)
+_IS_LETTER = bytes(b > 127 or chr(b).isalpha() for b in range(256))
 
 FEATURE_NAMES = (
     *(f"{name}_share" for name in _BYTE_CLASSES),
@@ -44,30 +46,37 @@ FEATURE_NAMES = (
 )
 
 
-def _word_shapes(words: Sequence[bytes]) -> list[float]:
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    letters, ends = np.frombuffer(b"".join(words), np.uint8), lengths.cumsum()
-    flags = (
-        lengths <= 3,
-        lengths >= 15,
-        _IS_LETTER[letters[ends - lengths]],
-        _IS_LETTER[letters[ends - 1]],
-    )
-    shares = [np.count_nonzero(flag) / len(words) for flag in flags]
-    return [len(words), len(letters) / len(words), *shares]
+def _word_counts(words: Words) -> list[np.ndarray]:
+    """For each text, the numerators of the features from `mean_word_length` to the triples."""
+    firsts = np.cumsum(words.counts) - words.counts
+    letters = np.frombuffer(words.data.translate(_IS_LETTER), bool)
+    # With the number of its text in front, one sort gathers the equal hashes of every text.
+    owners = np.arange(len(firsts), dtype=np.uint64).repeat(words.counts) << 44
+    hashes = words.hashes()
+    triples = chained(chained(np.roll(hashes, 2), np.roll(hashes, 1)), hashes)
+    too_early = np.append(firsts, firsts[words.counts > 1] + 1)
+    triples[too_early] = too_early.astype(np.uint64) << 20
+    in_order = owners | hashes >> 20
+    gathered = np.sort(in_order)
 
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, firsts)
 
-def _repetition(words: Sequence[bytes]) -> list[float]:
-    hashes = hash_words(words)
-    _, counts = np.unique(hashes, return_counts=True)
-    triples = np.sort(hashes[:-2] * 9 + hashes[1:-1] * 3 + hashes[2:])
-    repeats = (
-        np.count_nonzero(hashes[1:] == hashes[:-1]),
-        counts.max(),
-        len(words) - len(counts),
-        np.count_nonzero(triples[1:] == triples[:-1]),
-    )
-    return [count / len(words) for count in repeats]
+    def n_echoes(values: np.ndarray) -> np.ndarray:
+        return total(np.append(False, values[1:] == values[:-1]))
+
+    runs = run_starts(gathered)
+    return [
+        total(words.lengths),
+        total(words.lengths <= 3),
+        total(words.lengths >= 15),
+        total(letters[words.starts]),
+        total(letters[words.starts + words.lengths - 1]),
+        n_echoes(in_order),
+        np.maximum.reduceat(np.diff(runs, append=len(gathered)), np.searchsorted(runs, firsts)),
+        n_echoes(gathered),
+        n_echoes(np.sort(owners | triples >> 20)),
+    ]
 
 
 def _line_shapes(text: bytes, n_words: int) -> list[float]:
@@ -84,13 +93,16 @@ def _line_shapes(text: bytes, n_words: int) -> list[float]:
 def text_features(texts: Sequence[bytes]) -> np.ndarray:
     """A row of `FEATURE_NAMES` for each whole text; all 0 for a text without words."""
     features = np.zeros((len(texts), len(FEATURE_NAMES)))
-    for row, text in zip(features, texts):
-        if words := text.lower().split():
-            byte_counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-            row[:] = [
-                *(_IN_CLASS @ byte_counts / len(text)),
-                *_word_shapes(words),
-                *_repetition(words),
-                *_line_shapes(text, len(words)),
+    has_words = [bool(text) and not text.isspace() for text in texts]
+    if texts := list(compress(texts, has_words)):
+        bytes_seen = np.array([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in texts])
+        words = Words([text.lower() for text in texts])
+        features[has_words] = np.column_stack(
+            [
+                bytes_seen @ _IN_CLASS.T / bytes_seen.sum(axis=1, keepdims=True),
+                words.counts,
+                *(count / words.counts for count in _word_counts(words)),
+                list(map(_line_shapes, texts, words.counts.tolist())),
             ]
+        )
     return features

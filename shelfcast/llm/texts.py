@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-BLOCK_BYTES = 1 << 21
+# Small enough for the arrays of a block to stay in the processor's cache.
+BLOCK_BYTES = 1 << 18
 
 
 def text_bytes(name: str = "text") -> Column:
@@ -20,12 +21,12 @@ def text_bytes(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary")
 
 
-def text_blocks(texts: pa.Array) -> Iterator[list[bytes]]:
-    """Cut a batch into runs of whole texts of about `BLOCK_BYTES`."""
+def in_blocks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Gather whole texts into runs of about `BLOCK_BYTES`."""
     block, size = [], 0
     for text in texts:
-        block.append(text.as_py())
-        size += len(block[-1])
+        block.append(text)
+        size += len(text)
         if size >= BLOCK_BYTES:
             yield block
             block, size = [], 0
@@ -33,6 +34,11 @@ def text_blocks(texts: pa.Array) -> Iterator[list[bytes]]:
         yield block
 
 
+def text_blocks(texts: pa.Array) -> Iterator[list[bytes]]:
+    """`in_blocks` for a batch of texts without nulls."""
+    return in_blocks(text.as_py() for text in texts)
+
+
 def over_texts(
     compute: Callable[[list[bytes]], Sequence], result_type: str, column: str = "text"
 ) -> Column:

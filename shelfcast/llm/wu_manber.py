@@ -12,11 +12,13 @@ from typing import TypedDict
 
 import numpy as np
 
+from shelfcast.llm.words import eight_byte_windows
+
 _LONGEST_BLOCK = 8
 # Patterns are grouped by length, so that one short pattern does not shorten every shift.
 _WINDOW_WIDTHS = (1, 3, 6, 12, 24, 48)
 # A text is searched by one cursor for each stretch of this many bytes, all moving in step.
-_STRETCH = 1024
+_STRETCH = 512
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -31,11 +33,6 @@ class SearchTable(TypedDict):
     pattern_ids: np.ndarray
 
 
-def _blocks(data: bytes) -> np.ndarray:
-    """A view of the eight bytes that start at each position."""
-    return np.ndarray(len(data), "<u8", data + bytes(_LONGEST_BLOCK), strides=(1,))
-
-
 def _hashed(blocks: np.ndarray, size: int, n_slots: int) -> np.ndarray:
     mixed = (blocks & np.uint64(256**size - 1)) * _MULTIPLIER
     return (mixed >> (65 - n_slots.bit_length())).view(np.int64)
@@ -44,7 +41,7 @@ def _hashed(blocks: np.ndarray, size: int, n_slots: int) -> np.ndarray:
 def _search_table(patterns: Sequence[bytes], pattern_ids: np.ndarray, width: int) -> SearchTable:
     block = min(_LONGEST_BLOCK, width - width // 4)
     n_slots = 1 << min(24, (16 * width * len(pattern_ids)).bit_length() + 4)
-    tails = _blocks(b"".join(patterns[i][-width:] for i in pattern_ids))
+    tails = eight_byte_windows(b"".join(patterns[i][-width:] for i in pattern_ids))
     shifts = np.full(n_slots, width - block + 1, np.uint8)
     for offset in range(width - block + 1):
         shifts[_hashed(tails[offset::width], block, n_slots)] = width - block - offset
@@ -88,7 +85,7 @@ def occurrences(
     text: bytes, patterns: Sequence[bytes], tables: Sequence[SearchTable]
 ) -> Iterator[tuple[int, int]]:
     """Yield the start and the pattern's index for every occurrence, overlapping ones included."""
-    blocks = _blocks(text)
+    blocks = eight_byte_windows(text)
     for table in tables:
         block, n_slots = table["block"], len(table["shifts"])
         ends = _stops(blocks, table) + block
