@@ -19,15 +19,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfcast.llm.groups import factorize, run_starts
+from shelfcast.llm.groups import run_starts
 from shelfcast.llm.shards import Shards
-from shelfcast.llm.texts import hash_words
+from shelfcast.llm.texts import in_blocks
+from shelfcast.llm.words import Words, chained
 
 WINDOW_WORDS = 20
 SHARD_BYTES = 4 << 20
 # Nearly all shorter windows are repeated by chance, so comparing them would rule out nothing.
 _SHORTEST_WINDOW = 5
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _QUESTIONS = "shard long, bucket long, tags binary, doc_ids binary, candidates binary"
 _ANSWERS = "shard long, bucket long, flags binary, candidates binary"
 
@@ -79,47 +79,45 @@ def doubling_lengths(window: int) -> list[int]:
     return [*doubling_lengths(half), window] if half >= _SHORTEST_WINDOW else [window]
 
 
+class _Level:
+    """One length of window, and how its hashes are sent to buckets."""
+
+    def __init__(self, lengths: Sequence[int], is_last: bool, n_buckets: int) -> None:
+        self.lengths = [*range(1, lengths[0]), *lengths]
+        self.length = lengths[-1]
+        self.is_last = is_last
+        self.n_buckets = n_buckets
+        # Before the last level, a false match only lets a window be looked at again.
+        self.tag_type = np.dtype("<u8" if is_last else "<u4")
+
+
 class _Shard:
-    """The documents of one shard in order, and the hashes of their words end to end."""
+    """The documents of one shard in order, and the hashes of the windows at each of their words."""
 
     def __init__(self, rows: pa.Table) -> None:
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number = rows["shard"][0].as_py()
         self.texts = self.rows["text"].to_pylist()
         self.doc_ids = self.rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-        hashes = [hash_words((text or b"").split()) for text in self.texts]
-        self.words = np.concatenate(hashes)
-        self.n_words = np.array([len(words) for words in hashes], np.int64)
+        blocks = map(Words, in_blocks(text or b"" for text in self.texts))
+        hashes, self.n_words = map(np.concatenate, zip(*((b.hashes(), b.counts) for b in blocks)))
         self.ends = np.cumsum(self.n_words)
+        self.size = len(hashes)
+        self._length, self._halves, self._hashes = 1, (hashes, hashes), hashes
 
     def fits(self, length: int) -> np.ndarray:
         """Whether a window of `length` that starts at each word ends within its document."""
-        return np.repeat(self.ends - length, self.n_words) >= np.arange(len(self.words))
+        too_late = np.minimum(self.n_words, length - 1)
+        runs = np.column_stack([self.n_words - too_late, too_late])
+        return np.tile([True, False], len(runs)).repeat(runs.ravel())
 
-
-def _chained(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return (first ^ (first >> 32)) * _GOLDEN_RATIO + second
-
-
-class _Level:
-    """One length of window, and how its hashes are sent to buckets."""
-
-    def __init__(self, lengths: Sequence[int], is_last: bool, n_buckets: int) -> None:
-        self._lengths = lengths
-        self.length = lengths[-1]
-        self.is_last = is_last
-        self.n_buckets = n_buckets
-        # Before the last level, a false match only lets a window be looked at again.
-        self.tag_type = np.dtype("<u8" if is_last else "<u4")
-
-    def halves(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the two shorter windows that make up the window at each word."""
-        left = right = hashes = words
-        built = [*range(1, self._lengths[0]), *self._lengths]
-        for shorter, longer in zip(built, built[1:]):
-            left, right = hashes, np.roll(hashes, shorter - longer)
-            hashes = _chained(left, right)
-        return left, right
+    def window_hashes(self, level: _Level, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Two independent hashes of the windows at `starts`. Levels must be asked for in order."""
+        for length in level.lengths[level.lengths.index(self._length) + 1 :]:
+            self._halves = self._hashes, np.roll(self._hashes, self._length - length)
+            self._length, self._hashes = length, chained(*self._halves)
+        left, right = self._halves
+        return self._hashes[starts], chained(right[starts], left[starts])
 
 
 class _Windows:
@@ -131,58 +129,65 @@ class _Windows:
 
     def __init__(self, shard: _Shard, level: _Level, candidates: np.ndarray) -> None:
         self._shard, self._level, self._candidates = shard, level, candidates
-        self._starts = np.flatnonzero(candidates)
-        left, right = level.halves(shard.words)
-        self._hashes, self._window_at = factorize(_chained(left, right)[self._starts])
-        self._firsts = self._starts[run_starts(np.maximum.accumulate(self._window_at))]
-        buckets = _chained(right[self._firsts], left[self._firsts]) % np.uint64(level.n_buckets)
-        buckets = buckets.astype(np.min_scalar_type(level.n_buckets))
-        order = np.argsort(buckets, kind="stable")
-        cuts = run_starts(buckets[order])
-        self._buckets = buckets[order[cuts]].astype(np.int64)
-        self._parcels = np.split(order, cuts)[1:]
+        starts = np.flatnonzero(candidates)
+        tags, spread = shard.window_hashes(level, starts)
+        spread, order = _sorted_with_order(spread >> 32)
+        self._starts, tags = starts[order], tags.astype(level.tag_type)[order]
+        self._firsts = run_starts(spread, tags)
+        self._tags = tags[self._firsts]
+        buckets = (spread[self._firsts] * level.n_buckets) >> 32
+        self._cuts = run_starts(buckets)
+        self._buckets = buckets[self._cuts].view(np.int64)
+
+    def _parcels(self, values: np.ndarray) -> pa.Array:
+        return pa.array([part.tobytes() for part in np.split(values, self._cuts)[1:]], pa.binary())
 
     def questions(self) -> pa.Table:
         """A row for each bucket. The first also carries the candidates, to get them back."""
-        tags = self._hashes.astype(self._level.tag_type)
-        doc_ids = [None] * len(self._parcels)
+        n_rows = len(self._buckets)
+        doc_ids = pa.nulls(n_rows, pa.binary())
         if self._level.is_last:
-            owners = self._shard.doc_ids[np.searchsorted(self._shard.ends, self._firsts, "right")]
-            doc_ids = [owners[parcel].astype("<i8").tobytes() for parcel in self._parcels]
+            owners = np.repeat(self._shard.doc_ids, self._shard.n_words)[self._starts[self._firsts]]
+            doc_ids = self._parcels(owners.astype("<i8"))
         mask = np.packbits(self._candidates).tobytes()
         return pa.table(
             {
-                "shard": np.full(len(self._buckets), self._shard.number),
+                "shard": np.full(n_rows, self._shard.number),
                 "bucket": self._buckets,
-                "tags": pa.array([tags[parcel].tobytes() for parcel in self._parcels], pa.binary()),
-                "doc_ids": pa.array(doc_ids, pa.binary()),
-                "candidates": pa.array([mask, *[None] * len(doc_ids)][:-1], pa.binary()),
+                "tags": self._parcels(self._tags),
+                "doc_ids": doc_ids,
+                "candidates": pa.array([mask, *[None] * n_rows][:n_rows], pa.binary()),
             }
         )
 
     def repeats(self, answers: pa.Table) -> np.ndarray:
         """Whether the window at each word occurs elsewhere or, at the last level, earlier."""
-        matched = np.zeros(len(self._hashes), bool)
         flags = answers.sort_by("bucket")["flags"].to_pylist()
-        for parcel, bits in zip(self._parcels, flags, strict=True):
-            matched[parcel] = _unpacked(bits, len(parcel))
-        if self._level.is_last:
-            within_shard = self._starts > self._firsts[self._window_at]
-        else:
-            within_shard = np.bincount(self._window_at)[self._window_at] > 1
-        repeats = np.zeros_like(self._candidates)
-        repeats[self._starts] = matched[self._window_at] | within_shard
+        sizes = np.diff(self._cuts, append=len(self._firsts))
+        elsewhere = np.concatenate([_unpacked(*parcel) for parcel in zip(flags, sizes, strict=True)])
+        if not self._level.is_last:
+            elsewhere |= np.diff(self._firsts, append=len(self._starts)) > 1
+        repeats = self._candidates.copy()
+        repeats[self._starts[self._firsts]] = elsewhere
         return repeats
 
 
+def _sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable sort of 32-bit values. Sorting them with their index attached beats `argsort`."""
+    packed = values.astype(np.uint64) << 32
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    return packed >> 32, (packed & 0xFFFFFFFF).view(np.int64)
+
+
 def _unpacked(bits: bytes, count: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(bits, np.uint8), count=count).view(bool)
 
 
 def _survivors(shard: _Shard, level: _Level, answers: pa.Table) -> np.ndarray:
     if not len(answers):
-        return np.zeros(len(shard.words), bool)
-    candidates = _unpacked(answers["candidates"].drop_null()[0].as_py(), len(shard.words))
+        return np.zeros(shard.size, bool)
+    candidates = _unpacked(answers["candidates"].drop_null()[0].as_py(), shard.size)
     return _Windows(shard, level, candidates).repeats(answers)
 
 
@@ -202,14 +207,17 @@ def _answer(level: _Level, questions: pa.Table) -> pa.Table:
     """Flag the windows of a bucket that another shard has too or, at the last level, earlier."""
     questions = questions.sort_by("shard")
     parcels = [np.frombuffer(tags, level.tag_type) for tags in questions["tags"].to_pylist()]
-    _, windows = factorize(np.concatenate(parcels))
+    tags = np.concatenate(parcels)
     if level.is_last:
         doc_ids = np.frombuffer(b"".join(questions["doc_ids"].to_pylist()), "<i8")
-        order = np.lexsort((doc_ids, windows))
-        matched = np.ones(len(windows), bool)
-        matched[order[run_starts(windows[order])]] = False
+        order = np.lexsort((doc_ids, tags))
+        tags = tags[order]
     else:
-        matched = np.bincount(windows)[windows] > 1
+        tags, order = _sorted_with_order(tags)
+    followed = np.flatnonzero(tags[:-1] == tags[1:])
+    matched = np.zeros(len(tags), bool)
+    matched[order[followed]] = not level.is_last
+    matched[order[followed + 1]] = True
     ends = np.cumsum([len(parcel) for parcel in parcels])
     flags = [np.packbits(bits).tobytes() for bits in np.split(matched, ends[:-1])]
     return questions.select(["shard", "bucket", "candidates"]).add_column(2, "flags", [flags])

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -53,11 +51,6 @@ def over_texts(
     return F.arrow_udf(apply, spark_type)(text_bytes(column))
 
 
-def hash_words(words: Sequence[bytes]) -> np.ndarray:
-    """An unsigned 64-bit hash of each word."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def quoted(name: str) -> str:
     """A column name in a form that Spark takes literally, dots included."""
     return "`" + name.replace("`", "``") + "`"
