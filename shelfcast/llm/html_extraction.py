@@ -15,7 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.html_tokens import CONTENT_END, CONTENT_START, Token, page_tokens
+from shelfcast.llm.html_tokens import (
+    CONTENT_END,
+    CONTENT_START,
+    FURNITURE_ZONES,
+    Token,
+    page_tokens,
+)
 from shelfcast.llm.texts import once, over_texts, text_bytes
 
 # The weight of each kind of token in each zone of a page.
@@ -24,8 +30,6 @@ Weights = Mapping[tuple[str, str], float]
 # Most words of most pages are content, so a feature has to be content this often to score.
 _NEUTRAL_SHARE = 0.75
 _LEAST_WEIGHT = 0.002
-# Words that a site itself marks as menu, advert or the like are markup: never part of the text.
-_FURNITURE_ZONES = ("furniture", "inset")
 
 
 def label_by_article(pages: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _weight(kind: str, zone: str, content_share: float) -> float:
     if kind != "word":
         return min(content_share - _NEUTRAL_SHARE, -_LEAST_WEIGHT)
-    return 0.0 if zone in _FURNITURE_ZONES else max(content_share - _NEUTRAL_SHARE, _LEAST_WEIGHT)
+    return 0.0 if zone in FURNITURE_ZONES else max(content_share - _NEUTRAL_SHARE, _LEAST_WEIGHT)
 
 
 def fit_token_weights(labelled: DataFrame) -> Weights:
@@ -86,7 +90,7 @@ def _main_text(page: bytes, weights: Weights) -> str:
     tokens = page_tokens(page.decode(errors="replace"))
     region = tokens[best_run(_score(token, weights) for token in tokens)]
     blocks = (
-        "".join(token.text for token in run if token.zone not in _FURNITURE_ZONES).split()
+        "".join(token.text for token in run if token.zone not in FURNITURE_ZONES).split()
         for is_boundary, run in groupby(region, lambda token: token.ends_block)
         if not is_boundary
     )

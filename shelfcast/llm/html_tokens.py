@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 CONTENT_START = "<!--content-->"
 CONTENT_END = "<!--/content-->"
+# Words that a site itself marks as menu, advert or the like are markup: never part of the text.
+FURNITURE_ZONES = ("furniture", "inset")
 
 # HTML elements by what they mean for the flow of text. All others are inline.
 _ELEMENTS = {
@@ -55,6 +57,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are already beyond Unicode, and Python refuses to read thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_PARTS = re.compile(r"[a-z]+")
 
 
@@ -91,7 +95,7 @@ def _is_furniture(name: str, attributes: str) -> bool:
 
 def _zone_inside(zone: str, name: str, attributes: str) -> str:
     """`page`, `main` or `article`; furniture is an `inset` within an article."""
-    if zone in ("furniture", "inset"):
+    if zone in FURNITURE_ZONES:
         return zone
     if _is_furniture(name, attributes) or name == "header" and zone == "page":
         return "inset" if zone == "article" else "furniture"
@@ -99,7 +103,10 @@ def _zone_inside(zone: str, name: str, attributes: str) -> str:
 
 
 class _OpenElements:
-    """The elements around the current position. Stray end tags are ignored."""
+    """The elements around the current position. Stray end tags are ignored.
+
+    The tags that enclose furniture are part of it. Those that enclose an article stand outside it.
+    """
 
     def __init__(self) -> None:
         self._stack = [("", "page")]
@@ -113,11 +120,11 @@ class _OpenElements:
         """Enter an element and return the zone of its tag."""
         while name in _ENDED_BY.get(self._stack[-1][0], ()):
             self.end(self._stack[-1][0])
-        zone = _zone_inside(self.zone, name, attributes)
+        outer, zone = self.zone, _zone_inside(self.zone, name, attributes)
         if name not in _VOID and not attributes.endswith(('"/', "'/", " /")):
             self._stack.append((name, zone))
             self._depths[name] += 1
-        return zone
+        return zone if zone in FURNITURE_ZONES else outer
 
     def end(self, name: str) -> str:
         """Leave an element, and all that are still open within it; return the zone of its tag."""
@@ -125,7 +132,7 @@ class _OpenElements:
         while depth and self._depths[name] == depth:
             left, zone = self._stack.pop()
             self._depths[left] -= 1
-        return zone
+        return zone if zone in FURNITURE_ZONES else self.zone
 
 
 def page_tokens(page: str) -> list[Token]:
@@ -133,7 +140,7 @@ def page_tokens(page: str) -> list[Token]:
     tokens, elements, labelled, position = [], _OpenElements(), False, 0
 
     def add_text(raw: str) -> None:
-        text = html.unescape(raw)
+        text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
         tokens.append(Token("word", elements.zone, len(text.split()), text, labelled))
 
     for match in _MARKUP.finditer(page):
