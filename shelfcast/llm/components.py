@@ -1,7 +1,7 @@
 """Connected components of a graph that no machine holds, by alternating star operations.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), with
-each task also merging whatever links it happens to hold.
+each task also merging whatever links it happens to hold, first of all before any shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from shelfcast.llm.groups import map_whole_groups
 from shelfcast.sources.scratch import materialize
 
+LINKS_PER_TASK = 250_000
+_STARS = "node long, root long"
+
 
 class DisjointSets:
     """Sets over the positions 0 to `size - 1`, each known by its smallest member."""
@@ -39,13 +42,30 @@ class DisjointSets:
         return members, self._roots[members]
 
 
-def _merge_locally(links: pa.Table, _: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _merge_in_tasks(links: DataFrame) -> DataFrame:
+    """Replace each `LINKS_PER_TASK` links that lie together by stars, and write those down."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for batch in batches:
+            held.append(batch)
+            n_held += len(batch)
+            if n_held >= LINKS_PER_TASK:
+                yield _stars(pa.Table.from_batches(held))
+                held, n_held = [], 0
+        if held:
+            yield _stars(pa.Table.from_batches(held))
+
+    return materialize(links.mapInArrow(merge, _STARS), "stars")
+
+
+def _stars(links: pa.Table) -> pa.RecordBatch:
     ends = np.concatenate([links["node"].to_numpy(), links["root"].to_numpy()])
     nodes, positions = np.unique(ends, return_inverse=True)
     sets = DisjointSets(len(nodes))
     sets.merge(*positions.reshape(2, -1))
     members, roots = sets.spanning_links()
-    yield pa.record_batch({"node": nodes[members], "root": nodes[roots]})
+    return pa.record_batch({"node": nodes[members], "root": nodes[roots]})
 
 
 def _unsettled(stars: DataFrame) -> DataFrame:
@@ -65,18 +85,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     chain. Followers are never grouped by their root: they meet it in a join of two written
     tables, which adaptive execution splits however large one component is.
     """
-    edges = links.select(
-        F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root")
-    )
-    while True:
-        merged = map_whole_groups(edges, ["node"], _merge_locally, "node long, root long")
+    edges = materialize(links.selectExpr("left AS node", "right AS root"), "links")
+    stars = _merge_in_tasks(edges.coalesce(1 + edges.count() // LINKS_PER_TASK))
+    while not (unsettled := materialize(_unsettled(stars), "unsettled")).isEmpty():
+        lowest = F.coalesce("lowest", "root").alias("root")
+        edges = stars.join(unsettled, "root", "left").select("node", lowest)
+        merged = map_whole_groups(edges, ["node"], lambda own, _: [_stars(own)], _STARS)
         stars = materialize(merged, "stars")
-        unsettled = materialize(_unsettled(stars), "unsettled")
-        if unsettled.isEmpty():
-            return stars
-        edges = stars.join(unsettled, "root", "left").select(
-            "node", F.coalesce("lowest", "root").alias("root")
-        )
+    return stars
 
 
 def with_roots(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
