@@ -4,10 +4,3 @@ Operators take DataFrames and return DataFrames. Documents have the columns `doc
 and `text`. Where an operator adds columns, they replace input columns of the same name, and all
 others pass through. Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry their own code, so executors need no copy of the library and never import MLlib.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -71,9 +71,7 @@ def _stars(links: pa.Table) -> pa.RecordBatch:
 def _unsettled(stars: DataFrame) -> DataFrame:
     """Nodes with two roots, or with both a root and followers, and the lowest root of each."""
     ends = stars.selectExpr("stack(2, node, root, root, NULL) AS (node, root)")
-    roles = ends.groupBy("node").agg(
-        F.min("root").alias("lowest"), F.count("*").alias("n_links")
-    )
+    roles = ends.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("n_links"))
     unsettled = roles.where(F.col("lowest").isNotNull() & (F.col("n_links") > 1))
     return unsettled.select(F.col("node").alias("root"), "lowest")
 

@@ -93,9 +93,9 @@ def with_key_sums(
     lookups: Mapping[str, Lookup],
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
-    """Add a struct for each lookup: a text's `n_keys`, the `n_found`, and the `total` of their values.
+    """Add a struct for each lookup: a text's `n_keys`, the `n_found`, and their `total` value.
 
-    A table of at most `max_broadcast_keys` rows, 16 bytes each, is broadcast. A larger one is joined
+    A table of up to `max_broadcast_keys` rows, 16 bytes each, is broadcast. A larger one is joined
     to the distinct keys of each shard of documents, and the shard gets just those rows.
     """
     small = {}
@@ -154,6 +154,7 @@ def _with_joined_sums(documents: DataFrame, name: str, lookup: Lookup) -> DataFr
         sums = _sums(rows["text"].fill_null(b""), keys_of, *_sorted_entries(entries))
         return rows.select(["rest", "text"]).append_column(name, sums)
 
-    entries = shards.grouped().applyInArrow(wanted, "shard long, key long").join(lookup.table, "key")
+    requests = shards.grouped().applyInArrow(wanted, "shard long, key long")
+    entries = requests.join(lookup.table, "key")
     paired = shards.grouped().cogroup(entries.groupBy("shard"))
     return shards.restored(paired.applyInArrow(summed, shards.result_schema(f"{name} {_SUMS}")))

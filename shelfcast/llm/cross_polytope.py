@@ -44,7 +44,9 @@ class CrossPolytopeHash:
     seed: int = 42
 
     @classmethod
-    def tuned(cls, dimensions: int, n_vectors: int, angle: float, recall: float):
+    def tuned(
+        cls, dimensions: int, n_vectors: int, angle: float, recall: float
+    ) -> CrossPolytopeHash:
         """Enough polytopes to keep buckets small, and enough tables for `recall` at `angle`.
 
         The chance that one table finds such a pair is measured on random pairs, not on the data.
@@ -62,14 +64,14 @@ class CrossPolytopeHash:
         return replace(trial, n_tables=math.ceil(math.log(1 - recall, miss_rate)))
 
     def probes(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector and table, its home bucket and then the next nearest, `N_PROBES` in all."""
+        """For each vector and table, `N_PROBES` buckets: its home, then the next nearest."""
         columns = np.zeros((self.width, len(vectors)), np.float32)
         columns[: vectors.shape[1]] = vectors.T
         tables = [self._table_probes(columns, table) for table in range(self.n_tables)]
         return np.stack(tables, axis=1).view(np.int32)
 
     def _nearest_axes(self, columns: np.ndarray, *which: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `N_PROBES` nearest signed axes after one rotation, and how much nearer the first is."""
+        """The `N_PROBES` nearest signed axes after one rotation, and the first one's lead."""
         flips = np.random.default_rng([self.seed, *which]).choice([-1, 1], (3, self.width, 1))
         for signs in flips.astype(np.float32):
             columns = hadamard_transform(signs * columns)

@@ -121,7 +121,8 @@ def _candidates(
     found, n_found = [], 0
     for start, end in zip(starts[can_pair].tolist(), ends[can_pair].tolist()):
         centres = directions(coarse[start:end].astype(float))
-        (visitors,), (residents,) = is_visitor[start:end].nonzero(), is_resident[start:end].nonzero()
+        visitors = np.flatnonzero(is_visitor[start:end])
+        residents = np.flatnonzero(is_resident[start:end])
         height = 1 + _PAIRS_PER_STEP // len(residents)
         for top in range(0, len(visitors), height):
             some = visitors[top : top + height]
@@ -137,11 +138,13 @@ def _candidates(
 
 
 def _findings(kind: int, bundles: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"kind": np.full(len(bundles), kind), "bundle": bundles, "value": values})
+    return pa.record_batch({"kind": np.full(len(values), kind), "bundle": bundles, "value": values})
 
 
-def _compare_tiles(rows: pa.Table, starts: np.ndarray, max_angle: float) -> Iterator[pa.RecordBatch]:
-    """Settle each pair where it first meets: in the first table, and with the lower one visiting."""
+def _compare_tiles(
+    rows: pa.Table, starts: np.ndarray, max_angle: float
+) -> Iterator[pa.RecordBatch]:
+    """Settle each pair only in the first table where it meets, and there in one direction."""
     bundle, table, radius, n_members = (
         rows[name].to_numpy() for name in ("bundle", "table", "radius", "n_members")
     )
@@ -187,7 +190,8 @@ def _verified(
 
     pairs = _pairs(findings, _UNDECIDED)
     for side in ("left", "right"):
-        pairs = pairs.join(bundles.selectExpr(f"bundle AS {side}", f"members AS {side}_members"), side)
+        members = bundles.selectExpr(f"bundle AS {side}", f"members AS {side}_members")
+        pairs = pairs.join(members, side)
     return pairs.mapInArrow(compare, _VERIFIED).where(F.array_max("left_links") > 0)
 
 
@@ -195,7 +199,8 @@ def _per_vector(bundles: DataFrame, findings: DataFrame, verified: DataFrame) ->
     """Add up each vector's links: within its bundle, with all its bundle, and of its own."""
     links = _pairs(findings, _LINK).union(verified.select("left", "right"))
     nodes = bundles.select("bundle", "ids", F.array_min("ids").alias("first_id"))
-    named = with_group_minimum(with_roots(nodes, "bundle", links), "root", "first_id", "component_id")
+    rooted = with_roots(nodes, "bundle", links)
+    named = with_group_minimum(rooted, "root", "first_id", "component_id")
 
     counts = findings.where(F.col("kind") == _COUNT)
     shared = counts.groupBy("bundle").agg(F.sum("value").alias("shared"))

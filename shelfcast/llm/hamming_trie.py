@@ -90,7 +90,7 @@ def _child_pairs(pairs: DataFrame, leaves: DataFrame, levels: int, budget: int)
         )
         pairs = pairs.join(named, ["turn", side])
     left, right = F.col("left_child.node"), F.col("right_child.node")
-    count = F.col("left_child.count") + F.when(left == right, 0).otherwise(F.col("right_child.count"))
+    count = F.col("left_child.count") + F.col("right_child.count") * (left != right).cast("int")
     live = pairs.where((left <= right) & (F.bit_count(left.bitwiseXOR(right)) <= budget))
     return live.select("turn", left.alias("left"), right.alias("right"), count.alias("count"))
 

@@ -37,14 +37,16 @@ def label_by_article(pages: DataFrame) -> DataFrame:
     opening = r"(?i)<article(?:\s[^<>]*+)?>"
     single = pages.select("html").where(F.regexp_count("html", F.lit(opening)) == 1)
     started = F.regexp_replace("html", opening, f"$0{CONTENT_START}")
-    return single.select(F.regexp_replace(started, "(?i)</article>", f"{CONTENT_END}$0").alias("html"))
+    ended = F.regexp_replace(started, "(?i)</article>", f"{CONTENT_END}$0")
+    return single.select(ended.alias("html"))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = Counter()
     for batch in batches:
         for page in batch["html"]:
-            for kind, zone, size, _, is_content in page_tokens(page.as_py().decode(errors="replace")):
+            tokens = page_tokens(page.as_py().decode(errors="replace"))
+            for kind, zone, size, _, is_content in tokens:
                 counts[kind, zone, is_content] += size
     if counts:
         columns = [*map(list, zip(*counts)), list(counts.values())]
@@ -63,7 +65,8 @@ def fit_token_weights(labelled: DataFrame) -> Weights:
     In the column `html`, content lies between the comments `CONTENT_START` and `CONTENT_END`.
     """
     pages = labelled.select(text_bytes("html").alias("html"))
-    counts = pages.mapInArrow(_count_features, "kind string, zone string, is_content boolean, n long")
+    schema = "kind string, zone string, is_content boolean, n long"
+    counts = pages.mapInArrow(_count_features, schema)
     share = F.sum(F.col("n") * F.col("is_content").cast("int")) / F.sum("n")
     shares = counts.where("n > 0").groupBy("kind", "zone").agg(share).collect()
     return {(kind, zone): _weight(kind, zone, share) for kind, zone, share in shares}

@@ -44,7 +44,8 @@ _FURNITURE_ELEMENTS = set("aside button dialog footer form menu nav noscript sel
 _FURNITURE_NAMES = set(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies footer masthead menu nav navbar navigation
-    newsletter notice popup promo related share sidebar social sponsor sponsored subscribe""".split()
+    newsletter notice popup promo related share sidebar social sponsor sponsored
+    subscribe""".split()
 )
 # A class such as `has-sidebar` describes the layout around the furniture.
 _LAYOUT_PREFIXES = ("has-", "with-", "no-")

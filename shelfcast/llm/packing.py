@@ -13,7 +13,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.texts import text_blocks, text_bytes
@@ -83,26 +83,23 @@ def _cut(
 
 def _numbered(pieces: DataFrame, max_length: int) -> DataFrame:
     """Number the sequences from one count per task and length, without sorting any bucket."""
-
-    def counted_before(window: WindowSpec) -> Column:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("count").over(earlier), F.lit(0))
-
-    offsets = pieces.groupBy("length", "task").count().select(
-        "length",
-        "task",
-        counted_before(Window.orderBy(F.desc("length"), "task")).alias("first_sequence"),
-        counted_before(Window.partitionBy("length").orderBy("task")).alias("first_in_bucket"),
-    )
-    offsets = materialize(offsets, "bucket-offsets")
-    placed = join_counted_lookup(pieces, offsets, offsets.count(), ["length", "task"], ["rank"])
+    in_task_order = Window.partitionBy("length").orderBy("task")
+    counts = pieces.groupBy("length", "task").count()
+    before = F.sum("count").over(in_task_order) - F.col("count")
+    offsets = materialize(counts.withColumn("first_in_bucket", before), "bucket-offsets")
+    buckets = offsets.groupBy("length").agg(F.sum("count"), F.count("*")).collect()
+
+    n_offsets = sum(n_tasks for _, _, n_tasks in buckets)
+    placed = join_counted_lookup(pieces, offsets, n_offsets, ["length", "task"], ["rank"])
+    in_bucket = F.col("first_in_bucket") + F.col("rank")
+    longer = (F.when(F.col("length") < length, size).otherwise(0) for length, size, _ in buckets)
     return placed.select(
         "doc_id",
         "doc_tokens",
         "start",
         "length",
         "token_ids",
-        (F.col("first_sequence") + F.col("rank")).alias("sequence_id"),
+        sum(longer, in_bucket).alias("sequence_id"),
         F.bit_count(F.col("length") - 1).alias("bucket"),
         F.expr(f"(first_in_bucket + rank) * length DIV {max_length}").alias("batch"),
     )

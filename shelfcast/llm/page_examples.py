@@ -25,10 +25,13 @@ _LAYOUTS = (
     "<div><span>This site stores settings.</span> <a href='/ok'>Accept</a></div>{links}"
     "<main>{story}</main><aside><h3>Most read</h3>{links}</aside><p>Contact us</p>",
     "<div id='menu'>{links}</div><div><div>{story}</div></div>"
-    "<div class='comments'><p>Lovely <i>piece</i>.<br>Thanks.</p></div><div id='footer'>Imprint</div>",
+    "<div class='comments'><p>Lovely <i>piece</i>.<br>Thanks.</p></div>"
+    "<div id='footer'>Imprint</div>",
     "<div><div><img src='logo'><span>The Coast</span></div>{links}</div><div>{story}</div>"
-    "<div><div><b>Read next</b><br>{links}</div></div><div><small>All rights reserved.</small></div>",
-    "<table><tr><td>{links}</td><td>{story}</td></tr><tr><td><a href='/'>Home</a></td></tr></table>",
+    "<div><div><b>Read next</b><br>{links}</div></div>"
+    "<div><small>All rights reserved.</small></div>",
+    "<table><tr><td>{links}</td><td>{story}</td></tr>"
+    "<tr><td><a href='/'>Home</a></td></tr></table>",
 )
 
 

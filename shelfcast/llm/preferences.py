@@ -41,12 +41,14 @@ class ChatTemplate:
         def advance(so_far: Column, turn: Column) -> Column:
             start = so_far["end"] + F.length(self._header(turn))
             end = start + F.length(self._body(turn))
-            longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+            span = F.struct(start.alias("start"), end.alias("end"))
+            longer = F.array_append(so_far["spans"], span)
             spans = F.when(turn["role"] == self.trained_role, longer).otherwise(so_far["spans"])
             return F.struct(end.alias("end"), spans.alias("spans"))
 
         no_spans = F.array().cast("array<struct<start: int, end: int>>")
-        return F.aggregate(turns, F.struct(F.lit(0).alias("end"), no_spans.alias("spans")), advance).spans
+        nothing = F.struct(F.lit(0).alias("end"), no_spans.alias("spans"))
+        return F.aggregate(turns, nothing, advance)["spans"]
 
 
 def format_preferences(
@@ -55,7 +57,7 @@ def format_preferences(
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """Render the turns that two conversations start with once, and the rest of each as a completion.
+    """Render once the turns that two conversations start with, and each one's rest as a completion.
 
     Both tables have `conv_id`, which pairs them, `turn`, `role` and `text`. The result has
     `conv_id`, `part`, `n_prompt_turns`, `prompt`, `chosen`, `rejected`, and `chosen_mask` and
@@ -92,7 +94,8 @@ def format_preferences(
         {name: template.render(F.col(name)) for name in ("prompt", *_SIDES)}
         | {f"{side}_mask": template.trained_spans(F.col(side)) for side in _SIDES}
     )
-    return rendered.withColumn("trainable", F.least(F.size("chosen_mask"), F.size("rejected_mask")) > 0)
+    n_spans = F.least(F.size("chosen_mask"), F.size("rejected_mask"))
+    return rendered.withColumn("trainable", n_spans > 0)
 
 
 def _keyed(turns: DataFrame, side: str, template: ChatTemplate, turns_per_part: int) -> DataFrame:

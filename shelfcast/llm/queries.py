@@ -95,7 +95,8 @@ def embedding_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
 def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's quality score, and whether its label was withheld from the model."""
     scored = score_quality(_texts(spark, corpus), corpus_quality_model(spark, corpus))
-    return scored.select("doc_id", is_held_out(QUALITY_FOLDS).alias("held_out"), "score", "predicted")
+    held_out = is_held_out(QUALITY_FOLDS).alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted")
 
 
 def benchmark_contamination(spark: SparkSession, corpus: str) -> DataFrame:
@@ -112,7 +113,7 @@ def benchmark_contamination(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
-    """Whether each page's URL is allowed: by `URL_RULES`, or else by a model of the example URLs."""
+    """Whether each page's URL is allowed: by `URL_RULES`, or else by a model of example URLs."""
     pages = read_corpus_table(spark, corpus, "pages").select("page_id", "url")
     judged = filter_urls(pages, fit_url_model(example_urls(spark)), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
@@ -132,7 +133,7 @@ def packed_sequences(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def main_texts(spark: SparkSession, corpus: str) -> DataFrame:
-    """The main text of each page, weighted by the example pages and those that mark their article."""
+    """Each page's main text, by weights from the example pages and those marking their article."""
     pages = read_corpus_table(spark, corpus, "pages").select("page_id", "url", "html")
     weights = fit_token_weights(label_by_article(pages).union(example_pages(spark)))
     return extract_main_text(pages, weights).drop("html")

@@ -1,7 +1,8 @@
 """Those results of `shelfcast.llm.queries` that DuckDB's SQL can state, for small tables."""
 
 _LOWER_CASED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-_PLAIN_WORDS = rf"regexp_extract_all(coalesce({_LOWER_CASED}, ''), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_PLAIN_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
+_PLAIN_WORDS = f"regexp_extract_all(coalesce({_LOWER_CASED}, ''), {_PLAIN_WORD})"
 
 BENCHMARK_CONTAMINATION = f"""
 WITH texts AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),

@@ -47,9 +47,9 @@ class Shards:
 
     def restored(self, results: DataFrame) -> DataFrame:
         """Turn rows of `result_schema` back into the documents' columns and the added ones."""
-        added = results.columns[2:]
+        added, text = results.columns[2:], F.col("text").cast("string")
         columns = [
-            (F.col("rest")[name] if name in self._others else F.col("text").cast("string")).alias(name)
+            (F.col("rest")[name] if name in self._others else text).alias(name)
             for name in self._documents.drop(*added).columns
         ]
         return results.select(*columns, *added)

@@ -82,7 +82,7 @@ def drop_near_duplicates(
     identity = F.struct(
         F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")
     )
-    marked = documents.select(identity.alias("row"), fingerprint(shingle_words).alias("fingerprint"))
+    marked = documents.select(identity, fingerprint(shingle_words)).toDF("row", "fingerprint")
     distinct = marked.groupBy("fingerprint").agg(F.min("row").alias("row"))
 
     row, copy = spare_name(documents, "row"), spare_name(documents, "copy")

@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 
 from shelfcast.llm.groups import run_starts
 from shelfcast.llm.shards import Shards
@@ -56,7 +56,7 @@ def remove_repeated_passages(
         for depth, length in enumerate(lengths)
     ]
 
-    def answered(questions: DataFrame, level: _Level):
+    def answered(questions: DataFrame, level: _Level) -> PandasCogroupedOps:
         answers = questions.groupBy("bucket").applyInArrow(
             lambda asked: _answer(level, asked), _ANSWERS
         )
@@ -164,7 +164,7 @@ class _Windows:
         """Whether the window at each word occurs elsewhere or, at the last level, earlier."""
         flags = answers.sort_by("bucket")["flags"].to_pylist()
         sizes = np.diff(self._cuts, append=len(self._firsts))
-        elsewhere = np.concatenate([_unpacked(*parcel) for parcel in zip(flags, sizes, strict=True)])
+        elsewhere = np.concatenate([_unpacked(*own) for own in zip(flags, sizes, strict=True)])
         if not self._level.is_last:
             elsewhere |= np.diff(self._firsts, append=len(self._starts)) > 1
         repeats = self._candidates.copy()

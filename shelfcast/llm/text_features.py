@@ -95,7 +95,8 @@ def text_features(texts: Sequence[bytes]) -> np.ndarray:
     features = np.zeros((len(texts), len(FEATURE_NAMES)))
     has_words = [bool(text) and not text.isspace() for text in texts]
     if texts := list(compress(texts, has_words)):
-        bytes_seen = np.array([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in texts])
+        data = (np.frombuffer(text, np.uint8) for text in texts)
+        bytes_seen = np.array([np.bincount(own, minlength=256) for own in data])
         words = Words([text.lower() for text in texts])
         features[has_words] = np.column_stack(
             [

@@ -21,7 +21,7 @@ _WORD_START = re.compile(rb" (?=[!-~\xc3-\xe0\xe4-\xf4])")
 
 # Byte-level vocabularies spell the bytes that do not print with the characters from U+0100 on.
 _UNPRINTED = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_BYTE_SYMBOLS = [256 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte for byte in range(256)]
+_BYTE_SYMBOLS = [256 + _UNPRINTED.index(b) if b in _UNPRINTED else b for b in range(256)]
 
 
 def packed_ids(ids: Sequence[int]) -> bytes:

@@ -50,7 +50,7 @@ def _hashed_grams(part: Column, number: Column) -> Column:
 
 
 def _feature_sets() -> Column:
-    """The intercept, the host's features and the path's. Each set counts as a vector of length 1."""
+    """The intercept, the host's features and the path's. Each set is a vector of length 1."""
     marked = (F.concat(F.lit("^"), F.lower(name), F.lit("$")) for name in ("host", "path"))
     parts = F.array(*(F.encode(part, "UTF-32") for part in marked))
     return F.array_prepend(F.transform(parts, _hashed_grams), F.array(F.lit(0)))
@@ -78,7 +78,7 @@ def fit_url_model(
     weights, velocity = [0.0] * (N_FEATURES + 1), [0.0] * (N_FEATURES + 1)
     rows = _with_host_and_path(labelled.select("url", "blocked").dropna())
     with scratch_scope(labelled.sparkSession):
-        examples = materialize(rows.select("blocked", _feature_sets().alias("sets")), "url-features")
+        examples = materialize(rows.select("blocked", _feature_sets().alias("sets")), "urls")
         for _ in range(steps):
             for feature, gradient, curvature in _gradients(examples, weights).collect():
                 newton = (gradient - l2 * weights[feature]) / (curvature + l2)
@@ -95,7 +95,8 @@ def _gradients(examples: DataFrame, weights: Sequence[float]) -> DataFrame:
     per_feature = per_set.withColumn("value", 1 / F.sqrt(F.size("features"))).select(
         "error", "mass", "value", F.explode("features").alias("feature")
     )
-    return per_feature.groupBy("feature").agg(F.expr("sum(error * value)"), F.expr("sum(mass * value) / 4"))
+    sums = F.expr("sum(error * value) AS gradient"), F.expr("sum(mass * value) / 4 AS curvature")
+    return per_feature.groupBy("feature").agg(*sums)
 
 
 def filter_urls(
@@ -117,7 +118,8 @@ def filter_urls(
     fitting = [F.lit(None).cast("struct<name: string, verdict: string>")]
     for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):
         within = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
-        decision = F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict"))
+        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
+        decision = F.struct(name.alias("name"), verdict.alias("verdict"))
         fitting.append(F.when(within & F.col("path").startswith(rule.path), decision))
     best = F.coalesce(*fitting)
 

@@ -37,7 +37,7 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """Words between ASCII white space: their `starts` and `lengths` in `data`, and `counts` by text."""
+    """Words between ASCII white space: `starts` and `lengths` in `data`, and `counts` by text."""
 
     def __init__(self, texts: Sequence[bytes]) -> None:
         self.data = b" ".join([b"", *texts, b""])

@@ -91,7 +91,7 @@ def occurrences(
         ends = _stops(blocks, table) + block
         wanted = _hashed(blocks[ends - block], block, n_slots) * n_slots
         wanted += _hashed(blocks[ends - table["width"]], block, n_slots)
-        lows, highs = (np.searchsorted(table["buckets"], wanted, side) for side in ("left", "right"))
+        lows, highs = (table["buckets"].searchsorted(wanted, side) for side in ("left", "right"))
         for end, low, high in np.column_stack([ends, lows, highs])[lows < highs].tolist():
             for index in table["pattern_ids"][low:high].tolist():
                 if text.endswith(patterns[index], 0, end):

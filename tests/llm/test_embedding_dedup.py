@@ -33,7 +33,8 @@ CLUSTERED = DICE.permutation(
     np.vstack([cluster(100, 1), cluster(100, 0.99), cluster(150, 0.85), DICE.normal(size=(50, 48))])
 )
 SINGLES = directions(DICE.normal(size=(600, 64)))
-PAIRED = np.vstack([SINGLES, at_cosine(SINGLES[:400], 0.900001), at_cosine(SINGLES[400:], 0.899999)])
+PARTNERS = at_cosine(SINGLES[:400], 0.900001), at_cosine(SINGLES[400:], 0.899999)
+PAIRED = np.vstack([SINGLES, *PARTNERS])
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
 ODD_ROWS = [
     *enumerate(UNUSABLE),

@@ -32,7 +32,8 @@ PAGES = {
         TEXT,
     ),
     "interrupted": (
-        f"<article><header><h1>Title</h1></header><p>{FIRST}<div class='ad'><div>{OTHER}</div></div>"
+        f"<article><header><h1>Title</h1></header><p>{FIRST}"
+        f"<div class='ad'><div>{OTHER}</div></div>"
         f"<form><input><button>Send</button></form><script>a = '</p>b'</script><!-- <p>c</p> -->"
         f"<p hidden>d<p>{SECOND}</article>",
         TEXT,

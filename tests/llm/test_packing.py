@@ -19,7 +19,7 @@ from tests.llm.corpora import documents_of, picked, prose
 from tests.support.compare import assert_same_rows
 
 ROWS = [*corpora.odd_documents(), *((k, prose(k, 7 * k)) for k in range(60))]
-FRAGMENTS = [*"aZé中я1½.,'!_<\t\n\x1c\x85\xa0\u2003\u3000\u0301", " ", " ", " ", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"aZé中я1½.,'!_<   \t\n\x1c\x85\xa0 　́", "'s", "<|endoftext|>"]
 
 
 def tokenizer_file(name="byte_bpe_50k.json"):

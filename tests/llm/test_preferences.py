@@ -10,7 +10,7 @@ from tests.llm import corpora
 from tests.llm.corpora import picked
 from tests.support.compare import physical_plan, unscalable_steps
 
-TEMPLATE = ChatTemplate(opening="<", after_role=">", closing=";", trained_role="a", missing_role="?")
+TEMPLATE = ChatTemplate("<", ">", ";", trained_role="a", missing_role="?")
 LONG = "é" * 200_000
 
 # Chosen turns, rejected turns, then the prompt and the two completions.
@@ -35,7 +35,8 @@ def turns_of(spark, side, odd_rows):
         for number, turn in enumerate(pair[side].split())
     ]
     schema = "conv_id long, turn long, role string, text string"
-    return corpora.with_clashing_columns(literal_table(spark, rows[::-1] + odd_rows, schema), "side")
+    turns = literal_table(spark, rows[::-1] + odd_rows, schema)
+    return corpora.with_clashing_columns(turns, "side")
 
 
 @pytest.fixture(scope="module")
