@@ -19,15 +19,15 @@ from shelfcast.llm.queries import corpus_quality_model, read_corpus_table, train
 from shelfcast.llm.simhash import drop_near_duplicates
 from shelfcast.llm.substring_dedup import remove_repeated_passages
 from shelfcast.llm.texts import quoted
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import new_folder, scratch_scope, store
 
 
 def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run `step` on ids and texts, with all other columns out of reach of those that it adds."""
-    others = docs.drop("text").columns
+    others, given = docs.drop("text").columns, F.col("given")
     result = step(docs.select("doc_id", "text", F.struct(*map(quoted, others)).alias("given")))
     return result.select(
-        *((F.col("given")[name] if name in others else F.col("text")).alias(name) for name in docs.columns)
+        [(given[name] if name in others else F.col("text")).alias(name) for name in docs.columns]
     )
 
 
@@ -88,7 +88,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written to the shared folder and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, folder = read_corpus_table(spark, sf_dir, "documents"), new_folder(spark, "pipeline")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope(spark):
+            docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
