@@ -1,8 +1,15 @@
 """Demand forecasting and stock planning for perishable goods, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from shelfcast.config import ForecastConfig
 from shelfcast.plans.forecast_job import run_forecast
 from shelfcast.plans.report import run_report
 from shelfcast.session import get_session
 
 __all__ = ["ForecastConfig", "get_session", "run_forecast", "run_report"]
+
+# Tasks carry their own code, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
