@@ -22,6 +22,8 @@ from shelfcast.operators.joins import join_counted_lookup
 from shelfcast.sources.scratch import materialize
 
 MAX_LENGTH = 2048
+# Larger blocks repeat more of their words, and take about ten times their size in memory.
+_BLOCK_BYTES = 6 << 20
 _NUMBERS = ("doc_id", "doc_tokens", "start", "length", "rank")
 _PIECES = ", ".join(f"{name} long" for name in _NUMBERS) + ", token_ids binary"
 
@@ -52,7 +54,8 @@ def pack_documents(
         raise ValueError("max_length must be a power of two.")
     context = documents.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    valid = documents.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+    texts = valid.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     pieces = texts.mapInArrow(lambda rows: _cut(rows, definition, end_id, max_length), _PIECES)
     pieces = materialize(pieces.withColumn("task", F.spark_partition_id()), "pieces")
     return _numbered(pieces, max_length)
@@ -68,10 +71,10 @@ def _cut(
         if encoder is None:
             encoder = TextEncoder(definition.value)
         doc_ids = iter(batch["doc_id"].to_pylist())
-        for texts in text_blocks(batch["text"]):
+        for texts in text_blocks(batch["text"], _BLOCK_BYTES):
             pieces = []
-            for text, doc_id in zip(texts, doc_ids):
-                ids = encoder.encode(text) + packed_ids([end_id])
+            for encoded, doc_id in zip(encoder.encode(texts), doc_ids):
+                ids = encoded + packed_ids([end_id])
                 start, n_tokens = 0, len(ids) // ID_BYTES
                 for length in binary_lengths(n_tokens, max_length):
                     piece = ids[start * ID_BYTES : (start + length) * ID_BYTES]

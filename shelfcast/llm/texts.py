@@ -19,22 +19,22 @@ def text_bytes(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).cast("binary")
 
 
-def in_blocks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
-    """Gather whole texts into runs of about `BLOCK_BYTES`."""
+def in_blocks(texts: Iterable[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
+    """Gather whole texts into runs of about `block_bytes`."""
     block, size = [], 0
     for text in texts:
         block.append(text)
         size += len(text)
-        if size >= BLOCK_BYTES:
+        if size >= block_bytes:
             yield block
             block, size = [], 0
     if block:
         yield block
 
 
-def text_blocks(texts: pa.Array) -> Iterator[list[bytes]]:
+def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
     """`in_blocks` for a batch of texts without nulls."""
-    return in_blocks(text.as_py() for text in texts)
+    return in_blocks((text.as_py() for text in texts), block_bytes)
 
 
 def over_texts(

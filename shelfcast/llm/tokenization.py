@@ -1,87 +1,127 @@
-"""Token ids of texts, encoding each distinct word once."""
+"""Token ids of many texts at once, encoding each distinct word among them only once."""
 
 from __future__ import annotations
 
-import re
-import string
-import struct
+import json
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+
+from shelfcast.llm.groups import run_starts
 
 ID_BYTES = 4
-_REMEMBERED_WORDS = 690_000
-_LONGEST_REMEMBERED = 64
-_PUNCTUATION = string.punctuation.encode()
+_BYTES_PER_CALL = 1 << 14
 
-# A space before a character that cannot be white space. The UTF-8 forms of all other white space
-# start with C2, E1, E2 or E3. A byte-level tokenizer always starts a new token at such a space.
-_WORD_START = re.compile(rb" (?=[!-~\xc3-\xe0\xe4-\xf4])")
+# First bytes of characters that cannot be white space: all other white space starts with C2, E1,
+# E2 or E3. A byte-level tokenizer always starts a new token at a space before one of these.
+_OPENS_WORD = np.array([0x20 < b < 0x7F or b > 0xC2 and not 0xE1 <= b <= 0xE3 for b in range(256)])
 
-# Byte-level vocabularies spell the bytes that do not print with the characters from U+0100 on.
+# How byte-level tokenizers split a text, and the bytes that their vocabularies spell with the
+# characters from U+0100 on. Every other byte is spelled with the character of its own number.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _UNPRINTED = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_BYTE_SYMBOLS = [256 + _UNPRINTED.index(b) if b in _UNPRINTED else b for b in range(256)]
 
 
 def packed_ids(ids: Sequence[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit numbers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.asarray(ids, "<u4").tobytes()
+
+
+def _byte_level_ranks(definition: dict) -> dict[bytes, int]:
+    """Each token's id if this is a plain byte-level BPE with its merges in order, else nothing."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    is_plain = (
+        definition["normalizer"] is None
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and "merges" in model
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+    )
+    if not is_plain:
+        return {}
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if np.any(np.diff(merged) <= 0):
+        return {}
+    spelling = dict(enumerate(_UNPRINTED, 256))
+    added = {token["id"] for token in definition["added_tokens"]}
+    tokens = ((token, rank) for token, rank in model["vocab"].items() if rank not in added)
+    return {token.translate(spelling).encode("latin-1"): rank for token, rank in tokens}
 
 
-def _never_merges_words(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-    )
+def _cut(data: bytes, bounds: np.ndarray) -> pa.Array:
+    """The slices of `data` between consecutive bounds, without a copy."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-class TextEncoder(dict):
+def _joined(slices: pa.Array) -> tuple[memoryview, np.ndarray]:
+    """The reverse of `_cut`."""
+    _, bounds, data = slices.buffers()
+    return memoryview(data or b""), np.frombuffer(bounds, np.int64, len(slices) + 1)
+
+
+class TextEncoder:
     """Gives the ids of a `tokenizers` definition, adding no special tokens and cutting nothing.
 
-    Byte-level tokenizers never merge across words, so the encoder maps each word that it has seen
-    after a space to its ids. Other tokenizers encode every text as a whole.
+    Byte-level tokenizers never merge across words. So the distinct words of a block of texts are
+    merged as one text, by rank, which is several times faster, and its ids are dealt back to the
+    words. Other tokenizers, and texts that hold a special token, are encoded as they are.
     """
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._model = self._tokenizer.model
-        self._by_word = _never_merges_words(self._tokenizer)
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added = [token.content.encode() for token in added]
-
-    def encode(self, text: bytes) -> bytes:
-        """The `packed_ids` of a text."""
-        if not self._by_word or any(token in text for token in self._added):
-            return self._whole(text)
-        head, *words = _WORD_START.split(text)
-        return self._whole(head) + b"".join(map(self.__getitem__, words))
-
-    def __missing__(self, word: bytes) -> bytes:
-        # Most words are a run of letters and perhaps one of punctuation, which need no splitting.
-        stem = word.rstrip(_PUNCTUATION)
-        if not stem.decode(errors="replace").isalpha():
-            ids = self._whole(b" " + word)
-        elif stem == word:
-            ids = self._merged(b" " + word)
-        else:
-            ids = self[stem] + self._merged(word[len(stem) :])
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
-
-    def _whole(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return packed_ids(encoding.ids)
-
-    def _merged(self, run: bytes) -> bytes:
-        tokens = self._model.tokenize(run.decode("latin-1").translate(_BYTE_SYMBOLS))
-        return packed_ids([token.id for token in tokens])
+        self._merger = None
+        if ranks := _byte_level_ranks(json.loads(definition)):
+            self._merger = tiktoken.Encoding(
+                "words", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+            )
+            self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+            self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The `packed_ids` of each text."""
+        heads, tails, starts, size = [], [], [], 0
+        for text in texts:
+            own = self._word_starts(text)
+            first = own[0] if len(own) else len(text)
+            heads.append(packed_ids(self._whole(text[:first])))
+            tails.append(memoryview(text)[first:])
+            starts.append(own + (size - first))
+            size += len(text) - first
+        if not size:
+            return heads
+
+        words = _cut(b"".join(tails), np.concatenate([*starts, [size]])).dictionary_encode()
+        ids, bounds = _joined(self._word_ids(words.dictionary).take(words.indices))
+        ends = bounds[np.cumsum([len(own) for own in starts])].tolist()
+        return [head + ids[start:end] for head, start, end in zip(heads, [0, *ends], ends)]
+
+    def _word_starts(self, text: bytes) -> np.ndarray:
+        is_plain = self._merger and not any(token in text for token in self._added)
+        data = np.frombuffer(text if is_plain else b"", np.uint8)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        return spaces[_OPENS_WORD.take(data.take(spaces + 1))]
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        data, bounds = _joined(words)
+        cuts = [*bounds[run_starts(bounds // _BYTES_PER_CALL)], bounds[-1]]
+        ids = np.concatenate([self._merged(data[start:end]) for start, end in zip(cuts, cuts[1:])])
+        n_before = np.searchsorted(self._token_bytes.take(ids).cumsum(), bounds, "right")
+        return _cut(packed_ids(ids), ID_BYTES * n_before)
+
+    def _merged(self, words: bytes) -> np.ndarray:
+        # Merging by rank takes quadratic time on an endless word.
+        if len(words) > 2 * _BYTES_PER_CALL:
+            return np.array(self._whole(words), np.uint32)
+        return np.array(self._merger.encode_ordinary(str(words, "utf-8")), np.uint32)
+
+    def _whole(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(str(text, "utf-8"), add_special_tokens=False).ids

@@ -8,7 +8,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -19,7 +19,9 @@ from tests.llm.corpora import documents_of, picked, prose
 from tests.support.compare import assert_same_rows
 
 ROWS = [*corpora.odd_documents(), *((k, prose(k, 7 * k)) for k in range(60))]
-FRAGMENTS = [*"aZé中я1½.,'!_<   \t\n\x1c\x85\xa0 　́", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"aZé中я1½.,'!_<   \t\n\x1c\x85\xa0\N{EM SPACE}\N{COMBINING TILDE}", "'s"]
+PIECES = st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=3)
+TEXTS = st.lists(PIECES, max_size=14).map("".join)
 
 
 def tokenizer_file(name="byte_bpe_50k.json"):
@@ -47,15 +49,22 @@ def found(spark):
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=14).map("".join))
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, text):
+@given(st.lists(TEXTS, max_size=3))
+@example([" " * 100_000 + "a " + "ab" * 100_000 + " b" + " " * 100_000])
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
     encoder, tokenizer = encoders
-    assert encoder.encode(text.encode()) == packed_ids(ids_of(tokenizer, text))
+    expected = [packed_ids(ids_of(tokenizer, text)) for text in texts]
+    assert encoder.encode([text.encode() for text in texts]) == expected
 
 
-def test_the_tokenizer_takes_every_letter_for_a_letter():
-    letters = "".join(filter(str.isalpha, map(chr, range(sys.maxunicode + 1))))
-    assert len(Tokenizer.from_file(tokenizer_file()).pre_tokenizer.pre_tokenize_str(letters)) == 1
+def test_characters_of_every_script_are_split_as_the_tokenizer_splits_them():
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, sys.maxunicode, 97)]
+    # Whether the apostrophe starts a token depends on the class of the character before it.
+    text = "".join(f" a{chr(point)}'s" for point in points)
+
+    (ids,) = TextEncoder(Path(tokenizer_file()).read_text()).encode([text.encode()])
+
+    assert ids == packed_ids(ids_of(Tokenizer.from_file(tokenizer_file()), text))
 
 
 def test_lengths_are_whole_sequences_and_then_binary_digits():
