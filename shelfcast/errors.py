@@ -9,8 +9,20 @@ class MissingColumnsError(InputError):
     """A sales file lacks required columns."""
 
 
-class UnclosedQuoteError(InputError):
-    """A quote in a sales file never closes, which makes the rest of that file unreadable."""
+class MalformedRecordsError(InputError):
+    """Records of a sales file cannot be matched with its header, so their sales would be lost."""
+
+
+class UnclosedQuoteError(MalformedRecordsError):
+    """A quote in a sales file closes far too late or never, and so swallows other records."""
+
+
+class NoUsableLinesError(InputError):
+    """Cleaning has dropped every line of the sales."""
+
+    def __init__(self, header: str, n_lines: int) -> None:
+        hint = " Other spellings can be allowed with --date-formats." if header == "Date" else ""
+        super().__init__(f"No usable line: {header} is missing or unreadable in {n_lines:,}.{hint}")
 
 
 class NoTrainingRowsError(InputError):
@@ -23,5 +35,9 @@ class NoTrainingRowsError(InputError):
         )
 
 
+class ModelTooLargeError(InputError):
+    """With these settings and so many rows, the model would not fit in a task's memory."""
+
+
 class IncompleteRunError(InputError):
     """An output folder does not hold all tables of one finished run."""

@@ -6,6 +6,7 @@ three cannot drift apart.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +35,8 @@ def history_features(
 
     lags = {f"lag_{k}": F.expr(earlier(k)) for k in LAGS}
     return lags | {f"rolling_{n}": F.expr(mean(n)) for n in ROLLING_SIZES}
+
+
+def next_month_history(demand: np.ndarray) -> list[np.ndarray]:
+    """`history_features` of the next month, from a matrix with a row for each earlier month."""
+    return [*(demand[k - 1] for k in LAGS), *(sum(demand[:n]) / n for n in ROLLING_SIZES)]

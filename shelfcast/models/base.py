@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
+import numpy as np
 from pyspark.sql import DataFrame
 
+SEED = 42
+
+# Predictions from one array for each of the twelve features.
+ArrayScorer = Callable[[Sequence[np.ndarray]], np.ndarray]
+
 
 class Model(Protocol):
-    """One fitted regression for all series."""
+    """One fitted regression for all series.
+
+    A model that predicts in Python also has an `array_scorer`, with which a task takes all steps of
+    a forecast in one call.
+    """
 
     def predict(self, rows: DataFrame, output: str = "yhat") -> DataFrame:
         """Add an unclipped prediction from the twelve feature columns."""

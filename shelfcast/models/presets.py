@@ -6,16 +6,16 @@ from dataclasses import replace
 
 from shelfcast.errors import InputError
 from shelfcast.models.base import Learner
+from shelfcast.models.boosting import BoostedTrees
+from shelfcast.models.forest import RandomForest
 from shelfcast.models.ridge import Ridge
-from shelfcast.models.trees import BoostedTrees, RandomForest
 
 GBT = BoostedTrees()
 GBT_DEEP = BoostedTrees(name="gbt_deep", depth=8, row_fraction=0.8)
 RANDOM_FOREST = RandomForest()
 RIDGE = Ridge()
 
-# MLlib makes one pass over the data for each level of each boosted tree, so a full-size fit takes
-# thousands of Spark jobs. These settings answer in seconds, with few trees and larger steps.
+# For trying a job out. Nothing uses these unless it is asked to.
 QUICK_GBT = replace(GBT, trees=10, learning_rate=0.5)
 QUICK_GBT_DEEP = replace(GBT_DEEP, trees=10, learning_rate=0.3)
 QUICK_RANDOM_FOREST = replace(RANDOM_FOREST, trees=12, depth=8)

@@ -10,6 +10,8 @@ a series needs 24 observed months to start from its own history; `seed_all_month
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ from shelfcast.columns import (
     SERIES_MONTH,
     WARMUP_MONTHS,
 )
-from shelfcast.functions.history import history_features
+from shelfcast.functions.history import history_features, next_month_history
 from shelfcast.functions.months import calendar_parts, months_apart
-from shelfcast.models.base import Model
+from shelfcast.models.base import ArrayScorer, Model
 from shelfcast.operators.features import add_calendar_features
 from shelfcast.operators.seasonal import add_fallbacks
 from shelfcast.operators.series import newest_months
@@ -104,13 +106,48 @@ def first_step_features(states: DataFrame) -> DataFrame:
 
 def recursive_forecast(states: DataFrame, model: Model, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """`horizon` rows per series. Predictions are fed back as they are, negative ones included."""
+    if scorer := getattr(model, "array_scorer", None):
+        states = _advanced_in_arrays(states, scorer, horizon)
+    else:
+        states = _advanced(states, model, horizon)
+    prediction = F.expr(f"recent[{horizon} - step]").alias("yhat_monthly")
+    return _all_steps(states, horizon).select(
+        *SERIES, "step", "month_start", "is_fallback", prediction
+    )
+
+
+def _advanced(states: DataFrame, model: Model, horizon: int) -> DataFrame:
+    """Put the prediction of each step in front of `recent`."""
     features = _step_features()
     unchanged = [F.col(name) for name in states.columns if name != "recent"]
     extended = F.concat(F.array("yhat"), "recent").alias("recent")
     for step in range(1, horizon + 1):
         predicted = model.predict(_at_step(states, step).withColumns(features))
         states = predicted.select(*unchanged, extended)
-    prediction = F.expr(f"recent[{horizon} - step]").alias("yhat_monthly")
-    return _all_steps(states, horizon).select(
-        *SERIES, "step", "month_start", "is_fallback", prediction
-    )
+    return states
+
+
+def _advanced_in_arrays(states: DataFrame, score: ArrayScorer, horizon: int) -> DataFrame:
+    """`_advanced` in one Python call, where a call for each step would start a worker for each."""
+
+    def advance(rows: pa.Array) -> pa.Array:
+        def matrix(name: str) -> np.ndarray:
+            return np.asarray(rows.field(name).flatten()).reshape(len(rows), -1).T
+
+        recent, fallbacks = matrix("recent"), matrix("fallbacks")
+        last_month, n_fallback_steps, *frequencies = matrix("scalars")
+        for step in range(1, horizon + 1):
+            year, month = np.divmod(last_month.astype(int) + step - 1, 12)
+            fallback = fallbacks[month, np.arange(len(rows))]
+            history = np.where(step <= n_fallback_steps, fallback, next_month_history(recent))
+            predicted = score([*history, year, month + 1, month // 3 + 1, *frequencies])
+            recent = np.vstack([predicted, recent])
+        return pa.array(list(recent[:horizon].T), pa.list_(pa.float64()))
+
+    def padded(name: str, length: int) -> Column:
+        return F.expr(f"transform(sequence(0, {length - 1}), i -> get({name}, i))").alias(name)
+
+    last_month = F.year("last_month") * 12 + F.month("last_month")
+    scalars = F.array(last_month, "n_fallback_steps", *FREQUENCY_FEATURES).alias("scalars")
+    state = F.struct(padded("recent", WARMUP_MONTHS), padded("fallbacks", 12), scalars)
+    return states.withColumn("recent", F.arrow_udf(advance, "array<double>")(state))

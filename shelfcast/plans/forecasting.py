@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES_MONTH
+from shelfcast.concurrency import map_concurrently
 from shelfcast.config import ForecastConfig
 from shelfcast.errors import NoTrainingRowsError
-from shelfcast.models.trees import MLlibLearner, MLlibModel
-from shelfcast.operators.demand import latest_month
+from shelfcast.models.base import Model
+from shelfcast.models.boosting import BoostedTrees
+from shelfcast.models.ensemble import TreeEnsemble
+from shelfcast.operators.cleaning import clean_lines
+from shelfcast.operators.demand import latest_month, monthly_demand
 from shelfcast.operators.evaluation import score_steps
 from shelfcast.operators.features import encode_series, feature_table
 from shelfcast.operators.recursion import first_step_features, recursive_forecast, series_states
 from shelfcast.operators.series import series_table
-from shelfcast.sources.scratch import literal_table, materialize
+from shelfcast.sources.scratch import literal_table, materialize, new_folder, scratch_scope, store
+
+REPEAT_TOLERANCE = 1e-6
 
 FORECAST_SCHEMA = (
     "customer_code string, item_code string, step int, month_start date, is_fallback boolean, "
@@ -22,10 +28,11 @@ FORECAST_SCHEMA = (
 )
 
 
-def prepare_series(panel: DataFrame) -> DataFrame:
-    """The encoded series table, written once for all fitting, scoring and forecasting."""
-    series = materialize(series_table(panel), "series")
-    return materialize(encode_series(series), "encoded")
+def prepare_series(panel: DataFrame, location: str | None = None) -> DataFrame:
+    """The encoded series table, written once for all later use, by default to a scratch folder."""
+    location = location or f"{new_folder(panel.sparkSession, 'encoded')}/table"
+    with scratch_scope(panel.sparkSession):
+        return store(encode_series(materialize(series_table(panel), "series")), location)
 
 
 def refit_and_forecast(encoded: DataFrame, config: ForecastConfig) -> DataFrame:
@@ -50,12 +57,39 @@ def backtest(panel: DataFrame, config: ForecastConfig) -> DataFrame:
     return score_steps(forecast, panel.where(is_hidden))
 
 
-def store_model(encoded: DataFrame, learner: MLlibLearner, folder: str) -> None:
-    """Fit on all feature rows and write the model to a new folder."""
-    learner.fit(feature_table(encoded)).save(folder)
+def score_next_month(encoded: DataFrame, model: Model) -> DataFrame:
+    """Predict each series' next month with a model that is already fitted."""
+    predicted = model.predict(first_step_features(series_states(encoded)))
+    return predicted.select(*SERIES_MONTH, "is_fallback", "yhat")
 
 
-def score_next_month(encoded: DataFrame, model_folder: str) -> DataFrame:
-    """Predict each series' next month with a stored model, without fitting."""
-    predicted = MLlibModel.load(model_folder).predict(first_step_features(series_states(encoded)))
-    return predicted.select(*SERIES_MONTH, "is_fallback", "yhat")
+def repeat_forecast(raw: DataFrame, learner: BoostedTrees) -> DataFrame:
+    """Forecast the raw lines twice, sharing nothing, and set the two forecasts side by side.
+
+    The second pass gets the lines in another order, and cleans, fits and forecasts from a different
+    number of partitions. Where the two models differ in size or rows, the smaller figure is given.
+    """
+    spark = raw.sparkSession
+    n_tasks = spark.sparkContext.defaultParallelism + 3
+
+    def forecast(name: str) -> tuple[TreeEnsemble, DataFrame]:
+        def laid_out(rows: DataFrame) -> DataFrame:
+            if name == "yhat_first":
+                return rows
+            return rows.repartition(n_tasks).sortWithinPartitions(F.xxhash64(*rows.columns))
+
+        encoded = laid_out(prepare_series(monthly_demand(clean_lines(laid_out(raw)))))
+        model = learner.fit(feature_table(encoded))
+        months = recursive_forecast(series_states(encoded), model)
+        return model, months.select(*SERIES_MONTH, F.col("yhat_monthly").alias(name))
+
+    models, (first, second) = zip(*map_concurrently(spark, forecast, ["yhat_first", "yhat_second"]))
+    tolerance = REPEAT_TOLERANCE * F.greatest(F.lit(1.0), F.abs("yhat_first"))
+    is_same = F.abs(F.col("yhat_first") - F.col("yhat_second")) <= tolerance
+    return first.join(second, SERIES_MONTH, "full").withColumns(
+        {
+            "is_same": F.coalesce(is_same, F.lit(False)),
+            "n_trees": F.lit(min(len(model.trees) for model in models)),
+            "fit_rows": F.lit(min(model.train_rows for model in models)).cast("long"),
+        }
+    )

@@ -2,7 +2,7 @@
 
 Every public function in the topic modules takes `(spark, warehouse)` and returns a DataFrame.
 Those that store something do so in a fresh folder under `spark.checkpoint.dir`. Those that fit
-trees take a `learner`, by default a quick preset.
+trees take a `learner`, by default the full-size preset.
 
 Each `<topic>_sql` module states the same results in DuckDB's SQL, as an independent check.
 """

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.base import Learner
-from shelfcast.models.presets import QUICK_GBT
+from shelfcast.models.presets import GBT
 from shelfcast.plans.forecast_job import run_forecast
 from shelfcast.plans.publish import publish_latest_run, run_overview, table_totals
 from shelfcast.plans.report import run_report
@@ -24,22 +24,20 @@ def _export_history(spark: SparkSession, warehouse: str) -> tuple[str, str]:
     return f"{folder}/sales", f"{folder}/run"
 
 
-def forecast_run(spark: SparkSession, warehouse: str, learner: Learner = QUICK_GBT) -> DataFrame:
+def forecast_run(spark: SparkSession, warehouse: str, learner: Learner = GBT) -> DataFrame:
     """The monthly forecast that the whole job writes for the sales history."""
     run = run_forecast(spark, *_export_history(spark, warehouse), learner)
     return run.read()["forecast_monthly"]
 
 
-def forecast_run_restart(
-    spark: SparkSession, warehouse: str, learner: Learner = QUICK_GBT
-) -> DataFrame:
+def forecast_run_restart(spark: SparkSession, warehouse: str, learner: Learner = GBT) -> DataFrame:
     """The overview of a job that stops after validation and is then started again."""
     paths = _export_history(spark, warehouse)
     run_forecast(spark, *paths, learner, validate_only=True)
     return run_overview(run_forecast(spark, *paths, learner))
 
 
-def monthly_retrain(spark: SparkSession, warehouse: str, learner: Learner = QUICK_GBT) -> DataFrame:
+def monthly_retrain(spark: SparkSession, warehouse: str, learner: Learner = GBT) -> DataFrame:
     """Each series' new forecast after retraining on the history and the uploads together."""
     inputs = Inputs(spark, warehouse)
     history, feed = inputs.table("route_sales"), inputs.table("sales_feed")

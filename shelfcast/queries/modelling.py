@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import ForecastConfig
 from shelfcast.models.base import Learner
-from shelfcast.models.presets import PRESETS, QUICK_GBT, QUICK_GBT_DEEP, QUICK_RANDOM_FOREST, RIDGE
-from shelfcast.models.trees import MLlibLearner
+from shelfcast.models.boosting import BoostedTrees
+from shelfcast.models.presets import GBT, GBT_DEEP, PRESETS, RANDOM_FOREST, RIDGE
 from shelfcast.operators.evaluation import score_baselines
 from shelfcast.operators.features import feature_table
 from shelfcast.operators.splits import time_split
@@ -25,20 +25,20 @@ def _holdout(spark: SparkSession, warehouse: str, *, leak_free: bool = False) ->
     return validation.hold_out(Inputs(spark, warehouse).stored_encoded(), leak_free=leak_free)
 
 
-def gbt_validation(spark: SparkSession, warehouse: str, learner: Learner = QUICK_GBT) -> DataFrame:
+def gbt_validation(spark: SparkSession, warehouse: str, learner: Learner = GBT) -> DataFrame:
     """The held-out months as predicted by boosted trees."""
     return validation.predict_holdout(_holdout(spark, warehouse), learner)
 
 
 def gbt_deep_validation(
-    spark: SparkSession, warehouse: str, learner: Learner = QUICK_GBT_DEEP
+    spark: SparkSession, warehouse: str, learner: Learner = GBT_DEEP
 ) -> DataFrame:
     """The held-out months as predicted by deeper boosted trees on sampled rows."""
     return validation.predict_holdout(_holdout(spark, warehouse), learner)
 
 
 def forest_validation(
-    spark: SparkSession, warehouse: str, learner: Learner = QUICK_RANDOM_FOREST
+    spark: SparkSession, warehouse: str, learner: Learner = RANDOM_FOREST
 ) -> DataFrame:
     """The held-out months as predicted by a random forest."""
     return validation.predict_holdout(_holdout(spark, warehouse), learner)
@@ -49,17 +49,13 @@ def ridge_fit(spark: SparkSession, warehouse: str) -> DataFrame:
     return validation.ridge_coefficients(_holdout(spark, warehouse))
 
 
-def validate_with_blend(
-    spark: SparkSession, warehouse: str, learner: Learner = QUICK_GBT
-) -> DataFrame:
+def validate_with_blend(spark: SparkSession, warehouse: str, learner: Learner = GBT) -> DataFrame:
     """The holdout R² of a fresh model and, if it is weak, that of its blend with ridge."""
     encoded = Inputs(spark, warehouse).stored_encoded()
     return validation.validate(encoded, ForecastConfig(learner)).metrics
 
 
-def series_holdout_r2(
-    spark: SparkSession, warehouse: str, learner: Learner = QUICK_GBT
-) -> DataFrame:
+def series_holdout_r2(spark: SparkSession, warehouse: str, learner: Learner = GBT) -> DataFrame:
     """A fresh model's score on each series' own last months, to find those it serves badly."""
     encoded = Inputs(spark, warehouse).stored_encoded()
     model = learner.fit(validation.hold_out(encoded).train)
@@ -67,15 +63,13 @@ def series_holdout_r2(
 
 
 def learner_comparison(
-    spark: SparkSession, warehouse: str, learners: Sequence[Learner] = PRESETS["quick"]
+    spark: SparkSession, warehouse: str, learners: Sequence[Learner] = PRESETS["full"]
 ) -> DataFrame:
     """All learners scored on the same leak-free holdout, with the best one marked."""
     return validation.compare_learners(_holdout(spark, warehouse, leak_free=True), learners)
 
 
-def validation_leak_gap(
-    spark: SparkSession, warehouse: str, learner: Learner = QUICK_GBT
-) -> DataFrame:
+def validation_leak_gap(spark: SparkSession, warehouse: str, learner: Learner = GBT) -> DataFrame:
     """The usual holdout score, beside the scores with only what a forecast can know."""
     return validation.leak_gap(Inputs(spark, warehouse).stored_encoded(), learner)
 
@@ -92,14 +86,13 @@ def rolling_validation(spark: SparkSession, warehouse: str) -> DataFrame:
     return validation.rolling_validation(feature_table(encoded, leak_free=True))
 
 
-def refit_and_score(
-    spark: SparkSession, warehouse: str, learner: MLlibLearner = QUICK_GBT
-) -> DataFrame:
+def refit_and_score(spark: SparkSession, warehouse: str, learner: Learner = GBT) -> DataFrame:
     """Next month for every series, from a model fitted on all history, stored and loaded."""
     encoded = Inputs(spark, warehouse).stored_encoded()
     model_folder = f"{new_folder(spark, 'refit')}/model"
-    forecasting.store_model(encoded, learner, model_folder)
-    scored = forecasting.score_next_month(encoded, model_folder)
+    fitted = learner.fit(feature_table(encoded))
+    fitted.save(model_folder)
+    scored = forecasting.score_next_month(encoded, type(fitted).load(model_folder))
     fit_rows = encoded.agg(F.sum("n_feature_rows")).scalar().alias("fit_rows")
     return scored.select(*scored.drop("yhat").columns, fit_rows, "yhat")
 
@@ -111,13 +104,20 @@ def recursive_forecast_ridge(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def recursive_forecast_leak_free(
-    spark: SparkSession, warehouse: str, learner: Learner = QUICK_GBT
+    spark: SparkSession, warehouse: str, learner: Learner = GBT
 ) -> DataFrame:
     """The boosted twelve-month forecast with leak-free features and all history in the seed."""
     config = ForecastConfig(learner, leak_free=True, seed_all_months=True)
     return forecasting.refit_and_forecast(Inputs(spark, warehouse).stored_encoded(), config)
 
 
+def forecast_reproducibility(
+    spark: SparkSession, warehouse: str, learner: BoostedTrees = GBT
+) -> DataFrame:
+    """Two independent forecasts from the same sales, differently ordered and split, compared."""
+    return forecasting.repeat_forecast(Inputs(spark, warehouse).table("route_sales"), learner)
+
+
 def recursive_backtest(spark: SparkSession, warehouse: str) -> DataFrame:
     """How the error of the ridge forecast grows with each step, measured on the last year."""
     return forecasting.backtest(Inputs(spark, warehouse).stored_panel(), _RIDGE_FORECAST)

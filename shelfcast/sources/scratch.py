@@ -61,12 +61,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder.location
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` to a scratch table now and return that table."""
-    spark = rows.sparkSession
-    location = f"{new_folder(spark, label)}/table"
+def store(rows: DataFrame, location: str) -> DataFrame:
+    """Write `rows` to a new Parquet table now and return that table."""
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """`store` the rows in a scratch folder."""
+    return store(rows, f"{new_folder(rows.sparkSession, label)}/table")
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -25,6 +25,7 @@ SLOWEST_FIRST = [
     jobs.monthly_retrain,
     modelling.learner_comparison,
     modelling.validation_leak_gap,
+    modelling.forecast_reproducibility,
     *VALIDATIONS,
     modelling.validate_with_blend,
     modelling.series_holdout_r2,
@@ -146,6 +147,16 @@ def test_a_boosted_forecast_covers_every_series_and_follows_its_demand(result, s
     assert correlation_with_recent_demand(result(query), "yhat_monthly", panel, 12) > 0.8
 
 
+def test_a_forecast_is_the_same_in_any_order_and_on_any_number_of_tasks(result, sql):
+    repeated = result(modelling.forecast_reproducibility)
+    n_rows = sql(features_sql.TIME_SPLIT).num_rows
+
+    verdicts = set(rows_of(repeated.select(["is_same", "n_trees", "fit_rows"])))
+    assert verdicts == {(True, 1200, n_rows)}
+    from_csv = result(jobs.forecast_run).select([*SERIES_MONTH, "yhat_monthly"])
+    assert_same_rows(repeated.select([*SERIES_MONTH, "yhat_second"]), from_csv)
+
+
 def test_a_seed_of_all_months_needs_the_fallback_only_under_twelve(result, panel):
     steps = result(modelling.recursive_forecast_leak_free).select([*SERIES, "is_fallback"])
     found = {series: sum(flags) for series, flags in by_series(rows_of(steps)).items()}
