@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import ForecastConfig
 from shelfcast.errors import InputError
+from shelfcast.functions.cells import DATE_FORMATS
 from shelfcast.models.presets import LEARNER_NAMES, PRESETS, learner_named
 from shelfcast.plans.forecast_job import run_forecast
 from shelfcast.plans.ingest import ingest_folder
@@ -62,7 +63,7 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a folder of sales files into a clean table, and show the files refused."""
-    return ingest_folder(spark, args.sales, args.output).refused_files
+    return ingest_folder(spark, args.sales, args.output, args.date_formats).refused_files
 
 
 def follow(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -91,9 +92,20 @@ def _settings(args: Namespace) -> dict[str, object]:
         "horizon": args.horizon,
         "leak_free": args.leak_free,
         "seed_all_months": args.seed_all_months,
+        "date_formats": tuple(args.date_formats),
     }
 
 
+def _add_date_formats(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--date-formats",
+        nargs="+",
+        choices=list(DATE_FORMATS),
+        default=(),
+        help="the spellings of sale dates; by default day-month-year with hyphens only",
+    )
+
+
 def _add_settings(parser: ArgumentParser, defaults: ForecastConfig) -> None:
     add = parser.add_argument
     add("--learner", choices=LEARNER_NAMES, default=defaults.learner.name)
@@ -102,6 +114,7 @@ def _add_settings(parser: ArgumentParser, defaults: ForecastConfig) -> None:
     add("--horizon", type=int, default=defaults.horizon, help="months to forecast")
     add("--leak-free", action="store_true", help="keep the label out of the rolling means")
     add("--seed-all-months", action="store_true", help="start forecasts from all observed months")
+    _add_date_formats(parser)
 
 
 def _parser() -> ArgumentParser:
@@ -124,7 +137,7 @@ def _parser() -> ArgumentParser:
     add_command(report, "run", "output")
     _add_settings(add_command(refresh, "warehouse", "output"), MONTHLY_REFRESH)
     add_command(publish, "warehouse", "output")
-    add_command(ingest, "sales", "output")
+    _add_date_formats(add_command(ingest, "sales", "output"))
 
     options = add_command(follow, "warehouse", "inbox", "output")
     options.add_argument("--job", required=True, choices=list(STREAM_JOBS))

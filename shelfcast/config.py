@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from shelfcast.errors import InputError
@@ -23,6 +24,8 @@ class ForecastConfig:
         blend_threshold: below this R², a blend with ridge regression is scored as well.
         leak_free: leave the month being predicted out of the rolling means.
         seed_all_months: start forecasts from all observed months, the first twelve included.
+        date_formats: names of `DATE_FORMATS` in which sale dates may be written. Without any, they
+            are day-month-year with hyphens.
     """
 
     learner: Learner = GBT
@@ -31,6 +34,7 @@ class ForecastConfig:
     blend_threshold: float = GOOD_R2
     leak_free: bool = False
     seed_all_months: bool = False
+    date_formats: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if self.holdout_months < 1 or self.horizon < 1:

@@ -7,9 +7,13 @@ usual spelling first and leaves its regular expression to the few cells that rem
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.errors import InputError
+
 # Spellings of "no value" that spreadsheets and export tools leave in a cell.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN", "nan", "None")
 
@@ -17,6 +21,16 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "NaN",
 # anything that has one entry per month at 7,008 entries.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
+# Spellings of a date that can be asked for: a pattern, and how to reorder it as year-month-day.
+DATE_FORMATS = {
+    "hyphen": (r"(\d\d?)-(\d\d?)-(\d{4})", "$3-$2-$1"),
+    "slash": (r"(\d\d?)/(\d\d?)/(\d{4})", "$3-$2-$1"),
+    "dot": (r"(\d\d?)\.(\d\d?)\.(\d{4})", "$3-$2-$1"),
+    "short_year": (r"(\d\d?)-(\d\d?)-(\d\d)", "20$3-$2-$1"),
+    "iso": (r"(\d{4})-(\d\d?)-(\d\d?)", "$1-$2-$3"),
+}
+_TIME_OF_DAY = r"(?: (?:[01]\d|2[0-3])(?::[0-5]\d){1,2})?"
+
 _DAY_FIRST_DATE = r"r'\A *+([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) *+\z'"
 _DECIMAL_NUMBER = r"r'\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z'"
 
@@ -31,9 +45,36 @@ def parse_code(cell: str) -> Column:
     return F.expr(f"CASE WHEN {cell} NOT IN {MISSING_TOKENS} THEN {cell} END")
 
 
-def parse_date(cell: str) -> Column:
-    """A real day written day-month-year with hyphens, optionally padded with spaces."""
+def _whole_cell(date_format: str) -> str:
+    if date_format not in DATE_FORMATS:
+        known = ", ".join(DATE_FORMATS)
+        raise InputError(f"Unknown date format {date_format!r}; choose from {known}.")
+    return rf"\A *+{DATE_FORMATS[date_format][0]}{_TIME_OF_DAY} *+\z"
+
+
+def date_format_of(cell: str, formats: Sequence[str]) -> Column:
+    """The name of the first of `formats` that fits the whole cell."""
+    return F.coalesce(*(F.when(F.col(cell).rlike(_whole_cell(name)), name) for name in formats))
+
+
+def parse_date(cell: str, formats: Sequence[str] = ()) -> Column:
+    """A real day, optionally padded with spaces. Nothing is swapped or rolled over.
+
+    By default it is written day-month-year with hyphens. Given the names of `DATE_FORMATS`, it may
+    be in any of those, and be followed by a time of day, which is ignored.
+    """
+
+    def read_as(name: str) -> Column:
+        pattern = _whole_cell(name)
+        reordered = F.regexp_replace(cell, pattern, DATE_FORMATS[name][1])
+        plausible = reordered.between(str(FIRST_YEAR), str(LAST_YEAR + 1))
+        return F.when(F.col(cell).rlike(pattern) & plausible, reordered.try_cast("date"))
+
+    usual = [_parse_hyphenated(cell)] if not formats or "hyphen" in formats else []
+    return F.coalesce(*usual, *map(read_as, formats))
+
 
+def _parse_hyphenated(cell: str) -> Column:
     def part(start: int, length: int = 1) -> str:
         return f"substr(binary({cell}), {start}, {length})"
 

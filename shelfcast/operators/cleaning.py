@@ -22,28 +22,49 @@ from shelfcast.functions.cells import (
 ESSENTIAL_CELLS = ["sale_date", "item_code", "customer_code", "sales_quantity"]
 
 
-def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Type the six cells, drop unusable lines and add `net_qty`; `keep` columns pass through.
-
-    Missing stales count as 0 and a missing route is null. Net quantity is floored at 0 on each
-    line, so a large return never cancels another line's demand. Works on batches and streams.
-    """
-    readings = evaluated_once(
-        sale_date=parse_date("sale_date"),
+def _readings(date_formats: Sequence[str]) -> Column:
+    return evaluated_once(
+        sale_date=parse_date("sale_date", date_formats),
         sales_qty=parse_quantity("sales_quantity"),
         stales_qty=parse_quantity("stales_quantity"),
     )
+
+
+def _completed(read: DataFrame, keep: Sequence[str]) -> DataFrame:
     return (
-        raw.where(~(is_blank("item_code") | is_blank("customer_code")))
-        .select(*keep, *CODES, readings)
-        .dropna(subset=["sale_date", "sales_qty"])
-        .fillna(0.0, "stales_qty")
+        read.fillna(0.0, "stales_qty")
         .withColumn("route_code", parse_code("route_code"))
         .withColumn("net_qty", F.expr("greatest(sales_qty - stales_qty, 0)"))
         .select(*keep, *CLEAN_LINE)
     )
 
 
+def clean_lines(
+    raw: DataFrame, keep: Sequence[str] = (), date_formats: Sequence[str] = ()
+) -> DataFrame:
+    """Type the six cells, drop unusable lines and add `net_qty`; `keep` columns pass through.
+
+    Missing stales count as 0 and a missing route is null. Net quantity is floored at 0 on each
+    line, so a large return never cancels another line's demand. Works on batches and streams.
+    """
+    coded = raw.where(~(is_blank("item_code") | is_blank("customer_code")))
+    read = coded.select(*keep, *CODES, _readings(date_formats))
+    return _completed(read.dropna(subset=["sale_date", "sales_qty"]), keep)
+
+
+def judge_lines(raw: DataFrame, keep: Sequence[str], date_formats: Sequence[str] = ()) -> DataFrame:
+    """Every row as `clean_lines` types it, with the cell it is `charged_to` if it is unusable."""
+    lacking = (
+        F.isnull("sale_date"),
+        is_blank("item_code"),
+        is_blank("customer_code"),
+        F.isnull("sales_qty"),
+    )
+    read = raw.select(*keep, *CODES, _readings(date_formats))
+    charged = read.withColumn("charged_to", F.coalesce(*map(F.when, lacking, ESSENTIAL_CELLS)))
+    return _completed(charged, [*keep, "charged_to"])
+
+
 def clean_uploads(uploads: DataFrame) -> DataFrame:
     """Clean uploaded lines, keeping their id and upload time and adding `days_late`."""
     lines = clean_lines(uploads, keep=["line_id", "uploaded_at"])

@@ -7,25 +7,29 @@ model on all history and forecasts. A run that stopped between them resumes with
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.columns import SALES_HEADERS
 from shelfcast.config import ForecastConfig
+from shelfcast.errors import NoUsableLinesError
 from shelfcast.models.base import Learner
 from shelfcast.models.presets import learner_named
 from shelfcast.operators import rollups
-from shelfcast.operators.cleaning import clean_lines
+from shelfcast.operators.cleaning import clean_lines, judge_lines
 from shelfcast.operators.demand import monthly_demand, total_history
 from shelfcast.operators.profile import monthly_subtotals, sales_profile
 from shelfcast.operators.series import as_panel
 from shelfcast.plans.forecasting import prepare_series, refit_and_forecast
 from shelfcast.plans.validation import score_own_holdouts, validate
+from shelfcast.sources.filesystem import OwnFolder
 from shelfcast.sources.run_folder import FINISHED, STARTED, VALIDATED, RunFolder
 from shelfcast.sources.sales_files import read_sales_csv
-from shelfcast.sources.scratch import materialize, scratch_scope
+from shelfcast.sources.scratch import materialize, scratch_scope, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -56,16 +60,26 @@ def run_forecast(
     folder = RunFolder(spark, output_folder)
     run = _run_name(spark, input_path, config)
     with scratch_scope(spark):
-        if folder.state(run) != VALIDATED:
-            lines = clean_lines(read_sales_csv(spark, input_path))
+        if not (kept := folder.kept_series(run)):
+            raw = read_sales_csv(spark, input_path)
+            lines = clean_lines(raw, date_formats=config.date_formats)
             subtotals = materialize(monthly_subtotals(lines), "subtotals")
+            if subtotals.isEmpty():
+                _blame_a_column(raw, config.date_formats)
             forecast_subtotals(subtotals, folder, run, config, validate_only=validate_only)
         elif not validate_only:
             log.info("Resuming the validated run in %s", output_folder)
-            _forecast_stage(spark.read.parquet(_kept_series(folder)), folder, run, config)
+            _forecast_stage(spark.read.parquet(kept), folder, run, config)
     return folder
 
 
+def _blame_a_column(raw: DataFrame, date_formats: Sequence[str]) -> None:
+    """Name the column that cost the most lines, if there were any lines."""
+    costs = judge_lines(raw, [], date_formats).groupBy("charged_to").count()
+    if worst := costs.orderBy(F.desc("count"), "charged_to").first():
+        raise NoUsableLinesError(SALES_HEADERS[worst.charged_to], worst["count"])
+
+
 def forecast_subtotals(
     subtotals: DataFrame,
     folder: RunFolder,
@@ -74,10 +88,27 @@ def forecast_subtotals(
     *,
     validate_only: bool = False,
 ) -> None:
-    """Run the job from stored `monthly_subtotals`, wherever their lines came from."""
-    encoded = prepare_series(monthly_demand(subtotals))
-    validation = validate(encoded, config)
+    """Run the job from stored `monthly_subtotals`, wherever their lines came from.
 
+    The series are written once, to the shared folder. They outlast this call only if it stops
+    between the stages, so that a resumed run need not read the sales again.
+    """
+    kept = OwnFolder(folder.spark, shared_folder(folder.spark), "validated-series")
+    try:
+        encoded = prepare_series(monthly_demand(subtotals), f"{kept.location}/table")
+        _validation_stage(subtotals, encoded, folder, run, config)
+        folder.mark(run, VALIDATED, series=f"{kept.location}/table")
+        if not validate_only:
+            _forecast_stage(encoded, folder, run, config)
+    finally:
+        if not folder.kept_series(run):
+            kept.remove()
+
+
+def _validation_stage(
+    subtotals: DataFrame, encoded: DataFrame, folder: RunFolder, run: str, config: ForecastConfig
+) -> None:
+    validation = validate(encoded, config)
     folder.mark(run, STARTED)
     folder.write(
         {
@@ -88,10 +119,6 @@ def forecast_subtotals(
             "validation_r2_by_series": score_own_holdouts(encoded, validation.model, config),
         }
     )
-    encoded.write.parquet(_kept_series(folder), mode="overwrite")
-    folder.mark(run, VALIDATED)
-    if not validate_only:
-        _forecast_stage(encoded, folder, run, config)
 
 
 def forecast_tables(forecast: DataFrame) -> dict[str, DataFrame]:
@@ -113,11 +140,6 @@ def _forecast_stage(
     log.info("Wrote a forecast of %d months to %s", config.horizon, folder.location)
 
 
-def _kept_series(folder: RunFolder) -> str:
-    """Where the first stage leaves its series, so that a resumed run need not read the sales."""
-    return f"{folder.location}/_resume/series"
-
-
 def _run_name(spark: SparkSession, input_path: str, config: ForecastConfig) -> str:
     """A digest of the settings and of the input files' names, sizes and modification times."""
     files = spark.read.option("recursiveFileLookup", "true").format("binaryFile").load(input_path)

@@ -15,7 +15,7 @@ from shelfcast.operators.profile import monthly_subtotals
 from shelfcast.plans.forecast_job import forecast_subtotals
 from shelfcast.plans.validation import ROLLING_HOLDOUT_MONTHS
 from shelfcast.sources.run_folder import RunFolder
-from shelfcast.sources.scratch import materialize, scratch_scope
+from shelfcast.sources.scratch import materialize, new_folder, scratch_scope, store
 
 MONTHLY_REFRESH = ForecastConfig(holdout_months=ROLLING_HOLDOUT_MONTHS)
 
@@ -36,16 +36,15 @@ def retrain(
         feed.distinct().select(*RAW_LINE, F.lit(True))
     )
     only_in_feed = F.bool_and("is_new").alias("is_new")
-    lines = clean_lines(raw, keep=["is_new"])
-    subtotals = materialize(monthly_subtotals(lines, only_in_feed), "subtotals")
+    lines = clean_lines(raw, ["is_new"], config.date_formats)
 
-    folder = RunFolder(spark, output_folder)
+    folder, result = RunFolder(spark, output_folder), new_folder(spark, "observed")
     with scratch_scope(spark):
+        subtotals = materialize(monthly_subtotals(lines, only_in_feed), "subtotals")
         forecast_subtotals(subtotals, folder, uuid4().hex, config)
+        n_months = F.count_distinct(sale_month()).alias("n_months")
+        observed = store(subtotals.groupBy(*SERIES).agg(n_months, only_in_feed), f"{result}/table")
 
-    observed = subtotals.groupBy(*SERIES).agg(
-        F.count_distinct(sale_month()).alias("n_months"), only_in_feed
-    )
     forecast = folder.read()["forecast_monthly"]
     published = forecast.groupBy(*SERIES).agg(
         F.min("month_start").alias("first_forecast_month"),

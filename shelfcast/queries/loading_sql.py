@@ -28,7 +28,8 @@ cells AS (
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS record
     FROM tokens)
 SELECT export_id, row_number() OVER (PARTITION BY export_id ORDER BY record) AS nth,
-    bool_or(regexp_full_match(cell, '"([^"]|"")*')) AS is_unclosed,
+    string_split(string_agg(cell, ',' ORDER BY place), chr(10)) AS lines,
+    bool_or(regexp_full_match(cell, '"([^"]|"")*')) OR len(lines) > 1000 AS is_unclosed,
     list(CASE WHEN starts_with(cell, '"')
               THEN replace(regexp_extract(cell, '^"((?:[^"]|"")*)', 1), '""', '"')
                    || regexp_replace(cell, '^"(?:[^"]|"")*"?', '')
@@ -62,13 +63,19 @@ WHERE nth > 1 AND len(cells) <= len(names) AND NOT is_unclosed)"""
 INGEST_SALES_FILES = clean_lines_of(_RAW_FILE_LINES, "export_id")
 
 SALES_FILE_RECORD_AUDIT = f"""
-WITH sent AS (
-    SELECT export_id, file_name, count(*) AS n_records,
-        count(*) FILTER (len(cells) > len(names) OR is_unclosed) AS n_malformed
-    FROM ({_RECORDS}) JOIN ({ACCEPTED_FILES}) USING (export_id) WHERE nth > 1 GROUP BY ALL),
+WITH records AS (
+    SELECT export_id, file_name, nth, len(cells) > len(names) OR is_unclosed AS is_malformed,
+        len([line FOR line IN lines IF line NOT IN ('', chr(13))]) AS n_filled
+    FROM ({_RECORDS}) JOIN ({ACCEPTED_FILES}) USING (export_id)),
+sent AS (
+    SELECT export_id, file_name, count(*) - 1 AS n_records,
+        count(*) FILTER (nth > 1 AND is_malformed) AS n_malformed,
+        sum(n_filled) FILTER (nth > 1 AND is_malformed) AS n_lost
+    FROM records GROUP BY ALL),
 loaded AS (SELECT export_id, count(*) AS n_lines FROM ({INGEST_SALES_FILES}) GROUP BY ALL)
 SELECT export_id, file_name, n_records, coalesce(n_lines, 0) AS n_kept, n_malformed,
-    n_records - n_kept - n_malformed AS n_incomplete
+    n_records - n_kept - n_malformed AS n_incomplete,
+    coalesce(n_lost, 0)::BIGINT AS n_malformed_lines
 FROM sent LEFT JOIN loaded USING (export_id)"""
 
 RESENT_FILE_UPSERT = f"""

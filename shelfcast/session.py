@@ -1,8 +1,13 @@
-"""The Spark settings that the jobs are tuned for."""
+"""The Spark settings that the jobs are tuned for. None affects a result.
+
+Only `get_session` changes a session for good. A session that the caller brings is left as it is.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -15,13 +20,15 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# Settings that are applied to any session, unless it has its own value. None affects a result.
-DEFAULT_SETTINGS = {
+ONE_MACHINE_SETTINGS = {
     # Sales text compresses to about four bytes a line, so Spark's smallest split of 4 MB would
-    # leave a million lines to one core. Inputs large enough to fill the cluster are unaffected.
+    # leave a million lines to one core.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # A micro-batch of small files would otherwise start one task per file just to look it up.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
+
+STREAM_SETTINGS = {
     # The streams remember every line id, which outgrows the heap-based state store.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,28 +36,44 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_borrowing = Lock()
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether the session has a local master."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether tasks run within the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def with_defaults(spark: SparkSession) -> SparkSession:
-    """Apply each of `DEFAULT_SETTINGS` that the session has not set itself.
+def _fill_in(spark: SparkSession, wanted: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the session has no value of its own, and return their names.
 
     One machine also gets a shuffle partition per core, since a stream would keep a state store for
     each of Spark's usual 200.
     """
-    defaults = dict(DEFAULT_SETTINGS)
     if runs_on_one_machine(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+        per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        wanted = {**ONE_MACHINE_SETTINGS, **per_core, **wanted}
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, wanted[name])
+    return unset
+
+
+@contextmanager
+def borrowed_settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings for a short block, such as the start of a stream, which keeps a copy."""
+    with _borrowing:
+        names = _fill_in(spark, wanted)
+        try:
+            yield
+        finally:
+            for name in names:
+                spark.conf.unset(name)
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the active session or start one; master and resources come from `spark-submit`."""
     builder = SparkSession.builder.appName("shelfcast")
-    return with_defaults(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _fill_in(spark, {})
+    return spark

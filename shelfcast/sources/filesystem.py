@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,16 @@ class SparkPath:
         """Whether this is a folder with anything in it."""
         return self.exists() and self._files.listStatusIterator(self._path).hasNext()
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The address and size of every file under this path or glob, hidden ones included."""
+        entries = list(self._files.globStatus(self._path) or [])
+        while entries:
+            entry = entries.pop()
+            if entry.isDirectory():
+                entries += self._files.listStatus(entry.getPath())
+            else:
+                yield entry.getPath().toUri().toString(), entry.getLen()
+
     def make_folder(self) -> None:
         """Create the folder and its parents, unless it is there."""
         self._files.mkdirs(self._path)

@@ -74,12 +74,20 @@ class RunFolder:
 
     def state(self, run: str | None = None) -> str | None:
         """How far the owning run got; None if there is none, or if it is not `run`."""
-        status = json.loads(self._status.read_text() or "{}")
-        return status.get("state") if run in (None, status.get("run")) else None
+        return self._status_of(run).get("state")
+
+    def kept_series(self, run: str) -> str | None:
+        """Where `run` left its series, if it stopped after validation and they still exist."""
+        location = self._status_of(run).get("series")
+        return location if location and SparkPath(self.spark, location).has_entries() else None
 
-    def mark(self, run: str, state: str) -> None:
+    def mark(self, run: str, state: str, **notes: str) -> None:
         """Record that `run` owns the folder and has reached `state`."""
-        self._status.write_text(json.dumps({"run": run, "state": state}))
+        self._status.write_text(json.dumps({"run": run, "state": state, **notes}))
+
+    def _status_of(self, run: str | None) -> dict[str, str]:
+        status = json.loads(self._status.read_text() or "{}")
+        return status if run in (None, status.get("run")) else {}
 
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the named tables. Part files in name order hold the rows in order."""

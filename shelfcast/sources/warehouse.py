@@ -1,11 +1,10 @@
-"""The six Parquet tables of a sales warehouse, read with declared schemas."""
+"""The seven Parquet tables of a sales warehouse, read with declared schemas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import RAW_LINE
-from shelfcast.session import with_defaults
 
 _RAW_CELLS = ", ".join(f"{name} string" for name in RAW_LINE)
 _RUN_SERIES_MONTH = "run_id bigint, customer_code string, item_code string, month_start date"
@@ -24,10 +23,11 @@ TABLE_SCHEMAS = {
     # What those runs forecast and predicted. Rows for the same run, series and month are copies.
     "forecast_archive": f"{_RUN_SERIES_MONTH}, yhat_monthly double",
     "holdout_predictions": f"{_RUN_SERIES_MONTH}, yhat_base double, yhat_ridge double",
+    # How long each item keeps and how it is packed. The entry with the greatest id is in force.
+    "item_specs": "spec_id bigint, item_code string, shelf_life_days int, case_size int",
 }
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """Read `<warehouse>/<name>.parquet`, which may be one file or a folder."""
-    reader = with_defaults(spark).read.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(f"{warehouse}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{warehouse}/{name}.parquet")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.session import with_defaults
+from shelfcast.session import STREAM_SETTINGS, borrowed_settings
 from shelfcast.sources.filesystem import SparkPath
 from shelfcast.sources.scratch import materialize, scratch_scope
 from shelfcast.sources.warehouse import TABLE_SCHEMAS
@@ -49,7 +49,7 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
-        self.spark = with_defaults(spark)
+        self.spark = spark
         self.inbox = inbox
         self.folder = folder
 
@@ -72,7 +72,8 @@ class StreamJob(ABC):
         if trigger:
             writer = writer.trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.foreachBatch(self._take_batch).start()
+        with borrowed_settings(self.spark, STREAM_SETTINGS):
+            return writer.foreachBatch(self._take_batch).start()
 
     def catch_up(self) -> None:
         """Resume, process all that has landed since the last run, and stop."""

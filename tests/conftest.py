@@ -89,5 +89,5 @@ def awkward_warehouse(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_warehouse(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """All six tables without a row."""
+    """All tables without a row."""
     return write_warehouse(tmp_path_factory.mktemp("empty"), {})

@@ -23,6 +23,7 @@ HEADER = "Date,Item Code,Route Code,Customer Code,Sales Quantity,Stales Quantity
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
     "date": pa.date32(),
@@ -47,7 +48,7 @@ def table_of(spark: SparkSession, name: str, rows: Sequence[tuple]) -> DataFrame
 
 
 def write_warehouse(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
-    """Write all six tables, those not given without rows."""
+    """Write all tables, those not given without rows."""
     for name, columns in TABLE_SCHEMAS.items():
         fields = (column.split() for column in columns.split(","))
         schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
@@ -66,6 +67,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "forecast_runs": [(run, datetime(2025, 1, run), end, "gbt") for run, end in _RUNS.items()],
         "forecast_archive": _archived(dice, range(1, 13), n_values=1),
         "holdout_predictions": _archived(dice, range(-4, 1), n_values=2),
+        "item_specs": [(1, "42", 9, 6), (5, "42", None, 2), (2, "0042", 14, 0), (3, "#1", -1, 4)],
     }
     for rows in tables.values():
         dice.shuffle(rows)

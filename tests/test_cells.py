@@ -83,3 +83,14 @@ def test_codes_stand_as_written_unless_they_spell_a_missing_value(spark):
     kept = ["0042", "42", " NA", "na", "NONE", " ", "Ünal"]
     expected = {code: code for code in kept} | dict.fromkeys([*MISSING_TOKENS, None])
     assert parsed(spark, parse_code, expected) == expected
+
+
+def test_further_date_formats_are_read_only_when_named(spark):
+    readable = ["9-3-2024 23:59", " 09/03/2024 00:00:59 ", "9-03-24", "2024-3-09", "09-03-2024"]
+    unreadable = ["09.03.2024", "9/3/2024 24:00", "9/3/2024  10:00", "03/27/2024", "31-02-24"]
+    unreadable += ["1677-12-31", "1/1/2262", "2024-03-09T10:00", "9/3/24", "9/3/2024\n", None]
+    formats = ["hyphen", "slash", "short_year", "iso"]
+
+    found = parsed(spark, lambda cell: parse_date(cell, formats), readable + unreadable)
+
+    assert found == dict.fromkeys(readable, date(2024, 3, 9)) | dict.fromkeys(unreadable)

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import run_forecast
-from shelfcast.errors import IncompleteRunError, MissingColumnsError, NoTrainingRowsError
+from shelfcast.errors import (
+    IncompleteRunError,
+    MissingColumnsError,
+    NoTrainingRowsError,
+    NoUsableLinesError,
+)
 from shelfcast.plans import forecast_job
-from shelfcast.sources.run_folder import RunFolder
+from shelfcast.sources.run_folder import OUTPUT_TABLES, RunFolder
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import PowerCut, cut_power
@@ -102,3 +108,20 @@ def test_unusable_input_leaves_the_earlier_run_in_place(spark, finished, tmp_pat
         run_forecast(spark, str(tmp_path / "other.csv"), finished.location)
 
     assert rows_of(finished.read()["forecast_yearly"]) == before
+
+
+def test_other_date_spellings_forecast_once_allowed_and_leave_no_scratch(
+    spark, sales, finished, tmp_path
+):
+    slashed, run = tmp_path / "slashed.csv", tmp_path / "run"
+    slashed.write_text(Path(sales).read_text().replace("-", "/"))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+
+    with pytest.raises(NoUsableLinesError, match=f"Date is missing or unreadable in {len(PANEL)}"):
+        run_forecast(spark, str(slashed), str(run), **SETTINGS)
+    tables = run_forecast(spark, str(slashed), str(run), date_formats=["slash"], **SETTINGS).read()
+
+    assert_same_rows(tables["forecast_monthly"], finished.read()["forecast_monthly"], 1e-7)
+    assert {entry.name for entry in run.glob("[!.]*")} == {*OUTPUT_TABLES, "_STATUS.json"}
+    assert set(shared.iterdir()) == before

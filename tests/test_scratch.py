@@ -8,8 +8,10 @@ from types import SimpleNamespace
 import pytest
 
 from shelfcast.concurrency import map_concurrently
-from shelfcast.session import with_defaults
+from shelfcast.session import get_session
 from shelfcast.sources.scratch import materialize, new_folder, scratch_scope, shared_folder
+from shelfcast.sources.warehouse import read_table
+from shelfcast.streaming.daily_demand import DailyDemandJob
 
 
 def local_path(location):
@@ -29,12 +31,23 @@ def test_tables_go_to_the_checkpoint_folder_and_leave_with_their_scope(spark):
     assert lasting.count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
 def test_defaults_leave_a_session_its_own_settings(spark, configure):
     configure("spark.sql.files.openCostInBytes", "123")
-    assert with_defaults(spark).conf.get("spark.sql.files.openCostInBytes") == "123"
+    assert get_session().conf.get("spark.sql.files.openCostInBytes") == "123"
+
+
+def test_reads_and_streams_leave_the_settings_of_a_session_alone(spark, empty_warehouse, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+
+    read_table(session, empty_warehouse, "route_sales")
+    DailyDemandJob(session, str(tmp_path / "inbox"), str(tmp_path / "job")).catch_up()
+
+    assert session.conf.getAll == before
