@@ -23,7 +23,7 @@ class ChangeLog:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], cycle: int = 10
+        self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], cycle: int = 24
     ) -> None:
         self._spark = spark
         self._folder = folder
@@ -40,11 +40,18 @@ class ChangeLog:
 
     def write(self, version: int, changed: DataFrame) -> None:
         """Store the rows that `version` inserts or replaces."""
-        if version % self._cycle == 0:
+        if version > 0 and version % self._cycle == 0:
             unchanged = self._log_up_to(F.lit(version - 1)).join(changed, self._key, "left_anti")
             changed = changed.unionByName(self._newest(unchanged))
         self._store(version, changed)
 
+    def next_version(self) -> int:
+        """The version to write next, which is the last one again if that was left unfinished."""
+        last = self._log().agg(F.max("version")).first()[0]
+        if last is None:
+            return 0
+        return last + 1 if self._seal(last).read_text() == str(last) else last
+
     def lookup(self, keys: DataFrame, version: int) -> DataFrame:
         """The rows that the given keys had in `version`."""
         return self._newest(self._log_up_to(F.lit(version)).join(keys, self._key, "left_semi"))
@@ -54,8 +61,15 @@ class ChangeLog:
         return self._newest(self._log_up_to(self._log().agg(F.max("version")).scalar()))
 
     def _store(self, version: int, rows: DataFrame) -> None:
-        slot = f"{self._folder}/slot={version % (2 * self._cycle)}"
-        rows.withColumn("version", F.lit(version)).write.parquet(slot, mode="overwrite")
+        versioned = rows.withColumn("version", F.lit(version))
+        versioned.write.parquet(self._slot(version), mode="overwrite")
+        self._seal(version).write_text(str(version))
+
+    def _slot(self, version: int) -> str:
+        return f"{self._folder}/slot={version % (2 * self._cycle)}"
+
+    def _seal(self, version: int) -> SparkPath:
+        return SparkPath(self._spark, f"{self._slot(version)}/_COMPLETE")
 
     def _log(self) -> DataFrame:
         return read_or_empty(self._spark, self._folder, f"{self._schema}, version int, slot int")

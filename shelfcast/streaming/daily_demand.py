@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES
 from shelfcast.operators.cleaning import clean_uploads
-from shelfcast.operators.demand import daily_demand, sale_month
-from shelfcast.sources.stored_table import StoredTable
+from shelfcast.operators.demand import daily_demand
+from shelfcast.sources.change_log import ChangeLog
 from shelfcast.streaming.job import FeedJob
 
 SCHEMA = (
     "customer_code string, item_code string, sale_date date, n_lines bigint, net_qty double, "
-    "n_late bigint, month_start date"
+    "n_late bigint"
 )
 
 
@@ -24,7 +24,7 @@ class DailyDemandJob(FeedJob):
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
         super().__init__(spark, inbox, folder)
-        self._days = StoredTable(spark, f"{folder}/days", SCHEMA, partition="month_start")
+        self._days = ChangeLog(spark, f"{folder}/days", SCHEMA, key=[*SERIES, "sale_date"])
 
     def changes(self) -> DataFrame:
         """The new totals of the days that a micro-batch adds to."""
@@ -32,10 +32,9 @@ class DailyDemandJob(FeedJob):
         return daily_demand(clean_uploads(self.uploads()), F.count("*").alias("n_lines"), n_late)
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        """Replace those days, rewriting only their months."""
-        days = changes.select("*", sale_month())
-        self._days.upsert(str(batch), days, key=[*SERIES, "sale_date"])
+        """Write those days, and no others."""
+        self._days.write(batch, changes)
 
     def result(self) -> DataFrame:
         """One row per series and day."""
-        return self._days.read().drop("month_start")
+        return self._days.read()

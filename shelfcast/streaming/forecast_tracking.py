@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast.columns import SERIES_MONTH
 from shelfcast.operators.cleaning import clean_uploads
 from shelfcast.operators.demand import monthly_demand
-from shelfcast.sources.stored_table import StoredTable, write_once
+from shelfcast.sources.change_log import ChangeLog
+from shelfcast.sources.stored_table import write_once
 from shelfcast.streaming.job import FeedJob
 
 SCHEMA = (
@@ -34,15 +35,15 @@ class ForecastTracker(FeedJob):
         self._baseline = write_once(
             baseline.sortWithinPartitions("month_start"), f"{folder}/baseline"
         )
-        self._tracking = StoredTable(spark, f"{folder}/tracking", SCHEMA, partition="month_start")
+        self._tracking = ChangeLog(spark, f"{folder}/tracking", SCHEMA, key=SERIES_MONTH)
 
     def changes(self) -> DataFrame:
         """The new uploaded totals of the months that a micro-batch adds to."""
         return monthly_demand(clean_uploads(self.uploads())).withColumnRenamed("y", "feed_qty")
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        """Compare those months with their forecasts and replace them."""
-        months = self._tracking.partitions_of(changes)
+        """Compare those months with their forecasts, and write only their rows."""
+        months = [month for (month,) in changes.select("month_start").distinct().collect()]
         baseline = self._baseline.where(F.col("month_start").isin(months))
         actual, forecast = F.col("feed_qty") + F.coalesce("y", F.lit(0.0)), F.col("yhat_monthly")
         compared = changes.join(baseline, SERIES_MONTH, "left").select(
@@ -51,7 +52,7 @@ class ForecastTracker(FeedJob):
             forecast,
             F.when(forecast > 0, F.try_divide(actual, forecast)).alias("attainment"),
         )
-        self._tracking.upsert(str(batch), compared, key=SERIES_MONTH)
+        self._tracking.write(batch, compared)
 
     def result(self) -> DataFrame:
         """One row per series and month."""

@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import clean_lines
 from shelfcast.plans.upserts import CurrentForecastTable, ExportLinesTable, MonthlyDemandTable
+from shelfcast.queries.inputs import Inputs
+from shelfcast.queries.streams import STREAM_JOBS
 from shelfcast.sources.change_log import ChangeLog
 from shelfcast.sources.scratch import literal_table
 from shelfcast.sources.stored_table import StoredTable
@@ -19,6 +22,7 @@ from tests.support.warehouses import HEADER, table_of
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 COUNTERS = "part int, n bigint"
+MANY = range(5_000)
 
 
 def add_to(table, batch, rows):
@@ -99,14 +103,48 @@ def test_the_newest_finite_forecast_wins_in_any_order(spark, tmp_path, order):
     }
     table = CurrentForecastTable(spark, str(tmp_path))
 
-    for batch, run in enumerate(order):
+    for run in order:
         rows = [(run, "C", "I", *forecast) for forecast in runs[run]]
-        table.merge(str(batch), table_of(spark, "forecast_archive", rows))
+        table.merge(table_of(spark, "forecast_archive", rows))
 
     expected = [(JANUARY, 1, 1.0, 1), (FEBRUARY, 2, -2.0, 2), (MARCH, 3, 3.0, 2)]
     assert_same_rows(table.read(), [("C", "I", *row) for row in expected])
 
 
+def rows_written(folder, action):
+    """The rows in all Parquet files that an action adds or replaces below a folder."""
+    before = set(folder.rglob("*.parquet"))
+    action()
+    return sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("*.parquet")) - before)
+
+
+def test_a_few_forecasts_cost_a_few_rows_even_if_their_merge_stops(spark, tmp_path):
+    table = CurrentForecastTable(spark, str(tmp_path))
+    table.merge(table_of(spark, "forecast_archive", [(1, f"C{k}", "I", MARCH, 1.0) for k in MANY]))
+    new, repeated = (2, "C1", "I", MARCH, 2.0), (1, "C2", "I", MARCH, 1.0)
+    late = table_of(spark, "forecast_archive", [new, repeated])
+
+    with stopped_before_writing("_COMPLETE"):
+        table.merge(late)
+
+    assert rows_written(tmp_path, lambda: table.merge(late)) == 1
+    assert_same_rows(table.read().groupBy("n_runs").count(), [(1, len(MANY) - 1), (2, 1)])
+
+
+@pytest.mark.parametrize("name", ["daily_demand", "forecast_tracking"])
+def test_a_few_late_uploads_cost_a_few_rows(spark, empty_warehouse, tmp_path, name):
+    job = STREAM_JOBS[name](Inputs(spark, empty_warehouse), f"{tmp_path}/inbox", f"{tmp_path}/job")
+
+    def upload(line_ids):
+        sales = ((k, "09-01-2024", "I", "R", f"C{k % len(MANY)}", "5", "1") for k in line_ids)
+        rows = [(k, datetime(2024, 6, 1), *cells) for k, *cells in sales]
+        table_of(spark, "sales_feed", rows).write.parquet(job.inbox, mode="append")
+        return rows_written(tmp_path / "job", job.catch_up)
+
+    assert (upload(MANY), upload([-1, -2])) == (len(MANY), 2)
+    assert job.result().count() == len(MANY)
+
+
 @pytest.mark.parametrize("batches", [[(1, 4), (2, 3, 5)], [(2, 3, 5), (1, 2, 4)]])
 def test_a_file_sent_again_replaces_its_lines_unless_it_is_refused(spark, tmp_path, batches):
     def content(*quantities):
