@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.functions.metrics import GOOD_R2
+
 # Safety-stock policy: the least forecast error assumed, the part of that error held as stock,
 # and the most that is ever added to a forecast.
 MIN_ERROR_FACTOR = 0.1
@@ -30,3 +32,14 @@ def error_factor(r2: Column) -> Column:
 def safety_factor(rate: Column, r2: Column) -> Column:
     """Stock to hold on top of a forecast, to cover waste and forecast error."""
     return F.least(F.lit(MAX_SAFETY_FACTOR), rate + ERROR_WEIGHT * error_factor(r2))
+
+
+def dispatch_reduction(rate: Column, r2: Column) -> Column:
+    """The share of a weak forecast to hold back at the depot, which stays below a quarter.
+
+    It is the series' exposure, the least error assumed plus its stale rate, times the distrust in
+    its forecast: 0 at an R² of 0.5, a third at 0, a half at -0.5, and nearing 1 below that.
+    """
+    shortfall = GOOD_R2 - r2
+    exposure = F.least(F.lit(MAX_SAFETY_FACTOR), MIN_ERROR_FACTOR + F.greatest(rate, F.lit(0.0)))
+    return exposure * shortfall / (1 + shortfall)

@@ -59,12 +59,13 @@ def code_frequencies(series: DataFrame) -> DataFrame:
 
 
 def encode_series(series: DataFrame) -> DataFrame:
-    """The encoded series table: each row with its `customer_freq` and `item_freq`."""
-    encoded = series
-    for kind in CODE_KINDS:
-        lookup = code_frequency(series, kind).drop("n_feature_rows")
-        encoded = join_lookup(encoded, lookup, on=[f"{kind}_code"], spread_by=SERIES)
-    return encoded
+    """The encoded series table: each row with its `customer_freq` and `item_freq`.
+
+    Only items need salting, as a customer has at most one series for each item in the range.
+    """
+    customers, items = (code_frequency(series, kind).drop("n_feature_rows") for kind in CODE_KINDS)
+    encoded = series.join(customers, "customer_code", "left")
+    return join_lookup(encoded, items, on=["item_code"], spread_by=SERIES)
 
 
 def feature_table(encoded: DataFrame, *, leak_free: bool = False) -> DataFrame:

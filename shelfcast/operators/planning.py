@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES, SERIES_MONTH
 from shelfcast.functions.metrics import GOOD_R2
-from shelfcast.functions.stock import pooled_stale_rate, safety_factor
+from shelfcast.functions.stock import dispatch_reduction, pooled_stale_rate
 from shelfcast.operators.demand import monthly_demand
+from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.profile import delivery_sums
 from shelfcast.operators.ranking import with_running_sums
 from shelfcast.operators.rollups import add_periods, quarterly_forecast, yearly_forecast
 
 NO_ROUTE = ""
+DAYS_IN_MONTH = 30
 
 
 def production_plan(forecast: DataFrame, factor: Column) -> DataFrame:
@@ -46,39 +48,55 @@ def dispatch_sizes(forecast: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
+def specs_in_force(specs: DataFrame) -> DataFrame:
+    """Each item's newest `shelf_life_days` and `case_size`, null where that is not positive."""
+    newest = (
+        F.max_by(F.when(F.col(name) > 0, F.col(name)), "spec_id").alias(name)
+        for name in ("shelf_life_days", "case_size")
+    )
+    return specs.groupBy("item_code").agg(*newest)
+
+
 def dispatch_adjustments(
-    forecast: DataFrame, deliveries: DataFrame, scores: DataFrame
+    forecast: DataFrame, deliveries: DataFrame, scores: DataFrame, specs: DataFrame
 ) -> DataFrame:
     """More cautious dispatch terms for delivered series whose forecast can't be trusted.
 
-    `reduction` is the series' own safety factor. Where a forecast is weak, that margin is better
-    held at the depot than put on the van, so visits and the initial load each shrink by it, with
-    at least one visit a month. The load starts from the lower of past and forecast demand per
-    visit. The minimum order is what the series took per proposed visit in its quietest month, in
-    whole units from 1 up to the proposed load.
+    The monthly forecast is cut once, by `dispatch_reduction`, so visits times load keeps over three
+    quarters of it: the `coverage`. Visits and load share the cut equally. But there stays a visit
+    a month, and none is given up if the goods would then go stale before the next.
+
+    The minimum order is what the series took per proposed visit in its quietest month, up to the
+    proposed load. It is rounded down to whole cases, or below one case to units, and is at least 1.
     """
-    days = F.col("days_per_month")
+    days, demand = F.col("days_per_month"), F.col("forecast_per_month")
     habits = deliveries.groupBy(*SERIES).agg(
         pooled_stale_rate().alias("stale_rate"),
         F.avg("delivery_days").alias("days_per_month"),
-        F.greatest(F.sum("sales_qty") / F.sum("delivery_days"), F.lit(0.0)).alias("load_qty"),
         F.min("y").alias("quietest_month"),
     )
     outlook = forecast.groupBy(*SERIES).agg(
         F.avg(F.greatest("yhat_monthly", F.lit(0.0))).alias("forecast_per_month")
     )
     weak = scores.where(F.col("r2") < GOOD_R2).select(*SERIES, "r2")
-    reduction = F.greatest(safety_factor(F.col("stale_rate"), F.col("r2")), F.lit(0.0))
-    visits = F.greatest(F.floor(days * (1 - reduction)), F.lit(1))
-    load = F.least("load_qty", F.col("forecast_per_month") / visits) * (1 - reduction)
-    least_order = F.greatest(F.floor(F.least(F.col("quietest_month") / visits, load)), F.lit(1))
-    advised = weak.join(habits.where(days.isNotNull()), SERIES).join(outlook, SERIES)
-    return advised.select(
-        *advised.drop("quietest_month").columns,
+    weak = weak.join(habits.where(days.isNotNull()), SERIES).join(outlook, SERIES)
+
+    reduction = dispatch_reduction(F.col("stale_rate"), F.col("r2"))
+    for_freshness = F.least(days, F.coalesce(DAYS_IN_MONTH / F.col("shelf_life_days"), F.lit(0.0)))
+    visits = F.greatest(days * F.sqrt(1 - reduction), for_freshness, F.lit(1.0))
+    load = demand * (1 - reduction) / visits
+    units = F.greatest(F.floor(F.least(F.col("quietest_month") / visits, load)), F.lit(1))
+    loose = F.when(units >= F.col("case_size"), units % F.col("case_size")).otherwise(0)
+    return join_lookup(weak, specs, on=["item_code"], spread_by=SERIES).select(
+        *weak.drop("quietest_month").columns,
+        "shelf_life_days",
+        "case_size",
+        (demand / days).alias("load_qty"),
         reduction.alias("reduction"),
         visits.alias("proposed_days_per_month"),
         load.alias("proposed_load_qty"),
-        least_order.alias("proposed_min_order_qty"),
+        (units - loose).alias("proposed_min_order_qty"),
+        F.try_divide(visits * load, demand).alias("coverage"),
     )
 
 

@@ -19,18 +19,26 @@ def _with_last_month(forecasts: DataFrame, runs: DataFrame) -> DataFrame:
     return join_lookup(forecasts, lookup, on=BY_RUN, spread_by=SERIES, how="inner")
 
 
-def accuracy_by_horizon(archive: DataFrame, runs: DataFrame, panel: DataFrame) -> DataFrame:
-    """Error per run and months ahead, over forecast months that have since begun.
+def due_forecasts(archive: DataFrame, runs: DataFrame, observed: DataFrame) -> DataFrame:
+    """Forecasts for months after their run's last that have since begun, beside any demand `y`.
 
-    A forecast for a month in which its series sold nothing is compared with 0.
+    The `observed` panel is read twice, so it should be a stored one.
     """
-    after_first_run = F.col("month_start") > runs.agg(F.min("last_month")).scalar()
-    observed = materialize(panel.where(after_first_run), "observed")
     due = usable_forecasts(archive.where(F.col("month_start") <= latest_month(observed)))
     ahead = _with_last_month(due, runs).withColumn(
         "months_ahead", months_apart("last_month", "month_start")
     )
-    matched = ahead.where(F.col("months_ahead") >= 1).join(observed, SERIES_MONTH, "left")
+    demand = observed.select(*SERIES_MONTH, "y")
+    return ahead.where(F.col("months_ahead") >= 1).join(demand, SERIES_MONTH, "left")
+
+
+def accuracy_by_horizon(archive: DataFrame, runs: DataFrame, panel: DataFrame) -> DataFrame:
+    """Error per run and months ahead, over forecast months that have since begun.
+
+    A forecast for a month in which its series sold nothing is compared with 0.
+    """
+    after_first_run = F.col("month_start") > runs.agg(F.min("last_month")).scalar()
+    matched = due_forecasts(archive, runs, materialize(panel.where(after_first_run), "observed"))
     actual = F.coalesce("y", F.lit(0.0))
     error = F.abs(F.col("yhat_monthly") - actual)
     return matched.groupBy("run_id", "months_ahead").agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES, SERIES_MONTH
@@ -11,10 +11,12 @@ from shelfcast.functions.stock import error_factor, pooled_stale_rate, safety_fa
 from shelfcast.operators.archive import is_latest_run, is_predicted_month
 from shelfcast.operators.cleaning import clean_uploads
 from shelfcast.operators.demand import sale_month
+from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.profile import delivery_sums
 from shelfcast.operators.rollups import series_totals
 
 REESTIMATE_DAYS = 28
+SMALLEST_SHORTAGE = 1e-6
 
 
 def holdout_deliveries(lines: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -58,6 +60,55 @@ def series_safety_stock(forecast: DataFrame, deliveries: DataFrame, scores: Data
     )
 
 
+def _rate_when_run(months: Column | str) -> Column:
+    """The stale rate of an array of monthly deliveries up to `last_month`, or 0 without any."""
+    seen = F.filter(months, lambda month: month["month_start"] <= F.col("last_month"))
+    sales, stales = (
+        F.aggregate(seen[name], F.lit(0.0), lambda total, quantity: total + quantity)
+        for name in ("sales_qty", "stales_qty")
+    )
+    return F.coalesce(stale_rate(sales, stales), F.lit(0.0))
+
+
+def replay_safety_stock(
+    due: DataFrame, deliveries: DataFrame, run_scores: DataFrame, series_scores: DataFrame
+) -> DataFrame:
+    """The shortages and surplus of each run, had its `due_forecasts` been stocked by each policy.
+
+    The policies add no safety stock, the run's one factor, or each series' own. A factor uses only
+    what was known when the run was made, and no stock carries over to the next month.
+    """
+    months = F.collect_list(F.struct("month_start", "sales_qty", "stales_qty")).alias("months")
+    totals = deliveries.groupBy("month_start").agg(*delivery_sums()).agg(months).scalar()
+    overall = run_scores.withColumn("months", totals).select(
+        "run_id", safety_factor(_rate_when_run("months"), F.col("r2_overall")).alias("overall")
+    )
+    outcome = F.expr("struct(greatest(yhat_monthly, 0) AS forecast, coalesce(y, 0) AS actual)")
+    per_series = (
+        due.groupBy("run_id", "last_month", *SERIES)
+        .agg(F.collect_list(outcome).alias("outcomes"))
+        .join(series_scores, ["run_id", *SERIES], "left")
+        .join(deliveries.groupBy(*SERIES).agg(months), SERIES, "left")
+        .withColumn("per_series", safety_factor(_rate_when_run("months"), F.col("r2")))
+    )
+    policies = "stack(3, 'none', 0D, 'overall', overall, 'per_series', per_series) AS (policy, f)"
+    stocked = (
+        join_lookup(per_series, overall, on=["run_id"], spread_by=SERIES)
+        .selectExpr("run_id", "outcomes", policies)
+        .select("run_id", "policy", "f", F.inline("outcomes"))
+    )
+    stock, actual = F.col("forecast") * (1 + F.col("f")), F.col("actual")
+    short = F.sum(F.greatest(actual - stock, F.lit(0.0)))
+    return stocked.groupBy("run_id", "policy").agg(
+        F.count("*").alias("n_forecasts"),
+        F.count_if(actual - stock > SMALLEST_SHORTAGE).alias("n_short"),
+        F.sum(stock).alias("stock_qty"),
+        short.alias("short_qty"),
+        F.sum(F.greatest(stock - actual, F.lit(0.0))).alias("surplus_qty"),
+        (1 - F.try_divide(short, F.sum(actual))).alias("fill_rate"),
+    )
+
+
 def weak_series(scores: DataFrame, runs: DataFrame, latest_forecast: DataFrame) -> DataFrame:
     """Series that the latest run predicts badly, their record over all runs, and their volume."""
     r2 = F.col("r2")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import archive, planning, safety_stock
+from shelfcast.operators import archive, planning, review, safety_stock
 from shelfcast.queries.inputs import Inputs
 from shelfcast.sources.scratch import materialize
 
@@ -37,6 +37,19 @@ def series_safety_stock(spark: SparkSession, warehouse: str) -> DataFrame:
     return safety_stock.series_safety_stock(inputs.latest_forecasts(), deliveries, scores)
 
 
+def safety_stock_backtest(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The shortages that each run's safety stock would have prevented, and the waste it adds."""
+    inputs = Inputs(spark, warehouse)
+    deliveries = materialize(planning.monthly_deliveries(inputs.lines()), "deliveries")
+    scored = inputs.scored(deliveries)
+    return safety_stock.replay_safety_stock(
+        review.due_forecasts(inputs.table("forecast_archive"), inputs.runs(), deliveries),
+        deliveries,
+        archive.run_scores(inputs.runs(), scored),
+        archive.series_scores(scored),
+    )
+
+
 def weak_series(spark: SparkSession, warehouse: str) -> DataFrame:
     """Series with weak validation, the volume at stake and whether they were weak before."""
     inputs = Inputs(spark, warehouse)
@@ -70,7 +83,8 @@ def dispatch_adjustment_advice(spark: SparkSession, warehouse: str) -> DataFrame
     inputs = Inputs(spark, warehouse)
     deliveries = materialize(planning.monthly_deliveries(inputs.lines()), "deliveries")
     scores = _latest_scores(inputs, deliveries)
-    return planning.dispatch_adjustments(inputs.upcoming_forecasts(), deliveries, scores)
+    specs = planning.specs_in_force(inputs.table("item_specs"))
+    return planning.dispatch_adjustments(inputs.upcoming_forecasts(), deliveries, scores, specs)
 
 
 def route_capacity_plan(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -5,6 +5,7 @@ from shelfcast.queries.forecasts_sql import (
     LATEST_FORECASTS,
     QUARTER_LABEL,
     UPCOMING_FORECASTS,
+    USABLE_FORECASTS,
 )
 from shelfcast.queries.sales_sql import (
     CLEAN_FEED_LINES,
@@ -24,7 +25,7 @@ def safety_factor_of(r2: str) -> str:
 _LATEST_SCORES = f"SELECT customer_code, item_code, r2 FROM ({R2_BY_SERIES}) WHERE {IS_LATEST_RUN}"
 
 _SERIES_HABITS = f"""
-SELECT customer_code, item_code, {STALE_RATE} AS rate, sum(sales_qty) AS delivered,
+SELECT customer_code, item_code, {STALE_RATE} AS rate,
     nullif(count(DISTINCT sale_date) FILTER (sales_qty > 0), 0) AS n_days,
     n_days / count(DISTINCT {SALE_MONTH}) FILTER (sales_qty > 0) AS days_per_month
 FROM ({CLEAN_SALES_LINES}) GROUP BY customer_code, item_code"""
@@ -101,18 +102,55 @@ WITH outlook AS (
     SELECT customer_code, item_code, avg(greatest(yhat_monthly, 0)) AS forecast_per_month
     FROM ({UPCOMING_FORECASTS}) GROUP BY ALL),
 troughs AS (
-    SELECT customer_code, item_code, min(y) AS quietest_month FROM ({MONTHLY_DEMAND}) GROUP BY ALL)
-SELECT customer_code, item_code, r2, rate AS stale_rate, days_per_month,
-    greatest(delivered / n_days, 0) AS load_qty, forecast_per_month,
-    greatest(least(0.25, rate + 0.5 * (1 - r2)), 0) AS reduction,
-    greatest(floor(days_per_month * (1 - reduction)), 1)::BIGINT AS proposed_days_per_month,
-    least(load_qty, forecast_per_month / proposed_days_per_month) * (1 - reduction)
-        AS proposed_load_qty,
-    greatest(floor(least(quietest_month / proposed_days_per_month, proposed_load_qty)), 1)::BIGINT
-        AS proposed_min_order_qty
-FROM ({_LATEST_SCORES}) JOIN ({_SERIES_HABITS}) USING (customer_code, item_code)
-JOIN outlook USING (customer_code, item_code) JOIN troughs USING (customer_code, item_code)
-WHERE r2 < 0.5 AND n_days > 0"""
+    SELECT customer_code, item_code, min(y) AS quietest_month FROM ({MONTHLY_DEMAND}) GROUP BY ALL),
+specs AS (
+    SELECT item_code, nullif(greatest(shelf_life_days, 0), 0) AS shelf_life_days,
+        nullif(greatest(case_size, 0), 0) AS case_size
+    FROM item_specs QUALIFY spec_id = max(spec_id) OVER (PARTITION BY item_code)),
+advised AS (
+    SELECT customer_code, item_code, r2, rate AS stale_rate, days_per_month, forecast_per_month,
+        shelf_life_days, case_size, forecast_per_month / days_per_month AS load_qty,
+        least(0.25, 0.1 + greatest(rate, 0)) * (0.5 - r2) / (1.5 - r2) AS reduction,
+        greatest(days_per_month * sqrt(1 - reduction), 1,
+                 least(days_per_month, coalesce(30 / shelf_life_days, 0))) AS visits,
+        forecast_per_month * (1 - reduction) / visits AS each_load,
+        greatest(floor(least(quietest_month / visits, each_load)), 1)::BIGINT AS units
+    FROM ({_LATEST_SCORES}) JOIN ({_SERIES_HABITS}) USING (customer_code, item_code)
+    JOIN outlook USING (customer_code, item_code) JOIN troughs USING (customer_code, item_code)
+    LEFT JOIN specs USING (item_code)
+    WHERE r2 < 0.5 AND n_days > 0)
+SELECT * EXCLUDE (visits, each_load, units), visits AS proposed_days_per_month,
+    each_load AS proposed_load_qty,
+    if(units >= case_size, units // case_size * case_size, units) AS proposed_min_order_qty,
+    if(forecast_per_month > 0, 1 - reduction, NULL) AS coverage
+FROM advised"""
+
+SAFETY_STOCK_BACKTEST = f"""
+WITH panel AS ({MONTHLY_DEMAND}),
+known AS (SELECT * FROM forecast_runs JOIN ({CLEAN_SALES_LINES}) ON {SALE_MONTH} <= last_month),
+due AS (
+    SELECT run_id, customer_code, item_code, greatest(yhat_monthly, 0) AS forecast,
+        coalesce(y, 0) AS actual
+    FROM ({USABLE_FORECASTS}) JOIN forecast_runs USING (run_id)
+    LEFT JOIN panel USING (customer_code, item_code, month_start)
+    WHERE month_start > last_month AND month_start <= (SELECT max(month_start) FROM panel)),
+rated AS (
+    SELECT due.*, 'overall' AS policy, coalesce(rate, 0) AS stale_rate, r2_overall AS r2
+    FROM due JOIN ({RUN_SUMMARY}) USING (run_id)
+    LEFT JOIN (SELECT run_id, {STALE_RATE} AS rate FROM known GROUP BY 1) USING (run_id)
+    UNION ALL
+    SELECT due.*, 'per_series', coalesce(rate, 0), r2
+    FROM due LEFT JOIN ({R2_BY_SERIES}) USING (run_id, customer_code, item_code)
+    LEFT JOIN (SELECT run_id, customer_code, item_code, {STALE_RATE} AS rate
+               FROM known GROUP BY 1, 2, 3) USING (run_id, customer_code, item_code)),
+stocked AS (
+    SELECT run_id, policy, actual, forecast * (1 + {safety_factor_of("r2")}) AS stock FROM rated
+    UNION ALL SELECT run_id, 'none', actual, forecast FROM due)
+SELECT run_id, policy, count(*) AS n_forecasts, count(*) FILTER (actual - stock > 1e-6) AS n_short,
+    sum(stock) AS stock_qty, sum(greatest(actual - stock, 0)) AS short_qty,
+    sum(greatest(stock - actual, 0)) AS surplus_qty,
+    1 - short_qty / nullif(sum(actual), 0) AS fill_rate
+FROM stocked GROUP BY run_id, policy"""
 
 ROUTE_CAPACITY_PLAN = f"""
 WITH shares AS (

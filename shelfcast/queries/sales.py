@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import demand, profile, sketches
-from shelfcast.plans.ingest import audit_cleaning
+from shelfcast.functions.cells import DATE_FORMATS
+from shelfcast.operators import demand, profile, sketches, spellings
+from shelfcast.plans.ingest import audit_cleaning, load_with_date_formats
 from shelfcast.queries.inputs import Inputs
 from shelfcast.sources.scratch import new_folder
 
@@ -21,6 +24,19 @@ def dropped_line_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     return audit_cleaning(raw, f"{new_folder(spark, 'audit')}/dropped_lines")
 
 
+def load_mixed_date_sales(
+    spark: SparkSession, warehouse: str, formats: Sequence[str] = tuple(DATE_FORMATS)
+) -> DataFrame:
+    """Lines and demand per spelling of the date and day, with what the hyphen rule alone loses."""
+    raw = Inputs(spark, warehouse).table("route_sales")
+    return load_with_date_formats(raw, formats, f"{new_folder(spark, 'dates')}/clean_lines")
+
+
+def code_spelling_audit(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Customer, item and route codes that differ only in case, padding or leading zeros."""
+    return spellings.spelling_groups(Inputs(spark, warehouse).lines())
+
+
 def quantity_reconciliation(spark: SparkSession, warehouse: str) -> DataFrame:
     """Why each month's net demand differs from sales minus stales, and its repeated lines."""
     return profile.reconcile_quantities(Inputs(spark, warehouse).lines())

@@ -54,6 +54,43 @@ CLEAN_SALES_LINES = clean_lines_of("route_sales")
 CLEAN_FEED_LINES = clean_lines_of("(SELECT DISTINCT * FROM sales_feed)", "line_id", "uploaded_at")
 EDA_SUMMARY = profile_of(CLEAN_SALES_LINES)
 
+LOAD_MIXED_DATE_SALES = rf"""
+WITH spelled AS (
+    SELECT sold_on, greatest(sales - coalesce(stales, 0), 0) AS net,
+        regexp_replace(trim(sale_date, ' '), ' ([01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?$', '') AS written,
+        [TRY_CAST(part AS INTEGER) FOR part IN regexp_extract_all(written, '\d+')] AS parts,
+        CASE WHEN regexp_full_match(written, '\d\d?-\d\d?-\d\d\d\d') THEN 'hyphen'
+             WHEN regexp_full_match(written, '\d\d?/\d\d?/\d\d\d\d') THEN 'slash'
+             WHEN regexp_full_match(written, '\d\d?\.\d\d?\.\d\d\d\d') THEN 'dot'
+             WHEN regexp_full_match(written, '\d\d?-\d\d?-\d\d') THEN 'short_year'
+             WHEN regexp_full_match(written, '\d\d\d\d-\d\d?-\d\d?') THEN 'iso' END AS date_format
+    FROM ({_readings_of("route_sales")})
+    WHERE item IS NOT NULL AND account IS NOT NULL AND sales IS NOT NULL),
+dated AS (
+    SELECT *, TRY(CASE date_format
+        WHEN 'iso' THEN make_date(parts[1], parts[2], parts[3])
+        WHEN 'short_year' THEN make_date(2000 + parts[3], parts[2], parts[1])
+        ELSE make_date(parts[3], parts[2], parts[1]) END) AS sale_date
+    FROM spelled WHERE date_format IS NOT NULL)
+SELECT date_format, sale_date, count(*) AS n_lines, sum(net) AS net_qty,
+    count(*) - count(sold_on) AS n_recovered,
+    coalesce(sum(net) FILTER (sold_on IS NULL), 0) AS recovered_qty
+FROM dated WHERE year(sale_date) BETWEEN 1678 AND 2261 GROUP BY 1, 2"""
+
+CODE_SPELLING_AUDIT = rf"""
+WITH coded AS (
+    SELECT *, unnest(['customer', 'item', 'route']) AS kind,
+        unnest([customer_code, item_code, route_code]) AS code
+    FROM ({CLEAN_SALES_LINES})),
+codes AS (
+    SELECT kind, code, count(*) AS n_lines, count(DISTINCT (customer_code, item_code)) AS n_series,
+        sum(net_qty) AS net_qty,
+        regexp_replace(lower(trim(code, ' ' || chr(9) || chr(160))), '^0+(\d+)$', '\1') AS folded
+    FROM coded WHERE code IS NOT NULL GROUP BY kind, code)
+SELECT kind, code, first(code) OVER (alike ORDER BY n_lines DESC, code) AS main_code,
+    count(*) OVER alike AS n_spellings, n_lines, n_series, net_qty
+FROM codes WINDOW alike AS (PARTITION BY kind, folded) QUALIFY n_spellings > 1"""
+
 DROPPED_LINE_AUDIT = f"""
 WITH judged AS (
     SELECT *, CASE WHEN sold_on IS NULL THEN 'sale_date'

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from shelfcast.sources.warehouse import TABLE_SCHEMAS
 
 Rows = DataFrame | pa.Table | Iterable[Sequence]
 
+written_plans: ContextVar[list[str]] = ContextVar("written_plans")
+
 
 def run_sql(warehouse: str, sql: str) -> pa.Table:
     """The result of a DuckDB query over the tables of a warehouse."""
@@ -57,6 +62,24 @@ def physical_plan(rows: DataFrame) -> str:
     return explain(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def noting_written_plans() -> Iterator[None]:
+    """Add the plan of every table that is written to the `written_plans` of whoever writes it."""
+    start_writer = DataFrameWriter.__init__
+
+    def note_and_start(writer: DataFrameWriter, rows: DataFrame) -> None:
+        if (plans := written_plans.get(None)) is not None:
+            plans.append(physical_plan(rows))
+        else:
+            # A micro-batch is written on a thread of Spark's, and fails its stream instead.
+            assert unscalable_steps(physical_plan(rows)) == []
+        start_writer(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", note_and_start)
+        yield
+
+
 def unscalable_steps(plan: str) -> list[str]:
     """The kinds of step in a physical plan that a large table would not survive."""
     patterns = {

@@ -78,18 +78,32 @@ def test_a_load_is_the_forecast_over_the_usual_delivery_days(spark):
     assert_same_rows(loads.select("yhat_monthly", "days_per_month", "load_qty"), expected)
 
 
-def test_only_weak_series_get_fewer_visits_and_smaller_loads(spark):
-    lines = lines_of(spark, *(f"{day}-12-2024,I,R1,{c},10,1" for day in range(1, 9) for c in "ABC"))
+def test_a_weak_forecast_is_cut_once_by_its_own_score_and_waste(spark):
+    stales = {"A": 0, "B": 1, "C": 5, "D": 1, "E": 1}
+    lines = (f"{day}-12-2024,I,R1,{c},10,{n}" for day in range(1, 11) for c, n in stales.items())
     scores = literal_table(
         spark,
-        [("A", "I", -1.0), ("B", "I", 0.5), ("C", "I", None)],
+        [("A", "I", 0.25), ("B", "I", -0.5), ("C", "I", -3.5), ("D", "I", 0.5), ("E", "I", None)],
         "customer_code string, item_code string, r2 double",
     )
-    forecast = forecast_of(spark, A=[48], B=[48], C=[48])
-
-    advice = planning.dispatch_adjustments(forecast, planning.monthly_deliveries(lines), scores)
-
-    (row,) = advice.collect()
-    assert (row.customer_code, row.days_per_month, row.load_qty) == ("A", 8, 10)
-    assert (row.reduction, row.proposed_days_per_month, row.proposed_load_qty) == (0.25, 6, 6)
-    assert row.proposed_min_order_qty == 6
+    forecast = forecast_of(spark, **dict.fromkeys(stales, [100]))
+    deliveries = planning.monthly_deliveries(lines_of(spark, *lines))
+
+    def advice(*entries):
+        specs = planning.specs_in_force(table_of(spark, "item_specs", entries))
+        advised = planning.dispatch_adjustments(forecast, deliveries, scores, specs)
+        return advised.select("customer_code", *advised.columns[-5:])
+
+    # Exposures of 0.1, 0.2 and 0.25 meet distrusts of a fifth, a half and four fifths.
+    cuts = {"A": 0.02, "B": 0.1, "C": 0.2}
+    shared = [
+        (c, cut, 10 * (1 - cut) ** 0.5, 10 * (1 - cut) ** 0.5, order, 1 - cut)
+        for (c, cut), order in zip(cuts.items(), [6, 6, 5])
+    ]
+    assert_same_rows(advice((1, "I", 2, 4), (2, "I", 0, 6)), shared)
+    # Goods that keep for two days cannot lose a visit, so the load takes the whole cut.
+    fresh = [
+        (c, cut, 10.0, 10 * (1 - cut), order, 1 - cut)
+        for (c, cut), order in zip(cuts.items(), [9, 9, 5])
+    ]
+    assert_same_rows(advice((1, "I", 2, None)), fresh)

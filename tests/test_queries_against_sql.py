@@ -8,7 +8,14 @@ from importlib import import_module
 import pytest
 
 from shelfcast.queries.catalog import all_queries
-from tests.support.compare import assert_same_rows, physical_plan, run_sql, unscalable_steps
+from tests.support.compare import (
+    assert_same_rows,
+    noting_written_plans,
+    physical_plan,
+    run_sql,
+    unscalable_steps,
+    written_plans,
+)
 
 QUERIES = all_queries()
 SQL = {
@@ -21,19 +28,21 @@ WAREHOUSES = ["small_warehouse", "awkward_warehouse", "empty_warehouse"]
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, small_warehouse, awkward_warehouse, empty_warehouse):
-    """The rows and plan of each selected case. Such small queries are best run side by side."""
+    """The rows and all plans of each selected case. Such small queries run side by side."""
     folders = dict(
         zip(WAREHOUSES, [small_warehouse, awkward_warehouse, empty_warehouse], strict=True)
     )
 
     def run(name, warehouse):
+        written_plans.set([])
         result = QUERIES[name](spark, folders[warehouse])
-        return physical_plan(result), result.toArrow()
+        return "\n".join([*written_plans.get(), physical_plan(result)]), result.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["name"], case["warehouse"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with noting_written_plans():
+        yield {(case["name"], case["warehouse"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("warehouse", WAREHOUSES)
