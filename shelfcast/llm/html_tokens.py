@@ -42,13 +42,15 @@ _ENDED_BY = {
 # Elements, and words of a class, id or role, that mark the furniture of a site.
 _FURNITURE_ELEMENTS = set("aside button dialog footer form menu nav noscript select svg".split())
 _FURNITURE_NAMES = set(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu nav navbar navigation
-    newsletter notice popup promo related share sidebar social sponsor sponsored
-    subscribe""".split()
+    """ad ads advert adverts advertisement aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright footer masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo recommended related replies reply
+    share sidebar signup social sponsor sponsored subscribe topbar trending""".split()
 )
-# A class such as `has-sidebar` describes the layout around the furniture.
-_LAYOUT_PREFIXES = ("has-", "with-", "no-")
+# An article can have a header of its own, so the site's is known by its whole name only.
+_SITE_HEADERS = {"header", "site-header"}
+# A class such as `has-sidebar` or `tag-social` describes the layout or topic of the content.
+_CONTENT_PREFIXES = ("has-", "with-", "no-", "category-", "tag-")
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -88,15 +90,19 @@ def _is_furniture(name: str, attributes: str) -> bool:
         if key == "hidden" or key == "style" and "display:none" in value.replace(" ", ""):
             return True
         if key in ("class", "id", "role"):
-            names = (name for name in value.split() if not name.startswith(_LAYOUT_PREFIXES))
-            if not _FURNITURE_NAMES.isdisjoint(_NAME_PARTS.findall(" ".join(names))):
+            names = [name for name in value.split() if not name.startswith(_CONTENT_PREFIXES)]
+            parts = _NAME_PARTS.findall(" ".join(names))
+            if _FURNITURE_NAMES.intersection(parts) or _SITE_HEADERS.intersection(names):
                 return True
     return False
 
 
 def _zone_inside(zone: str, name: str, attributes: str) -> str:
-    """`page`, `main` or `article`; furniture is an `inset` within an article."""
-    if zone in FURNITURE_ZONES:
+    """`page`, `main` or `article`; furniture is an `inset` within an article.
+
+    What encloses the `main` element, such as a form around the whole page, is no furniture there.
+    """
+    if zone in FURNITURE_ZONES and name != "main":
         return zone
     if _is_furniture(name, attributes) or name == "header" and zone == "page":
         return "inset" if zone == "article" else "furniture"

@@ -38,6 +38,7 @@ PAGES = {
         f"<p hidden>d<p>{SECOND}</article>",
         TEXT,
     ),
+    "wrapped": (f"<form>Search<main><div class='tag-social'>{STORY}</div></main></form>", TEXT),
     "inline": (
         "<ARTICLE><P title='a>b'>un<B>broken</B> &amp;lt; 1 < 2&nbsp;\n&#x1F95B;<br>next<p>Last",
         "unbroken &lt; 1 < 2 \U0001f95b next\n\nLast",
