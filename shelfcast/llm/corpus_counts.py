@@ -154,7 +154,7 @@ def _with_joined_sums(documents: DataFrame, name: str, lookup: Lookup) -> DataFr
         sums = _sums(rows["text"].fill_null(b""), keys_of, *_sorted_entries(entries))
         return rows.select(["rest", "text"]).append_column(name, sums)
 
-    requests = shards.grouped().applyInArrow(wanted, "shard long, key long")
+    requests = shards.grouped().applyInArrow(wanted, "shard int, key long")
     entries = requests.join(lookup.table, "key")
-    paired = shards.grouped().cogroup(entries.groupBy("shard"))
+    paired = shards.grouped().cogroup(shards.dealt(entries, "shard"))
     return shards.restored(paired.applyInArrow(summed, shards.result_schema(f"{name} {_SUMS}")))

@@ -10,27 +10,34 @@ from pyspark.sql.types import StructField, StructType
 
 from shelfcast.llm.texts import quoted, text_bytes
 
+SMALLEST_SHARD, LARGEST_SHARD = 4 << 20, 64 << 20
+_SHARDS_PER_TASK = 4
+
 
 class Shards:
     """Documents dealt by a hash of their id into shards of about `shard_bytes` of text.
 
     Copies of a text and documents of one source spread evenly, as do rows without an id. Tasks
     see the columns `shard`, `doc_id`, `text` (bytes or null) and `rest`, a struct of the others.
+
+    By default shards grow with the square root of the corpus, from `SMALLEST_SHARD` bytes up to
+    170 GB of text to `LARGEST_SHARD`, so that what one shard sends to another stays worth a row.
     """
 
-    def __init__(self, documents: DataFrame, shard_bytes: int) -> None:
+    def __init__(self, documents: DataFrame, shard_bytes: int | None = None) -> None:
         self._documents = documents
         self._others = documents.drop("text").columns
         # A row costs some memory even if its text is empty.
         n_bytes = documents.agg(F.sum(F.length(text_bytes()) + 64)).first()[0] or 0
         cores = documents.sparkSession.sparkContext.defaultParallelism
-        self.count = max(math.ceil(n_bytes / shard_bytes), 4 * cores)
+        usual = min(max(math.isqrt(100 * n_bytes), SMALLEST_SHARD), LARGEST_SHARD)
+        self.count = max(math.ceil(n_bytes / (shard_bytes or usual)), _SHARDS_PER_TASK * cores)
 
     def _rows(self) -> DataFrame:
         doc_id = F.col("doc_id").cast("long")
         shard = F.pmod(F.xxhash64(F.coalesce(doc_id, F.xxhash64("text"))), F.lit(self.count))
         return self._documents.select(
-            shard.alias("shard"),
+            shard.cast("int").alias("shard"),
             doc_id.alias("doc_id"),
             F.col("text").cast("string").cast("binary").alias("text"),
             F.struct(*map(quoted, self._others)).alias("rest"),
@@ -38,7 +45,12 @@ class Shards:
 
     def grouped(self) -> GroupedData:
         """The shards. Every use within one query reads the same shuffle."""
-        return self._rows().groupBy("shard")
+        return self.dealt(self._rows(), "shard")
+
+    def dealt(self, rows: DataFrame, number: str) -> GroupedData:
+        """Rows grouped by an integer below `count`, with equally many groups in every task."""
+        n_tasks = math.ceil(self.count / _SHARDS_PER_TASK)
+        return rows.repartitionById(n_tasks, number).groupBy(number)
 
     def result_schema(self, added: str) -> StructType:
         """The schema of a task's result: `rest`, `text`, and the columns that it adds."""

@@ -25,15 +25,14 @@ from shelfcast.llm.texts import in_blocks
 from shelfcast.llm.words import Words, chained
 
 WINDOW_WORDS = 20
-SHARD_BYTES = 4 << 20
 # Nearly all shorter windows are repeated by chance, so comparing them would rule out nothing.
 _SHORTEST_WINDOW = 5
-_QUESTIONS = "shard long, bucket long, tags binary, doc_ids binary, candidates binary"
-_ANSWERS = "shard long, bucket long, flags binary, candidates binary"
+_QUESTIONS = "shard int, bucket int, tags binary, doc_ids binary, candidates binary"
+_ANSWERS = "shard int, bucket int, flags binary, candidates binary"
 
 
 def remove_repeated_passages(
-    documents: DataFrame, window: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame, window: int = WINDOW_WORDS, shard_bytes: int | None = None
 ) -> DataFrame:
     """Cut from `text` each word in a run of `window` words that also starts earlier.
 
@@ -45,7 +44,7 @@ def remove_repeated_passages(
     so one of a set of repeated rows keeps its words. Rows without an id come last. An empty table
     gives an empty result.
 
-    A task needs about 40 times `shard_bytes` of memory, or as much for a longer text. Larger
+    A task needs about 40 times the size of its `Shards` in memory, or that of a longer text. Larger
     shards pack the shuffle better. Windows are told apart by their bucket and 64 further bits of
     hash, so about one in 10**13 is mistaken for another, whatever the size of the corpus.
     """
@@ -57,10 +56,10 @@ def remove_repeated_passages(
     ]
 
     def answered(questions: DataFrame, level: _Level) -> PandasCogroupedOps:
-        answers = questions.groupBy("bucket").applyInArrow(
+        answers = shards.dealt(questions, "bucket").applyInArrow(
             lambda asked: _answer(level, asked), _ANSWERS
         )
-        return shards.grouped().cogroup(answers.groupBy("shard"))
+        return shards.grouped().cogroup(shards.dealt(answers, "shard"))
 
     questions = shards.grouped().applyInArrow(lambda rows: _ask_all(levels[0], rows), _QUESTIONS)
     for level, doubled in zip(levels, levels[1:]):
@@ -137,7 +136,7 @@ class _Windows:
         self._tags = tags[self._firsts]
         buckets = (spread[self._firsts] * level.n_buckets) >> 32
         self._cuts = run_starts(buckets)
-        self._buckets = buckets[self._cuts].view(np.int64)
+        self._buckets = buckets[self._cuts].astype(np.int32)
 
     def _parcels(self, values: np.ndarray) -> pa.Array:
         return pa.array([part.tobytes() for part in np.split(values, self._cuts)[1:]], pa.binary())
@@ -152,7 +151,7 @@ class _Windows:
         mask = np.packbits(self._candidates).tobytes()
         return pa.table(
             {
-                "shard": np.full(n_rows, self._shard.number),
+                "shard": np.full(n_rows, self._shard.number, np.int32),
                 "bucket": self._buckets,
                 "tags": self._parcels(self._tags),
                 "doc_ids": doc_ids,
