@@ -34,7 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not runs_on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="shelfcast-")
+        temporary = OwnFolder(spark, f"file:{tempfile.gettempdir()}", "shelfcast")
+        temporary.remove_at_exit()
+        folder = temporary.location
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
