@@ -6,7 +6,6 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
-from pyspark.ml.linalg import Vectors
 
 from shelfcast.config import ForecastConfig
 from shelfcast.models.presets import GBT, RIDGE
@@ -42,8 +41,15 @@ def test_a_linear_forecast_matches_brute_force(encoded, horizon, seed_all_months
 
 def test_a_boosted_forecast_matches_predicting_row_by_row(encoded):
     model = replace(GBT, trees=2, depth=3).fit(feature_table(encoded))
+
+    def leaf_value(tree, inputs, node=0):
+        while (left := tree.left_children[node]) != node:
+            feature = tree.features[node]
+            node = left + (inputs[feature] > model.edges[feature][tree.last_left_bins[node]])
+        return float(tree.values[node])
+
     expected = brute_force.forecast(
-        BORDERLINE, lambda inputs: model.regression.predict(Vectors.dense(inputs))
+        BORDERLINE, lambda inputs: model.base + sum(leaf_value(t, inputs) for t in model.trees)
     )
     assert_same_rows(recursive_forecast(series_states(encoded), model), expected)
 
