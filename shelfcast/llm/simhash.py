@@ -84,10 +84,12 @@ def drop_near_duplicates(
     )
     marked = documents.select(identity, fingerprint(shingle_words)).toDF("row", "fingerprint")
     distinct = marked.groupBy("fingerprint").agg(F.min("row").alias("row"))
+    keepers = _grouped(distinct, max_distance).groupBy("root").agg(F.min("row").alias("row"))
 
-    row, copy = spare_name(documents, "row"), spare_name(documents, "copy")
-    keepers = _grouped(distinct, max_distance).groupBy("root").agg(F.min("row").alias(row))
-    numbered = documents.withColumn(row, identity).withColumn(
-        copy, F.row_number().over(Window.partitionBy(row).orderBy(row))
+    # As text, one key serves both the window and the join, so the documents are shuffled once.
+    key, copy = spare_name(documents, "key"), spare_name(documents, "copy")
+    numbered = documents.withColumn(key, identity.cast("string")).withColumn(
+        copy, F.row_number().over(Window.partitionBy(key).orderBy(key))
     )
-    return numbered.where(F.col(copy) == 1).join(keepers.select(row), row, "semi").drop(row, copy)
+    wanted = keepers.select(F.col("row").cast("string").alias(key))
+    return numbered.where(F.col(copy) == 1).join(wanted, key, "semi").drop(key, copy)

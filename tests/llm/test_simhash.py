@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from random import Random
 
 import pytest
@@ -14,7 +15,7 @@ from shelfcast.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from shelfcast.sources.scratch import literal_table
 from tests.llm import corpora
 from tests.llm.corpora import documents_of, picked, prose, smallest_reachable
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, physical_plan
 
 ROWS = [
     *corpora.odd_documents(),
@@ -74,6 +75,12 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(found, expecte
     assert all(map(corpora.has_clashing_columns, found["kept"]))
 
 
+def test_dropping_shuffles_the_texts_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = physical_plan(drop_near_duplicates(documents_of(spark, ROWS[-9:])))
+    assert len(re.findall(r"\) Exchange\nInput .*text#", plan)) == 1
+
+
 @pytest.mark.parametrize(("budget", "task_leaves"), [(0, 1000), (5, 1000), (3, 120)])
 def test_the_trie_loses_no_link_even_where_nodes_outgrow_a_task(spark, budget, task_leaves):
     dice, marks = Random(budget), {0, -1}
