@@ -18,12 +18,17 @@ from shelfcast.models.training_shards import binned
 from shelfcast.models.tree import NODE_BYTES, TREE_SCHEMA, Tree
 from shelfcast.sources.scratch import literal_table
 
-MAX_MODEL_BYTES = 1 << 30
+MAX_MODEL_BYTES = 256 << 20
+
+
+def is_broadcastable(n_nodes: float) -> bool:
+    """Whether every task can be expected to hold so many nodes."""
+    return n_nodes * NODE_BYTES <= MAX_MODEL_BYTES
 
 
 def require_broadcastable(n_nodes: float) -> None:
-    """Raise `ModelTooLargeError` unless every task can be expected to hold so many nodes."""
-    if n_nodes * NODE_BYTES > MAX_MODEL_BYTES:
+    """Raise `ModelTooLargeError` unless so many nodes can be broadcast."""
+    if not is_broadcastable(n_nodes):
         raise ModelTooLargeError(
             f"The trees would take {n_nodes * NODE_BYTES / 2**20:,.0f} MB in every task, and the "
             f"limit is {MAX_MODEL_BYTES / 2**20:,.0f} MB. Lower the depth or raise min_leaf_rows."
@@ -66,17 +71,33 @@ class TreeEnsemble:
         spark = SparkSession.active()
         trees = [(number, *tree.to_record().values()) for number, tree in enumerate(self.trees)]
         literal_table(spark, trees, f"number long, {TREE_SCHEMA}").write.parquet(f"{folder}/trees")
-        summary = [(list(self.edges), self.base, self.train_rows)]
-        schema = "edges array<array<double>>, base double, train_rows long"
-        literal_table(spark, summary, schema).write.parquet(f"{folder}/summary")
+        write_summary(folder, self.edges, self.base, self.train_rows)
 
     @classmethod
     def load(cls, folder: str) -> TreeEnsemble:
-        """Read a model that `save` stored."""
-        read = SparkSession.active().read
-        edges, base, train_rows = read.parquet(f"{folder}/summary").first()
-        trees = collect_trees(read.parquet(f"{folder}/trees"))
-        return cls(list(map(np.array, edges)), base, trees, train_rows)
+        """Read a model that `save` stored, after a check of its size."""
+        edges, base, train_rows = read_summary(folder)
+        trees = SparkSession.active().read.parquet(f"{folder}/trees")
+        require_broadcastable(count_nodes(trees))
+        return cls(edges, base, collect_trees(trees), train_rows)
+
+
+def write_summary(folder: str, edges: Sequence[np.ndarray], base: float, train_rows: int) -> None:
+    """Store all of a model but its trees."""
+    schema = "edges array<array<double>>, base double, train_rows long"
+    summary = literal_table(SparkSession.active(), [(list(edges), base, train_rows)], schema)
+    summary.write.parquet(f"{folder}/summary")
+
+
+def read_summary(folder: str) -> tuple[list[np.ndarray], float, int]:
+    """The reverse of `write_summary`."""
+    edges, base, train_rows = SparkSession.active().read.parquet(f"{folder}/summary").first()
+    return list(map(np.array, edges)), base, train_rows
+
+
+def count_nodes(trees: DataFrame) -> int:
+    """The number of nodes in all rows of `TREE_SCHEMA`."""
+    return trees.agg(F.sum(F.length("features"))).first()[0]
 
 
 def collect_trees(trees: DataFrame) -> list[Tree]:

@@ -9,13 +9,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.columns import FEATURES
 from shelfcast.errors import ModelTooLargeError
 from shelfcast.models.base import SEED
-from shelfcast.models.ensemble import TreeEnsemble, collect_trees, require_broadcastable
+from shelfcast.models.ensemble import TreeEnsemble, collect_trees, is_broadcastable
+from shelfcast.models.stored_ensemble import StoredEnsemble, store_trees
 from shelfcast.models.training_shards import FEWEST_SHARDS, deal_shards, profile_rows, read_shards
 from shelfcast.models.tree import TREE_SCHEMA, grow_tree
+from shelfcast.sources.scratch import new_folder
 
 # The share of its rows that a resample with replacement holds, and so of a full tree's leaves.
 _DISTINCT_SHARE = 0.632
@@ -25,8 +28,8 @@ _DISTINCT_SHARE = 0.632
 class RandomForest:
     """The mean of regression trees grown on resampled rows with all features.
 
-    Without a `depth`, trees grow until their leaves are pure. Such a forest grows with the table,
-    and one that no task could hold is refused before it is grown, never pruned to fit.
+    Without a `depth`, trees grow until their leaves are pure. Such a forest grows with its shards,
+    up to some 18 MB a tree. One too large to broadcast is kept in a table, never pruned to fit.
     """
 
     name: str = "random_forest"
@@ -35,25 +38,43 @@ class RandomForest:
     min_leaf_rows: int = 1
     seed: int = SEED
 
-    def fit(self, rows: DataFrame) -> TreeEnsemble:
+    def fit(self, rows: DataFrame) -> TreeEnsemble | StoredEnsemble:
         """Fit from scratch. The same rows and settings always give the same model."""
         profile = profile_rows(rows)
         n_shards = profile.n_shards(min(FEWEST_SHARDS, self.trees))
         if n_shards > self.trees:
             raise ModelTooLargeError(f"It takes at least {n_shards} trees to use all these rows.")
+        grown = self._grown(deal_shards(rows, profile.edges, n_shards), n_shards)
+
         n_leaves = profile.n_rows / n_shards * min(_DISTINCT_SHARE, 1 / self.min_leaf_rows)
-        require_broadcastable(2 * self.trees * min(n_leaves, 2 ** (self.depth or 64)))
-
-        shards = deal_shards(rows, profile.edges, n_shards)
-        grown = shards.mapInArrow(partial(self._grow, n_shards), f"number long, {TREE_SCHEMA}")
-        return TreeEnsemble(profile.edges, 0.0, collect_trees(grown), profile.n_rows)
-
-    def _grow(self, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, bins, labels in read_shards(batches):
-            for number in range(shard, self.trees, n_shards):
-                dice = np.random.default_rng([self.seed, number])
-                drawn = dice.integers(len(labels), size=len(labels))
-                features, depth = dice.permutation(len(FEATURES)), self.depth or len(labels)
-                tree = grow_tree(bins[drawn], labels[drawn], features, depth, self.min_leaf_rows)
-                share = tree._replace(values=tree.values / self.trees)
-                yield pa.RecordBatch.from_pylist([{"number": number, **share.to_record()}])
+        if is_broadcastable(2 * self.trees * min(n_leaves, 2 ** (self.depth or 64))):
+            return TreeEnsemble(profile.edges, 0.0, collect_trees(grown), profile.n_rows)
+        stored = store_trees(grown, f"{new_folder(rows.sparkSession, 'forest')}/trees")
+        return StoredEnsemble(profile.edges, 0.0, stored, profile.n_rows)
+
+    def _grown(self, shards: DataFrame, n_shards: int) -> DataFrame:
+        """Copies of a shard divide its trees, so that few shards still keep all cores busy."""
+        cores = shards.sparkSession.sparkContext.defaultParallelism
+        n_tasks = n_shards * max(1, min(cores, self.trees) // n_shards)
+        copies = F.expr(f"explode(sequence(shard, {n_tasks - 1}, {n_shards}))")
+        dealt = shards.withColumn("shard", copies).repartitionById(n_tasks, "shard")
+        grow = partial(_grow, self.trees, self.depth, self.min_leaf_rows, self.seed, n_tasks)
+        return dealt.mapInArrow(grow, f"number long, {TREE_SCHEMA}")
+
+
+def _grow(
+    n_trees: int,
+    depth: int | None,
+    min_leaf_rows: int,
+    seed: int,
+    n_tasks: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    for first, bins, labels in read_shards(batches):
+        for number in range(first, n_trees, n_tasks):
+            dice = np.random.default_rng([seed, number])
+            drawn = dice.integers(len(labels), size=len(labels))
+            features, levels = dice.permutation(len(FEATURES)), depth or len(labels)
+            tree = grow_tree(bins[drawn], labels[drawn], features, levels, min_leaf_rows)
+            share = tree._replace(values=tree.values / n_trees)
+            yield pa.RecordBatch.from_pylist([{"number": number, **share.to_record()}])
