@@ -142,8 +142,17 @@ class _OpenElements:
         return zone if zone in FURNITURE_ZONES else self.zone
 
 
+def _article_start(page: str) -> int:
+    starts = (tag for tag in _MARKUP.finditer(page) if tag[3] and not tag[2])
+    return next((tag.start() for tag in starts if tag[3].lower() == "article"), 0)
+
+
 def page_tokens(page: str) -> list[Token]:
-    """The tokens of a page in order, without scripts, styles and comments, in linear time."""
+    """The tokens of a page in order, without scripts, styles and comments, in linear time.
+
+    If furniture holds every word, as after a menu that is never closed, the tokens are those from
+    the page's first `article` element on.
+    """
     tokens, elements, labelled, position = [], _OpenElements(), False, 0
 
     def add_text(raw: str) -> None:
@@ -164,7 +173,9 @@ def page_tokens(page: str) -> list[Token]:
             labelled = match[0] == CONTENT_START
     add_text(page[position:])
 
-    # Where a page says which part is its article, standing outside that part is a feature too.
     zones = {token.zone for token in tokens if token.kind == "word" and token.size}
+    if zones.issubset(FURNITURE_ZONES) and (start := _article_start(page)):
+        return page_tokens(page[start:])
+    # Where a page says which part is its article, standing outside that part is a feature too.
     beside = {"page", "main"} if "article" in zones else {"page"} if "main" in zones else ()
     return [token._replace(zone="beside") if token.zone in beside else token for token in tokens]

@@ -39,6 +39,15 @@ PAGES = {
         TEXT,
     ),
     "wrapped": (f"<form>Search<main><div class='tag-social'>{STORY}</div></main></form>", TEXT),
+    "unclosed_menu": (
+        f"<script>'<article>'</script><nav>{LINKS}<article>{STORY}</article>"
+        f"<div id=comments><article>{OTHER}</article></div>",
+        TEXT,
+    ),
+    "misnamed_layout": (
+        f"<div class='sidebar-left'><p>{OTHER}</p><article>{STORY}</article>{LINKS}</div>",
+        TEXT,
+    ),
     "inline": (
         "<ARTICLE><P title='a>b'>un<B>broken</B> &amp;lt; 1 < 2&nbsp;\n&#x1F95B;<br>next<p>Last",
         "unbroken &lt; 1 < 2 \U0001f95b next\n\nLast",
