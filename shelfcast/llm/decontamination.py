@@ -8,23 +8,39 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
+from typing import TypedDict
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.groups import factorize, run_starts
 from shelfcast.llm.texts import once, over_texts, spare_name, text_bytes, with_fields
 from shelfcast.llm.wu_manber import SearchTable, build_tables, occurrences
 from shelfcast.sources.scratch import materialize
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
-PART_BYTES = 2 << 20
+PART_BYTES = 16 << 20
 
 # Lower-cases A-Z, and turns all ASCII characters but letters and digits into spaces.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
 _FINDINGS = "n_words long, hit_words array<int>, item_ids array<string>"
 
 
+class _Index(TypedDict):
+    """The distinct windows of some items, as patterns in their joined words, the `source`."""
+
+    source: bytes
+    tables: list[SearchTable]
+    item_ids: list[str | None]
+    # Pattern k occurs in the items at the positions `owners[bounds[k] : bounds[k + 1]]`.
+    owners: np.ndarray
+    bounds: np.ndarray
+
+
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -44,8 +60,9 @@ def find_contamination(
     repeated item is listed once, and an empty benchmark marks nothing. An empty table of documents
     gives an empty result.
 
-    The documents are not shuffled if the benchmark has at most `part_bytes` of text, whose index
-    takes about 50 times as much memory. A larger one is searched for in parts of that size.
+    The documents are read once and not shuffled if the benchmark has at most `part_bytes` of text,
+    whose index takes about eight times as much memory. A larger one is searched for in parts of
+    that size.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
@@ -70,49 +87,77 @@ def _spaced(words: Sequence[bytes]) -> bytes:
 
 def _search(items: DataFrame, window: int) -> Column:
     """What each text holds of one part of the benchmark, as a struct of `_FINDINGS`."""
-    owners = defaultdict(list)
-    for item_id, text in items.collect():
-        words = bytes(text).translate(_WORD_BYTES).split()
-        starts = range(max(1, len(words) - window + 1) if words else 0)
-        for pattern in {_spaced(words[start : start + window]) for start in starts}:
-            owners[pattern].append(item_id)
-    patterns = list(owners)
-    context = items.sparkSession.sparkContext
-    index = context.broadcast((patterns, list(owners.values()), build_tables(patterns)))
-    return once(over_texts(lambda texts: _findings(texts, *index.value), _FINDINGS))
-
-
-def _findings(
-    texts: Sequence[bytes],
-    patterns: Sequence[bytes],
-    owners: Sequence[Sequence[str | None]],
-    tables: Sequence[SearchTable],
-) -> list[tuple[int, list[int], list[str]]]:
+    index = items.sparkSession.sparkContext.broadcast(_index(items.collect(), window))
+    return once(over_texts(lambda texts: _findings(texts, index.value), _FINDINGS))
+
+
+def _index(items: Sequence[tuple[str | None, bytes]], window: int) -> _Index:
+    """Index rows of id and text. A window is known by the space before its first word."""
+    spaced = [_spaced(bytes(text).translate(_WORD_BYTES).split()) for _, text in items]
+    source = b"".join(spaced)
+    spaces = np.flatnonzero(np.frombuffer(source, np.uint8) == ord(" "))
+    n_spaces = np.array([item.count(b" ") for item in spaced], np.int64)
+    has_words = np.array([not item.isspace() for item in spaced], bool)
+
+    owners = np.arange(len(items), dtype=np.int32).repeat(n_spaces)
+    lengths = np.minimum(n_spaces - 1, window)[owners]
+    fits = np.arange(len(spaces)) + lengths < n_spaces.cumsum()[owners]
+    starts = np.flatnonzero(fits & has_words[owners])
+
+    numbers = _number_windows(source, starts, lengths[starts])
+    order = np.argsort(numbers)
+    starts, bounds = starts[order], run_starts(numbers[order])
+    distinct = starts[bounds]
+    return {
+        "source": source,
+        "tables": build_tables(source, spaces[distinct], spaces[distinct + lengths[distinct]] + 1),
+        "item_ids": [item_id for item_id, _ in items],
+        "owners": owners[starts],
+        "bounds": np.append(bounds, len(starts)).astype(np.int32),
+    }
+
+
+def _number_windows(source: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Give equal windows, and only those, the same number, telling them apart word by word."""
+    words = pc.split_pattern(pa.array([source], pa.binary()), b" ").flatten()[1:]
+    codes = words.dictionary_encode().indices.to_numpy() + 1
+    numbers = np.zeros(len(starts), np.int32)
+    for offset in range(lengths.max(initial=0)):
+        word = codes.take(starts + offset, mode="clip") * (offset < lengths)
+        _, numbers = factorize(numbers.astype(np.int64) << 32 | word)
+    return numbers
+
+
+def _findings(texts: Sequence[bytes], index: _Index) -> list[tuple[int, list[int], list[str]]]:
     """Search a block of texts at once. Two spaces part them, which no pattern has."""
     spaced, findings = [], []
     for text in texts:
         words = text.translate(_WORD_BYTES).split()
         spaced.append(_spaced(words))
         findings.append((len(words), [], []))
-    offsets = [0, *accumulate(map(len, spaced))]
+    block, offsets = b"".join(spaced), [0, *accumulate(map(len, spaced))]
 
     matches = defaultdict(list)
-    for start, index in occurrences(b"".join(spaced), patterns, tables):
-        row = bisect_right(offsets, start) - 1
-        matches[row].append((start - offsets[row], index))
+    for match in occurrences(block, index["source"], index["tables"]):
+        matches[bisect_right(offsets, match[0]) - 1].append(match)
     for row, found in matches.items():
         _, hit_words, item_ids = findings[row]
-        word = position = covered = 0
-        for start, index in sorted(found):
-            word, position = word + spaced[row].count(b" ", position, start), start
-            end = word + patterns[index].count(b" ") - 1
-            hit_words.extend(range(max(word, covered), end))
-            covered = max(covered, end)
-        distinct = {index for _, index in found}
-        item_ids.extend(sorted({item for index in distinct for item in owners[index]} - {None}))
+        word, position, covered = 0, offsets[row], 0
+        for start, end, _ in sorted(found):
+            word, position = word + block.count(b" ", position, start), start
+            after = word + block.count(b" ", start, end) - 1
+            hit_words.extend(range(max(word, covered), after))
+            covered = max(covered, after)
+        item_ids.extend(_items_with({pattern for _, _, pattern in found}, index))
     return findings
 
 
+def _items_with(patterns: set[int], index: _Index) -> list[str]:
+    owners, bounds = index["owners"], index["bounds"]
+    items = {item for k in patterns for item in owners[bounds[k] : bounds[k + 1]].tolist()}
+    return sorted({index["item_ids"][item] for item in items} - {None})
+
+
 def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("digest"))
 

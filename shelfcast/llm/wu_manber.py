@@ -3,6 +3,8 @@
 A block of bytes at the end of the search window says how far the window can move without passing
 a match. Where it cannot move, the block's hash selects a bucket of patterns, their first bytes
 narrow it down, and a direct comparison decides.
+
+Patterns are spans of one string, so the overlapping windows of a text take no room of their own.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ class SearchTable(TypedDict):
     shifts: np.ndarray
     # Sorted: the hash of a pattern's last block, then that of the first block of its window.
     buckets: np.ndarray
-    pattern_ids: np.ndarray
+    # In the same order, a row for each pattern: its index, start and end.
+    patterns: np.ndarray
 
 
 def _hashed(blocks: np.ndarray, size: int, n_slots: int) -> np.ndarray:
@@ -38,30 +41,36 @@ def _hashed(blocks: np.ndarray, size: int, n_slots: int) -> np.ndarray:
     return (mixed >> (65 - n_slots.bit_length())).view(np.int64)
 
 
-def _search_table(patterns: Sequence[bytes], pattern_ids: np.ndarray, width: int) -> SearchTable:
+def _search_table(blocks: np.ndarray, patterns: np.ndarray, width: int) -> SearchTable:
     block = min(_LONGEST_BLOCK, width - width // 4)
-    n_slots = 1 << min(24, (16 * width * len(pattern_ids)).bit_length() + 4)
-    tails = eight_byte_windows(b"".join(patterns[i][-width:] for i in pattern_ids))
+    n_slots = 1 << min(24, (16 * width * len(patterns)).bit_length() + 4)
+    last_blocks = patterns[:, 2].astype(np.int64) - block
+
+    def slots(shift: int) -> np.ndarray:
+        return _hashed(blocks[last_blocks - shift], block, n_slots)
+
     shifts = np.full(n_slots, width - block + 1, np.uint8)
-    for offset in range(width - block + 1):
-        shifts[_hashed(tails[offset::width], block, n_slots)] = width - block - offset
-    suffixes = _hashed(tails[width - block :: width], block, n_slots)
-    buckets = suffixes * n_slots + _hashed(tails[::width], block, n_slots)
+    for shift in reversed(range(width - block + 1)):
+        shifts[slots(shift)] = shift
+    buckets = slots(0) * n_slots + slots(width - block)
     order = np.argsort(buckets)
     return {
         "width": width,
         "block": block,
         "shifts": shifts,
         "buckets": buckets[order],
-        "pattern_ids": pattern_ids[order],
+        "patterns": patterns[order],
     }
 
 
-def build_tables(patterns: Sequence[bytes]) -> list[SearchTable]:
-    """Shift tables and buckets for patterns that are not empty."""
-    classes = np.searchsorted(_WINDOW_WIDTHS, [len(pattern) for pattern in patterns], "right") - 1
+def build_tables(source: bytes, starts: np.ndarray, ends: np.ndarray) -> list[SearchTable]:
+    """Shift tables and buckets for the patterns `source[start:end]`, which must not be empty."""
+    number_type = np.min_scalar_type(max(len(source), len(starts)))
+    patterns = np.column_stack([np.arange(len(starts)), starts, ends]).astype(number_type)
+    classes = np.searchsorted(_WINDOW_WIDTHS, ends - starts, "right") - 1
+    blocks = eight_byte_windows(source)
     return [
-        _search_table(patterns, np.flatnonzero(classes == kind), _WINDOW_WIDTHS[kind])
+        _search_table(blocks, patterns[classes == kind], _WINDOW_WIDTHS[kind])
         for kind in np.unique(classes)
     ]
 
@@ -82,9 +91,9 @@ def _stops(blocks: np.ndarray, table: SearchTable) -> np.ndarray:
 
 
 def occurrences(
-    text: bytes, patterns: Sequence[bytes], tables: Sequence[SearchTable]
-) -> Iterator[tuple[int, int]]:
-    """Yield the start and the pattern's index for every occurrence, overlapping ones included."""
+    text: bytes, source: bytes, tables: Sequence[SearchTable]
+) -> Iterator[tuple[int, int, int]]:
+    """Yield the start, end and pattern index of every occurrence, overlapping ones included."""
     blocks = eight_byte_windows(text)
     for table in tables:
         block, n_slots = table["block"], len(table["shifts"])
@@ -93,6 +102,6 @@ def occurrences(
         wanted += _hashed(blocks[ends - table["width"]], block, n_slots)
         lows, highs = (table["buckets"].searchsorted(wanted, side) for side in ("left", "right"))
         for end, low, high in np.column_stack([ends, lows, highs])[lows < highs].tolist():
-            for index in table["pattern_ids"][low:high].tolist():
-                if text.endswith(patterns[index], 0, end):
-                    yield end - len(patterns[index]), index
+            for index, first, after in table["patterns"][low:high].tolist():
+                if text.endswith(source[first:after], 0, end):
+                    yield end - (after - first), end, index

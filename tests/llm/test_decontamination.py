@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,6 +24,8 @@ ITEMS = [
     (12, "one"),
     (13, "?!"),
     (14, None),
+    (15, "Who wrote it first?"),
+    (16, "who wrote it"),
     (None, prose(71, 13)),
 ]
 ROWS = [
@@ -90,8 +93,11 @@ def test_skipping_misses_no_occurrence(dice, size):
     text = bytes(dice.choices(b"ab\x00", [8, 1, 1], k=size))
     starts = dice.choices(range(size + 1), k=8)
     patterns = [text[at : at + dice.choice([1, 2, 5, 6, 13, 47, 48, 90])] or b"c" for at in starts]
+    source, bounds = b"".join(patterns), np.cumsum([0, *map(len, patterns)])
+    tables = wu_manber.build_tables(source, bounds[:-1], bounds[1:])
 
-    found = wu_manber.occurrences(text, patterns, wu_manber.build_tables(patterns))
+    found = wu_manber.occurrences(text, source, tables)
 
-    everywhere = ((at, k) for at in range(size) for k in range(len(patterns)))
-    assert sorted(found) == [(at, k) for at, k in everywhere if text.startswith(patterns[k], at)]
+    everywhere = ((at, at + len(own), k) for at in range(size) for k, own in enumerate(patterns))
+    expected = [(start, end, k) for start, end, k in everywhere if text[start:end] == patterns[k]]
+    assert sorted(found) == sorted(expected)
