@@ -1,6 +1,6 @@
 """Formatting pairs of a chosen and a rejected conversation for preference training.
 
-All of it is DataFrame expressions. The texts are shuffled once.
+All of it is DataFrame expressions. The texts are shuffled once, those of very long chats twice.
 """
 
 from __future__ import annotations
@@ -10,8 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.ranking import with_running_sums
+from shelfcast.sources.scratch import materialize
+
 TURNS_PER_PART = 1_024
 _SIDES = ("chosen", "rejected")
+_ORDERING_CHARS = 32
 
 
 @dataclass(frozen=True)
@@ -64,23 +68,19 @@ def format_preferences(
     `rejected_mask`: the character ranges of each completion that count towards the loss. A row is
     `trainable` if both masks hold something.
 
-    Turn numbers from `turns_per_part` on continue in further rows, so that no task gathers an
-    endless conversation; joining the texts of its parts in order gives the whole.
+    A side of more than `turns_per_part` turns continues in further rows, however its turns are
+    numbered, so that no task gathers an endless conversation. Joining the texts of its parts in
+    order gives the whole.
 
-    Turns are equal if role and text are. A null text is empty and a null role is `missing_role`.
-    Repeated rows count once, and different rows with one turn number are ordered by role and text.
+    Turns are matched by their position, and are equal if role and text are. A null text is empty
+    and a null role is `missing_role`. Repeated rows count once. Different rows with one turn number
+    are ordered by role and text, or by a hash where texts share their first 32 characters.
     A null turn number comes first, and null ids make up one pair. Equal conversations have empty
     completions, and one without a partner has an empty prompt. Texts are never cut, other columns
     are ignored, and empty tables give an empty result.
     """
-    turns = _keyed(chosen, "chosen", template, turns_per_part).union(
-        _keyed(rejected, "rejected", template, turns_per_part)
-    )
-    gathered = (F.collect_set(F.when(F.col("side") == side, F.col("turn"))) for side in _SIDES)
-    parts = turns.groupBy("key").agg(
-        *(F.sort_array(own).alias(side) for own, side in zip(gathered, _SIDES))
-    )
-    forked = parts.join(_parts_after_fork(parts), "key", "left")
+    turns = _tagged(chosen, "chosen", template).union(_tagged(rejected, "rejected", template))
+    forked = _in_parts(turns, turns_per_part)
 
     whole = F.when(_first_difference() == 0, F.size("chosen")).otherwise(_first_difference() - 1)
     n_shared = F.when(F.col("after_fork"), 0).otherwise(whole).cast("int")
@@ -98,16 +98,57 @@ def format_preferences(
     return rendered.withColumn("trainable", n_spans > 0)
 
 
-def _keyed(turns: DataFrame, side: str, template: ChatTemplate, turns_per_part: int) -> DataFrame:
-    number = F.col("turn").cast("long")
-    part = F.greatest(F.floor(number / turns_per_part), F.lit(0))
+def _tagged(turns: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
+    """Rows of `pair`, `side` and `turn`. As a struct, a null id joins like any other."""
     turn = F.struct(
-        number.alias("number"),
+        F.col("turn").cast("long").alias("number"),
         F.coalesce("role", F.lit(template.missing_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    key = F.struct("conv_id", part.alias("part"))
-    return turns.select(key.alias("key"), F.lit(side).alias("side"), turn.alias("turn"))
+    return turns.select(F.struct("conv_id"), F.lit(side), turn).toDF("pair", "side", "turn")
+
+
+def _sort_key(turn: Column) -> Column:
+    """What orders the turns of a side. It is short, so that ranking them moves no whole texts."""
+    return F.struct(
+        turn["number"].alias("number"),
+        turn["role"].alias("role"),
+        F.left(turn["text"], F.lit(_ORDERING_CHARS)).alias("start"),
+        F.xxhash64(turn["text"]).alias("digest"),
+    )
+
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """One row for each part of each pair: its `key`, the turns of both sides and `after_fork`."""
+    n_turns = F.greatest(*(F.count_if(F.col("side") == side) for side in _SIDES))
+    sizes = turns.groupBy("pair").agg(n_turns.alias("n_turns"))
+    long = materialize(sizes.where(F.col("n_turns") > turns_per_part), "long-conversations")
+
+    def in_one_part(own: DataFrame) -> DataFrame:
+        return _gathered(own, F.lit(0).cast("long")).withColumn("after_fork", F.lit(False))
+
+    if long.isEmpty():
+        return in_one_part(turns)
+    keyed = turns.join(long, "pair", "semi").withColumn("order", _sort_key(F.col("turn")))
+    positions = with_running_sums(keyed.drop("turn").distinct(), ["pair", "side"], ["order"])
+    placed = keyed.join(positions, ["pair", "side", "order"])
+    parts = _gathered(placed, F.expr(f"(position - 1) DIV {turns_per_part}"))
+    forked = parts.join(_parts_after_fork(parts), "key", "left")
+    return in_one_part(turns.join(long, "pair", "anti")).unionByName(forked)
+
+
+def _gathered(turns: DataFrame, part: Column) -> DataFrame:
+    """The distinct turns of each side of each part, as an array in order."""
+
+    def with_key(turn: Column) -> Column:
+        return F.struct(_sort_key(turn).alias("order"), turn.alias("turn"))
+
+    def in_order(side: str) -> Column:
+        own = F.collect_set(F.when(F.col("side") == side, F.col("turn")))
+        return F.sort_array(F.transform(own, with_key))["turn"].alias(side)
+
+    key = F.struct("pair.conv_id", part.alias("part")).alias("key")
+    return turns.groupBy(key).agg(*map(in_order, _SIDES))
 
 
 def _first_difference() -> Column:

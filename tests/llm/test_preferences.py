@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfcast.llm.preferences import ChatTemplate, format_preferences
+from shelfcast.llm.preferences import TURNS_PER_PART, ChatTemplate, format_preferences
 from shelfcast.sources.scratch import literal_table
 from tests.llm import corpora
 from tests.llm.corpora import picked
@@ -26,6 +26,12 @@ PAIRS = {
 }
 ODD_CHOSEN = [(8, None, None, None), *[(8, 0, "u", "q")] * 2, (8, 1, "a", "y"), (8, 1, "a", "x")]
 ODD_REJECTED = [(8, None, None, ""), (8, 0, "u", "q"), (8, 1, "a", None)]
+# Turns numbered by the clock on one side, and many different turns under one number.
+ODD_CHOSEN += [(9, 1_700_000_000, "u", "q"), (9, 1_700_009_000, "a", "x")]
+ODD_REJECTED += [(9, 0, "u", "q"), (9, 1, "a", "y")]
+CROWD = [(10, 0, "u", f"{'the same start ' * 3}{k}") for k in range(9)]
+ODD_CHOSEN += [*CROWD, *CROWD, (10, 1, "a", "x")]
+ODD_REJECTED += [*CROWD, (10, 1, "a", "y")]
 
 
 def turns_of(spark, side, odd_rows):
@@ -78,6 +84,23 @@ def test_nulls_repeats_and_ties(found):
     assert found["empty"] == []
 
 
-def test_no_python_runs_in_the_tasks(sides):
-    plan = physical_plan(format_preferences(*sides))
+@pytest.mark.parametrize("case", ["whole", "in_parts"])
+def test_turns_are_matched_by_position_whatever_their_numbers(found, case):
+    rows = picked(found[case], "conv_id", "part", "prompt", "chosen", "rejected")
+    assert [row for row in rows if row[0] == 9] == [(9, 0, "<u>q;", "<a>x;", "<a>y;")]
+
+
+def test_turns_that_share_a_number_are_spread_over_parts_in_the_same_order(found):
+    whole, parts = (
+        picked([row for row in found[case] if row["conv_id"] == 10], "prompt", "chosen", "rejected")
+        for case in ("whole", "in_parts")
+    )
+    assert [(prompt + chosen).count(";") for prompt, chosen, _ in parts] == [2] * 5
+    assert [tuple(map("".join, zip(*parts)))] == whole
+    assert whole[0][1:] == ("<a>x;", "<a>y;")
+
+
+@pytest.mark.parametrize("turns_per_part", [2, TURNS_PER_PART])
+def test_no_python_runs_in_the_tasks(sides, turns_per_part):
+    plan = physical_plan(format_preferences(*sides, turns_per_part=turns_per_part))
     assert "Python" not in plan and "Arrow" not in plan and unscalable_steps(plan) == []
