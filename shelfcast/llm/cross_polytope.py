@@ -64,7 +64,10 @@ class CrossPolytopeHash:
         return replace(trial, n_tables=math.ceil(math.log(1 - recall, miss_rate)))
 
     def probes(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector and table, `N_PROBES` buckets: its home, then the next nearest."""
+        """For each vector and table, `N_PROBES` buckets: its home, then the next nearest.
+
+        Ties go to the first axis, so a vector has the same probes in any batch on any machine.
+        """
         columns = np.zeros((self.width, len(vectors)), np.float32)
         columns[: vectors.shape[1]] = vectors.T
         tables = [self._table_probes(columns, table) for table in range(self.n_tables)]
@@ -76,7 +79,10 @@ class CrossPolytopeHash:
         for signs in flips.astype(np.float32):
             columns = hadamard_transform(signs * columns)
         rotated = np.ascontiguousarray(columns.T)
-        axes = np.argsort(-np.abs(rotated), axis=1)[:, :N_PROBES]
+        nearness, axes = np.abs(rotated), np.empty((len(rotated), N_PROBES), np.int64)
+        for rank in range(N_PROBES):
+            axes[:, rank] = nearness.argmax(axis=1)
+            nearness[np.arange(len(axes)), axes[:, rank]] = -1
         along = np.take_along_axis(rotated, axes, axis=1)
         return (2 * axes + (along < 0)).astype(np.uint32), np.abs(along[:, :1]) - np.abs(along)
 
@@ -89,7 +95,7 @@ class CrossPolytopeHash:
             home += digits[:, :1]
             changes.append(digits[:, 1:] - digits[:, :1])
             costs.append(lead[:, 1:])
-        cheapest = np.argsort(np.hstack(costs), axis=1)[:, : N_PROBES - 1]
+        cheapest = np.argsort(np.hstack(costs), axis=1, kind="stable")[:, : N_PROBES - 1]
         return np.hstack([home, home + np.take_along_axis(np.hstack(changes), cheapest, axis=1)])
 
 

@@ -52,7 +52,10 @@ def embedding_groups(
     """
     if not (0 < min_cosine < 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall must lie between 0 and 1.")
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
+    # Single precision is widened in the tasks, which halves what is shuffled.
+    if dict(rows.dtypes)["embedding"] != "array<float>":
+        rows = rows.withColumn("embedding", F.col("embedding").cast("array<double>"))
     vectors, alone = rows.where(_is_usable()), rows.where(~_is_usable())
     n_vectors, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
 
@@ -61,7 +64,7 @@ def embedding_groups(
         angle = math.acos(min_cosine)
         hashing = CrossPolytopeHash.tuned(dimensions, n_vectors, angle, recall)
         bundles = bundled(vectors, dimensions, hashing, max_angle=angle / 4)
-        compare = partial(_compare_tiles, max_angle=angle)
+        compare = partial(_compare_tiles, hashing=hashing, max_angle=angle)
         findings = map_whole_groups(_tiles(bundles, tile_rows), _TILE, compare, _FINDINGS)
         findings = materialize(findings, "findings")
         verified = materialize(_verified(findings, bundles, dimensions, min_cosine), "verified")
@@ -79,13 +82,13 @@ def _tiles(bundles: DataFrame, tile_rows: int) -> DataFrame:
     """Send each bundle to the buckets that it probes. It is a resident of the first in each table.
 
     The visitors and the residents of a crowded bucket are both cut into slices, and each
-    combination of two slices is a tile.
+    combination of two slices is a tile. A visit does not carry the bundle's other probes, which
+    would make the shuffle grow with the square of the number of tables.
     """
     visits = bundles.select(
         "bundle",
         "centre",
         "radius",
-        "probes",
         F.size("ids").alias("n_members"),
         F.posexplode("probes").alias("probe", "bucket"),
     ).withColumn("table", F.expr(f"probe DIV {N_PROBES}"))
@@ -109,10 +112,9 @@ def _tiles(bundles: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _candidates(
-    rows: pa.Table, starts: np.ndarray, max_angle: float
+    rows: pa.Table, coarse: np.ndarray, starts: np.ndarray, max_angle: float
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """Visitors, residents and the cosines of their centres, wherever two members could link."""
-    coarse = np.frombuffer(b"".join(rows["centre"].to_pylist()), np.int8).reshape(len(rows), -1)
     reach = np.cos(max_angle + 2 * rows["radius"].to_numpy().max() + _ANGLE_ROUNDING)
     ends = np.append(starts[1:], len(rows))
     is_visitor, is_resident = rows["is_visitor"].to_numpy(), rows["is_resident"].to_numpy()
@@ -141,18 +143,30 @@ def _findings(kind: int, bundles: np.ndarray, values: np.ndarray) -> pa.RecordBa
     return pa.record_batch({"kind": np.full(len(values), kind), "bundle": bundles, "value": values})
 
 
+def _probes_of_pairs(
+    coarse: np.ndarray, a: np.ndarray, b: np.ndarray, hashing: CrossPolytopeHash
+) -> np.ndarray:
+    """The probes of both sides of some pairs, hashed again from the centres that occur in them."""
+    involved, places = np.unique(np.append(a, b), return_inverse=True)
+    return hashing.probes(coarse[involved])[places.reshape(2, -1)]
+
+
 def _compare_tiles(
-    rows: pa.Table, starts: np.ndarray, max_angle: float
+    rows: pa.Table, starts: np.ndarray, hashing: CrossPolytopeHash, max_angle: float
 ) -> Iterator[pa.RecordBatch]:
     """Settle each pair only in the first table where it meets, and there in one direction."""
     bundle, table, radius, n_members = (
         rows[name].to_numpy() for name in ("bundle", "table", "radius", "n_members")
     )
-    probes = rows["probes"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1, N_PROBES)
+    coarse = np.frombuffer(b"".join(rows["centre"].to_pylist()), np.int8).reshape(len(rows), -1)
     sets, n_links = DisjointSets(len(rows)), np.zeros(len(rows), np.int64)
-    for a, b, cosines in _candidates(rows, starts, max_angle):
-        forth, back = reaches(probes[a], probes[b]), reaches(probes[b], probes[a])
-        mirrored = back[np.arange(len(a)), table[a]] & (bundle[a] >= bundle[b])
+    for a, b, cosines in _candidates(rows, coarse, starts, max_angle):
+        a, b, cosines = a[a != b], b[a != b], cosines[a != b]
+        if not len(a):
+            continue
+        a_probes, b_probes = _probes_of_pairs(coarse, a, b, hashing)
+        forth, back = reaches(a_probes, b_probes), reaches(b_probes, a_probes)
+        mirrored = back[np.arange(len(a)), table[a]] & (bundle[a] > bundle[b])
         first = ((forth | back).argmax(axis=1) == table[a]) & ~mirrored
         a, b, apart = a[first], b[first], angles(cosines[first])
 

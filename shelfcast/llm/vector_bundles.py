@@ -44,7 +44,7 @@ def bundled(
 
     Rows are sorted by one hash bucket, in ranges that cut through a hot bucket, and each slice of
     `MAX_MEMBERS` rows is bundled by itself. A bundle has the number `bundle`, its members' `ids`
-    and full vectors, and the `probes` of its leader.
+    and full vectors, and the `probes` of its centre.
     """
     first_table = replace(hashing, n_tables=1, seed=hashing.seed + 1)
 
@@ -94,6 +94,6 @@ def _bundles(
             "members": [matrix[own].tobytes() for own in np.split(order, starts[1:])],
             "centre": [centre.tobytes() for centre in coarse[heads].astype(np.int8)],
             "radius": np.maximum.reduceat(off_centre[order], starts),
-            "probes": list(hashing.probes(units[heads]).reshape(len(heads), -1)),
+            "probes": list(hashing.probes(coarse[heads]).reshape(len(heads), -1)),
         }
     )

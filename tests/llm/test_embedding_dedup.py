@@ -35,6 +35,8 @@ CLUSTERED = DICE.permutation(
 SINGLES = directions(DICE.normal(size=(600, 64)))
 PARTNERS = at_cosine(SINGLES[:400], 0.900001), at_cosine(SINGLES[400:], 0.899999)
 PAIRED = np.vstack([SINGLES, *PARTNERS])
+# Few distinct values make many axes equally near after a rotation.
+SPARSE = [*DICE.choice([1.0, 3.0], (80, 5)).tolist(), [0.0], [math.inf], [1.0, None]]
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
 ODD_ROWS = [
     *enumerate(UNUSABLE),
@@ -48,8 +50,8 @@ ODD_ROWS = [
 
 @pytest.fixture(scope="module")
 def found(spark):
-    def table(rows):
-        vectors = literal_table(spark, list(rows), "vec_id long, embedding array<double>")
+    def table(rows, precision="double"):
+        vectors = literal_table(spark, list(rows), f"vec_id long, embedding array<{precision}>")
         return corpora.with_clashing_columns(vectors.coalesce(2), "bucket", "kept")
 
     return corpora.side_by_side(
@@ -59,15 +61,24 @@ def found(spark):
         ),
         paired=lambda: embedding_groups(table(enumerate(PAIRED))),
         odd=lambda: embedding_groups(table(ODD_ROWS)),
+        sparse=lambda: embedding_groups(table(enumerate(SPARSE), "float"), recall=1 - 1e-9),
         empty=lambda: embedding_groups(table([])),
     )
 
 
-def test_bundles_and_tiles_count_every_link_exactly_once(found):
-    linked = directions(CLUSTERED) @ directions(CLUSTERED).T >= 0.9
+def by_all_pairs(vectors):
+    linked = directions(vectors) @ directions(vectors).T >= 0.9
     first = smallest_reachable(range(len(linked)), lambda a, b: linked[a, b])
-    expected = [(k, int(row.sum()) - 1, first[k], first[k] == k) for k, row in enumerate(linked)]
-    assert_same_rows(picked(found["clustered"], *COLUMNS), expected)
+    return [(k, int(row.sum()) - 1, first[k], first[k] == k) for k, row in enumerate(linked)]
+
+
+def test_bundles_and_tiles_count_every_link_exactly_once(found):
+    assert_same_rows(picked(found["clustered"], *COLUMNS), by_all_pairs(CLUSTERED))
+
+
+def test_single_precision_vectors_with_tied_axes(found):
+    alone = [(k, 0, k, True) for k in range(80, len(SPARSE))]
+    assert_same_rows(picked(found["sparse"], *COLUMNS), by_all_pairs(np.array(SPARSE[:80])) + alone)
 
 
 def test_pairs_just_above_the_threshold_are_found_and_none_below(found):
