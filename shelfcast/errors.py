@@ -39,5 +39,9 @@ class ModelTooLargeError(InputError):
     """With these settings and so many rows, the model would not fit in a task's memory."""
 
 
+class OccupiedFolderError(InputError):
+    """An output would take the place of files that no earlier run of the same job wrote."""
+
+
 class IncompleteRunError(InputError):
     """An output folder does not hold all tables of one finished run."""

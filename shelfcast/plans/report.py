@@ -13,6 +13,7 @@ from shelfcast.functions.stock import safety_factor, stale_rate
 from shelfcast.operators import diagnostics, rollups
 from shelfcast.operators.demand import seasonality
 from shelfcast.sources.csv_tables import read_csv, write_csv
+from shelfcast.sources.filesystem import claim_outputs
 from shelfcast.sources.run_folder import RunFolder
 from shelfcast.sources.scratch import scratch_scope
 
@@ -24,13 +25,17 @@ def run_report(spark: SparkSession, run_folder: str, report_folder: str) -> Data
 
     Raises:
         IncompleteRunError: if a table is absent or the run has not finished.
+        OccupiedFolderError: if a table would replace something other than an earlier report's.
     """
+
+    def write(name: str) -> None:
+        write_csv(tables[name], f"{report_folder}/{name}", replace=True)
+
     run = RunFolder(spark, run_folder).read()
     with scratch_scope(spark):
         tables = report_tables(run) | {"headline": headline(run)}
-        map_concurrently(
-            spark, lambda name: write_csv(tables[name], f"{report_folder}/{name}"), tables
-        )
+        claim_outputs(spark, report_folder, tables, "_REPORT")
+        map_concurrently(spark, write, tables)
     return read_csv(spark, f"{report_folder}/headline", tables["headline"].schema)
 
 

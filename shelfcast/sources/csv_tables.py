@@ -13,14 +13,14 @@ _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 ROWS_PER_FILE = 2_000_000
 
 
-def write_csv(table: DataFrame, folder: str) -> None:
-    """Write a table in place of any earlier one. Each part file has the header."""
+def write_csv(table: DataFrame, folder: str, *, replace: bool = False) -> None:
+    """Write a table to a new folder, or `replace` an earlier one. Each part file has the header."""
     table.write.options(
         **_DIALECT,
         ignoreLeadingWhiteSpace="false",
         ignoreTrailingWhiteSpace="false",
         maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(folder, mode="overwrite")
+    ).csv(folder, mode="overwrite" if replace else "errorifexists")
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

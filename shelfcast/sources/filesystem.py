@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from shelfcast.errors import OccupiedFolderError
+
 
 class SparkPath:
     """A path handled by the session's Hadoop file systems: local, HDFS or an object store.
@@ -65,6 +67,22 @@ class SparkPath:
             stream.close()
 
 
+def claim_outputs(spark: SparkSession, folder: str, names: Iterable[str], marker: str) -> None:
+    """Reserve `names` in `folder` for a job's tables, and leave a `marker` file for its next run.
+
+    Raises:
+        OccupiedFolderError: if there is no marker yet and one of the names is in use.
+    """
+    claim = SparkPath(spark, f"{folder}/{marker}")
+    if claim.exists():
+        return
+    if taken := [name for name in names if SparkPath(spark, f"{folder}/{name}").has_entries()]:
+        raise OccupiedFolderError(
+            f"{folder} holds {', '.join(taken)}, which this job did not write. Use another folder."
+        )
+    claim.write_text("")
+
+
 class OwnFolder(SparkPath):
     """A new folder under a name that nothing else uses: the only kind that is ever removed."""
 

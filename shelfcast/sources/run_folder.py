@@ -13,9 +13,10 @@ from shelfcast.columns import SERIES, SERIES_MONTH
 from shelfcast.concurrency import map_concurrently
 from shelfcast.errors import IncompleteRunError
 from shelfcast.sources.csv_tables import read_csv, write_csv
-from shelfcast.sources.filesystem import SparkPath
+from shelfcast.sources.filesystem import SparkPath, claim_outputs
 
 STARTED, VALIDATED, FINISHED = "started", "validated", "finished"
+_STATUS_FILE = "_STATUS.json"
 
 
 @dataclass(frozen=True)
@@ -64,13 +65,14 @@ class RunFolder:
 
     `_STATUS.json` names the run that owns the folder and how far it got. A writer marks the folder
     started before it touches a table and finished after the last, and readers accept only a
-    finished folder. So the tables of two runs are never taken for one.
+    finished folder. So the tables of two runs are never taken for one. Where there is no
+    status yet, nothing is replaced: a table name that is in use raises `OccupiedFolderError`.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
-        self._status = SparkPath(spark, f"{location}/_STATUS.json")
+        self._status = SparkPath(spark, f"{location}/{_STATUS_FILE}")
 
     def state(self, run: str | None = None) -> str | None:
         """How far the owning run got; None if there is none, or if it is not `run`."""
@@ -83,6 +85,7 @@ class RunFolder:
 
     def mark(self, run: str, state: str, **notes: str) -> None:
         """Record that `run` owns the folder and has reached `state`."""
+        claim_outputs(self.spark, self.location, OUTPUT_TABLES, _STATUS_FILE)
         self._status.write_text(json.dumps({"run": run, "state": state, **notes}))
 
     def _status_of(self, run: str | None) -> dict[str, str]:
@@ -91,6 +94,7 @@ class RunFolder:
 
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the named tables. Part files in name order hold the rows in order."""
+        claim_outputs(self.spark, self.location, OUTPUT_TABLES, _STATUS_FILE)
         map_concurrently(self.spark, lambda name: self._write_table(name, tables[name]), tables)
 
     def read(self) -> dict[str, DataFrame]:
@@ -119,4 +123,4 @@ class RunFolder:
         rows = rows.select(*StructType.fromDDL(table.columns).names)
         if table.order:
             rows = rows.orderBy(*table.order)
-        write_csv(rows.withColumnsRenamed(FILE_HEADERS), f"{self.location}/{name}")
+        write_csv(rows.withColumnsRenamed(FILE_HEADERS), f"{self.location}/{name}", replace=True)
