@@ -90,18 +90,27 @@ def _stops(blocks: np.ndarray, table: SearchTable) -> np.ndarray:
     return np.concatenate(stops)
 
 
+def _candidates(blocks: np.ndarray, table: SearchTable) -> np.ndarray:
+    """A row for each stop that selects any pattern: where it ends, and its range of `buckets`."""
+    block, n_slots, buckets = table["block"], len(table["shifts"]), table["buckets"]
+    ends = _stops(blocks, table) + block
+    wanted = _hashed(blocks[ends - block], block, n_slots) * n_slots
+    wanted += _hashed(blocks[ends - table["width"]], block, n_slots)
+    # In ascending order, searches of a large table stay within the processor's cache.
+    order = np.argsort(wanted)
+    ends, wanted = ends[order], wanted[order]
+    lows = buckets.searchsorted(wanted)
+    found = buckets.take(lows, mode="clip") == wanted
+    return np.column_stack([ends[found], lows[found], buckets.searchsorted(wanted[found], "right")])
+
+
 def occurrences(
     text: bytes, source: bytes, tables: Sequence[SearchTable]
 ) -> Iterator[tuple[int, int, int]]:
     """Yield the start, end and pattern index of every occurrence, overlapping ones included."""
     blocks = eight_byte_windows(text)
     for table in tables:
-        block, n_slots = table["block"], len(table["shifts"])
-        ends = _stops(blocks, table) + block
-        wanted = _hashed(blocks[ends - block], block, n_slots) * n_slots
-        wanted += _hashed(blocks[ends - table["width"]], block, n_slots)
-        lows, highs = (table["buckets"].searchsorted(wanted, side) for side in ("left", "right"))
-        for end, low, high in np.column_stack([ends, lows, highs])[lows < highs].tolist():
+        for end, low, high in _candidates(blocks, table).tolist():
             for index, first, after in table["patterns"][low:high].tolist():
                 if text.endswith(source[first:after], 0, end):
                     yield end - (after - first), end, index
