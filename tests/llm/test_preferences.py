@@ -78,6 +78,12 @@ def test_masks_cover_what_the_assistant_says_and_nothing_else(found):
     assert {row["conv_id"] for row in found["whole"] if not row["trainable"]} == {3, 4, 6}
 
 
+def test_nulls_repeats_and_ties_in_parts(found):
+    parts = [row for row in found["in_parts"] if row["conv_id"] == 8]
+    expected = [("<?>;<u>q;", "", ""), ("", "<a>x;<a>y;", "<a>;")]
+    assert picked(parts, "prompt", "chosen", "rejected") == expected
+
+
 def test_nulls_repeats_and_ties(found):
     rows = picked(found["whole"], "conv_id", "n_prompt_turns", "prompt", "chosen", "rejected")
     assert (8, 2, "<?>;<u>q;", "<a>x;<a>y;", "<a>;") in rows
