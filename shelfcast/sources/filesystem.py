@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from shelfcast.errors import OccupiedFolderError
 
+_TABLE_FILES = ("part-", "_", ".")
+
 
 class SparkPath:
     """A path handled by the session's Hadoop file systems: local, HDFS or an object store.
@@ -44,6 +46,11 @@ class SparkPath:
             else:
                 yield entry.getPath().toUri().toString(), entry.getLen()
 
+    def has_other_than_parts(self) -> bool:
+        """Whether this holds any file but the parts of a table and their hidden companions."""
+        names = (address.rpartition("/")[2] for address, _ in self.files())
+        return self.has_entries() and not all(name.startswith(_TABLE_FILES) for name in names)
+
     def make_folder(self) -> None:
         """Create the folder and its parents, unless it is there."""
         self._files.mkdirs(self._path)
@@ -67,7 +74,13 @@ class SparkPath:
             stream.close()
 
 
-def claim_outputs(spark: SparkSession, folder: str, names: Iterable[str], marker: str) -> None:
+def claim_outputs(
+    spark: SparkSession,
+    folder: str,
+    names: Iterable[str],
+    marker: str,
+    is_in_use: Callable[[SparkPath], bool] = SparkPath.has_entries,
+) -> None:
     """Reserve `names` in `folder` for a job's tables, and leave a `marker` file for its next run.
 
     Raises:
@@ -76,7 +89,7 @@ def claim_outputs(spark: SparkSession, folder: str, names: Iterable[str], marker
     claim = SparkPath(spark, f"{folder}/{marker}")
     if claim.exists():
         return
-    if taken := [name for name in names if SparkPath(spark, f"{folder}/{name}").has_entries()]:
+    if taken := [name for name in names if is_in_use(SparkPath(spark, f"{folder}/{name}"))]:
         raise OccupiedFolderError(
             f"{folder} holds {', '.join(taken)}, which this job did not write. Use another folder."
         )

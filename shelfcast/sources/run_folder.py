@@ -66,7 +66,8 @@ class RunFolder:
     `_STATUS.json` names the run that owns the folder and how far it got. A writer marks the folder
     started before it touches a table and finished after the last, and readers accept only a
     finished folder. So the tables of two runs are never taken for one. Where there is no
-    status yet, nothing is replaced: a table name that is in use raises `OccupiedFolderError`.
+    status yet, part files under a table's name are taken for an older run's and are replaced; any
+    other file there raises `OccupiedFolderError`.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -85,16 +86,20 @@ class RunFolder:
 
     def mark(self, run: str, state: str, **notes: str) -> None:
         """Record that `run` owns the folder and has reached `state`."""
-        claim_outputs(self.spark, self.location, OUTPUT_TABLES, _STATUS_FILE)
+        self._claim()
         self._status.write_text(json.dumps({"run": run, "state": state, **notes}))
 
+    def _claim(self) -> None:
+        is_foreign = SparkPath.has_other_than_parts
+        claim_outputs(self.spark, self.location, OUTPUT_TABLES, _STATUS_FILE, is_foreign)
+
     def _status_of(self, run: str | None) -> dict[str, str]:
         status = json.loads(self._status.read_text() or "{}")
         return status if run in (None, status.get("run")) else {}
 
     def write(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the named tables. Part files in name order hold the rows in order."""
-        claim_outputs(self.spark, self.location, OUTPUT_TABLES, _STATUS_FILE)
+        self._claim()
         map_concurrently(self.spark, lambda name: self._write_table(name, tables[name]), tables)
 
     def read(self) -> dict[str, DataFrame]:
