@@ -16,12 +16,20 @@ from shelfcast.errors import ModelTooLargeError
 from shelfcast.models.base import SEED
 from shelfcast.models.ensemble import TreeEnsemble, collect_trees, is_broadcastable
 from shelfcast.models.stored_ensemble import StoredEnsemble, store_trees
-from shelfcast.models.training_shards import FEWEST_SHARDS, deal_shards, profile_rows, read_shards
+from shelfcast.models.training_shards import (
+    FEWEST_SHARDS,
+    deal_shards,
+    drawn_rows,
+    profile_rows,
+    read_shards,
+)
 from shelfcast.models.tree import TREE_SCHEMA, grow_tree
 from shelfcast.sources.scratch import new_folder
 
 # The share of its rows that a resample with replacement holds, and so of a full tree's leaves.
 _DISTINCT_SHARE = 0.632
+# With one task for each shard, one shard more than there are cores would double the time.
+_TASKS_PER_CORE = 8
 
 
 @dataclass(frozen=True)
@@ -55,7 +63,7 @@ class RandomForest:
     def _grown(self, shards: DataFrame, n_shards: int) -> DataFrame:
         """Copies of a shard divide its trees, so that few shards still keep all cores busy."""
         cores = shards.sparkSession.sparkContext.defaultParallelism
-        n_tasks = n_shards * max(1, min(cores, self.trees) // n_shards)
+        n_tasks = n_shards * max(1, min(_TASKS_PER_CORE * cores, self.trees) // n_shards)
         copies = F.expr(f"explode(sequence(shard, {n_tasks - 1}, {n_shards}))")
         dealt = shards.withColumn("shard", copies).repartitionById(n_tasks, "shard")
         grow = partial(_grow, self.trees, self.depth, self.min_leaf_rows, self.seed, n_tasks)
@@ -74,7 +82,8 @@ def _grow(
         for number in range(first, n_trees, n_tasks):
             dice = np.random.default_rng([seed, number])
             drawn = dice.integers(len(labels), size=len(labels))
+            resample = drawn_rows(bins, drawn), labels[drawn]
             features, levels = dice.permutation(len(FEATURES)), depth or len(labels)
-            tree = grow_tree(bins[drawn], labels[drawn], features, levels, min_leaf_rows)
+            tree = grow_tree(*resample, features, levels, min_leaf_rows)
             share = tree._replace(values=tree.values / n_trees)
             yield pa.RecordBatch.from_pylist([{"number": number, **share.to_record()}])

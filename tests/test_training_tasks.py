@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from shelfcast.models import boosting
-from shelfcast.models.presets import GBT
+from shelfcast.models.presets import GBT, RANDOM_FOREST
 from shelfcast.models.training_shards import SHARD_SCHEMA
 from shelfcast.sources.scratch import literal_table, materialize
 
@@ -16,6 +18,15 @@ def tiny_shards(spark, n_shards):
     return materialize(literal_table(spark, rows, SHARD_SCHEMA).coalesce(1), "shards")
 
 
+def test_a_forest_on_one_shard_more_than_cores_is_grown_in_short_tasks(spark, monkeypatch):
+    shards = tiny_shards(spark, 3)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+
+    grown = replace(RANDOM_FOREST, trees=30)._grown(shards, 3)
+
+    assert [n for _, n in grown.groupBy(F.spark_partition_id()).count().collect()] == [2] * 15
+
+
 def test_proposers_that_are_read_together_get_the_first_tasks_to_themselves(spark):
     work = boosting._Pass(GBT, 7, to_grow=range(16), number=1)
 

@@ -34,3 +34,13 @@ def test_a_tree_does_not_depend_on_how_its_work_is_cut(monkeypatch, n_values):
 def test_a_node_is_split_although_its_errors_cancel_in_every_bin():
     bins, targets = np.array([[0, 0], [0, 1], [1, 0], [1, 1]], np.uint8), np.array([0.0, 1, 1, 0])
     assert list(tree.grow_tree(bins, targets, np.arange(2), 2, 1).predict(bins)) == list(targets)
+
+
+def test_a_fully_grown_tree_fits_every_row_in_two_hundred_bytes_a_row():
+    bins, targets = noisy_rows(200_000, n_values=16)
+
+    def grow_and_check():
+        grown = tree.grow_tree(bins, targets, np.arange(12), len(bins), 1)
+        assert np.array_equal(grown.predict(bins), targets)
+
+    assert peak_bytes(grow_and_check) < 200 * len(bins)
