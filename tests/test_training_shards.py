@@ -11,6 +11,7 @@ from shelfcast.models.training_shards import binned, deal_shards, profile_rows,
 from shelfcast.operators.features import feature_table
 from shelfcast.plans.forecasting import prepare_series
 from tests.support.compare import physical_plan
+from tests.support.memory import peak_bytes
 from tests.support.panels import panel_table, seasonal
 
 
@@ -25,3 +26,8 @@ def test_every_row_is_binned_before_it_is_dealt(spark):
     assert not any(name in shuffled for name in FEATURES)
     dealt = np.vstack([bins for _, bins, _ in read_shards(shards.toArrow().to_batches())])
     assert sorted(dealt.tolist()) == sorted(expected.tolist())
+
+
+def test_binning_widens_one_feature_at_a_time():
+    columns, edges = [np.linspace(0, 255, 100_000)] * 12, [np.arange(255.0)] * 12
+    assert peak_bytes(binned, columns, edges) < 64 * 100_000
