@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import CLEAN_LINE, CODES, QUANTITIES
 from shelfcast.functions.stock import pooled_stale_rate, stale_rate
 from shelfcast.operators.demand import sale_month
+from shelfcast.operators.grouping import dealt_for_grouping
 from shelfcast.operators.ranking import with_rank
 
 
@@ -54,15 +55,20 @@ def sales_profile(subtotals: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def reconcile_quantities(lines: DataFrame) -> DataFrame:
-    """Per month, what flooring added to net demand and how much of it rests on repeated lines."""
+def reconcile_quantities(lines: DataFrame, most_lines: int | None = None) -> DataFrame:
+    """Per month, what flooring added to net demand and how much of it rests on repeated lines.
+
+    The lines are counted to size the tasks, unless `most_lines` gives a bound on their number.
+    """
     copies = F.col("count")
     sales, stales = F.col("sales_qty"), F.col("stales_qty")
 
     def lines_where(condition: Column) -> Column:
         return F.sum(F.when(condition, copies).otherwise(0))
 
-    distinct = lines.groupBy(*CLEAN_LINE).count()
+    n_lines = lines.count() if most_lines is None else most_lines
+    dealt = dealt_for_grouping(lines, ["sale_date", *CODES], n_lines)
+    distinct = dealt.groupBy(*CLEAN_LINE).count()
     return distinct.groupBy(sale_month()).agg(
         F.sum(copies).alias("n_lines"),
         *(F.sum(copies * F.col(name)).alias(name) for name in QUANTITIES),

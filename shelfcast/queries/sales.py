@@ -39,7 +39,8 @@ def code_spelling_audit(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def quantity_reconciliation(spark: SparkSession, warehouse: str) -> DataFrame:
     """Why each month's net demand differs from sales minus stales, and its repeated lines."""
-    return profile.reconcile_quantities(Inputs(spark, warehouse).lines())
+    inputs = Inputs(spark, warehouse)
+    return profile.reconcile_quantities(inputs.lines(), inputs.table("route_sales").count())
 
 
 def eda_summary(spark: SparkSession, warehouse: str) -> DataFrame:
