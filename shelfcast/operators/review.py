@@ -10,6 +10,7 @@ from shelfcast.functions.cells import finite_or_null, is_finite
 from shelfcast.functions.months import months_apart
 from shelfcast.operators.archive import BY_RUN, count_between, monthly_counts, usable_forecasts
 from shelfcast.operators.demand import latest_month, sale_month
+from shelfcast.operators.grouping import dealt_for_grouping
 from shelfcast.operators.joins import join_lookup
 from shelfcast.sources.scratch import materialize
 
@@ -66,6 +67,8 @@ def forecast_revisions(archive: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run and item, how its forecasts differ from those of the run before."""
     usable = archive.where(is_finite("yhat_monthly"))
     compared = join_lookup(usable, _comparisons(runs), on=BY_RUN, spread_by=SERIES, how="inner")
+    # A forecast takes part in at most two comparisons.
+    compared = dealt_for_grouping(compared, SERIES_MONTH, 2 * archive.count())
 
     def value_of(run: str) -> Column:
         return F.max(F.when(F.col("run_id") == F.col(run), F.col("yhat_monthly")))

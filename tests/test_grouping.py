@@ -7,7 +7,7 @@ import re
 import pytest
 
 from shelfcast.operators import grouping
-from shelfcast.queries import sales
+from shelfcast.queries import forecasts, sales
 from shelfcast.sources.warehouse import read_table
 from tests.support.compare import assert_same_rows, physical_plan, rows_of
 
@@ -39,3 +39,15 @@ def test_repeated_lines_are_found_in_bounded_tasks(spark, awkward_warehouse, mon
 
     assert_dealt_before_grouping(result, n_tasks, "partial_count")
     assert_same_rows(result, expected)
+
+
+def test_forecasts_are_paired_in_bounded_tasks(spark, awkward_warehouse, monkeypatch):
+    expected = rows_of(forecasts.forecast_revisions(spark, awkward_warehouse))
+    n_rows = 2 * read_table(spark, awkward_warehouse, "forecast_archive").count()
+    n_tasks = spark.sparkContext.defaultParallelism + 5
+    monkeypatch.setattr(grouping, "USUAL_TASK_ROWS", n_rows / (n_tasks - 0.5))
+
+    result = forecasts.forecast_revisions(spark, awkward_warehouse)
+
+    assert_dealt_before_grouping(result, n_tasks, "partial_max")
+    assert_same_rows(result, expected)
