@@ -44,3 +44,23 @@ def test_a_fully_grown_tree_fits_every_row_in_two_hundred_bytes_a_row():
         assert np.array_equal(grown.predict(bins), targets)
 
     assert peak_bytes(grow_and_check) < 200 * len(bins)
+
+
+def test_small_nodes_are_searched_in_runs_that_32_bit_keys_can_sort():
+    sizes = np.array([1] * 5000 + [9000] + [30] * 1000)
+
+    runs = [sizes[run] for run, _ in tree._runs(sizes)]
+
+    assert np.array_equal(np.concatenate(runs), sizes)
+    for run in runs:
+        assert (len(run) + 1) * 12 * tree.N_BINS << int(run.sum() - 1).bit_length() <= 2**32
+
+
+@pytest.mark.parametrize(("n_rows", "n_nodes"), [(1, 1), (4096, 348), (4096, 349), (9000, 2000)])
+def test_sorting_and_the_table_give_the_same_sums_to_the_last_bit(n_rows, n_nodes):
+    bins, errors = noisy_rows(n_rows, n_values=4)
+    arguments = 85 * bins.T, np.arange(n_rows) % (n_nodes + 1), errors, n_nodes
+
+    tallies = tree._tally_by_sorting(*arguments), tree._tally_in_table(*arguments)
+
+    assert all(map(np.array_equal, *tallies))
