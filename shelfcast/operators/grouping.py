@@ -12,6 +12,12 @@ USUAL_TASK_ROWS, MOST_TASK_ROWS = 500_000, 4_000_000
 _STREAMED_PARTITIONS = 200
 
 
+def tasks_for(n_rows: int) -> int:
+    """The number of tasks among which so many rows leave each a bounded share."""
+    usual = min(math.ceil(n_rows / USUAL_TASK_ROWS), _STREAMED_PARTITIONS)
+    return max(usual, math.ceil(n_rows / MOST_TASK_ROWS))
+
+
 def dealt_for_grouping(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """Deal at most `n_rows` rows by some of their grouping `keys` into tasks of bounded size.
 
@@ -20,9 +26,5 @@ def dealt_for_grouping(rows: DataFrame, keys: Sequence[str], n_rows: int) -> Dat
     """
     if n_rows <= USUAL_TASK_ROWS:
         return rows
-    n_tasks = max(
-        rows.sparkSession.sparkContext.defaultParallelism,
-        min(math.ceil(n_rows / USUAL_TASK_ROWS), _STREAMED_PARTITIONS),
-        math.ceil(n_rows / MOST_TASK_ROWS),
-    )
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, tasks_for(n_rows))
     return rows.repartition(n_tasks, *keys)
