@@ -33,3 +33,14 @@ def test_proposers_that_are_read_together_get_the_first_tasks_to_themselves(spar
     tasks = work.spread(tiny_shards(spark, 7)).select("shard", F.spark_partition_id()).collect()
 
     assert sorted(tasks) == [(0, 3), (1, 4), (2, 4), (3, 4), (4, 0), (5, 1), (6, 2)]
+
+
+def test_shards_that_outnumber_the_cores_are_still_read_one_to_a_task(spark):
+    n_shards = 3 * spark.sparkContext.defaultParallelism
+    shards = tiny_shards(spark, n_shards).repartitionById(n_shards, "shard")
+
+    stored = boosting._stored(shards, "shards", n_shards)
+
+    assert sorted(stored.collect()) == sorted(shards.collect())
+    spread = boosting._Pass(GBT, n_shards, to_grow=range(16)).spread(stored)
+    assert spread.select(F.spark_partition_id()).distinct().count() == n_shards
