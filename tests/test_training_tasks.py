@@ -11,6 +11,7 @@ from shelfcast.models import boosting
 from shelfcast.models.presets import GBT, RANDOM_FOREST
 from shelfcast.models.training_shards import SHARD_SCHEMA
 from shelfcast.sources.scratch import literal_table, materialize
+from tests.support.compare import physical_plan
 
 
 def tiny_shards(spark, n_shards):
@@ -44,3 +45,11 @@ def test_shards_that_outnumber_the_cores_are_still_read_one_to_a_task(spark):
     assert sorted(stored.collect()) == sorted(shards.collect())
     spread = boosting._Pass(GBT, n_shards, to_grow=range(16)).spread(stored)
     assert spread.select(F.spark_partition_id()).distinct().count() == n_shards
+
+
+def test_proposers_are_found_without_reading_the_other_shards(spark):
+    work = boosting._Pass(GBT, 7, to_grow=range(16), number=1)
+
+    plan = physical_plan(work.spread(tiny_shards(spark, 7)))
+
+    assert "PushedFilters: [In(shard, [0,4,5,6])]" in plan
