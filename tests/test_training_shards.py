@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from shelfcast.columns import FEATURES
+from shelfcast.models import training_shards
 from shelfcast.models.training_shards import binned, deal_shards, profile_rows, read_shards
 from shelfcast.operators.features import feature_table
 from shelfcast.plans.forecasting import prepare_series
@@ -31,3 +34,19 @@ def test_every_row_is_binned_before_it_is_dealt(spark):
 def test_binning_widens_one_feature_at_a_time():
     columns, edges = [np.linspace(0, 255, 100_000)] * 12, [np.arange(255.0)] * 12
     assert peak_bytes(binned, columns, edges) < 64 * 100_000
+
+
+def test_usual_values_are_rounded_without_a_logarithm_and_to_the_same_bit(spark, monkeypatch):
+    nudges = [0, 2**-22, -(2**-22), 2**-21, -(2**-21), 2**-20, -(2**-20), 2**-40, -(2**-40), 0.3]
+    near_ties = np.add.outer(np.arange(2048, 4096.5, 0.5), nudges).ravel()
+    usual = np.multiply.outer(near_ties, [0, 1, -1, 2.0**-70, 2.0**18, 2.0**900, 0.1]).ravel()
+    extreme = [5e-324, 1e-33, -1.2345e-30, 1e300, -1.7e308, np.inf, np.nan]
+
+    def rounded(values, rounding):
+        return spark.createDataFrame(pa.table({"value": values})).select(rounding).toArrow()[0]
+
+    by_logarithm, both = F.expr(training_shards._ROUNDED), np.append(usual, extreme)
+    expected = rounded(both, by_logarithm).to_numpy()
+    assert np.array_equal(rounded(both, training_shards._rounded_value()), expected, equal_nan=True)
+    monkeypatch.setattr(training_shards, "_ROUNDED", "NULL")
+    assert np.array_equal(rounded(usual, training_shards._rounded_value()), expected[: len(usual)])
